@@ -12,6 +12,7 @@ from skytally.functions.numbers import floor_divide, whole_quotient
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # Unix seconds of the first and the last moment that has a four-digit year.
 FOUR_DIGIT_YEARS = (-30_610_224_000, 253_402_300_799)

@@ -1,62 +1,117 @@
 """Positions on the globe, distances between them and a grid for finding close ones.
 
-The grid divides space into cubes rather than the map into rectangles, so neither the poles
-nor the date line are special.
+A position is a struct of x, y and z, in kilometres from the centre of the earth. The grid divides
+that space into cubes rather than the map into rectangles, so neither the poles nor the date line
+are special. Operands are column names or SQL expressions.
 """
 
+from collections.abc import Iterable
+from itertools import product
+from math import sin
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.functions.limits import POSITION_LIMITS
 
-EARTH_RADIUS_KM = 6371.0
-AXES = ("x", "y", "z")
+EARTH_RADIUS_KM = 6371
+_AXES = ("x", "y", "z")
 
 
-def on_globe(lat: Column, lon: Column) -> Column:
-    return lat.between(*POSITION_LIMITS["lat"]) & lon.between(*POSITION_LIMITS["lon"])
+def on_globe(lat: str, lon: str) -> Column:
+    lat_limits, lon_limits = POSITION_LIMITS.values()
+    return F.expr(lat).between(*lat_limits) & F.expr(lon).between(*lon_limits)
 
 
-def position(lat: Column, lon: Column) -> Column:
-    """A struct of x, y and z, in kilometres from the centre of the earth."""
-    north, east = F.radians(lat), F.radians(lon)
-    from_axis = F.when(F.abs(lat) == 90, 0.0).otherwise(F.cos(north) * EARTH_RADIUS_KM)
-    return F.struct(
-        (from_axis * F.cos(east)).alias("x"),
-        (from_axis * F.sin(east)).alias("y"),
-        (F.sin(north) * EARTH_RADIUS_KM).alias("z"),
+def position(lat: str, lon: str) -> Column:
+    from_axis = f"if(abs({lat}) = 90, 0, cos(radians({lat})) * {EARTH_RADIUS_KM})"
+    parts = (
+        f"{from_axis} * cos(radians({lon}))",
+        f"{from_axis} * sin(radians({lon}))",
+        f"sin(radians({lat})) * {EARTH_RADIUS_KM}",
     )
+    # Adding zero turns -0.0 into 0.0, so that equal positions also hash alike.
+    return F.expr(_vector(f"{part} + 0D" for part in parts))
+
+
+def distance_km(one: str, other: str) -> Column:
+    """Great-circle distance between two positions, accurate from neighbours to antipodes."""
+    return F.expr(_distance(one, other))
 
 
-def vector_length(parts: list[Column]) -> Column:
-    x, y, z = parts
-    return F.sqrt(x * x + y * y + z * z)
+def widest_km(positions: str) -> Column:
+    """The greatest distance within a short array of positions."""
+    farthest = f"array_max(transform({positions}, two -> {_distance('one', 'two')}))"
+    return F.expr(f"array_max(transform({positions}, one -> {farthest}))")
 
 
-def chord_km(one: Column, other: Column) -> Column:
+def chord_km(one: str, other: str) -> Column:
     """Straight-line distance between two positions. It orders pairs as `distance_km` does."""
-    return vector_length([one[axis] - other[axis] for axis in AXES])
+    return F.expr(_chord(one, other))
 
 
-def distance_km(one: Column, other: Column) -> Column:
-    """Great-circle distance between two positions, accurate from neighbours to antipodes."""
-    to_antipode = vector_length([one[axis] + other[axis] for axis in AXES])
-    return F.atan2(chord_km(one, other), to_antipode) * (2 * EARTH_RADIUS_KM)
+def chord_of(distance: float) -> float:
+    """The straight-line distance that belongs to a great-circle distance."""
+    return 2 * EARTH_RADIUS_KM * sin(distance / (2 * EARTH_RADIUS_KM))
+
+
+def arc_of(chord: Column) -> Column:
+    """The great-circle distance that belongs to a straight-line distance."""
+    diameter = 2 * EARTH_RADIUS_KM
+    return F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter
+
+
+def bounding_box(at: str) -> Column:
+    """Aggregate: the `low` and the `high` corner of the smallest box around the positions."""
+    low, high = (_vector(f"{end}({at}.{axis})" for axis in _AXES) for end in ("min", "max"))
+    return F.expr(f"struct({low} AS low, {high} AS high)")
+
+
+def least_chord_km(at: str, box: str) -> Column:
+    """No position in the box is closer to `at` than this."""
+    gaps = (f"greatest({box}.low.{a} - {at}.{a}, {at}.{a} - {box}.high.{a}, 0D)" for a in _AXES)
+    return F.expr(_length(gaps))
+
+
+def greatest_chord_km(at: str, box: str) -> Column:
+    """No position in the box is farther from `at` than this."""
+    spans = (f"greatest({at}.{a} - {box}.low.{a}, {box}.high.{a} - {at}.{a})" for a in _AXES)
+    return F.expr(_length(spans))
 
 
-def cube(at: Column, side_km: Column | float) -> Column:
+def box_gap_km(one: str, other: str) -> Column:
+    """No two positions, one in each box, are closer than this in a straight line."""
+    gaps = (
+        f"greatest({one}.low.{a} - {other}.high.{a}, {other}.low.{a} - {one}.high.{a}, 0D)"
+        for a in _AXES
+    )
+    return F.expr(_length(gaps))
+
+
+def cube(at: str, side_km: str | float) -> Column:
     """The grid cube that holds a position."""
-    return F.struct(*(F.floor(at[axis] / side_km).alias(axis) for axis in AXES))
+    return F.expr(_vector(f"floor({at}.{axis} / double({side_km}))" for axis in _AXES))
 
 
-def cubes_around(at: Column, side_km: Column | float) -> Column:
+def cubes_around(at: str, side_km: str | float) -> Column:
     """The eight grid cubes that together hold everything within half a side of a position."""
-    x, y, z = (F.floor(at[axis] / side_km - 0.5) for axis in AXES)
-    return F.array(
-        *(
-            F.struct(i.alias("x"), j.alias("y"), k.alias("z"))
-            for i in (x, x + 1)
-            for j in (y, y + 1)
-            for k in (z, z + 1)
-        )
-    )
+    lowest = [f"floor({at}.{axis} / double({side_km}) - 0.5D)" for axis in _AXES]
+    cubes = product(*((index, f"{index} + 1") for index in lowest))
+    return F.expr(f"array({', '.join(map(_vector, cubes))})")
+
+
+def _chord(one: str, other: str) -> str:
+    return _length(f"{one}.{axis} - {other}.{axis}" for axis in _AXES)
+
+
+def _distance(one: str, other: str) -> str:
+    to_antipode = _length(f"{one}.{axis} + {other}.{axis}" for axis in _AXES)
+    return f"atan2({_chord(one, other)}, {to_antipode}) * {2 * EARTH_RADIUS_KM}"
+
+
+def _vector(parts: Iterable[str]) -> str:
+    return f"struct({', '.join(f'{part} AS {axis}' for part, axis in zip(parts, _AXES))})"
+
+
+def _length(parts: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})"

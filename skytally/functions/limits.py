@@ -29,6 +29,6 @@ def is_plausible(name: str) -> Column:
     return F.col(name) >= low if high == inf else F.col(name).between(low, high)
 
 
-def plausible(name: str) -> Column:
-    """The column with every value outside its limits replaced by null."""
-    return F.when(is_plausible(name), F.col(name))
+def plausible(*names: str) -> dict[str, Column]:
+    """The columns, for `withColumns`, with every value outside its limits replaced by null."""
+    return {name: F.when(is_plausible(name), F.col(name)) for name in names}

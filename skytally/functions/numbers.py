@@ -1,15 +1,22 @@
-"""Rounding and means whose results do not depend on the order or partitioning of rows."""
+"""Rounding and means whose results do not depend on the order or partitioning of rows.
+
+Readings are decimal numbers with a few places that arrive as doubles. Counted in millionths
+they are integers, which add up exactly and much faster than Spark's decimal type.
+
+Where an operand is a string, it is a column name or a SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of this type leave 17 decimal places for a quotient, enough to tell a tie from a near tie.
-_DECIMAL = "decimal(20,9)"
-_DECIMAL_LIMIT = 1e10
+_PLACES = 6
+_UNIT = 10**_PLACES
+# Below this size, a count of millionths is still exact as a double.
+_LIMIT = 10**9
 
 # Multiplying by this splits a double into two halves whose products with 100 are exact.
-_SPLITTER = float(2**27 + 1)
-_NO_HUNDREDTHS_ABOVE = 2.0**52 / 100
+_SPLITTER = 2**27 + 1
+_NO_HUNDREDTHS_ABOVE = 2**52 // 100
 
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
@@ -22,46 +29,52 @@ def floor_divide(dividend: Column, divisor: int) -> Column:
     return whole_quotient(dividend - F.pmod(dividend, step), step)
 
 
-def round_double(value: Column) -> Column:
+def round_double(value: str) -> Column:
     """Round the binary value of a double to two places, so 2.675 (just below) gives 2.67.
 
     Spark's `round` and `bround` look at the shortest decimal text instead and give 2.68.
     Scaling by 100 can turn a near tie into a tie, and the product's rounding error
     (Dekker, 1971) tells on which side the value really lay.
     """
-    scaled = value * 100.0
-    stretched = value * _SPLITTER
-    upper_half = stretched - (stretched - value)
-    error = (upper_half * 100.0 - scaled) + (value - upper_half) * 100.0
-    is_tie = F.abs(scaled - F.rint(scaled)) == 0.5
-    hundredths = F.rint(F.when(is_tie, scaled + F.signum(error) * 0.5).otherwise(scaled))
-    return F.when(F.abs(value) < _NO_HUNDREDTHS_ABOVE, hundredths / 100.0).otherwise(value)
-
-
-def as_decimal(value: Column) -> Column:
-    """The decimal number that a double was written as; null if it is too large."""
-    return value.try_cast(_DECIMAL)
+    value = f"({value})"
+    scaled, stretched = f"{value} * 100", f"{value} * {_SPLITTER}"
+    upper_half = f"({stretched} - ({stretched} - {value}))"
+    error = f"{upper_half} * 100 - {scaled} + ({value} - {upper_half}) * 100"
+    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, sign({error}) * 0.5D, 0D)"
+    rounded = f"rint({scaled} + {nudge}) / 100"
+    return F.expr(f"if(abs({value}) < {_NO_HUNDREDTHS_ABOVE}, {rounded}, {value})")
 
 
-def exact_difference(minuend: Column, subtrahend: Column) -> Column:
+def exact_difference(minuend: str, subtrahend: str) -> Column:
     """Subtract in decimals, so that 20.1 - 10.1 is exactly 10."""
-    exact = as_decimal(minuend) - as_decimal(subtrahend)
-    return F.coalesce(exact.cast("double"), minuend - subtrahend)
+    exact = f"({_millionths(minuend)} - {_millionths(subtrahend)}) / {_UNIT}"
+    return F.expr(f"coalesce({exact}, ({minuend}) - ({subtrahend}))")
 
 
-def exact_midpoint(low: Column, high: Column) -> Column:
-    return exact_difference(low, -high) / 2
+def exact_midpoint(low: str, high: str) -> Column:
+    return exact_difference(low, f"-({high})") / 2
 
 
-def exact_mean(value: Column, places: int | None = None) -> Column:
+def exact_mean(value: str, places: int | None = None) -> Column:
     """Aggregate: the mean of the non-null values, summed in decimals.
 
     With `places` it is rounded, halves to even. Means of two readings are ties half of the
-    time, and a sum of doubles would decide those by noise. Groups that hold a value too large
-    for the decimal type get the plain mean.
+    time, and a sum of doubles would decide those by noise. A group with a value that is not a
+    whole number of millionths, or is too large, gets the mean of doubles.
     """
-    exact = F.sum(as_decimal(value)) / F.count(value)
-    plain = F.sum(value) / F.count(value)
-    if places is not None:
-        exact, plain = F.bround(exact, places), F.bround(plain, places)
-    return F.when(F.max(F.abs(value)) < _DECIMAL_LIMIT, exact.cast("double")).otherwise(plain)
+    total, count = f"try_sum({_millionths(value)})", f"count({value})"
+    plain = f"try_divide(sum({value}), {count})"
+    if places is None:
+        exact = f"{total} / ({count} * {_UNIT}D)"
+    else:
+        # An even number of steps is taken out as an integer, so that a tie survives in any sum.
+        step = f"({count} * {10 ** (_PLACES - places)})"
+        steps = f"{total} div (2 * {step}) * 2 + rint({total} % (2 * {step}) / {step})"
+        exact, plain = f"({steps}) / {10**places}", f"bround({plain}, {places})"
+    return F.expr(f"coalesce(if(count({_millionths(value)}) = {count}, {exact}, NULL), {plain})")
+
+
+def _millionths(value: str) -> str:
+    """The number of millionths that a double was written as; null if there is no such number."""
+    scaled = f"rint(({value}) * {_UNIT})"
+    return f"if(abs({value}) < {_LIMIT} AND {scaled} / {_UNIT} = ({value}), floor({scaled}), NULL)"

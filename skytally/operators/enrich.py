@@ -3,74 +3,98 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import format_time, local_time
-from skytally.operators.joins import lookup, stack_labelled
+from skytally.functions.clock import format_time, local_time, to_instant
+from skytally.operators.joins import lookup, stack
 from skytally.operators.parse import PREVIEW_LENGTH
-from skytally.operators.payload import field, with_payload
+from skytally.operators.payload import field, with_payload, with_values
+from skytally.schemas import FEEDS
 
 _STAMPED_KEYS = ("city", "country", "created_at")
-_POLL = ("poll_id", "city_id", "fetched_at", "local_time")
+# What a poll's weather response says for both of its messages, and what each says for itself.
+_SHARED = ("city_id", "fetched_at", "local_time")
+_OWN = ("http_status", "problem", "is_stamped", "body")
 
 
-def check_weather_responses(responses: DataFrame) -> DataFrame:
-    """Add the observation's `dt` and `local_time`, and a `problem` unless both can be read."""
-    dt = field("dt").integer
-    checked = _check(responses, "dt", "timezone").select(
-        *responses.columns,
-        "problem",
-        "is_stamped",
-        dt.alias("dt"),
-        local_time(dt, field("timezone").integer).alias("local_time"),
+def check_responses(responses: DataFrame, *, needs_time: bool) -> DataFrame:
+    """Add the observation's `dt` and `local_time`, and a `problem` if the response is unusable.
+
+    A usable response is a JSON object with status 200. With `needs_time` it also tells its time.
+    """
+    city, country, created_at = map(field, _STAMPED_KEYS)
+    values = {
+        "dt": field("dt").integer,
+        "timezone": field("timezone").integer,
+        "is_stamped": f"NOT {city.or_else(country).or_else(created_at).is_absent}",
+    }
+    problem = f"""
+        CASE
+            WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status != 200 THEN 'status'
+            WHEN NOT is_object THEN 'body'
+            WHEN {needs_time} AND local_time IS NULL THEN 'no_time'
+        END AS problem"""
+    return (
+        with_values(with_payload(responses, "body", [*_STAMPED_KEYS, "dt", "timezone"]), values)
+        .withColumn("local_time", local_time(F.col("dt"), F.col("timezone")))
+        .selectExpr(*responses.columns, "dt", "local_time", "is_stamped", problem)
     )
-    no_time = F.when(F.isnull("local_time"), "no_time")
-    return checked.withColumn("problem", F.coalesce("problem", no_time))
 
 
-def check_air_responses(responses: DataFrame) -> DataFrame:
-    """Add a `problem` unless the response is a JSON object with status 200."""
-    return _check(responses).select(*responses.columns, "problem", "is_stamped")
+def pair_responses(weather: DataFrame, air: DataFrame, patience: str | None = None) -> DataFrame:
+    """One row per response, repeats counting once, as soon as it is known to fail or to go out.
 
+    Only the weather response tells the local time, so a usable air response waits for a usable
+    weather response, and takes its city and times.
 
-def failed_responses(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The checked responses that have a problem, with the start of their body."""
-    both = stack_labelled("topic", {"weather": weather, "air": air})
-    return both.where("problem IS NOT NULL").select(
-        "topic",
-        "poll_id",
-        "city_id",
-        "fetched_at",
-        "http_status",
-        "problem",
-        F.substring("body", 1, PREVIEW_LENGTH).alias("preview"),
+    Streams run in update mode, remember every poll and accept its responses in any order and any
+    time apart. With `patience` they run in append mode instead: a poll is given out whole, and
+    forgotten, once responses that are twice that much newer have been read.
+    """
+    sides = stack(
+        check_responses(responses, needs_time=feed == "weather").select(
+            "poll_id",
+            to_instant(F.col("fetched_at")).alias("sent_at"),
+            F.struct(*_SHARED, *_OWN).alias(feed),
+        )
+        for feed, responses in zip(FEEDS, (weather, air))
+    )
+    if patience:
+        timed = sides.withColumn("read_at", F.lit(0)).withWatermark("sent_at", patience)
+        by_poll = timed.groupBy("poll_id", F.session_window("sent_at", patience))
+    else:
+        # The current time is one value per micro-batch, and the same again when it is replayed.
+        by_poll = sides.withColumn("read_at", F.current_timestamp()).groupBy("poll_id")
+    polls = by_poll.agg(
+        F.max("read_at").alias("now"),
+        *(F.any_value(feed, True).alias(feed) for feed in FEEDS),
+        *(F.expr(f"min(if(isnull({feed}), NULL, read_at)) AS {feed}_since") for feed in FEEDS),
     )
 
+    def response(feed: str, shared_from: str, is_due: str) -> str:
+        parts = [f"{shared_from}.{name}" for name in _SHARED] + [f"{feed}.{name}" for name in _OWN]
+        return f"struct('{feed}' AS topic, {', '.join(parts)}, {is_due} AS is_due)"
 
-def pair_responses(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """One row per checked response that is to be published, with its poll's city and times.
-
-    Only the weather response tells the local time, so an air response counts only together
-    with it. Repeats count once. On streams the two may arrive in either order, any time apart.
-    """
-    weather, air = (
-        responses.where("problem IS NULL").dropDuplicates(["poll_id"])
-        for responses in (weather, air)
-    )
-    content = ("body", "is_stamped")
-    return stack_labelled(
-        "topic",
-        {
-            "weather": weather.select(*_POLL, *content),
-            "air": weather.select(*_POLL).join(air.select("poll_id", *content), "poll_id"),
-        },
+    is_pair = "isnotnull(weather) AND isnotnull(air) AND isnull(nvl(weather.problem, air.problem))"
+    outcomes = (
+        response("weather", "weather", "weather_since = now"),
+        response("air", "air", "air_since = now AND isnotnull(air.problem)"),
+        response("air", "weather", f"greatest(weather_since, air_since) = now AND {is_pair}"),
     )
+    responses = polls.selectExpr("poll_id", f"inline(array({', '.join(outcomes)}))")
+    return responses.where("is_due").drop("is_due")
 
 
-def stamp_messages(paired: DataFrame, cities: DataFrame) -> DataFrame:
-    """Turn the paired responses of listed cities into messages keyed by city name."""
-    names = cities.selectExpr("city_id", "name AS city", "country_name AS country")
-    placed = lookup(paired, names, ["city_id"])
-    return placed.withColumn("created_at", format_time(F.col("local_time"))).select(
-        "topic",
+def with_city(responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add `city` and `country`. A response for a city that is not listed gets a `problem`."""
+    names = cities.selectExpr("city_id", "name AS city", "country_name AS country", "true listed")
+    problem = F.expr("coalesce(problem, if(listed, NULL, 'unlisted'))")
+    return lookup(responses, names, ["city_id"], "left").withColumn("problem", problem)
+
+
+def raw_messages(responses: DataFrame) -> DataFrame:
+    """The responses without a problem as messages, keyed by city name and numbered by poll."""
+    usable = responses.where("problem IS NULL")
+    return usable.withColumn("created_at", format_time(F.col("local_time"))).select(
         F.col("poll_id").alias("message_id"),
         F.col("fetched_at").alias("msg_time"),
         F.col("city").alias("msg_key"),
@@ -78,15 +102,17 @@ def stamp_messages(paired: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _check(responses: DataFrame, *paths: str) -> DataFrame:
-    problem = F.expr(
-        "CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status != 200 THEN 'status' "
-        "WHEN NOT is_object THEN 'body' END"
+def failures(responses: DataFrame) -> DataFrame:
+    """The responses that have a problem, with the start of their body."""
+    return responses.where("problem IS NOT NULL").select(
+        "topic",
+        "poll_id",
+        "city_id",
+        "fetched_at",
+        "http_status",
+        "problem",
+        F.substring("body", 1, PREVIEW_LENGTH).alias("preview"),
     )
-    city, country, created_at = map(field, _STAMPED_KEYS)
-    is_stamped = ~city.or_else(country).or_else(created_at).is_absent
-    payloads = with_payload(responses, "body", [*_STAMPED_KEYS, *paths])
-    return payloads.withColumns({"problem": problem, "is_stamped": is_stamped})
 
 
 def _stamped_body() -> Column:

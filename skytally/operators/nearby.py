@@ -1,0 +1,281 @@
+"""Exact searches among points on the globe that never compare everything with everything.
+
+Points carry their position in the column `at`. Equal positions are merged first, and each search
+has a further way to treat a crowded area as a whole, so that a third of all cities may lie in one
+spot or one town without the work growing with its square.
+"""
+
+from collections.abc import Iterator, Sequence
+from math import degrees, sqrt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from skytally.functions import geo
+from skytally.functions.numbers import exact_midpoint
+from skytally.operators.components import component_roots
+from skytally.operators.joins import lookup, stack
+from skytally.operators.ordered import top_rows
+from skytally.operators.quantiles import values_at_ranks
+from skytally.session import materialize
+
+_DIAGONAL = sqrt(3)
+# Distances rank in whole metres, so a search reaches a little farther to see all ties.
+_TIE_MARGIN_KM = 0.002
+_TILES_PER_RADIUS = 12
+_FEW_POSITIONS = 32
+_FIRST_SIDE_KM = 4096
+_REFINEMENT = 4
+
+
+def located(cities: DataFrame) -> DataFrame:
+    """The rows whose `latitude` and `longitude` lie on the globe, as points."""
+    coordinates = ("latitude", "longitude")
+    return cities.where(geo.on_globe(*coordinates)).withColumn("at", geo.position(*coordinates))
+
+
+def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> DataFrame:
+    """Each point's `count` nearest others within the radius, by whole metres and then by id.
+
+    The result has the point's id, `position` from 1, `distance_m`, and the other point's columns
+    as the struct `other`. The radius is halved for as long as a point's own grid cube proves that
+    enough others lie within it, so a search costs about the same in a town as in a desert.
+    """
+    wanted = count + 1
+    other = F.struct(point_id, *(name for name in points.columns if name not in (point_id, "at")))
+    candidates = top_rows(points, ["at"], [point_id], wanted).select("at", other.alias("other"))
+
+    full_reach = radius_m / 1000 + _TIE_MARGIN_KM
+    halvings = int(full_reach / (2 * _TIE_MARGIN_KM)).bit_length() - 1
+    reach = f"({full_reach}D / shiftleft(1L, level))"
+    levelled = candidates.selectExpr("*", f"explode(sequence(0, {max(halvings, 0)})) AS level")
+    celled = levelled.where("level > 0").select(
+        "at", "level", geo.cube("at", f"({reach} - {_TIE_MARGIN_KM}) / {_DIAGONAL}").alias("cube")
+    )
+    crowded = celled.groupBy("level", "cube").count().where(f"count >= {wanted}")
+    searches = (
+        stack([lookup(celled, crowded, ["level", "cube"], "semi"), candidates.select("at")])
+        .groupBy(F.col("at").alias("origin"))
+        .agg(F.expr("nvl(max(level), 0) AS level"))
+    )
+
+    metres = F.floor(geo.distance_km("origin", "at") * 1000 + 0.5).cast("int")
+    found = (
+        _within(searches, levelled, reach, ["level"])
+        .select("origin", metres.alias("distance_m"), "other")
+        .where(f"distance_m <= {radius_m}")
+    )
+    shortlists = (
+        top_rows(found, ["origin"], ["distance_m", f"other.{point_id}"], wanted)
+        .groupBy(F.col("origin").alias("at"))
+        .agg(F.expr("sort_array(collect_list(struct(distance_m, other))) AS shortlist"))
+    )
+    others = f"slice(filter(shortlist, entry -> entry.other.{point_id} != {point_id}), 1, {count})"
+    listed = lookup(points, shortlists, ["at"]).selectExpr(point_id, f"posexplode({others})")
+    return listed.selectExpr(point_id, "pos + 1 AS position", "col.*")
+
+
+def with_neighbour_median(points: DataFrame, value: str, radius_km: float) -> DataFrame:
+    """Add `neighbours`, the other points within the radius, and `neighbour_median` of `value`.
+
+    Points are gathered in small tiles. Whatever lies within reach of a whole tile is its core and
+    is counted once for all its points; only its rim is checked point by point. Core values too far
+    from the middle to be anyone's median are lumped together.
+    """
+    reach = geo.chord_of(radius_km)
+    side = reach / _TILES_PER_RADIUS
+    stock = points.groupBy("at", value).agg(F.count("*").alias("weight"))
+    spots = points.select(F.col("at").alias("origin"), geo.cube("at", side).alias("tile")).distinct()
+    tiles = spots.groupBy("tile").agg(geo.bounding_box("origin").alias("box"))
+
+    rim_at = F.when(geo.greatest_chord_km("at", "box") > reach, F.col("at"))
+    around = materialize(
+        _within(tiles.withColumn("origin", F.col("box.low")), stock, reach + side * _DIAGONAL)
+        .where(geo.least_chord_km("at", "box") <= reach)
+        .groupBy("tile", rim_at.alias("rim_at"), value)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    entries = stack([_lumped_core(around, value), around.where("rim_at IS NOT NULL")])
+    in_reach = lookup(spots, entries, ["tile"]).where(
+        F.isnull("rim_at") | (geo.chord_km("origin", "rim_at") <= reach)
+    )
+
+    # A point is among its own surroundings. Taking it out moves the ranks from its value on by one.
+    low, high = "(size - 2) div 2", "(size - 1) div 2"
+    ranks = {"low": low, "after_low": f"{low} + 1", "high": high, "after_high": f"{high} + 1"}
+    middles = values_at_ranks(in_reach, ["origin"], value, ranks, weight="weight")
+    without_own = (f"if({value} > {rank}, {rank}, after_{rank})" for rank in ("low", "high"))
+    return lookup(points, middles.withColumnRenamed("origin", "at"), ["at"]).select(
+        *points.columns,
+        (F.col("size") - 1).alias("neighbours"),
+        exact_midpoint(*without_own).alias("neighbour_median"),
+    )
+
+
+def with_region(
+    points: DataFrame, keys: Sequence[str], point_id: str, radius_km: float
+) -> DataFrame:
+    """Add `region_id` and `region_size`: the lowest id and the number of points linked to each.
+
+    Points of one key are linked if a chain of steps within the radius joins them. Grid cubes are
+    so small that all points of one are linked, so the graph is one of cubes, and the size of the
+    earth bounds it. Single points are compared only where two cubes' samples leave a link in doubt.
+    """
+    reach = geo.chord_of(radius_km)
+    celled = points.withColumn("cell", geo.cube("at", reach / _DIAGONAL))
+    cells = materialize(
+        celled.groupBy(*keys, "cell").agg(
+            F.min(point_id).alias("node"),
+            F.count("*").alias("members"),
+            F.min("at").alias("sample"),
+            geo.bounding_box("at").alias("box"),
+        )
+    )
+    edges = _cell_links(cells, celled.select(*keys, "cell", "at").distinct(), keys, reach)
+    region = Window.partitionBy(*keys, "region_id")
+    regions = (
+        cells.join(component_roots(edges, keys), [*keys, "node"], "left")
+        .withColumn("region_id", F.coalesce("root", "node"))
+        .select(*keys, "cell", "region_id", F.sum("members").over(region).alias("region_size"))
+    )
+    return lookup(celled, regions, [*keys, "cell"]).drop("cell")
+
+
+def widest_span(points: DataFrame, key: str) -> DataFrame:
+    """One row per key with `span_km`, the greatest distance between two of its points.
+
+    A key with few positions is settled within one row, and the others by branch and bound.
+    """
+    spots = points.select(key, "at").distinct()
+    sized = materialize(lookup(spots, spots.groupBy(key).count(), [key]))
+    few = (
+        sized.where(f"count <= {_FEW_POSITIONS}")
+        .groupBy(key)
+        .agg(geo.widest_km("collect_list(at)").alias("span_km"))
+    )
+    many = _narrowing_spans(sized.where(f"count > {_FEW_POSITIONS}").drop("count"), key)
+    return stack([few, *many]).groupBy(key).agg(F.max("span_km").alias("span_km"))
+
+
+def with_grid_points(sites: DataFrame, per_degree: int, radius_km: float) -> DataFrame:
+    """One row per site and point of a map grid within the radius, with `distance_km`.
+
+    Sites have `latitude` and `longitude`. The grid point is `grid_y` and `grid_x`, in steps of
+    `1 / per_degree` degrees. Each site lists its own few points, so the grid is never built.
+    """
+    angle = radius_km / geo.EARTH_RADIUS_KM
+    top, around = 90 * per_degree, 360 * per_degree
+    rows = (
+        f"sequence(greatest(floor((latitude - {degrees(angle)}D) * {per_degree}), {-top}), "
+        f"least(ceil((latitude + {degrees(angle)}D) * {per_degree}), {top}))"
+    )
+    # A circle is widest where meridians touch it. One that holds a pole meets them all.
+    ratio = f"sin({angle}D) / cos(radians(latitude))"
+    half_width = f"if({ratio} < 1, degrees(asin({ratio})), 180)"
+    west = f"floor((longitude - {half_width}) * {per_degree})"
+    east = f"least(ceil((longitude + {half_width}) * {per_degree}), {west} + {around - 1})"
+    return (
+        located(sites)
+        .selectExpr("*", f"explode({rows}) AS row")
+        .selectExpr("*", f"explode(sequence({west}, {east})) AS step")
+        .withColumn("grid_y", F.expr("int(row)"))
+        .withColumn("grid_x", F.expr(f"int(pmod(step + {around // 2}, {around}) - {around // 2})"))
+        .withColumn("grid_at", geo.position(f"grid_y / {per_degree}", f"grid_x / {per_degree}"))
+        .withColumn("distance_km", geo.distance_km("at", "grid_at"))
+        .where(F.col("distance_km") <= radius_km)
+        .select(*sites.columns, "grid_y", "grid_x", "distance_km")
+    )
+
+
+def _within(
+    searches: DataFrame, targets: DataFrame, reach: str | float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join each search's `origin` to the targets of its key within `reach`, in a straight line."""
+    side = f"2 * {reach}"
+    probes = searches.withColumn("cube", F.explode(geo.cubes_around("origin", side)))
+    close = lookup(targets.withColumn("cube", geo.cube("at", side)), probes, [*keys, "cube"])
+    return close.where(geo.chord_km("origin", "at") <= F.expr(f"double({reach})")).drop("cube")
+
+
+def _lumped_core(around: DataFrame, value: str) -> DataFrame:
+    """Each tile's core, with its values clamped to those that its rim could make the median."""
+    core_value = F.when(F.isnull("rim_at"), F.col(value)).alias(value)
+    tallies = around.groupBy("tile", core_value).agg(F.sum("weight").alias("weight"))
+    tile = Window.partitionBy("tile").orderBy(value)
+    whole_tile = tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The rim's total sorts first, as null. Without it the core's ranks are lower by that total.
+    rim = F.sum(F.expr(f"if(isnull({value}), weight, 0)")).over(whole_tile)
+    ranked = tallies.withColumns(
+        {"end": F.sum("weight").over(tile), "rim": rim, "all": F.sum("weight").over(whole_tile)}
+    )
+    may_matter = F.expr(f"if(2 * end + 4 >= all AND 2 * (end - weight - rim) <= all + 4, {value}, NULL)")
+    lowest, highest = F.min(may_matter).over(whole_tile), F.max(may_matter).over(whole_tile)
+    return (
+        ranked.where(F.isnotnull(value))
+        .withColumn(value, F.least(F.greatest(value, lowest), highest))
+        .groupBy("tile", value)
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _cell_links(cells: DataFrame, spots: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    """The `node` and `other` of every two cells that have points within reach of each other."""
+    cell = "struct(cell, node, box)"
+    pairs = _within(
+        cells.selectExpr(*keys, "sample AS origin", f"{cell} AS one"),
+        cells.selectExpr(*keys, "sample AS at", f"{cell} AS two"),
+        3 * reach,
+        keys,
+    ).where(F.expr("one.node < two.node") & (geo.box_gap_km("one.box", "two.box") <= reach))
+    pairs = materialize(
+        pairs.withColumn("is_sure", geo.chord_km("origin", "at") <= reach).selectExpr(
+            *keys, "one.node AS node", "two.node AS other", "one", "two", "is_sure"
+        )
+    )
+    link = [*keys, "node", "other"]
+
+    def facing(own: str, opposite: str) -> DataFrame:
+        doubts = pairs.where("NOT is_sure").selectExpr(*link, f"{own}.cell", f"{opposite}.box")
+        members = lookup(spots, doubts, [*keys, "cell"])
+        return members.where(geo.least_chord_km("at", "box") <= reach).select(*link, "at").alias(own)
+
+    same_link = [F.col(f"one.{name}") == F.col(f"two.{name}") for name in link]
+    touching = facing("one", "two").join(
+        facing("two", "one"), [*same_link, geo.chord_km("one.at", "two.at") <= reach], "semi"
+    )
+    return stack([pairs.where("is_sure").select(*link), touching.select(*link).distinct()])
+
+
+def _narrowing_spans(spots: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Distances between points of one key, among which is the greatest.
+
+    Pairs of grid cubes are split into finer ones for as long as they could still beat the widest
+    pair of sample points seen so far. Points outside such pairs drop out.
+    """
+    side = _FIRST_SIDE_KM
+    spots = spots.withColumn("cell", F.expr("struct(0L AS x, 0L AS y, 0L AS z)"))
+    pairs = spots.selectExpr(key, "cell AS one", "cell AS two", "0D AS span_km").distinct()
+    while not spots.isEmpty():
+        spots = spots.select(key, "at", F.col("cell").alias("parent"), geo.cube("at", side).alias("cell"))
+        cells = (
+            spots.groupBy(key, "parent", "cell")
+            .agg(F.min("at").alias("sample"), geo.bounding_box("at").alias("box"))
+            .withColumn("slack", geo.arc_of(geo.greatest_chord_km("sample", "box")))
+        )
+        for end in ("one", "two"):
+            parts = cells.selectExpr(key, f"parent {end}", f"struct(cell, sample, slack) {end}_part")
+            pairs = lookup(pairs, parts, [key, end])
+        distance = geo.distance_km("one_part.sample", "two_part.sample")
+        pairs = pairs.where("one != two OR one_part.cell <= two_part.cell").select(
+            key,
+            F.col("one_part.cell").alias("one"),
+            F.col("two_part.cell").alias("two"),
+            F.greatest(distance, "span_km").alias("seen"),
+            (distance + F.expr("one_part.slack + two_part.slack")).alias("bound"),
+        )
+        spans = materialize(pairs.groupBy(key).agg(F.max("seen").alias("span_km")))
+        yield spans
+        pairs = materialize(lookup(pairs.drop("seen"), spans, [key]).where("bound > span_km"))
+        open_cells = pairs.selectExpr(key, "explode(array(one, two)) AS cell").distinct()
+        spots = materialize(lookup(spots, open_cells, [key, "cell"], "semi"))
+        side /= _REFINEMENT

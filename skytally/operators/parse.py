@@ -5,16 +5,14 @@ No message is dropped and none raises an error. A bad one becomes a placeholder
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import parse_time
 from skytally.functions.numbers import round_double
-from skytally.operators.payload import Field, field, is_broken_section, with_payload
-from skytally.schemas import PLACE, POLLUTANTS, WEATHER_MEASURES, WEATHER_NAMES
+from skytally.operators.payload import Field, field, is_broken_section, with_payload, with_values
+from skytally.schemas import PLACE, POLLUTANTS, WEATHER_DECIMALS, WEATHER_MEASURES, WEATHER_NAMES
 
 UNKNOWN = "Unknown"
 ZERO_CELSIUS = 273.15
@@ -31,9 +29,8 @@ INTEGER_PATHS = {
     "visibility": "visibility",
 }
 WEATHER_PATHS = KELVIN_PATHS | WIND_PATHS | INTEGER_PATHS
-AIR_PATHS = {name: f"list[0].components.{name}" for name in POLLUTANTS} | {
-    "aqi": "list[0].main.aqi"
-}
+POLLUTANT_PATHS = {name: f"list[0].components.{name}" for name in POLLUTANTS}
+AIR_PATHS = POLLUTANT_PATHS | {"aqi": "list[0].main.aqi"}
 
 
 def parse_weather(messages: DataFrame) -> DataFrame:
@@ -50,22 +47,20 @@ def parse_weather(messages: DataFrame) -> DataFrame:
 
     values = {name: _default(at, at.text, UNKNOWN) for name, at in names.items()}
     for name, at in _fields(KELVIN_PATHS).items():
-        values[name] = _default(at, at.number - ZERO_CELSIUS, 0.0)
+        values[name] = _default(at, f"{at.number} - {ZERO_CELSIUS}D", 0)
     for name, at in (_fields(WIND_PATHS) | coordinates).items():
-        values[name] = _default(at, at.number, 0.0)
+        values[name] = _default(at, at.number, 0)
     for name, at in _fields(INTEGER_PATHS).items():
         values[name] = _default(at, at.truncated, 0)
 
     faults = [
-        *map(F.isnull, WEATHER_MEASURES),
-        *_misfits(names | coordinates),
+        *(f"isnull({name})" for name in WEATHER_MEASURES),
+        *misfits(names | coordinates),
         *map(is_broken_section, ("main", "wind", "clouds", "coord")),
     ]
-    placeholder = dict.fromkeys(values, 0) | dict.fromkeys(names, UNKNOWN)
+    placeholder = dict.fromkeys(values, "0") | dict.fromkeys(names, repr(UNKNOWN))
     readings = _readings(payloads, messages.columns, values, faults, placeholder)
-    return readings.withColumns(
-        {name: round_double(readings[name]) for name in (*KELVIN_PATHS, *WIND_PATHS)}
-    )
+    return readings.withColumns({name: round_double(name) for name in WEATHER_DECIMALS})
 
 
 def parse_air(messages: DataFrame) -> DataFrame:
@@ -79,26 +74,33 @@ def parse_air(messages: DataFrame) -> DataFrame:
     amounts, coordinates = _fields(AIR_PATHS), _fields(POSITION_PATHS)
 
     values = {name: at.number for name, at in amounts.items()}
-    values |= {name: _default(at, at.number, 0.0) for name, at in coordinates.items()}
+    values |= {name: _default(at, at.number, 0) for name, at in coordinates.items()}
     values |= {name: _default(at, at.text, UNKNOWN) for name, at in names.items()}
 
     faults = [
-        *_misfits(amounts | coordinates | names),
+        *misfits(amounts | coordinates | names),
         *map(is_broken_section, ("list[0]", "list[0].components", "list[0].main", "coord")),
     ]
-    placeholder = dict.fromkeys(values, 0) | dict.fromkeys(names)
+    placeholder = dict.fromkeys(values, "0") | dict.fromkeys(names, "NULL")
     return _readings(payloads, messages.columns, values, faults, placeholder)
 
 
-def bad_messages(readings: DataFrame) -> DataFrame:
-    """The bad messages among parsed ones, each with its reason and the start of its text."""
-    return readings.where("problem IS NOT NULL").select(
-        "message_id",
-        "msg_time",
-        "msg_key",
-        F.col("problem").alias("reason"),
-        F.substring("msg_value", 1, PREVIEW_LENGTH).alias("preview"),
+def with_dead_letter(readings: DataFrame) -> DataFrame:
+    """Replace the text of parsed messages by a `dead_letter`, which only the bad ones have.
+
+    It is a struct that names the message, the reason and the start of its text.
+    """
+    letter = (
+        "struct(message_id, msg_time, msg_key, problem AS reason, "
+        f"left(msg_value, {PREVIEW_LENGTH}) AS preview)"
     )
+    lettered = readings.selectExpr("*", f"if(isnull(problem), NULL, {letter}) AS dead_letter")
+    return lettered.drop("msg_value", "problem")
+
+
+def dead_letters_of(rows: DataFrame) -> DataFrame:
+    """The table of the `dead_letter` values among `rows`."""
+    return rows.where("dead_letter IS NOT NULL").select("dead_letter.*")
 
 
 def placed_messages(
@@ -118,45 +120,41 @@ def placed_messages(
     required |= {name: field(name).integer for name in integers}
     values = required | {name: field(path).number for name, path in numbers.items()}
     payloads = with_payload(messages, "msg_value", [*required, *numbers.values()])
-    typed = payloads.select(*messages.columns, *(value.alias(name) for name, value in values.items()))
+    typed = with_values(payloads, values).select(*messages.columns, *values)
     return typed.dropna(subset=list(required))
 
 
-def _fields(paths: Mapping[str, str]) -> dict[str, Field]:
-    return {name: field(path) for name, path in paths.items()}
+def misfits(fields: Mapping[str, Field]) -> list[str]:
+    """For each column and its field, whether the field has a value that the column refused."""
+    return [f"(isnull(`{name}`) AND {at.has_value})" for name, at in fields.items()]
 
 
-def _default(at: Field, value: Column, default: object) -> Column:
-    return F.when(at.is_absent, default).otherwise(value)
+def _fields(paths: Mapping[str, str]) -> dict[str, Field]:
+    return {name: field(path) for name, path in paths.items()}
 
 
-def _misfits(fields: Mapping[str, Field]) -> list[Column]:
-    """For each field, whether it has a value that its column could not take."""
-    return [F.isnull(name) & at.has_value for name, at in fields.items()]
+def _default(at: Field, value: str, default: str | int) -> str:
+    return f"if({at.is_absent}, {default!r}, {value})"
 
 
 def _readings(
     payloads: DataFrame,
     kept: list[str],
-    values: Mapping[str, Column],
-    faults: list[Column],
-    placeholder: Mapping[str, object],
+    values: Mapping[str, str],
+    faults: list[str],
+    placeholder: Mapping[str, str],
 ) -> DataFrame:
     """Evaluate `values`, judge them by `faults` and put `placeholder` into the bad rows."""
-    values = {**values, "created_at": parse_time(field("created_at").text, padded=False)}
-    problem = (
-        F.when(F.expr("msg_value IS NULL OR msg_value = ''"), "empty")
-        .when(F.expr("NOT is_json"), "malformed")
-        .when(F.expr("NOT is_object"), "not_object")
-        .when(reduce(or_, faults), "bad_field")
-    )
-    judged = payloads.withColumns(values).withColumn("problem", problem)
-    is_good = F.isnull("problem")
-    return judged.select(
-        *kept,
-        *(
-            F.when(is_good, judged[name]).otherwise(placeholder.get(name)).alias(name)
-            for name in values
-        ),
-        "problem",
+    problem = f"""
+        CASE
+            WHEN msg_value IS NULL OR msg_value = '' THEN 'empty'
+            WHEN NOT is_json THEN 'malformed'
+            WHEN NOT is_object THEN 'not_object'
+            WHEN {" OR ".join(faults)} THEN 'bad_field'
+        END"""
+    typed = with_values(payloads, {**values, "created_at": field("created_at").text})
+    created_at = parse_time(F.expr("if(isnull(problem), created_at, NULL)"), padded=False)
+    shown = (f"if(isnull(problem), `{name}`, {placeholder[name]}) AS `{name}`" for name in values)
+    return with_values(typed, {"problem": problem}).select(
+        *kept, *map(F.expr, shown), created_at.alias("created_at"), "problem"
     )

@@ -4,13 +4,14 @@
 feeds treat each differently. Payloads are therefore parsed into variants, which keep them apart.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _FIRST = "[0]"
+_VALUES_PER_STEP = 8
 
 
 def with_payload(rows: DataFrame, column: str, paths: Iterable[str] = ()) -> DataFrame:
@@ -21,19 +22,26 @@ def with_payload(rows: DataFrame, column: str, paths: Iterable[str] = ()) -> Dat
     """
     # Spark's parser stops at the end of the first value. Parsing `[payload, seal]` and finding
     # the seal in second place proves that nothing followed.
-    seal = f"xxhash64({column})"
-    sealed = _computed_once(rows, sealed=f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))")
-    is_json = f"try_variant_get(sealed, '$[1]', 'bigint') <=> {seal}"
+    seal = f"string(xxhash64({column}))"
+    sealed = f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))"
+    is_json = f"to_json(try_variant_get(sealed, '$[1]')) <=> {seal}"
     layout = _layout([path.split(".") for path in paths])
     fields = f"if({is_json}, try_variant_get(sealed, '$[0]', '{layout}'), NULL)"
-    parsed = _computed_once(sealed, is_json=is_json, fields=fields)
+    parsed = with_values(rows, {"sealed": sealed})
+    parsed = with_values(parsed, {"is_json": is_json, "fields": fields})
     return parsed.selectExpr("*", "fields IS NOT NULL AS is_object")
 
 
-def _computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns through a generator, which keeps Spark from copying them into filters."""
-    members = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({members})))")
+def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Add a column for each SQL expression, and evaluate it once per row.
+
+    A plain projection would be copied into every filter above it, parsing the payload again.
+    A generator is not. Each also becomes a method of its own, small enough for the JIT compiler.
+    """
+    members = [f"{sql} AS `{name}`" for name, sql in values.items()]
+    for step in batched(members, _VALUES_PER_STEP):
+        rows = rows.selectExpr(f"inline(array(struct(*, {', '.join(step)})))")
+    return rows
 
 
 def _layout(paths: list[list[str]]) -> str:
@@ -50,7 +58,10 @@ def _layout(paths: list[list[str]]) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """One value of a payload. Each typed reading is null unless the value has that JSON type."""
+    """One value of a payload, with the SQL expressions that read it.
+
+    Each typed reading is null unless the value has that JSON type.
+    """
 
     sql: str
 
@@ -59,46 +70,33 @@ class Field:
         return Field(f"coalesce({self.sql}, {other.sql})")
 
     @property
-    def is_absent(self) -> Column:
-        return F.expr(f"{self.sql} IS NULL")
+    def is_absent(self) -> str:
+        return f"isnull({self.sql})"
 
     @property
-    def has_value(self) -> Column:
+    def has_value(self) -> str:
         """Whether the field is present and not null."""
-        return F.expr(f"{self.sql} IS NOT NULL AND NOT is_variant_null({self.sql})")
+        return f"(isnotnull({self.sql}) AND NOT is_variant_null({self.sql}))"
 
     @property
-    def text(self) -> Column:
-        return self._read("string", f"{self._type} = 'STRING'")
+    def text(self) -> str:
+        return f"if(schema_of_variant({self.sql}) = 'STRING', string({self.sql}), NULL)"
 
     @property
-    def number(self) -> Column:
-        """A JSON number that a double can hold."""
-        finite = f"abs(try_cast({self.sql} AS double)) < double('inf')"
-        return self._read("double", f"{self._is_number} AND {finite}")
+    def number(self) -> str:
+        """A JSON number that a double can hold. A number given as text keeps its quotes."""
+        return f"try_cast(replace(to_json({self.sql}), 'Infinity') AS double)"
 
     @property
-    def integer(self) -> Column:
+    def integer(self) -> str:
         """A 64-bit JSON number written without fraction or exponent."""
-        return self._read("bigint", f"{self._type} = 'BIGINT'")
+        return f"if(schema_of_variant({self.sql}) = 'BIGINT', bigint(to_json({self.sql})), NULL)"
 
     @property
-    def truncated(self) -> Column:
+    def truncated(self) -> str:
         """A 32-bit integer, from a number cut off toward zero or from digits given as text."""
-        digits = rf"try_cast({self.sql} AS string) RLIKE r'\A[+-]?\d+\z'"
-        return self._read("int", f"{self._is_number} OR {digits}")
-
-    @property
-    def _type(self) -> str:
-        return f"schema_of_variant({self.sql})"
-
-    @property
-    def _is_number(self) -> str:
-        # Texts and booleans are the only other values that would survive a numeric cast.
-        return f"{self._type} NOT IN ('STRING', 'BOOLEAN')"
-
-    def _read(self, target: str, condition: str) -> Column:
-        return F.expr(f"if({condition}, try_cast({self.sql} AS {target}), NULL)")
+        digits = rf"""regexp_extract(to_json({self.sql}), r'\A"([+-]?\d+)"\z')"""
+        return f"try_cast(coalesce({self.number}, try_cast({digits} AS double)) AS int)"
 
 
 def field(path: str) -> Field:
@@ -111,7 +109,7 @@ def field(path: str) -> Field:
     return Field(sql)
 
 
-def is_broken_section(path: str) -> Column:
+def is_broken_section(path: str) -> str:
     """Whether a key on the way to a field is present but does not lead to an object."""
     key = path.removesuffix(_FIRST)
-    return field(path).is_absent & F.expr(f"try_variant_get(sealed, '$[0].{key}') IS NOT NULL")
+    return f"({field(path).is_absent} AND isnotnull(try_variant_get(sealed, '$[0].{key}')))"

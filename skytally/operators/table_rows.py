@@ -1,16 +1,14 @@
 """Summary messages as rows of the weather table and the air table."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.air_index import air_index
 from skytally.functions.clock import parse_time
-from skytally.operators.parse import UNKNOWN
-from skytally.operators.payload import field, with_payload
+from skytally.operators.parse import UNKNOWN, misfits
+from skytally.operators.payload import field, with_payload, with_values
 from skytally.schemas import (
     AIR_READING,
     PLACE,
@@ -20,58 +18,61 @@ from skytally.schemas import (
     WEATHER_ROW,
 )
 
+# Both tables end in these columns. They are null unless the message names its window.
+WINDOW_COLUMNS = ("city_key", "window_start", "readings")
+_TIMES = ("created_at", "window_start")
+
 
 def weather_rows(summaries: DataFrame) -> DataFrame:
-    """Check and type each weather summary; `loaded` and `set_aside` split the result."""
+    """Check and type each weather summary; `loadable` and `unloadable` split the result."""
     values = {name: field(name).text for name in (*PLACE, "neighbourhood")}
     values |= {name: field(name).number for name in (*WEATHER_DECIMALS, "lat", "lon")}
-    values |= {name: field(name).integer.try_cast("int") for name in WEATHER_INTEGERS}
-    rows = _typed(summaries, values, required=("lat", "lon", "created_at")).withColumns(
-        {"state": F.lit(None).cast("string"), "neighborhood": F.col("neighbourhood")}
-    )
-    return _checked(rows, WEATHER_ROW)
+    values |= {name: f"try_cast({field(name).integer} AS int)" for name in WEATHER_INTEGERS}
+    rows = _typed(summaries, values, required=("lat", "lon", "created_at"))
+    stored = rows.selectExpr("*", "string(NULL) AS state", "neighbourhood AS neighborhood")
+    return _checked(stored, WEATHER_ROW)
 
 
 def air_rows(summaries: DataFrame) -> DataFrame:
     """Check and type each air summary, and replace the source's own grade by the index."""
     values = {name: field(name).number for name in (*POLLUTANTS, "lat", "lon")}
     for name in PLACE:
-        values[name] = F.when(field(name).is_absent, UNKNOWN).otherwise(field(name).text)
+        values[name] = f"if({field(name).is_absent}, {UNKNOWN!r}, {field(name).text})"
     return _checked(_typed(summaries, values).withColumn("aqi", air_index()), AIR_READING)
 
 
-def loaded(checked: DataFrame) -> DataFrame:
+def loadable(checked: DataFrame) -> DataFrame:
     """The table rows of the summaries that fit the table."""
     return checked.where("is_loadable").drop("is_loadable", "msg_time", "msg_value")
 
 
-def set_aside(checked: DataFrame) -> DataFrame:
+def unloadable(checked: DataFrame) -> DataFrame:
     """The summaries that do not fit the table, with their whole text."""
     return checked.where("NOT is_loadable").select("message_id", "msg_time", "msg_value")
 
 
 def _typed(
-    summaries: DataFrame, values: Mapping[str, Column], required: Iterable[str] = ()
+    summaries: DataFrame, values: Mapping[str, str], required: Iterable[str] = ()
 ) -> DataFrame:
     """Add `values`, and `is_loadable`: all `required` keys are there and every value fits."""
-    values = {**values, "created_at": parse_time(field("created_at").text, padded=True)}
-    payloads = with_payload(summaries, "msg_value", [*values, "window_start", "readings"])
-    conditions = [
-        F.col("is_object"),
-        *(~field(name).is_absent for name in required),
-        *(F.isnotnull(name) | ~field(name).has_value for name in values),
+    extras = {name: field(name).text for name in _TIMES} | {"readings": field("readings").integer}
+    faults = [
+        "NOT is_object",
+        *(field(name).is_absent for name in required),
+        *misfits({name: field(name) for name in (*values, "created_at")}),
     ]
-    return payloads.withColumns(values).withColumn("is_loadable", reduce(and_, conditions))
+    payloads = with_payload(summaries, "msg_value", [*values, *extras])
+    typed = with_values(payloads, {**values, **extras}).withColumns(
+        {name: parse_time(F.col(name), padded=True) for name in _TIMES}
+    )
+    return with_values(typed, {"is_loadable": f"NOT ({' OR '.join(faults)})"})
 
 
 def _checked(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The table's columns, followed by the summary's window where the message names it."""
-    return rows.select(
+    return rows.withColumnRenamed("msg_key", "city_key").select(
         "message_id",
         *columns,
-        F.col("msg_key").alias("city_key"),
-        parse_time(field("window_start").text, padded=True).alias("window_start"),
-        field("readings").integer.alias("readings"),
+        *WINDOW_COLUMNS,
         "is_loadable",
         "msg_time",
         F.expr("if(is_loadable, NULL, msg_value) AS msg_value"),

@@ -7,9 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import format_time, from_instant, to_instant
-from skytally.functions.numbers import exact_mean, whole_quotient
+from skytally.functions.numbers import exact_mean
 from skytally.schemas import POLLUTANTS, WEATHER_DECIMALS, WEATHER_INTEGERS, WEATHER_NAMES
 
+_COUNTERS = ("readings", "first_message_id", "last_message_id")
+_LINEAGE = ("window_start", *_COUNTERS)
+_TIMES = ("created_at", "window_start")
+_TYPES = {
+    **dict.fromkeys(WEATHER_NAMES, "string"),
+    **dict.fromkeys(WEATHER_INTEGERS, "int"),
+    **dict.fromkeys(_COUNTERS, "bigint"),
+    **dict.fromkeys(_TIMES, "timestamp_ntz"),
+}
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -32,7 +42,8 @@ class Windows:
             timed = timed.withWatermark("sent_at", self.lateness)
         window = F.window("sent_at", self.length, self.slide, self.offset)
         totals = timed.groupBy(window, *keys).agg(*measures)
-        return totals.withColumn("window_start", from_instant(F.col("window.start"))).drop("window")
+        start = from_instant(F.col("window.start")).alias("window_start")
+        return totals.select(*keys, start, *totals.columns[1 + len(keys) :])
 
 
 TWO_MINUTES = Windows()
@@ -48,11 +59,8 @@ def summarize_weather(
         windows,
         keys,
         first.alias("first"),
-        *(exact_mean(F.col(name), 2).alias(name) for name in WEATHER_DECIMALS),
-        *(
-            whole_quotient(F.sum(name), F.count("*")).cast("int").alias(name)
-            for name in WEATHER_INTEGERS
-        ),
+        *(exact_mean(name, 2).alias(name) for name in WEATHER_DECIMALS),
+        *(F.expr(f"int(sum({name}) div count(*)) AS {name}") for name in WEATHER_INTEGERS),
     )
     return summaries.select("*", "first.*").drop("first")
 
@@ -64,12 +72,11 @@ def summarize_air(
 
     Names and coordinates each come from the last message that gives them.
     """
-    zero = F.lit(0.0)
     return _summarize(
         readings,
         windows,
         keys,
-        *(exact_mean(F.coalesce(name, zero), 2).alias(name) for name in (*POLLUTANTS, "aqi")),
+        *(exact_mean(f"nvl({name}, 0)", 2).alias(name) for name in (*POLLUTANTS, "aqi")),
         *(_last_where(name, F.col(name) != 0) for name in ("lat", "lon")),
         *(_last_where(name, F.col(name) != "") for name in ("city", "country")),
     )
@@ -80,19 +87,30 @@ def summary_messages(summaries: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Each also says which window it describes and which messages it was taken from.
     """
-    lineage = ("window_start", "readings", "first_message_id", "last_message_id")
-    as_text = {name: format_time(F.col(name)) for name in ("created_at", "window_start")}
-    return summaries.withColumns(as_text).select(
+    members = (
+        format_time(F.col(name)).alias(name) if name in _TIMES else name
+        for name in (*fields, *_LINEAGE)
+    )
+    return summaries.select(
         from_instant(F.current_timestamp()).alias("msg_time"),
         F.col("city_key").alias("msg_key"),
-        F.to_json(F.struct(*fields, *lineage), {"ignoreNullFields": "false"}).alias("msg_value"),
+        F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("msg_value"),
+        *_LINEAGE,
     )
 
 
+def read_summaries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The summaries that `summary_messages` wrote, each beside its `msg_value`."""
+    schema = ", ".join(f"`{name}` {_TYPES.get(name, 'double')}" for name in (*fields, *_LINEAGE))
+    summary = F.from_json("msg_value", schema).alias("summary")
+    decoded = messages.select(F.col("msg_key").alias("city_key"), summary, "msg_value")
+    return decoded.select("city_key", "summary.*", "msg_value")
+
+
 def _summarize(
     readings: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column
 ) -> DataFrame:
-    """Group by `keys`, renamed to `<key>_key` since a summary has its own columns of those names."""
+    """Group by `keys`, renamed to `<key>_key` as a summary has its own columns of those names."""
     key_columns = {f"{key}_key": F.col(key) for key in keys}
     return windows.aggregate(
         readings.withColumns(key_columns),

@@ -1,5 +1,6 @@
 """Declared schemas of every input, and the column groups that the library refers to."""
 
+FEEDS = ("weather", "air")
 PLACE = ("country", "city")
 POLLUTANTS = ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")
 WEATHER_NAMES = ("country", "state", "city", "neighbourhood")

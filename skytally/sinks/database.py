@@ -34,8 +34,8 @@ class DatabaseTable:
             **database.options,
         }
 
-    def write(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Append the rows that the table lacks; their ids tell that, so `commit` is not used."""
+    def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Append the rows that the table lacks; their own ids tell that, not `batch_id`."""
         self._writer(rows.limit(0)).mode("ignore").save()
         low, high = rows.agg(F.min("message_id"), F.max("message_id")).first()
         if low is not None:

@@ -1,128 +1,171 @@
 """Parquet tables that change in numbered commits.
 
 A commit is written to a hidden folder and then renamed to `commit=<number>`, so readers see
-all of it or none, whenever an executor or the whole application is lost. Writing a number a
-second time changes nothing, which makes replayed micro-batches harmless. Nothing is ever
-deleted or overwritten: replaced data stays until someone expires what `superseded` lists.
+all of it or none, whenever an executor or the whole application is lost. It remembers the
+micro-batch that wrote it, which makes a replay harmless. Nothing is ever deleted or overwritten:
+replaced data stays until someone expires what `superseded` lists.
 
 A table has one writer at a time, and needs the atomic rename that streaming checkpoints need.
 """
 
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.files import Files
-from skytally.operators.joins import lookup
 from skytally.session import cached
 
 _COMMIT = "commit="
-_SCHEMA_FILE = "_schema.json"
+_NOTE_FILE = "_commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Table(Protocol):
+    def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Store rows. Writing the latest micro-batch a second time changes nothing."""
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
+
+
 class FolderTable:
-    """What all folder tables share. `schema` is only needed to read before the first write."""
+    """What all folder tables share.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    With `partition_by`, a date or an integer column, commits have a folder for each of its
+    values. `schema` is only needed to read before the first write.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: str | None = None,
+        schema: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = partition_by
         self._declared_schema = schema
         self._files = Files(spark, path)
 
-    def commits(self) -> list[int]:
-        names = self._files.names(self.path)
-        return sorted(int(name.removeprefix(_COMMIT)) for name in names if name.startswith(_COMMIT))
-
-    def last_commit(self) -> int:
-        """The newest commit's number, or -1 before the first."""
-        return max(self.commits(), default=-1)
+    def commits(self) -> list[str]:
+        """The folders of all commits, oldest first."""
+        return [self._folder(number) for number in self._numbers()]
 
-    def folder(self, commit: int) -> str:
-        return f"{self.path}/{_COMMIT}{commit}"
-
-    def write(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Store `rows` as the given commit, by default the next one."""
-        target = self.folder(self.last_commit() + 1 if commit is None else commit)
-        if self._files.exists(target):
+    def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Store `rows` as the next commit, unless the newest one came from the same batch."""
+        numbers = self._numbers()
+        if batch_id and numbers and self._note(numbers[-1])["batch_id"] == batch_id:
             # A stream saves its state only while its batch is computed, so compute it anyway.
             rows.write.format("noop").mode("append").save()
             return
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        self._save(rows, pending)
-        self._files.create_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
-        self._files.rename(pending, target)
-
-    def read_commit(self, commit: int) -> DataFrame:
-        return self._read([self.folder(commit)]).drop("commit")
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        """The rows below `folders`, each with the number of its `commit`."""
-        schema = self._schema().add("commit", "long")
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(pending, partitionBy=self.partition_by)
+        note = {"batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        self._files.create_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
+        self._files.rename(pending, self._folder(numbers[-1] + 1 if numbers else 0))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the newest commit."""
+        return self.read_folders(self.commits()[-1:])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema()
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def _numbers(self) -> list[int]:
+        names = self._files.names(self.path)
+        return sorted(int(name.removeprefix(_COMMIT)) for name in names if name.startswith(_COMMIT))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{_COMMIT}{number}"
+
+    def _note(self, number: int) -> dict:
+        return json.loads(self._files.read_text(f"{self._folder(number)}/{_NOTE_FILE}"))
+
     def _schema(self) -> StructType:
         if self._declared_schema:
             return StructType.fromDDL(self._declared_schema)
-        newest = self.last_commit()
-        if newest < 0:
+        numbers = self._numbers()
+        if not numbers:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        stored = self._files.read_text(f"{self.folder(newest)}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(stored))
+        return StructType.fromJson(self._note(numbers[-1])["schema"])
 
 
 class AppendTable(FolderTable):
     """Each commit adds rows."""
 
     def read(self) -> DataFrame:
-        return self.changes(after=-1).drop("commit")
+        return self.read_folders(self.commits())
 
-    def changes(self, after: int) -> DataFrame:
-        """The rows added since a commit, each with the number of its own `commit`."""
-        return self._read([self.folder(commit) for commit in self.commits() if commit > after])
 
+class ReplacingTable(FolderTable, ABC):
+    """A table whose commits take the place of earlier rows."""
 
-class SnapshotTable(FolderTable):
-    """Each commit replaces the whole table."""
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: str | None = None,
+    ) -> None:
+        """Replace the rows that `changes` would displace by `combine(those rows, changes)`.
 
-    def read(self) -> DataFrame:
-        return self._read([self.folder(commit) for commit in self.commits()[-1:]]).drop("commit")
+        Into an empty table the changes are written as they are.
+        """
+        if not self.commits():
+            self.write(changes, batch_id)
+            return
+        with cached(changes):
+            self.write(combine(self._displaced_by(changes), changes), batch_id)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
+        """Insert `changes`, one row per key, in place of the stored rows with the same key."""
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
+            return stored.join(new, same_key, "anti").unionByName(new)
+
+        self.merge(changes, replace, batch_id)
 
+    @abstractmethod
     def superseded(self) -> list[str]:
-        """The folders that no reader will open again."""
-        return [self.folder(commit) for commit in self.commits()[:-1]]
+        """The folders that no new reader will open."""
 
+    @abstractmethod
+    def _displaced_by(self, changes: DataFrame) -> DataFrame:
+        """The stored rows that would be gone after writing `changes`."""
 
-class _Divided(FolderTable):
-    """Commits have a folder for each value of `partition_by`, a date or an integer."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str, schema: str | None = None
-    ):
-        super().__init__(spark, path, schema)
-        self.partition_by = partition_by
+class SnapshotTable(ReplacingTable):
+    """Each commit replaces the whole table."""
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(folder)
+    def read(self) -> DataFrame:
+        return self.read_newest()
 
+    def superseded(self) -> list[str]:
+        return self.commits()[:-1]
 
-class DividedSnapshotTable(_Divided, SnapshotTable):
-    """Each commit replaces the whole table, and is divided into partitions."""
+    def _displaced_by(self, changes: DataFrame) -> DataFrame:
+        return self.read()
 
 
-class PartitionTable(_Divided):
-    """Each commit replaces the partitions it has rows for and leaves the others alone."""
+class PartitionTable(ReplacingTable):
+    """Each commit replaces the partitions it has rows for and leaves the others alone.
+
+    The cost of a merge therefore follows the partitions that it touches, not the table.
+    """
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default of all."""
@@ -130,48 +173,23 @@ class PartitionTable(_Divided):
         if partitions is not None:
             wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
             current = {value: folder for value, folder in current.items() if value in wanted}
-        return self._read(list(current.values())).drop("commit")
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        commit: int | None = None,
-    ) -> None:
-        """Replace the partitions that `changes` touch by `combine(stored rows, changes)`.
-
-        The cost follows the touched partitions, not the table. Into an empty table the changes
-        are written as they are.
-        """
-        if not self.commits():
-            self.write(changes, commit)
-            return
-        with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-            self.write(combine(self.read(touched), changes), commit)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], commit: int | None = None) -> None:
-        """Insert `changes`, one row per key, in place of the stored rows with the same key."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            key = f"struct({', '.join(keys)}) AS upsert_key"
-            kept = lookup(stored.selectExpr("*", key), new.selectExpr(key), ["upsert_key"], "anti")
-            return kept.drop("upsert_key").unionByName(new)
-
-        self.merge(changes, replace, commit)
+        return self.read_folders(list(current.values()))
 
     def superseded(self) -> list[str]:
-        """The folders that no reader will open again."""
         folders = self._partition_folders()
         current = set(dict(folders).values())
         return [folder for _, folder in folders if folder not in current]
 
+    def _displaced_by(self, changes: DataFrame) -> DataFrame:
+        touched = changes.selectExpr(f"string({self.partition_by})").distinct().collect()
+        return self.read(row[0] for row in touched)
+
     def _partition_folders(self) -> list[tuple[str, str]]:
         """Every (partition value, folder) ever written, oldest first."""
         prefix = f"{self.partition_by}="
         return [
-            (name.removeprefix(prefix), f"{self.folder(commit)}/{name}")
+            (name.removeprefix(prefix), f"{commit}/{name}")
             for commit in self.commits()
-            for name in self._files.names(self.folder(commit))
+            for name in self._files.names(commit)
             if name.startswith(prefix)
         ]

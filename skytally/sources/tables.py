@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.schemas import TABLES
+from skytally.operators.joins import stack_labelled
+from skytally.schemas import FEEDS, TABLES
 from skytally.sources.topics import FolderTopic
 
 
@@ -11,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
 
 
+def read_both(spark: SparkSession, data_dir: str, stage: str, label: str = "topic") -> DataFrame:
+    """The weather and the air table of one stage, with 'weather' or 'air' in column `label`."""
+    tables = {feed: read_table(spark, data_dir, f"{feed}_{stage}") for feed in FEEDS}
+    return stack_labelled(label, tables)
+
+
 def stored_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """Open a table of responses or messages as the topic that it is a copy of."""
     return FolderTopic(spark, _path(data_dir, name), TABLES[name])
@@ -18,7 +25,7 @@ def stored_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
 
 def stored_topics(spark: SparkSession, data_dir: str, stage: str) -> dict[str, FolderTopic]:
     """The weather and the air topic of one stage: 'responses', 'messages' or 'summaries'."""
-    return {feed: stored_topic(spark, data_dir, f"{feed}_{stage}") for feed in ("weather", "air")}
+    return {feed: stored_topic(spark, data_dir, f"{feed}_{stage}") for feed in FEEDS}
 
 
 def _path(data_dir: str, name: str) -> str:

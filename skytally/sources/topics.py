@@ -1,14 +1,16 @@
-"""Topics: logs of keyed messages, kept in Kafka or in a folder of Parquet files.
+"""Topics: logs of keyed messages, kept in Kafka or in a folder of files.
 
 Both kinds give the columns of `schemas.MESSAGES`, so a job does not know which it has.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.files import Files
 from skytally.functions.clock import from_instant
@@ -22,14 +24,17 @@ _BYTES_PER_SCAN_TASK = 128 << 20
 
 
 class Topic(Protocol):
+    batch_limit: int | None
+    """How much one micro-batch takes at most: files from a folder, messages from Kafka."""
+
     def read(self) -> DataFrame:
         """Everything that the topic retains."""
 
     def stream(self) -> DataFrame:
         """The topic from its earliest message, or from where a checkpoint left off."""
 
-    def publish(self, messages: DataFrame, commit: int | None = None) -> None:
-        """Add messages; `commit` numbers the batch so that a topic can recognise a replay."""
+    def publish(self, messages: DataFrame, batch_id: str | None = None) -> None:
+        """Add messages; `batch_id` lets a topic recognise a replayed micro-batch."""
 
 
 def read_all(topics: Mapping[str, Topic]) -> DataFrame:
@@ -49,42 +54,52 @@ def log_position(offset: Column, partition: Column) -> Column:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic in Parquet, whose first column identifies a row. Delivery is exactly once."""
+    """A topic in files. Delivery is exactly once.
+
+    It is published as Parquet. With `format` it also reads what another program lands in a
+    folder, such as the JSON lines of a poller.
+    """
 
     spark: SparkSession
     path: str
     schema: str = MESSAGES
-    files_per_batch: int | None = None
+    batch_limit: int | None = None
+    format: str = "parquet"
 
     def read(self) -> DataFrame:
         if not Files(self.spark, self.path).exists(self.path):
-            return self.log().read()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return self._spread(reader.parquet(self.path))
+            return self._log().read()
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return self._spread(reader.load(self.path, self.format, self.schema))
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        if self.batch_limit:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         # Written as a pattern, the path may also be a single file or not exist yet.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return self._spread(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        return self._spread(reader.load(f"{parent}{slash}{{{name}}}", self.format, self.schema))
 
-    def publish(self, messages: DataFrame, commit: int | None = None) -> None:
+    def publish(self, messages: DataFrame, batch_id: str | None = None) -> None:
         """Append messages. Those that bring no id are numbered after all earlier ones."""
-        if self.schema == MESSAGES and "message_id" not in messages.columns:
+        columns = StructType.fromDDL(self.schema).names
+        if "message_id" in columns and "message_id" not in messages.columns:
             row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
             position = log_position(row, F.spark_partition_id()) + self._next_id()
-            messages = messages.select(position.alias("message_id"), "*")
-        self.log().write(messages, commit)
+            messages = messages.withColumn("message_id", position)
+        self._log().write(messages.select(*columns), batch_id)
+
+    def scan_tasks(self) -> int:
+        """About how many tasks a scan of the stored files keeps busy."""
+        return ceil(Files(self.spark, self.path).size(self.path) / _BYTES_PER_SCAN_TASK)
 
-    def log(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, self.schema)
+    def _log(self) -> AppendTable:
+        return AppendTable(self.spark, self.path, schema=self.schema)
 
     def _next_id(self) -> int:
-        log = self.log()
+        log = self._log()
         for commit in reversed(log.commits()):
-            highest = log.read_commit(commit).agg(F.max("message_id")).first()[0]
+            highest = log.read_folders([commit]).agg(F.max("message_id")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0
@@ -95,9 +110,20 @@ class FolderTopic:
         Parsing its JSON costs far more than this shuffle. Large topics are left as they are.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if Files(self.spark, self.path).size(self.path) >= cores * _BYTES_PER_SCAN_TASK:
-            return rows
-        return rows.repartition(cores)
+        return rows if self.scan_tasks() >= cores else rows.repartition(cores)
+
+
+@dataclass(frozen=True)
+class Kafka:
+    """How to reach a Kafka cluster.
+
+    `topics` gives the cluster's name for each topic that it calls differently, and `options`
+    takes any further option of Spark's Kafka connector, such as the login.
+    """
+
+    servers: str
+    topics: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 @dataclass(frozen=True)
@@ -108,32 +134,35 @@ class KafkaTopic:
     """
 
     spark: SparkSession
-    servers: str
+    cluster: Kafka
     name: str
-    messages_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    batch_limit: int | None = None
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options())
-        if self.messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        if self.batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
         return from_kafka(reader.load())
 
-    def publish(self, messages: DataFrame, commit: int | None = None) -> None:
-        """Send messages. Kafka numbers them itself and cannot recognise a replayed `commit`."""
+    def publish(self, messages: DataFrame, batch_id: str | None = None) -> None:
+        """Send messages. Kafka numbers them itself and cannot recognise a replayed batch."""
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self) -> dict[str, str]:
-        return self._with_connection({"subscribe": self.name, "startingOffsets": "earliest"})
+        return {"startingOffsets": "earliest", **self._options(naming="subscribe")}
 
     def write_options(self) -> dict[str, str]:
-        return self._with_connection({"topic": self.name})
-
-    def _with_connection(self, options: Mapping[str, str]) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
+        return self._options(naming="topic")
+
+    def _options(self, naming: str) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.cluster.servers,
+            naming: self.cluster.topics.get(self.name, self.name),
+            **self.cluster.options,
+        }
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -1,76 +1,116 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.session import session_settings
 
-BatchHandler = Callable[[DataFrame, int], None]
-
-# State lives on disk rather than on the heap, and a batch saves only what it changed.
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_POLL_SECONDS = 0.05
-
-
-def start(
-    stream: DataFrame,
-    handle: BatchHandler,
-    checkpoint: str,
-    *,
-    mode: str = "append",
-    every: str | None = None,
-) -> StreamingQuery:
-    """Pass each micro-batch of `stream` and its number to `handle`.
-
-    The stream resumes from `checkpoint`. It stops when it has drained its sources, unless
-    `every` gives an interval at which to keep looking for more. After a failure the last
-    batch comes again with the same number, so `handle` must be safe to repeat.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 0.02
+
+
+@dataclass(frozen=True)
+class Stream:
+    """Streaming `rows`, and what to do with each of their micro-batches.
+
+    `handle` gets a batch and an id that no other batch of any stream has. The stream resumes
+    from `checkpoint`. After a failure its last batch comes again under the same id.
     """
 
-    def handle_adaptively(batch: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for a stream with state. What `handle` does is
-        # plain batch work, and needs it to split hot keys.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch, number)
+    rows: DataFrame
+    handle: Callable[[DataFrame, str], None]
+    checkpoint: str
+    mode: str = "append"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How long streams run. By default they take what their sources hold, and stop.
+
+    `every` keeps them looking for more at that interval, for good or `until` a condition holds.
+    `max_batches` stops each stream after so many batches, even with input left.
+    """
 
-    spark = stream.sparkSession
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_adaptively).outputMode(mode).trigger(**trigger)
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if not spark.conf.get(name, None)}
-    with session_settings(spark, unset):
-        return writer.option("checkpointLocation", checkpoint).start()
+    every: str | None = None
+    until: Callable[[], bool] = lambda: False
+    max_batches: int | None = None
 
 
-@contextmanager
-def running(queries: Iterable[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
-    """Hold the queries for a `with` block, and leave none of them running after it."""
-    started = []
+DRAIN = Pace()
+
+
+class BatchLimitReached(Exception):
+    """Ends a stream between two batches, which a request to stop cannot be timed to do."""
+
+
+def run_streams(*streams: Stream, pace: Pace = DRAIN) -> bool:
+    """Run streams side by side, and tell whether they drained their sources.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    runs = []
     try:
-        for query in queries:
-            started.append(query)
-        yield started
+        for stream in streams:
+            runs.append(_Run(stream, pace))
+        while not all([run.has_ended() for run in runs]):
+            if pace.until():
+                return False
+        return not any(run.hit_limit for run in runs)
     finally:
-        for query in started:
-            query.stop()
-
+        for run in runs:
+            run.query.stop()
+
+
+class _Run:
+    """One started stream."""
+
+    def __init__(self, stream: Stream, pace: Pace):
+        self._handle = stream.handle
+        self._max_batches = pace.max_batches
+        self._batches = 0
+        self.hit_limit = False
+
+        spark = stream.rows.sparkSession
+        trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+        writer = stream.rows.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
+        with session_settings(spark, _state_defaults(spark)):
+            self.query = writer.start(outputMode=stream.mode, checkpointLocation=stream.checkpoint)
+
+    def has_ended(self) -> bool:
+        try:
+            return self.query.awaitTermination(_POLL_SECONDS)
+        except StreamingQueryException:
+            if self.hit_limit:
+                return True
+            raise
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        if self._batches == self._max_batches:
+            self.hit_limit = True
+            raise BatchLimitReached(f"Stopping as asked; batch {number} is left for the next run")
+        self._batches += 1
+        spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Spark turns adaptive execution off for a stream with state. What the handler does is
+        # plain batch work, and needs it to split hot keys.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            self._handle(batch, f"{stream_id}/{number}")
 
-def wait(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
-    """Block until all queries have ended or `until` holds; raise as soon as one fails."""
-    while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-        if until():
-            return
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings for stream state on which the session has no opinion of its own.
 
-def finish(queries: Iterable[StreamingQuery]) -> None:
-    """Run the queries side by side to their end. If one fails, the others are stopped."""
-    with running(queries) as started:
-        wait(started)
+    State lives on disk rather than on the heap, and a batch saves only what it changed. Its
+    partitions are never merged, so a single machine gets one per core.
+    """
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
