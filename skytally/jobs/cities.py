@@ -80,6 +80,14 @@ def apply_city_records(cities: DataFrame, records: DataFrame) -> DataFrame:
     return stack([listed, unmatched.selectExpr("match.*", "change.*", "'inserted' AS action")])
 
 
+def update_cities(cities: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Apply the valid CSV lines to the list, write it as the table `cities` and return that."""
+    records, _ = load_city_lines(lines, workspace)
+    table = workspace.snapshot_table("cities")
+    table.write(apply_city_records(cities, records))
+    return table.read()
+
+
 def city_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check and store the records of the city CSV, and list every line with its outcome."""
     lines = read_table(spark, data_dir, "city_csv_lines")
@@ -88,11 +96,9 @@ def city_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def city_list_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the CSV of additions and corrections to the city list, and store the new list."""
-    workspace = Workspace.at(spark, out_dir)
-    records, _ = load_city_lines(read_table(spark, data_dir, "city_csv_lines"), workspace)
-    table = workspace.snapshot_table("cities")
-    table.write(apply_city_records(read_table(spark, data_dir, "cities"), records))
-    return table.read()
+    cities = read_table(spark, data_dir, "cities")
+    lines = read_table(spark, data_dir, "city_csv_lines")
+    return update_cities(cities, lines, Workspace.at(spark, out_dir))
 
 
 def _typed(written: Column, kind: str) -> Column:

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. `options` takes any further JDBC option, such as the login."""
+    """How to reach a database.
+
+    `tables` gives the database's name for each table that it calls differently, and `options`
+    takes any further JDBC option, such as the login.
+    """
 
     url: str = field(repr=False)
+    tables: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_insert: int = 1000
@@ -28,7 +33,7 @@ class DatabaseTable:
         self.spark = spark
         self._options = {
             "url": database.url,
-            "dbtable": name,
+            "dbtable": database.tables.get(name, name),
             "numPartitions": database.connections,
             "batchsize": database.rows_per_insert,
             **database.options,

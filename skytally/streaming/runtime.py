@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import inf
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +45,14 @@ class Pace:
 DRAIN = Pace()
 
 
-class BatchLimitReached(Exception):
-    """Ends a stream between two batches, which a request to stop cannot be timed to do."""
+class StoppedAsAsked(Exception):
+    """Ends a stream between two batches, which `StreamingQuery.stop` cannot be timed to do."""
 
 
 def run_streams(*streams: Stream, pace: Pace = DRAIN) -> bool:
     """Run streams side by side, and tell whether they drained their sources.
 
-    If one fails, the others are stopped and its error is raised.
+    If one fails, the others are stopped after their current batch and its error is raised.
     """
     runs = []
     try:
@@ -59,10 +61,10 @@ def run_streams(*streams: Stream, pace: Pace = DRAIN) -> bool:
         while not all([run.has_ended() for run in runs]):
             if pace.until():
                 return False
-        return not any(run.hit_limit for run in runs)
+        return not any(run.left_input for run in runs)
     finally:
         for run in runs:
-            run.query.stop()
+            run.stop()
 
 
 class _Run:
@@ -70,35 +72,41 @@ class _Run:
 
     def __init__(self, stream: Stream, pace: Pace):
         self._handle = stream.handle
-        self._max_batches = pace.max_batches
-        self._batches = 0
-        self.hit_limit = False
+        self._batches_left = inf if pace.max_batches is None else pace.max_batches
+        self._handling = Lock()
+        self.left_input = False
 
         spark = stream.rows.sparkSession
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         writer = stream.rows.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         with session_settings(spark, _state_defaults(spark)):
-            self.query = writer.start(outputMode=stream.mode, checkpointLocation=stream.checkpoint)
+            self._query = writer.start(outputMode=stream.mode, checkpointLocation=stream.checkpoint)
 
     def has_ended(self) -> bool:
         try:
-            return self.query.awaitTermination(_POLL_SECONDS)
+            return self._query.awaitTermination(_POLL_SECONDS)
         except StreamingQueryException:
-            if self.hit_limit:
+            if self.left_input:
                 return True
             raise
 
+    def stop(self) -> None:
+        with self._handling:
+            self._batches_left = 0
+        self._query.stop()
+
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if self._batches == self._max_batches:
-            self.hit_limit = True
-            raise BatchLimitReached(f"Stopping as asked; batch {number} is left for the next run")
-        self._batches += 1
-        spark = batch.sparkSession
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Spark turns adaptive execution off for a stream with state. What the handler does is
-        # plain batch work, and needs it to split hot keys.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            self._handle(batch, f"{stream_id}/{number}")
+        with self._handling:
+            if not self._batches_left:
+                self.left_input = True
+                raise StoppedAsAsked(f"Batch {number} is left for the next run")
+            self._batches_left -= 1
+            spark = batch.sparkSession
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Spark turns adaptive execution off for a stream with state. What the handler does
+            # is plain batch work, and needs it to split hot keys.
+            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+                self._handle(batch, f"{stream_id}/{number}")
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:

@@ -1,7 +1,8 @@
 """Means per city in windows of processing time, published on the clock.
 
-A message belongs to the window in which it is read, whenever it was sent. Such windows cannot be
-reproduced by a replay, but they need no trust in the senders' clocks and never wait for anyone.
+This can take the place of the window job. A message belongs to the window in which it is read,
+whenever it was sent. A replay cannot reproduce such windows, but they need no trust in the
+senders' clocks and never wait for anyone.
 
 Spark closes a window only when a newer row moves the watermark. A heartbeat supplies those rows,
 so the last windows come out even if the topics fall silent. Unlike timers in a stateful
@@ -10,80 +11,77 @@ processor, this keeps the partial aggregation that shields the job from a hot ci
 
 import time
 from collections.abc import Mapping
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import from_instant
+from skytally.jobs.aggregate import published_summaries
 from skytally.operators.feeds import STEPS
-from skytally.operators.joins import stack, stack_labelled
-from skytally.operators.windows import Windows, read_summaries, summary_messages
+from skytally.operators.joins import stack
+from skytally.operators.windows import TWO_MINUTES, Windows, summary_messages
 from skytally.session import cached
 from skytally.sources.tables import stored_topics
 from skytally.sources.topics import Topic
 from skytally.streaming.runtime import Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
-_START_UP_S = 4
+_START_UP_S = 3
 
 
-class ClockWindows:
-    """Summarises one feed into the topic `<feed>_clock_summaries`.
+def summarize_on_the_clock(
+    messages: Mapping[str, Topic],
+    workspace: Workspace,
+    windows: Windows = TWO_MINUTES,
+    *,
+    every: str = "5 seconds",
+    max_windows: int | None = None,
+) -> None:
+    """Publish each feed's means to its summary topic as the windows end.
 
-    Windows are `length_s` seconds long and end `phase_s` seconds after a multiple of that.
+    The topics and the clock are looked at `every` so often. The job runs for good, or until each
+    feed has closed `max_windows`.
     """
+    closed = dict.fromkeys(messages, 0)
 
-    def __init__(self, feed: str, workspace: Workspace, length_s: int = 120, phase_s: int = 0):
-        self.feed = feed
-        self.topic = workspace.topic(f"{feed}_clock_summaries")
-        self.windows_closed = 0
-        self._workspace = workspace
-        self._windows = Windows(
-            f"{length_s} seconds", offset=f"{phase_s % length_s} seconds", lateness="0 seconds"
-        )
-
-    def stream(self, source: Topic) -> Stream:
-        steps = STEPS[self.feed]
-        beats = self._workspace.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-        rows = stack([steps.parse(source.stream()), beats.selectExpr("true AS heartbeat")])
-        read_now = rows.withColumn("msg_time", from_instant(F.current_timestamp()))
-        summaries = steps.summarize(read_now, self._windows, ("city", "heartbeat"))
-        return Stream(summaries, self._publish, self._workspace.checkpoint(f"{self.feed}_clock"))
-
-    def published(self) -> DataFrame:
-        return read_summaries(self.topic.read(), STEPS[self.feed].summary_fields).drop("msg_value")
-
-    def _publish(self, batch: DataFrame, batch_id: str) -> None:
-        with cached(batch):
-            closed = batch.where("heartbeat_key").count()
-            if closed:
-                cities = batch.where("heartbeat_key IS NULL")
-                messages = summary_messages(cities, STEPS[self.feed].summary_fields)
-                self.topic.publish(messages, batch_id)
-                self.windows_closed += closed
+    def stream(feed: str) -> Stream:
+        def publish(batch: DataFrame, batch_id: str) -> None:
+            with cached(batch):
+                ended = batch.where("heartbeat_key").count()
+                if ended:
+                    cities = batch.where("heartbeat_key IS NULL")
+                    summaries = summary_messages(cities, STEPS[feed].summary_fields)
+                    workspace.topic(f"{feed}_summaries").publish(summaries, batch_id)
+                    closed[feed] += ended
 
+        summaries = _summaries(feed, messages[feed].stream(), windows)
+        return Stream(summaries, publish, workspace.checkpoint(f"{feed}_clock"))
 
-def summarize_on_the_clock(
-    messages: Mapping[str, Topic],
-    workspace: Workspace,
-    length_s: int = 120,
-    pace: Pace = Pace(every="5 seconds"),
-) -> None:
-    """Keep publishing each feed's means as its windows end. `pace` sets how promptly."""
-    streams = (ClockWindows(feed, workspace, length_s).stream(messages[feed]) for feed in messages)
-    run_streams(*streams, pace=pace)
+    def has_enough() -> bool:
+        return max_windows is not None and min(closed.values()) >= max_windows
+
+    run_streams(*map(stream, messages), pace=Pace(every, until=has_enough))
 
 
 def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both raw topics into a two-minute window of processing time, and see it close unfed.
+    """Read both raw topics into two minutes of processing time, and list what the clock emits.
 
     The window is placed to end a few seconds from now, to spare the wait for the next even minute.
     """
     workspace = Workspace.at(spark, None)
     topics = stored_topics(spark, data_dir, "messages")
-    phase_s = ceil(time.time()) + _START_UP_S
-    feeds = [ClockWindows(feed, workspace, phase_s=phase_s) for feed in topics]
-    pace = Pace(every="500 milliseconds", until=lambda: all(feed.windows_closed for feed in feeds))
-    run_streams(*(windows.stream(topics[windows.feed]) for windows in feeds), pace=pace)
-    return stack_labelled("topic", {windows.feed: windows.published() for windows in feeds})
+    windows = replace(TWO_MINUTES, offset=f"{(ceil(time.time()) + _START_UP_S) % 120} seconds")
+    summarize_on_the_clock(topics, workspace, windows, every="500 milliseconds", max_windows=1)
+    return published_summaries(workspace).drop("msg_value")
+
+
+def _summaries(feed: str, messages: DataFrame, windows: Windows) -> DataFrame:
+    """Every window gets a summary per city, and one more whose `heartbeat_key` is set."""
+    beats = messages.sparkSession.readStream.format("rate-micro-batch")
+    beat = beats.load(rowsPerBatch=1, numPartitions=1).selectExpr("true AS heartbeat")
+    rows = stack([STEPS[feed].parse(messages), beat])
+    read_now = rows.withColumn("msg_time", from_instant(F.current_timestamp()))
+    punctual = replace(windows, lateness="0 seconds")
+    return STEPS[feed].summarize(read_now, punctual, ("city", "heartbeat"))
