@@ -30,10 +30,14 @@ def _band_units_sql(pollutant: str) -> str:
     return pollutant
 
 
+def _within_sql(amount: str, low: float, high: float) -> str:
+    return f"{amount} >= {low}D AND {amount} <= {high}D"
+
+
 def _sub_index_sql(pollutant: str) -> str:
     amount = _band_units_sql(pollutant)
     lines = (
-        f"WHEN {amount} >= {low}D AND {amount} <= {high}D "
+        f"WHEN {_within_sql(amount, low, high)} "
         f"THEN {(top - bottom) / (high - low)!r}D * ({amount} - {low}D) + {bottom}D"
         for (low, high), (bottom, top) in zip(BANDS[pollutant], INDEX_RANGES)
     )
@@ -50,6 +54,12 @@ def in_band_units(pollutant: str) -> Column:
     return F.expr(_band_units_sql(pollutant))
 
 
+def is_in_band(pollutant: str) -> Column:
+    """Whether the pollutant's column lies in one of its bands."""
+    amount = _band_units_sql(pollutant)
+    return F.expr(" OR ".join(_within_sql(amount, *band) for band in BANDS[pollutant]))
+
+
 def sub_index(pollutant: str) -> Column:
     """The unrounded sub-index of the pollutant's column; null outside every band."""
     return F.expr(_sub_index_sql(pollutant))

@@ -114,4 +114,4 @@ def _vector(parts: Iterable[str]) -> str:
 
 
 def _length(parts: Iterable[str]) -> str:
-    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})"
+    return f"sqrt({' + '.join(f'pow({part}, 2)' for part in parts)})"

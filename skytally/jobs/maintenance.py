@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.limits import AIR_LIMITS, WEATHER_LIMITS, is_plausible, plausible
+from skytally.functions.numbers import exact_mean
 from skytally.operators.joins import stack, stack_labelled
 from skytally.schemas import PLACE, POLLUTANTS
 from skytally.sources.tables import read_table
@@ -37,7 +38,7 @@ def thin_out(air: DataFrame, cutoff: datetime) -> DataFrame:
         .agg(
             F.min("row_id").alias("row_id"),
             F.count("*").alias("readings"),
-            *(F.avg(name).alias(name) for name in POLLUTANTS),
+            *(exact_mean(name).alias(name) for name in POLLUTANTS),
         )
     )
     recent = air.where(~is_old | F.isnull("created_at")).withColumn("readings", F.lit(1))

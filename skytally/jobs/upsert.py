@@ -78,7 +78,8 @@ def air_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def _winners(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     precedence = F.expr("struct(action != 'kept', source_id)")
-    merged = rows.groupBy(*KEY, "day").agg(
+    # This aggregation sorts, and does so fastest with the most telling key first.
+    merged = rows.groupBy("created_at", *PLACE, "day").agg(
         F.expr("if(min(action) = max(action), min(action), 'updated') AS action"),
         F.max_by(F.struct("source_id", *values), precedence).alias("winner"),
     )

@@ -37,10 +37,11 @@ def cluster_places(air: DataFrame, clusters: int = 4, seed: int = 0) -> DataFram
     clusters only if there are fewer distinct profiles.
     """
     profiles = _profiles(air)
-    centres = []
-    if not profiles.isEmpty():
+    # One profile more than clusters tells whether there is anything to search for.
+    centres = sorted(profiles.select(*POLLUTANTS).distinct().take(clusters + 1))
+    if len(centres) > clusters:
         vectors = profiles.select(array_to_vector(F.array(*POLLUTANTS)).alias("features"))
-        model = KMeans(k=clusters, seed=seed, maxIter=300).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300).fit(vectors)
         centres = _fill_empty_clusters(profiles, model.clusterCenters(), clusters)
     assigned = profiles.withColumn("cluster_id", _nearest(centres)["id"])
     by_cluster = assigned.groupBy("cluster_id").avg(*POLLUTANTS)

@@ -8,13 +8,13 @@ from skytally.functions.limits import plausible
 from skytally.functions.python_udfs import joint_deviation
 from skytally.models.linear import moments
 from skytally.operators.joins import lookup
-from skytally.operators.series import placed
-from skytally.plans.combined import CONDITIONS, attach_weather
+from skytally.operators.series import by_hour, local_hour, placed
 from skytally.schemas import PLACE, POLLUTANTS
 from skytally.session import materialize
 from skytally.sources.tables import read_table
 
-MEASURES = (*POLLUTANTS, *CONDITIONS)
+_CONDITIONS = ("temperature", "wind_speed", "humidity")
+MEASURES = (*POLLUTANTS, *_CONDITIONS)
 
 # The share by which correlations are weakened, so that their matrix can always be inverted.
 _SHRINKAGE = 0.02
@@ -25,21 +25,24 @@ def score_readings(
 ) -> DataFrame:
     """Score each air reading that has a place and a time against what is normal in that place.
 
-    A reading has eleven measures: the logarithms of the pollutants, and the weather of up to two
-    hours before. Each is standardised within its place, if the place has `min_readings` of it and
-    they vary. How the measures move together is learned from all places at once. A reading can
-    thus stand out by one extreme value, or by ordinary values that do not belong together.
+    A reading has eleven measures: the logarithms of the pollutants, and the weather of its hour.
+    Each is standardised within its place, if the place has `min_readings` of it and they vary.
+    How the measures move together is learned from all places at once. A reading can thus stand
+    out by one extreme value, or by ordinary values that do not belong together.
 
     `score` is the Mahalanobis distance over the reading's known `measures`, put on the scale of a
     standard normal value (Wilson and Hilferty, 1931) so that rows with gaps compare fairly. It is
     null without any. `leading_measure` names the one that the others explain least.
     """
     identity = ("row_id", *PLACE, "created_at")
-    readings = materialize(
-        attach_weather(placed(air).select(*identity, *POLLUTANTS), weather)
-        .withColumns(plausible(*MEASURES))
-        .select(*identity, *(F.log1p(name).alias(name) for name in POLLUTANTS), *CONDITIONS)
+    hourly_weather = by_hour(placed(weather).withColumns(plausible(*_CONDITIONS))).agg(
+        *(F.avg(name).alias(name) for name in _CONDITIONS)
     )
+    hourly_air = placed(air).withColumns(plausible(*POLLUTANTS)).withColumn("hour", local_hour())
+    readings = lookup(hourly_air, hourly_weather, [*PLACE, "hour"], "left").select(
+        *identity, *(F.log1p(name).alias(name) for name in POLLUTANTS), *_CONDITIONS
+    )
+    readings = materialize(readings)
     normal = readings.groupBy(*PLACE).agg(
         *(F.expr(f"avg(`{name}`) AS {name}_mean") for name in MEASURES),
         *(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import format_time, local_time, to_instant
 from skytally.operators.joins import lookup, stack
 from skytally.operators.parse import PREVIEW_LENGTH
-from skytally.operators.payload import field, with_payload, with_values
+from skytally.operators.payload import field, with_payload
+from skytally.operators.tuning import with_values
 from skytally.schemas import FEEDS
 
 _STAMPED_KEYS = ("city", "country", "created_at")

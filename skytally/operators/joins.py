@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import to_micros
 from skytally.functions.numbers import floor_divide
+from skytally.operators.tuning import hashed_window
+
+_TOLERANCES_PER_SLOT = 8
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,24 +49,26 @@ def asof_join(
     `match` is a struct of the candidate's other columns, or null. Among candidates of one time
     the highest `tie_break` wins, and a null key or time matches nothing.
 
-    Both sides are reduced to their distinct times and merged in slots of one tolerance, each
-    candidate appearing in its own slot and the next. No pairs are formed, and a task sorts no
-    more of a key than the distinct times of two slots.
+    Both sides are reduced to their distinct times and merged in slots of a few tolerances. A
+    candidate near the end of its slot also appears in the next. No pairs are formed, and a task
+    sorts no more of a key than the distinct times of one slot.
     """
     moment = [*keys, time]
     micros = to_micros(F.col(time))
-    slot = floor_divide(micros, tolerance)
-    carried = F.struct(*(name for name in candidates.columns if name not in keys))
+    slot_length = max(tolerance, 1) * _TOLERANCES_PER_SLOT
+    slot, last_slot = (floor_divide(micros + reach, slot_length) for reach in (0, tolerance))
+    carried = [name for name in candidates.columns if name not in moment]
     offers = (
         candidates.dropna(subset=moment)
         .groupBy(*moment)
-        .agg(F.max_by(carried, tie_break).alias("offer"))
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .agg(F.struct(time, *(F.max_by(name, tie_break).alias(name) for name in carried)))
+        .toDF(*moment, "offer")
+        .withColumn("slot", F.explode(F.sequence(slot, last_slot)))
     )
     requests = rows.select(*moment).dropna().distinct().withColumn("slot", slot)
 
     so_far = (
-        Window.partitionBy("slot", *keys)
+        hashed_window("slot", *keys)
         .orderBy(time, F.isnull("offer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

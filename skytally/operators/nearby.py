@@ -6,7 +6,7 @@ spot or one town without the work growing with its square.
 """
 
 from collections.abc import Iterator, Sequence
-from math import degrees, sqrt
+from math import degrees, floor, log2, sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from skytally.operators.components import component_roots
 from skytally.operators.joins import lookup, stack
 from skytally.operators.ordered import top_rows
 from skytally.operators.quantiles import values_at_ranks
+from skytally.operators.tuning import spread, with_values
 from skytally.session import materialize
 
 _DIAGONAL = sqrt(3)
@@ -174,15 +175,18 @@ def with_grid_points(sites: DataFrame, per_degree: int, radius_km: float) -> Dat
     half_width = f"if({ratio} < 1, degrees(asin({ratio})), 180)"
     west = f"floor((longitude - {half_width}) * {per_degree})"
     east = f"least(ceil((longitude + {half_width}) * {per_degree}), {west} + {around - 1})"
-    return (
-        located(sites)
+    candidates = (
+        spread(located(sites))
         .selectExpr("*", f"explode({rows}) AS row")
         .selectExpr("*", f"explode(sequence({west}, {east})) AS step")
         .withColumn("grid_y", F.expr("int(row)"))
         .withColumn("grid_x", F.expr(f"int(pmod(step + {around // 2}, {around}) - {around // 2})"))
-        .withColumn("grid_at", geo.position(f"grid_y / {per_degree}", f"grid_x / {per_degree}"))
+    )
+    grid_at = geo.position(f"grid_y / {per_degree}", f"grid_x / {per_degree}")
+    return (
+        with_values(candidates, {"grid_at": grid_at})
+        .where(geo.chord_km("at", "grid_at") <= geo.chord_of(radius_km))
         .withColumn("distance_km", geo.distance_km("at", "grid_at"))
-        .where(F.col("distance_km") <= radius_km)
         .select(*sites.columns, "grid_y", "grid_x", "distance_km")
     )
 
@@ -192,8 +196,9 @@ def _within(
 ) -> DataFrame:
     """Join each search's `origin` to the targets of its key within `reach`, in a straight line."""
     side = f"2 * {reach}"
-    probes = searches.withColumn("cube", F.explode(geo.cubes_around("origin", side)))
-    close = lookup(targets.withColumn("cube", geo.cube("at", side)), probes, [*keys, "cube"])
+    probes = spread(searches).withColumn("cube", F.explode(geo.cubes_around("origin", side)))
+    placed = spread(targets).withColumn("cube", geo.cube("at", side))
+    close = lookup(placed, probes, [*keys, "cube"])
     return close.where(geo.chord_km("origin", "at") <= F.expr(f"double({reach})")).drop("cube")
 
 
@@ -252,30 +257,43 @@ def _narrowing_spans(spots: DataFrame, key: str) -> Iterator[DataFrame]:
     Pairs of grid cubes are split into finer ones for as long as they could still beat the widest
     pair of sample points seen so far. Points outside such pairs drop out.
     """
+    if spots.isEmpty():
+        return
     side = _FIRST_SIDE_KM
     spots = spots.withColumn("cell", F.expr("struct(0L AS x, 0L AS y, 0L AS z)"))
     pairs = spots.selectExpr(key, "cell AS one", "cell AS two", "0D AS span_km").distinct()
-    while not spots.isEmpty():
-        spots = spots.select(key, "at", F.col("cell").alias("parent"), geo.cube("at", side).alias("cell"))
-        cells = (
-            spots.groupBy(key, "parent", "cell")
-            .agg(F.min("at").alias("sample"), geo.bounding_box("at").alias("box"))
-            .withColumn("slack", geo.arc_of(geo.greatest_chord_km("sample", "box")))
-        )
-        for end in ("one", "two"):
-            parts = cells.selectExpr(key, f"parent {end}", f"struct(cell, sample, slack) {end}_part")
-            pairs = lookup(pairs, parts, [key, end])
-        distance = geo.distance_km("one_part.sample", "two_part.sample")
-        pairs = pairs.where("one != two OR one_part.cell <= two_part.cell").select(
-            key,
-            F.col("one_part.cell").alias("one"),
-            F.col("two_part.cell").alias("two"),
-            F.greatest(distance, "span_km").alias("seen"),
-            (distance + F.expr("one_part.slack + two_part.slack")).alias("bound"),
-        )
-        spans = materialize(pairs.groupBy(key).agg(F.max("seen").alias("span_km")))
+    while True:
+        spots = spots.withColumns({"parent": F.col("cell"), "cell": geo.cube("at", side)})
+        finer = _split_pairs(pairs, spots, key)
+        spans = materialize(finer.groupBy(key).agg(F.max("span_km").alias("span_km")))
         yield spans
-        pairs = materialize(lookup(pairs.drop("seen"), spans, [key]).where("bound > span_km"))
+        pairs = materialize(lookup(finer.drop("span_km"), spans, [key]).where("bound > span_km"))
+        slack = pairs.agg(F.max("slack")).first()[0]
+        if slack is None:
+            return
         open_cells = pairs.selectExpr(key, "explode(array(one, two)) AS cell").distinct()
         spots = materialize(lookup(spots, open_cells, [key, "cell"], "semi"))
-        side /= _REFINEMENT
+        # Sides are powers of two, so that each cube lies within one of the level before.
+        side = min(side, 2 ** floor(log2(slack))) / _REFINEMENT
+
+
+def _split_pairs(pairs: DataFrame, spots: DataFrame, key: str) -> DataFrame:
+    """The pairs of cells within each pair of parents, with the `bound` of their distances."""
+    cells = (
+        spots.groupBy(key, "parent", "cell")
+        .agg(F.min("at").alias("sample"), geo.bounding_box("at").alias("box"))
+        .withColumn("slack", geo.arc_of(geo.greatest_chord_km("sample", "box")))
+    )
+    for end in ("one", "two"):
+        parts = cells.selectExpr(key, f"parent {end}", f"struct(cell, sample, slack) {end}_part")
+        pairs = lookup(pairs, parts, [key, end])
+    distance = geo.distance_km("one_part.sample", "two_part.sample")
+    slack = F.expr("one_part.slack + two_part.slack")
+    return pairs.where("one != two OR one_part.cell <= two_part.cell").select(
+        key,
+        F.col("one_part.cell").alias("one"),
+        F.col("two_part.cell").alias("two"),
+        F.greatest(distance, "span_km").alias("span_km"),
+        slack.alias("slack"),
+        (distance + slack).alias("bound"),
+    )

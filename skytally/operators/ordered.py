@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY, period_number, to_micros
+from skytally.functions.clock import DAY, to_micros
 from skytally.operators.joins import lookup, stack
 
 # Ids are unique, so a block has at most 2**22 rows. Three levels of blocks cover all 64 bits.
@@ -79,13 +79,13 @@ def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: st
     moments = rows.groupBy(*keys, time).agg(
         F.count(value).alias("n"), F.sum(value).alias("total"), F.max(value).alias("peak")
     )
-    twice = moments.selectExpr("*", "explode(array(0, 1)) AS days_ago").withColumns(
-        {
-            "day": period_number(F.col(time), DAY) + F.col("days_ago"),
-            "clock": F.pmod(to_micros(F.col(time)), F.lit(DAY)),
-        }
+    twice = (
+        moments.withColumn("clock", F.pmod(to_micros(F.col(time)), F.lit(DAY)))
+        .withColumn("date", F.to_date(time))
+        .selectExpr("*", "posexplode(array(date, date + 1)) AS (days_ago, day)")
+        .withColumn("sort_hash", F.xxhash64(*keys, "day"))
     )
-    day = Window.partitionBy(*keys, "day")
+    day = Window.partitionBy("sort_hash", *keys, "day")
     up_to_now = day.orderBy("clock")
     after_now = day.orderBy(F.desc("clock"), "days_ago").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -137,7 +137,8 @@ def _merge_pieces(
 ) -> DataFrame:
     """Join the neighbouring pieces of each block that have the same value."""
     block_keys = {f"block_{number}": part for number, part in enumerate(block)}
-    in_order = Window.partitionBy(*keys, *block_keys).orderBy("run_start", "first_row_id")
+    block_keys = {"sort_hash": F.xxhash64(*keys, *block), **block_keys}
+    in_order = Window.partitionBy(*block_keys, *keys).orderBy("run_start", "first_row_id")
     previous = F.lag(value).over(in_order)
     changes = F.col("follows_change") | (previous != F.col(value)).eqNullSafe(True)
     marked = pieces.withColumns(block_keys).withColumns(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import parse_time
 from skytally.functions.numbers import round_double
-from skytally.operators.payload import Field, field, is_broken_section, with_payload, with_values
+from skytally.operators.payload import Field, field, is_broken_section, with_payload
+from skytally.operators.tuning import with_values
 from skytally.schemas import PLACE, POLLUTANTS, WEATHER_DECIMALS, WEATHER_MEASURES, WEATHER_NAMES
 
 UNKNOWN = "Unknown"

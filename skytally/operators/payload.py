@@ -6,12 +6,12 @@ feeds treat each differently. Payloads are therefore parsed into variants, which
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from skytally.operators.tuning import with_values
+
 _FIRST = "[0]"
-_VALUES_PER_STEP = 8
 
 
 def with_payload(rows: DataFrame, column: str, paths: Iterable[str] = ()) -> DataFrame:
@@ -32,18 +32,6 @@ def with_payload(rows: DataFrame, column: str, paths: Iterable[str] = ()) -> Dat
     return parsed.selectExpr("*", "fields IS NOT NULL AS is_object")
 
 
-def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Add a column for each SQL expression, and evaluate it once per row.
-
-    A plain projection would be copied into every filter above it, parsing the payload again.
-    A generator is not. Each also becomes a method of its own, small enough for the JIT compiler.
-    """
-    members = [f"{sql} AS `{name}`" for name, sql in values.items()]
-    for step in batched(members, _VALUES_PER_STEP):
-        rows = rows.selectExpr(f"inline(array(struct(*, {', '.join(step)})))")
-    return rows
-
-
 def _layout(paths: list[list[str]]) -> str:
     """The struct type that has a variant at the end of each path."""
     members = []
@@ -76,7 +64,7 @@ class Field:
     @property
     def has_value(self) -> str:
         """Whether the field is present and not null."""
-        return f"(isnotnull({self.sql}) AND NOT is_variant_null({self.sql}))"
+        return f"nvl(to_json({self.sql}) != 'null', false)"
 
     @property
     def text(self) -> str:

@@ -23,9 +23,14 @@ def placed(history: DataFrame, measured: str | None = None) -> DataFrame:
     return rows.where(is_plausible(measured)) if measured else rows
 
 
+def local_hour() -> Column:
+    """The hour of `created_at`, numbered from the epoch."""
+    return period_number(F.col("created_at"), HOUR)
+
+
 def by_hour(rows: DataFrame) -> GroupedData:
-    """Group by place and `hour`, the number of the local hour since the epoch."""
-    return rows.groupBy(*PLACE, period_number(F.col("created_at"), HOUR).alias("hour"))
+    """Group by place and local `hour`."""
+    return rows.groupBy(*PLACE, local_hour().alias("hour"))
 
 
 def by_day(rows: DataFrame) -> GroupedData:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skytally.functions.air_index import air_index
 from skytally.functions.clock import parse_time
 from skytally.operators.parse import UNKNOWN, misfits
-from skytally.operators.payload import field, with_payload, with_values
+from skytally.operators.payload import field, with_payload
+from skytally.operators.tuning import with_values
 from skytally.schemas import (
     AIR_READING,
     PLACE,

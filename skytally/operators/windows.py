@@ -41,9 +41,9 @@ class Windows:
         if self.lateness:
             timed = timed.withWatermark("sent_at", self.lateness)
         window = F.window("sent_at", self.length, self.slide, self.offset)
-        totals = timed.groupBy(window, *keys).agg(*measures)
-        start = from_instant(F.col("window.start")).alias("window_start")
-        return totals.select(*keys, start, *totals.columns[1 + len(keys) :])
+        totals = timed.groupBy(*keys, window).agg(*measures)
+        start = from_instant(F.col("window.start"))
+        return totals.withColumn("window", start).withColumnRenamed("window", "window_start")
 
 
 TWO_MINUTES = Windows()

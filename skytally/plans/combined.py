@@ -14,7 +14,7 @@ from skytally.operators.series import by_hour, placed
 from skytally.schemas import PLACE
 from skytally.sources.tables import read_table
 
-CONDITIONS = ("temperature", "wind_speed", "humidity")
+_CONDITIONS = ("temperature", "wind_speed", "humidity")
 _CAUSES = ("wind_speed", "temperature")
 _EFFECTS = ("pm2_5", "o3")
 
@@ -26,7 +26,7 @@ def newest_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
         latest = F.max(F.struct("created_at", "row_id", "lat", "lon", *values))
         return placed(history).groupBy(*PLACE).agg(latest.alias(name))
 
-    sides = newest(weather, "weather", *CONDITIONS).join(
+    sides = newest(weather, "weather", *_CONDITIONS).join(
         newest(air, "air", *INDEXED_POLLUTANTS), list(PLACE), "full"
     )
     indexed = sides.select("*", *(f"air.{name}" for name in INDEXED_POLLUTANTS))
@@ -35,7 +35,7 @@ def newest_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
         "nvl2(weather, weather.lat, air.lat) AS lat",
         "nvl2(weather, weather.lon, air.lon) AS lon",
         "weather.created_at AS weather_at",
-        *(f"weather.{name}" for name in CONDITIONS),
+        *(f"weather.{name}" for name in _CONDITIONS),
         "air.created_at AS air_at",
         "pm2_5",
         "pm10",
@@ -45,11 +45,11 @@ def newest_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 def attach_weather(air: DataFrame, weather: DataFrame, tolerance: int = 2 * HOUR) -> DataFrame:
     """Add to each air row its place's latest weather, if at most `tolerance` microseconds old."""
-    candidates = weather.select(*PLACE, "created_at", "row_id", *CONDITIONS)
+    candidates = weather.select(*PLACE, "created_at", "row_id", *_CONDITIONS)
     return asof_join(air, candidates, PLACE, "created_at", tolerance, "row_id").selectExpr(
         *air.columns,
         "match.row_id AS weather_row_id",
-        *(f"match.{name}" for name in CONDITIONS),
+        *(f"match.{name}" for name in _CONDITIONS),
         "(created_at - match.created_at) div INTERVAL 1 SECOND AS age_s",
     )
 

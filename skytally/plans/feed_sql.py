@@ -140,6 +140,25 @@ FROM ({TIMED_WEATHER_RESPONSES}) LEFT JOIN cities USING (city_id)
 GROUP BY city_id, name
 """
 
+FAILED_RESPONSES = f"""
+WITH timed AS ({TIMED_WEATHER_RESPONSES}), checked AS (
+    SELECT DISTINCT topic, poll_id, city_id, fetched_at, http_status,
+        CASE
+            WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status != 200 THEN 'status'
+            WHEN doc IS NULL THEN 'body'
+            WHEN topic = 'weather' AND poll_id NOT IN (SELECT poll_id FROM timed) THEN 'no_time'
+        END AS problem,
+        left(body, 100) AS preview
+    FROM {sql.with_documents(sql.both("responses"), "body")}
+)
+FROM checked WHERE problem IS NOT NULL
+UNION ALL
+SELECT topic, poll_id, timed.city_id, timed.fetched_at, http_status, 'unlisted', preview
+FROM checked JOIN timed USING (poll_id)
+WHERE problem IS NULL AND timed.city_id NOT IN (SELECT city_id FROM cities)
+"""
+
 PAYLOAD_SCHEMA_PROFILE = f"""
 WITH RECURSIVE used AS (
     FROM {sql.with_documents(sql.both("messages"))} WHERE doc IS NOT NULL
@@ -169,16 +188,29 @@ WHERE path IS NOT NULL
 GROUP BY ALL
 """
 
+_MARKED = f"""(
+    SELECT *, max(msg_time) OVER (PARTITION BY topic ORDER BY message_id) AS high_mark
+    FROM {sql.both("messages")}
+)"""
+
 LATE_MESSAGES = f"""
 SELECT topic, message_id, msg_key, msg_time,
     (epoch_us(high_mark) - epoch_us(msg_time)) / 1e6 AS delay_s,
     {sql.window(2)} AS window_start,
     high_mark >= window_start + INTERVAL 150 SECONDS AS window_closed
+FROM {_MARKED}
+WHERE msg_time < high_mark - INTERVAL 30 SECONDS
+"""
+
+LATENESS_LOSSES = f"""
+SELECT topic, lateness_s,
+    count(*) FILTER (high_mark >= {sql.window(2)} + to_seconds(120 + lateness_s)) AS lost,
+    count(*) AS messages,
+    lost / messages AS lost_share
 FROM (
-    SELECT *, max(msg_time) OVER (PARTITION BY topic ORDER BY message_id) AS high_mark
-    FROM {sql.both("messages")}
+    SELECT *, unnest([0, 30, 60, 120, 300, 600, 900, 1800, 3600]) AS lateness_s FROM {_MARKED}
 )
-WHERE msg_time < high_mark - INTERVAL 30 SECONDS
+GROUP BY topic, lateness_s
 """
 
 TOPIC_PAIR_RECONCILIATION = f"""

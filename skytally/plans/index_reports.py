@@ -9,6 +9,7 @@ from skytally.functions.air_index import (
     air_index,
     in_band_units,
     index_level,
+    is_in_band,
     sub_index,
 )
 from skytally.functions.limits import is_plausible, plausible
@@ -29,19 +30,18 @@ def with_indices(air: DataFrame) -> DataFrame:
 def audit_bands(air: DataFrame) -> DataFrame:
     """Count each pollutant's values by whether they get a sub-index, and why not."""
 
-    def judged(pollutant: str) -> Column:
-        amount, top = in_band_units(pollutant), BANDS[pollutant][-1][1]
-        outcome = (
-            F.when(amount.isNull(), "missing")
+    def outcome(pollutant: str) -> Column:
+        return (
+            F.when(F.isnull(pollutant), "missing")
             .when(F.col(pollutant) < 0, "negative")
-            .when(amount > top, "above")
-            .when(sub_index(pollutant).isNull(), "gap")
-            .otherwise("in_band")
+            .when(is_in_band(pollutant), "in_band")
+            .when(in_band_units(pollutant) > BANDS[pollutant][-1][1], "above")
+            .otherwise("gap")
         )
-        value = F.col(pollutant).alias("value")
-        return F.struct(F.lit(pollutant).alias("pollutant"), outcome.alias("outcome"), value)
 
-    values = air.select(F.inline(F.array(*map(judged, INDEXED_POLLUTANTS))))
+    cells = (cell for name in INDEXED_POLLUTANTS for cell in (F.lit(name), outcome(name), name))
+    judged = F.stack(F.lit(len(INDEXED_POLLUTANTS)), *cells)
+    values = air.select(judged.alias("pollutant", "outcome", "value"))
     counts = values.groupBy("pollutant", "outcome").agg(
         F.count("*").alias("readings"),
         F.min("value").alias("min_value"),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import SECOND, from_seconds, period_number
-from skytally.operators.enrich import check_responses
+from skytally.operators.enrich import check_responses, failures, pair_responses, with_city
 from skytally.operators.joins import lookup
 from skytally.operators.quantiles import MIDDLE, values_at_ranks
 from skytally.session import materialize
-from skytally.sources.tables import read_both, read_table, stored_topic
+from skytally.sources.tables import read_both, read_table, stored_topic, stored_topics
 
 
 def count_outcomes(responses: DataFrame, cities: DataFrame) -> DataFrame:
@@ -85,3 +85,9 @@ def observation_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each city's observations are when fetched, and how many polls bring a new one."""
     responses = stored_topic(spark, data_dir, "weather_responses").read()
     return measure_staleness(responses, read_table(spark, data_dir, "cities"))
+
+
+def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that the ingest would report as failed, found without publishing anything."""
+    weather, air = (topic.read() for topic in stored_topics(spark, data_dir, "responses").values())
+    return failures(with_city(pair_responses(weather, air), read_table(spark, data_dir, "cities")))

@@ -3,6 +3,8 @@
 Functions that take `messages` expect both topics in one frame, told apart by `topic`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +64,36 @@ def find_late(messages: DataFrame, grace: int = 30 * SECOND, window: int = 2 * M
     `window_closed` tells whether a job that waits `grace` after each window would have lost
     the message. Durations are in microseconds.
     """
-    sent = F.col("msg_time")
-    log = messages.select("topic", "message_id", "msg_key", sent)
-    marked = with_greatest_before(log, ["topic"], "message_id", to_micros(sent), "high_mark")
-    delay = F.col("high_mark") - to_micros(sent)
-    start = floor_time(sent, window)
-    return marked.where(delay > grace).select(
-        *log.columns,
-        (delay / SECOND).alias("delay_s"),
-        start.alias("window_start"),
-        (F.col("high_mark") - to_micros(start) >= window + grace).alias("window_closed"),
+    log = messages.select("topic", "message_id", "msg_key", "msg_time")
+    return (
+        _with_delays(log, window)
+        .where(F.col("delay") > grace)
+        .select(
+            *log.columns,
+            (F.col("delay") / SECOND).alias("delay_s"),
+            "window_start",
+            (F.col("overdue") >= grace).alias("window_closed"),
+        )
+    )
+
+
+def count_losses(
+    messages: DataFrame,
+    waits_s: Sequence[int] = (0, 30, 60, 120, 300, 600, 900, 1800, 3600),
+    window: int = 2 * MINUTE,
+) -> DataFrame:
+    """Per topic and lateness, how many messages come after a window that waits so long has closed.
+
+    A job with that lateness loses at most these, since it closes windows only between batches.
+    """
+    counts = (F.count_if(F.col("overdue") >= wait * SECOND) for wait in waits_s)
+    losses = F.map_from_arrays(F.lit(list(waits_s)), F.array(*counts))
+    return (
+        _with_delays(messages.select("topic", "message_id", "msg_time"), window)
+        .groupBy("topic")
+        .agg(F.count("*").alias("messages"), losses.alias("losses"))
+        .selectExpr("topic", "explode(losses) AS (lateness_s, lost)", "messages")
+        .selectExpr("*", "lost / messages AS lost_share")
     )
 
 
@@ -122,6 +144,11 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_late(read_both(spark, data_dir, "messages"))
 
 
+def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the window job could lose at each lateness, to help choose one."""
+    return count_losses(read_both(spark, data_dir, "messages"))
+
+
 def topic_pair_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations whose weather and air messages do not pair up."""
     return reconcile(read_all(stored_topics(spark, data_dir, "messages")))
@@ -131,3 +158,17 @@ def silent_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed cities that sent nothing to a raw topic in its last ten minutes."""
     cities = read_table(spark, data_dir, "cities")
     return find_silent(cities, read_both(spark, data_dir, "messages"))
+
+
+def _with_delays(messages: DataFrame, window: int) -> DataFrame:
+    """Add how far its topic had got past each message (`delay`) and past its window (`overdue`)."""
+    sent = to_micros(F.col("msg_time"))
+    start = floor_time(F.col("msg_time"), window)
+    high_mark = F.col("high_mark")
+    return with_greatest_before(messages, ["topic"], "message_id", sent, "high_mark").withColumns(
+        {
+            "window_start": start,
+            "delay": high_mark - sent,
+            "overdue": high_mark - to_micros(start) - window,
+        }
+    )

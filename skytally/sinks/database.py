@@ -36,6 +36,7 @@ class DatabaseTable:
             "dbtable": database.tables.get(name, name),
             "numPartitions": database.connections,
             "batchsize": database.rows_per_insert,
+            "preferTimestampNTZ": True,
             **database.options,
         }
 

@@ -5,7 +5,6 @@ Both kinds give the columns of `schemas.MESSAGES`, so a job does not know which
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +14,14 @@ from pyspark.sql.types import StructType
 from skytally.files import Files
 from skytally.functions.clock import from_instant
 from skytally.operators.joins import stack_labelled
+from skytally.operators.tuning import spread
 from skytally.schemas import MESSAGES
 from skytally.sinks.folders import AppendTable
 
 _PARTITION_BITS = 20
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 _BYTES_PER_SCAN_TASK = 128 << 20
+_NEGLIGIBLE_BYTES = 200 << 10
 
 
 class Topic(Protocol):
@@ -91,7 +92,10 @@ class FolderTopic:
 
     def scan_tasks(self) -> int:
         """About how many tasks a scan of the stored files keeps busy."""
-        return ceil(Files(self.spark, self.path).size(self.path) / _BYTES_PER_SCAN_TASK)
+        return self._size() // _BYTES_PER_SCAN_TASK + 1
+
+    def _size(self) -> int:
+        return Files(self.spark, self.path).size(self.path)
 
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, self.path, schema=self.schema)
@@ -107,10 +111,10 @@ class FolderTopic:
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share out a topic too small to give every core a scan task.
 
-        Parsing its JSON costs far more than this shuffle. Large topics are left as they are.
+        Parsing its JSON costs far more than this shuffle, unless there is next to none.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows if self.scan_tasks() >= cores else rows.repartition(cores)
+        plenty = self.spark.sparkContext.defaultParallelism * _BYTES_PER_SCAN_TASK
+        return spread(rows) if _NEGLIGIBLE_BYTES < self._size() < plenty else rows
 
 
 @dataclass(frozen=True)

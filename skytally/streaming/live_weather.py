@@ -9,7 +9,8 @@ from skytally.functions.clock import MINUTE, SECOND, floor_time, to_micros
 from skytally.functions.numbers import exact_difference
 from skytally.operators.joins import stack
 from skytally.operators.parse import WEATHER_PATHS, ZERO_CELSIUS, placed_messages
-from skytally.operators.payload import field, with_payload, with_values
+from skytally.operators.payload import field, with_payload
+from skytally.operators.tuning import with_values
 from skytally.operators.windows import Windows
 from skytally.schemas import PLACE
 from skytally.session import cached

@@ -59,7 +59,7 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """A DataFrame with a DDL schema, or with that of the input table of that name."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:

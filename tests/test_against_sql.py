@@ -22,11 +22,6 @@ WITHOUT_MESSAGE_TEXT = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_returns_what_its_statement_does(spark, data_dir, name):
     expected = sql_rows(STATEMENTS[name], data_dir)
