@@ -7,7 +7,7 @@ are special. Operands are column names or SQL expressions.
 
 from collections.abc import Iterable
 from itertools import product
-from math import sin
+from math import sin, sqrt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skytally.functions.limits import POSITION_LIMITS
 
 EARTH_RADIUS_KM = 6371
+CUBE_DIAGONAL = sqrt(3)
 _AXES = ("x", "y", "z")
 
 

@@ -23,14 +23,14 @@ HOURLY_CUTOFF = datetime(2024, 4, 9)
 DAILY_CUTOFF = date(2024, 4, 8)
 
 _EVENING_HOUR = 18
-# A forecast stays within this factor, as a power of e, of what it starts from.
+# No forecast is more than this factor, as a power of e, above what it starts from.
 _LARGEST_CHANGE = 5
 # The logistic curve with this slope is closest to the normal distribution.
 _NORMAL_SLOPE = 1.702
 
 
 def forecast_hours(air: DataFrame, cutoff: datetime, horizon: int = 6) -> DataFrame:
-    """Forecast each hourly mean from `cutoff` on, as it could have been done `horizon` hours before.
+    """Forecast each hourly mean from `cutoff` on, from what was known `horizon` hours before.
 
     `baseline` is the mean of that earlier hour. The model corrects it for the time of day and
     for how it compares with the place's last hours, its last day and all of its past.
@@ -55,7 +55,8 @@ def forecast_hours(air: DataFrame, cutoff: datetime, horizon: int = 6) -> DataFr
     limit = F.expr(f"TIMESTAMP_NTZ '{cutoff}'")
     start, end = hour_start(f"hour + {horizon}"), hour_start(f"hour + {horizon + 1}")
     training = examples.where(end <= limit).withColumn("change", F.log1p("actual") - level)
-    change = F.least(fit_linear(training, list(features), "change").predict(), F.lit(_LARGEST_CHANGE))
+    fit = fit_linear(training, list(features), "change")
+    change = F.least(fit.predict(), F.lit(_LARGEST_CHANGE))
     predicted = F.greatest(F.expm1(level + change), F.lit(0.0))
     return examples.where(start >= limit).select(
         *PLACE, start.alias("hour_start"), "actual", "baseline", predicted.alias("predicted")

@@ -31,7 +31,8 @@ def impute_pm10(air: DataFrame, cutoff: datetime) -> DataFrame:
     is_training = F.expr(f"pm10 > 0 AND created_at < TIMESTAMP_NTZ '{cutoff}'")
     training = rows.where(is_training).withColumn("ratio", F.expr("ln(pm10) - ln(pm2_5)"))
     clues = {f"log_{name}": F.expr(f"if(`{name}` >= 0, log1p(`{name}`), NULL)") for name in _CLUES}
-    general = fit_linear(training.withColumns(clues).dropna(subset=list(clues)), list(clues), "ratio")
+    complete = training.withColumns(clues).dropna(subset=list(clues))
+    general = fit_linear(complete, list(clues), "ratio")
     places = training.groupBy(*PLACE).agg(F.count("*").alias("n"), F.sum("ratio").alias("total"))
 
     role = F.when(F.expr("pm10 IS NULL OR pm10 < 0"), "fill").when(

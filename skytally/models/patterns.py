@@ -57,7 +57,7 @@ def principal_components(air: DataFrame, count: int = 3) -> DataFrame:
     its largest loading is positive. If a pollutant never varies, the result is empty.
     """
     usable = [f"`{name}` >= 0" for name in POLLUTANTS] + [f"greatest({', '.join(POLLUTANTS)}) > 0"]
-    logs = air.where(" AND ".join(usable)).select(*(F.log1p(name).alias(name) for name in POLLUTANTS))
+    logs = air.where(" AND ".join(usable)).select(*map(F.log1p, POLLUTANTS)).toDF(*POLLUTANTS)
     found = moments(logs, POLLUTANTS, near=logs.first() or ())
     rows = []
     if (found.covariance.diagonal() > 0).all():
@@ -102,7 +102,7 @@ def _profiles(air: DataFrame) -> DataFrame:
 
 
 def _fill_empty_clusters(profiles: DataFrame, centres: list, wanted: int) -> list:
-    """Drop centres that attract no place, and give the worst-fitting places centres of their own."""
+    """Drop centres that attract no place, and make up for them with the worst-fitting places."""
     while True:
         worst = F.max(F.struct("nearest.distance", *POLLUTANTS))
         used = profiles.withColumn("nearest", _nearest(centres)).groupBy("nearest.id").agg(worst)

@@ -57,7 +57,7 @@ def score_readings(
 
     together = moments(standardised.fillna(0, list(MEASURES)), MEASURES).correlation()
     together = (1 - _SHRINKAGE) * together + _SHRINKAGE * np.eye(len(MEASURES))
-    judged = standardised.select(*identity, joint_deviation(F.struct(*MEASURES), together).alias("fit"))
+    judged = standardised.withColumn("fit", joint_deviation(F.struct(*MEASURES), together))
     variance = "(2 / (9 * fit.measures))"
     score = f"(cbrt(fit.distance / fit.measures) - 1 + {variance}) / sqrt({variance})"
     has_measures = F.col("fit.measures") > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import to_micros
 from skytally.functions.numbers import floor_divide
-from skytally.operators.tuning import hashed_window
+from skytally.operators.tuning import KEY_HASH, with_key_hash
 
 _TOLERANCES_PER_SLOT = 8
 
@@ -19,11 +19,10 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     Nothing is broadcast on trust. Adaptive execution broadcasts `facts` if they measure small
     enough, and otherwise splits the partitions of hot keys. It can only split a join whose
     inputs both come straight from a shuffle, which is not so after grouping by the same keys.
-    Joining on the keys' hash as well gives both sides that shuffle, and sorts them by a number.
+    Joining on the keys' hash as well gives both sides that shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("key_hash", key_hash), facts.withColumn("key_hash", key_hash)
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    left, right = with_key_hash(rows, *keys), with_key_hash(facts, *keys)
+    return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,12 +67,12 @@ def asof_join(
     requests = rows.select(*moment).dropna().distinct().withColumn("slot", slot)
 
     so_far = (
-        hashed_window("slot", *keys)
+        Window.partitionBy(KEY_HASH, "slot", *keys)
         .orderBy(time, F.isnull("offer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matches = (
-        stack([requests, offers])
+        with_key_hash(stack([requests, offers]), "slot", *keys)
         .withColumn("match", F.last("offer", ignorenulls=True).over(so_far))
         .where(F.isnull("offer") & (micros - to_micros(F.col("match")[time]) <= tolerance))
         .select(*moment, "match")

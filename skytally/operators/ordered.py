@@ -5,20 +5,23 @@ operators cut each key into blocks, work on the blocks side by side, and pass on
 from one block to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY, to_micros
 from skytally.operators.joins import lookup, stack
+from skytally.operators.tuning import KEY_HASH, with_key_hash
 
 # Ids are unique, so a block has at most 2**22 rows. Three levels of blocks cover all 64 bits.
 _BLOCK_BITS = 22
 _BLOCK_LEVELS = 3
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """The first `count` rows of each key, with their `position` from 1.
 
     Spark keeps only that many per key and task before it shuffles, so a hot key costs nothing.
@@ -83,13 +86,13 @@ def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: st
         moments.withColumn("clock", F.pmod(to_micros(F.col(time)), F.lit(DAY)))
         .withColumn("date", F.to_date(time))
         .selectExpr("*", "posexplode(array(date, date + 1)) AS (days_ago, day)")
-        .withColumn("sort_hash", F.xxhash64(*keys, "day"))
+        .transform(with_key_hash, *keys, "day")
     )
-    day = Window.partitionBy("sort_hash", *keys, "day")
+    day = Window.partitionBy(KEY_HASH, *keys, "day")
     up_to_now = day.orderBy("clock")
     after_now = day.orderBy(F.desc("clock"), "days_ago").rowsBetween(Window.unboundedPreceding, 0)
 
-    def parts(aggregate, name: str) -> list[Column]:
+    def parts(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         return [
             aggregate(F.expr(f"if(days_ago = {days_ago}, {name}, NULL)")).over(frame)
             for days_ago, frame in enumerate((up_to_now, after_now))
@@ -137,11 +140,12 @@ def _merge_pieces(
 ) -> DataFrame:
     """Join the neighbouring pieces of each block that have the same value."""
     block_keys = {f"block_{number}": part for number, part in enumerate(block)}
-    block_keys = {"sort_hash": F.xxhash64(*keys, *block), **block_keys}
-    in_order = Window.partitionBy(*block_keys, *keys).orderBy("run_start", "first_row_id")
+    partition = (KEY_HASH, *keys, *block_keys)
+    in_order = Window.partitionBy(*partition).orderBy("run_start", "first_row_id")
     previous = F.lag(value).over(in_order)
     changes = F.col("follows_change") | (previous != F.col(value)).eqNullSafe(True)
-    marked = pieces.withColumns(block_keys).withColumns(
+    blocked = with_key_hash(pieces, *keys, *block).withColumns(block_keys)
+    marked = blocked.withColumns(
         {
             "changes": changes,
             "leads": changes | previous.isNull(),
@@ -150,7 +154,7 @@ def _merge_pieces(
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     numbered = marked.withColumn("run", F.count_if("changes").over(so_far))
-    return numbered.groupBy(*keys, *block_keys, "run", value).agg(
+    return numbered.groupBy(*partition, "run", value).agg(
         F.expr("max(if(leads, first_row_id, NULL)) AS first_row_id"),
         F.min("run_start").alias("run_start"),
         F.max("run_end").alias("run_end"),

@@ -3,31 +3,33 @@
 from collections.abc import Mapping
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_HASH = "key_hash"
 _VALUES_PER_STEP = 6
 
 
-def with_values(rows: DataFrame, values: Mapping[str, Column | str]) -> DataFrame:
-    """Add a column for each column or SQL expression, and evaluate it once per row.
+def fence(rows: DataFrame, *added: str) -> DataFrame:
+    """Have Spark evaluate the columns so far, and the `added` SQL expressions, once per row.
 
-    A plain projection is copied into every filter above it, and so evaluated again. A generator
-    is not. Each also becomes a method of its own, small enough for the JIT compiler. Columns are
-    not pruned through it, so select the needed ones first.
+    A projection is copied into every filter above it, and so evaluated again. A generator is not,
+    and it also becomes a method of its own in the generated code. Columns are not pruned through
+    it, so select the needed ones first.
     """
-    members = [
-        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
-        for name, value in values.items()
-    ]
-    for step in batched(members, _VALUES_PER_STEP):
-        rows = rows.select(F.inline(F.array(F.struct("*", *step))))
+    return rows.selectExpr(f"inline(array(struct({', '.join(('*', *added))})))")
+
+
+def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Add a column for each costly SQL expression, in steps small enough for the JIT compiler."""
+    for step in batched(values.items(), _VALUES_PER_STEP):
+        rows = fence(rows, *(f"{sql} AS `{name}`" for name, sql in step))
     return rows
 
 
-def hashed_window(*keys: str) -> WindowSpec:
-    """A window over `keys` that leads with their hash, so that its sort mostly compares numbers."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+def with_key_hash(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add the column `KEY_HASH`. A sort that leads with it mostly compares numbers, not names."""
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
 
 
 def spread(rows: DataFrame) -> DataFrame:

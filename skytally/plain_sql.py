@@ -114,11 +114,13 @@ def text(path: str) -> str:
 
 def number(path: str) -> str:
     value = f"try_cast(doc ->> '$.{path}' AS DOUBLE)"
-    return f"if({kind(path)} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite({value}), {value}, NULL)"
+    is_number = f"{kind(path)} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"if({is_number} AND isfinite({value}), {value}, NULL)"
 
 
 def integer(path: str, width: str = "BIGINT") -> str:
-    return f"if({kind(path)} IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> '$.{path}' AS {width}), NULL)"
+    value = f"try_cast(doc ->> '$.{path}' AS {width})"
+    return f"if({kind(path)} IN ('BIGINT', 'UBIGINT'), {value}, NULL)"
 
 
 def clock_time(path: str, digits: str) -> str:

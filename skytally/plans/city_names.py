@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import on_globe
 from skytally.functions.python_udfs import spelling_key
 from skytally.operators.joins import lookup
-from skytally.operators.nearby import located, widest_span
 from skytally.schemas import PLACE
 from skytally.session import materialize
 from skytally.sources.tables import read_both, read_table
+from skytally.spatial.points import located
+from skytally.spatial.spans import widest_span
 
 
 def find_namesakes(cities: DataFrame, messages: DataFrame) -> DataFrame:

@@ -260,7 +260,9 @@ FROM (
     SELECT *,
         hour_start - to_hours(row_number() OVER (PARTITION BY country, city ORDER BY hour_start))
         AS run
-    FROM (SELECT country, city, {_HOUR}, {exact_mean("pm2_5")} AS mean FROM {_PARTICLES} GROUP BY ALL)
+    FROM (
+        SELECT country, city, {_HOUR}, {exact_mean("pm2_5")} AS mean FROM {_PARTICLES} GROUP BY ALL
+    )
     WHERE mean > 35.4
 )
 GROUP BY country, city, run

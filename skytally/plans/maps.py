@@ -10,17 +10,14 @@ from skytally.functions.geo import on_globe
 from skytally.functions.limits import is_plausible
 from skytally.functions.numbers import exact_mean
 from skytally.operators.joins import lookup
-from skytally.operators.nearby import (
-    located,
-    nearest,
-    with_grid_points,
-    with_neighbour_median,
-    with_region,
-)
 from skytally.operators.series import by_day, placed
 from skytally.schemas import PLACE
 from skytally.session import materialize
 from skytally.sources.tables import read_table
+from skytally.spatial.medians import with_neighbour_median
+from skytally.spatial.nearest import nearest
+from skytally.spatial.points import located, with_grid_points
+from skytally.spatial.regions import with_region
 
 NEIGHBOURHOOD_KM = 50
 

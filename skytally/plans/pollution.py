@@ -98,7 +98,7 @@ def profile_daily_cycle(air: DataFrame) -> DataFrame:
     values = (
         air.where("country IS NOT NULL AND created_at IS NOT NULL")
         .withColumn("hour_of_day", F.hour("created_at"))
-        .unpivot(["country", "hour_of_day"], ["no2", "o3", "pm2_5"], "pollutant", "value")
+        .selectExpr("*", "stack(3, 'no2', no2, 'o3', o3, 'pm2_5', pm2_5) AS (pollutant, value)")
         .where("value >= 0")
     )
     return percentiles(values, group, "value", (10, 50, 90)).withColumnRenamed("size", "readings")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from skytally.functions.limits import plausible
 from skytally.functions.numbers import exact_difference, exact_mean
 from skytally.operators.series import by_day, by_hour, hour_start, on_previous_day, placed
-from skytally.schemas import PLACE
 from skytally.sources.tables import read_table
 
 # Each kind of extreme is the lowest value of its measure times its sign.

@@ -21,8 +21,8 @@ from skytally.schemas import FEEDS, PLACE
 from skytally.session import cached, materialize
 from skytally.sources.tables import read_table, stored_topic, stored_topics
 from skytally.sources.topics import Topic
-from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.streaming.live_weather import LIVE_WEATHER_PATHS, celsius
+from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.streaming.window_tables import keep_windows
 from skytally.workspace import Workspace
 
@@ -97,6 +97,7 @@ def raise_alerts(summaries: Topic, workspace: Workspace, pace: Pace = DRAIN) ->
 
     The last level of each place is kept in the table `alert_levels`. A stateful processor would
     hand all of a busy city's messages to one task, whereas this compares them side by side.
+    Batches must follow the order of a place's ids, as they do in Kafka.
     """
     fields = {name: name for name in INDEXED_POLLUTANTS}
     indexed = placed_messages(summaries.stream(), numbers=fields).select(

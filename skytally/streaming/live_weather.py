@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import MINUTE, SECOND, floor_time, to_micros
 from skytally.functions.numbers import exact_difference
 from skytally.operators.joins import stack
-from skytally.operators.parse import WEATHER_PATHS, ZERO_CELSIUS, placed_messages
+from skytally.operators.parse import KELVIN_PATHS, WIND_PATHS, ZERO_CELSIUS, placed_messages
 from skytally.operators.payload import field, with_payload
 from skytally.operators.tuning import with_values
 from skytally.operators.windows import Windows
@@ -19,7 +19,7 @@ from skytally.sources.topics import Topic
 from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
-LIVE_WEATHER_PATHS = {"kelvin": WEATHER_PATHS["temperature"], "wind_speed": WEATHER_PATHS["wind_speed"]}
+LIVE_WEATHER_PATHS = {"kelvin": KELVIN_PATHS["temperature"], **WIND_PATHS}
 OBSERVATION = (*PLACE, "dt")
 
 _WINDOW = 2 * MINUTE
@@ -38,7 +38,8 @@ def pass_first_messages(source: Topic, workspace: Workspace, pace: Pace = DRAIN)
 
     `dropDuplicates` would keep an arbitrary message of a batch and send all copies to one task.
     Instead the stream's state is the lowest id of each observation, and the messages of a batch
-    travel beside it. A message passes if it turns out to have that id.
+    travel beside it. A message passes if it turns out to have that id. Batches must follow the
+    order of a place's ids, as they do in Kafka.
     """
     messages = source.stream()
     firsts = (
@@ -91,18 +92,20 @@ def close_windows(source: Topic, workspace: Workspace, pace: Pace = DRAIN) -> Da
     many messages each window received and how many were written. `dropped_messages` reads it.
     """
     keyed = source.stream().where("msg_key IS NOT NULL")
-    kelvin = LIVE_WEATHER_PATHS["kelvin"]
-    readings = with_values(with_payload(keyed, "msg_value", [kelvin]), {"kelvin": field(kelvin).number})
+    path = LIVE_WEATHER_PATHS["kelvin"]
     closed = Windows(f"{_WINDOW} microseconds", lateness=f"{_GRACE} microseconds").aggregate(
-        readings, ["msg_key"], F.count("*").alias("readings"), F.avg(celsius()).alias("temperature")
+        with_values(with_payload(keyed, "msg_value", [path]), {"kelvin": field(path).number}),
+        ["msg_key"],
+        F.count("*").alias("readings"),
+        F.avg(celsius()).alias("temperature"),
     )
-    arrivals = keyed.select("msg_time", floor_time(F.col("msg_time"), _WINDOW).alias("window_start"))
+    sent = F.col("msg_time")
+    arrivals = keyed.select(sent, floor_time(sent, _WINDOW).alias("window_start"))
     table = workspace.append_table("closed_windows")
 
     def handle(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
-            windows = batch.where("readings IS NOT NULL")
-            table.write(windows.select("msg_key", "window_start", "readings", "temperature"), batch_id)
+            table.write(batch.where("readings IS NOT NULL").drop("msg_time"), batch_id)
             intake = batch.groupBy("window_start").agg(
                 F.count("msg_time").alias("received"),
                 F.expr("nvl(sum(readings), 0) AS written"),
@@ -112,7 +115,8 @@ def close_windows(source: Topic, workspace: Workspace, pace: Pace = DRAIN) -> Da
 
     checkpoint = workspace.checkpoint("closed_windows")
     run_streams(Stream(stack([closed, arrivals]), handle, checkpoint), pace=pace)
-    _log.warning("%d messages have come too late for their window", dropped_messages(workspace))
+    dropped = dropped_messages(workspace)
+    _log.log(logging.WARNING if dropped else logging.INFO, "%d messages came too late", dropped)
     return table.read()
 
 

@@ -28,7 +28,7 @@ from skytally.sources.topics import Topic
 from skytally.streaming.runtime import Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
-_START_UP_S = 3
+_START_UP_S = 2
 
 
 def summarize_on_the_clock(
@@ -72,11 +72,20 @@ def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.at(spark, None)
     topics = stored_topics(spark, data_dir, "messages")
-    windows = replace(TWO_MINUTES, offset=f"{(ceil(time.time()) + _START_UP_S) % 120} seconds")
+    windows = replace(TWO_MINUTES, offset=f"{_second_after_start(topics) % 120} seconds")
     summarize_on_the_clock(topics, workspace, windows, every="500 milliseconds", max_windows=1)
     return published_summaries(workspace).drop("msg_value")
 
 
+def _second_after_start(messages: Mapping[str, Topic]) -> int:
+    """A Unix time by which streams started now will be reading, going by how fast they plan."""
+    began = time.time()
+    for feed, topic in messages.items():
+        _summaries(feed, topic.stream(), TWO_MINUTES)
+    now = time.time()
+    return ceil(now + 2 * (now - began) + _START_UP_S)
+
+
 def _summaries(feed: str, messages: DataFrame, windows: Windows) -> DataFrame:
     """Every window gets a summary per city, and one more whose `heartbeat_key` is set."""
     beats = messages.sparkSession.readStream.format("rate-micro-batch")

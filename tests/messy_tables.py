@@ -17,6 +17,7 @@ NAMES = ["Oé", "Oé", " OÉ ", 'Po "Old"', "Unknown", "", "\U0001f600", "～",
 CENTRES = [(10, 20), (10.3, 20.3), (-45, 179.9), (-45, -179.9), (89.8, 0), (89.8, 150), (0, 0)]
 TEMPERATURES = [10.1, 10.1, 10.11, 20.1, 20.11, 0.1, -0.01, 60, 60.01, -90, -260, None]
 AMOUNTS = [0, 0.005, 12, 12.05, 12.1, 35.39, 35.4, 35.41, 54.5, 88.885, 150, 300, 5000, -9999, None]
+PAUSE_MINUTES = [0, 0.01, 30, 60, 60, 60, 120, 180, 181, 420]
 WRONG_VALUES = [None, "85", "85.5", "-3", "", 85.9, 7.0, 2**31, 0, True, [], {}, [{}], [1], "x"]
 TIME_TEXTS = [
     "2024-04-07 02:30:00",
@@ -165,7 +166,8 @@ class _Maker(Random):
         rows = []
         for poll_id in self.sample(range(300), 270):
             city_id = self.choice([*self.cities, (7,)])[0]
-            fetched_at = _FEED_START + timedelta(seconds=self.randrange(0, 600, 30) + poll_id % 2 / 4)
+            seconds = self.randrange(0, 600, 30) + poll_id % 2 / 4
+            fetched_at = _FEED_START + timedelta(seconds=seconds)
             status = self.choice([200] * 9 + [429, 500, None])
             body = self.payload(make_body() | self.choice([{}, {}, self.stamps()]))
             rows += [(poll_id, city_id, poll_id % 3, fetched_at, status, body)] * self.randint(1, 2)
@@ -185,7 +187,7 @@ class _Maker(Random):
         for country, city in self.places:
             time, values = _HISTORY_START + timedelta(days=self.randrange(4)), make_values()
             for _ in range(70):
-                time += timedelta(minutes=self.choice([0, 0.01, 30, 60, 60, 60, 120, 180, 181, 420]))
+                time += timedelta(minutes=self.choice(PAUSE_MINUTES))
                 values = make_values() if self.random() < 0.3 else values
                 stamp = self.choice([time] * 40 + [None, datetime(1969, 12, 31, 23, 30)])
                 rows.append(values | {"country": country, "city": city, "created_at": stamp})

@@ -20,7 +20,8 @@ from tests.support import at, frame, values
 def test_greatest_before_carries_across_all_levels_of_blocks(spark):
     random = Random(0)
     ids = sorted({random.randint(-(2**bits), 2**bits - 1) for bits in (3, 23, 45, 63) * 60})
-    rows = [(random.choice(["a", None]), row_id, random.randint(0, n)) for n, row_id in enumerate(ids)]
+    keys = ["a", None]
+    rows = [(random.choice(keys), row_id, random.randint(0, n)) for n, row_id in enumerate(ids)]
     scanned = with_greatest_before(
         frame(spark, "key string, id bigint, x int", rows), ["key"], "id", F.col("x"), "before"
     )

@@ -80,7 +80,8 @@ def test_preview_counts_code_points(spark):
 
 def test_weather_summaries_must_fit_the_table(spark):
     least = {"lat": None, "lon": 1, "created_at": None}
-    misfits = ({"humidity": 7.0}, {"humidity": 2**31}, {"city": 1}, {"created_at": "2024-1-1 0:0:0"})
+    unpadded = {"created_at": "2024-1-1 0:0:0"}
+    misfits = ({"humidity": 7.0}, {"humidity": 2**31}, {"city": 1}, unpadded)
     cases = [
         (
             least | {"state": 5, "neighbourhood": "Ward", "other": []},
@@ -103,7 +104,8 @@ def test_air_summaries_get_the_index_in_place_of_the_grade(spark):
 
 def test_profile_reaches_any_depth_and_is_not_fooled_by_texts(spark):
     deep = '{"d":' * 60 + "[[1e5]]" + "}" * 60
-    tricky = {"1h": -0.5, 'q"': '\\": {"x": 1}' + "é" * 20_000, "list": [1, "a", None, 2], "e": True}
+    lookalike = '\\": {"x": 1}' + "é" * 20_000
+    tricky = {"1h": -0.5, 'q"': lookalike, "list": [1, "a", None, 2], "e": True}
     messages = messages_frame(spark, [deep, tricky, tricky, "[1]"]).selectExpr("*", "'air' topic")
     found = set(values(profile_payloads(messages), "path", "json_type", "messages", "share"))
     assert (".".join("d" * 60) + "[][]", "number", 1, 1 / 3) in found

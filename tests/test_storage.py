@@ -47,7 +47,8 @@ def test_a_folder_topic_numbers_messages_in_publishing_order(spark, workspace):
     topic = workspace.topic("t")
     assert topic.read().count() == 0
     for keys in ("aaaaaaaaaa", "", "bbb"):
-        topic.publish(frame(spark, MESSAGES, [message(0, {}, key=k) for k in keys]).drop("message_id"))
+        messages = frame(spark, MESSAGES, [message(0, {}, key=key) for key in keys])
+        topic.publish(messages.drop("message_id"))
     stored = dict(values(topic.read(), "message_id", "msg_key"))
     assert "".join(stored.values()) == "aaaaaaaaaabbb"
 
@@ -55,7 +56,11 @@ def test_a_folder_topic_numbers_messages_in_publishing_order(spark, workspace):
 def test_kafka_records_round_trip_as_utf8(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     sent = NOON.replace(tzinfo=UTC)
-    records = [("Oé".encode(), b"{}", 3, 7, sent), (None, None, 4, 7, sent), (b"", b"1", 3, 8, sent)]
+    records = [
+        ("Oé".encode(), b"{}", 3, 7, sent),
+        (None, None, 4, 7, sent),
+        (b"", b"1", 3, 8, sent),
+    ]
     messages = from_kafka(frame(spark, schema, records))
     in_order = values(messages, "message_id", "msg_key", "msg_time")
     assert [row[1:] for row in in_order] == [("Oé", NOON), (None, NOON), ("", NOON)]
@@ -68,7 +73,8 @@ def test_readers_and_writers_of_a_kafka_topic_share_its_name(spark):
     shared = {"kafka.bootstrap.servers": "broker.test:9092", "kafka.client.id": "x"}
     assert isinstance(topic, KafkaTopic)
     assert topic.write_options() == shared | {"topic": "air.means"}
-    assert topic.read_options() == shared | {"subscribe": "air.means", "startingOffsets": "earliest"}
+    reading = {"subscribe": "air.means", "startingOffsets": "earliest"}
+    assert topic.read_options() == shared | reading
 
 
 def test_city_lines_are_numbered_by_file_and_position(spark, tmp_path):

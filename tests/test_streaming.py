@@ -63,7 +63,7 @@ def topic(spark, tmp_path) -> FolderTopic:
 
 
 @pytest.mark.parametrize("name", VIEWS)
-def test_view_is_the_same_after_batches_and_a_crash(sliced, messy_dir, workspace, monkeypatch, name):
+def test_batches_and_a_crash_change_no_view(sliced, messy_dir, workspace, monkeypatch, name):
     view, source, statement = VIEWS[name]
     write = FolderTable.write
 

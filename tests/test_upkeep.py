@@ -23,7 +23,8 @@ def summary(message_id, city, temperature) -> dict:
 
 
 def test_merging_does_not_depend_on_order_or_repeats(spark, workspace):
-    rows = [stored(90, "A", temperature=1), stored(91, None), stored(92, "C", created_at=at(days=-1))]
+    rows = [stored(90, "A", temperature=1), stored(91, None)]
+    rows.append(stored(92, "C", created_at=at(days=-1)))
     topic = replace(workspace.topic("weather_summaries"), batch_limit=1)
     send(topic, summary(5, "A", None), summary(6, "B", 6), message(7, "{bad"))
     send(topic, summary(1, "A", 2), summary(2, "B", 2), summary(3, None, 3))
@@ -94,7 +95,7 @@ def test_compaction_is_divided_by_day_and_replaces_its_earlier_output(spark, wor
 
 
 def test_every_row_is_either_clean_or_quarantined_once(spark, workspace):
-    rows = [stored(1, "A"), stored(2, "A", humidity=100), stored(3, "A", humidity=255, pressure=500)]
+    rows = [stored(1, "A"), stored(2, "A", humidity=100), stored(3, "A", humidity=255, pressure=0)]
     violations = validate("weather", frame(spark, "weather_history", rows), workspace)
     assert values(violations, "field", "side") == [("humidity", "high"), ("pressure", "low")]
     assert values(workspace.snapshot_table("weather_clean").read(), "row_id") == [(1,), (2,)]
