@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from skytally.jobs.aggregate import aggregate
 from skytally.jobs.cities import update_cities
 from skytally.jobs.ingest import ingest
 from skytally.jobs.load import load
+from skytally.jobs.poll import poll
 from skytally.session import build_session
 from skytally.sources.city_files import read_city_lines
 from skytally.streaming.runtime import Pace
@@ -44,6 +46,13 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_stage(deployment: Deployment, options: argparse.Namespace) -> None:
     workspace = deployment.workspace
     match options.command:
+        case "poll":
+            if not deployment.endpoints:
+                raise SystemExit(f"{options.deployment} has no [endpoints] to poll")
+            poll(deployment.cities(), deployment.endpoints, deployment.responses())
+            while options.pause is not None:
+                time.sleep(options.pause)
+                poll(deployment.cities(), deployment.endpoints, deployment.responses())
         case "ingest":
             ingest(
                 deployment.cities(),
@@ -85,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("deployment", help="TOML file that describes the deployment")
         return command
 
+    polling = stage("poll", "ask both endpoints about every city and land the responses")
+    polling.add_argument("--pause", type=float, help="keep polling, resting this many seconds")
     ingesting = stage("ingest", "publish landed responses to the raw topics")
     aggregating = stage("aggregate", "publish means per window of sending time")
     for command in (ingesting, aggregating):

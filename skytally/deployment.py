@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.operators.windows import Windows
 from skytally.schemas import FEEDS, RESPONSES, TABLES
 from skytally.sinks.database import Database
+from skytally.sources.endpoints import Endpoints
 from skytally.sources.topics import FolderTopic, Kafka, Topic
 from skytally.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The Parquet table of cities, and the folders in which the poller lands its responses."""
+    """The Parquet table of cities, and the folders in which the responses land."""
 
     cities: str
     weather: str
     air: str
-    format: str = "json"
+    format: str = "parquet"
     files_per_batch: int | None = None
     patience: str | None = None
 
@@ -33,16 +34,18 @@ class Deployment:
     workspace: Workspace
     inputs: Inputs
     windows: Windows
+    endpoints: Endpoints | None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Deployment":
         """Read the file. `${NAME}` in a value stands for that environment variable."""
         settings = _with_environment(tomllib.loads(Path(path).read_text()))
         inputs, windows = Inputs(**settings.pop("inputs")), Windows(**settings.pop("windows", {}))
-        for name, kind in {"kafka": Kafka, "database": Database}.items():
+        for name, kind in {"kafka": Kafka, "database": Database, "endpoints": Endpoints}.items():
             if name in settings:
                 settings[name] = kind(**settings[name])
-        return cls(Workspace(spark, **settings), inputs, windows)
+        endpoints = settings.pop("endpoints", None)
+        return cls(Workspace(spark, **settings), inputs, windows, endpoints)
 
     def cities(self) -> DataFrame:
         return self.workspace.spark.read.schema(TABLES["cities"]).parquet(self.inputs.cities)

@@ -10,17 +10,23 @@ class Files:
     """Operations on the file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """Return the names in `folder`, or none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
+    def glob(self, pattern: str) -> list[str]:
+        """Return the full paths that match."""
+        matches = self._system.globStatus(self._path(pattern))
+        # Joined in the JVM, since fetching each path on its own is slow for a large folder.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return listed.mkString("\n").splitlines()
 
     def size(self, path: str) -> int:
         """Return the bytes stored at or below `path`."""

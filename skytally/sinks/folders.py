@@ -12,6 +12,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
+from posixpath import basename, dirname
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,9 @@ class FolderTable:
         return reader.parquet(*folders).select(*schema.names)
 
     def _numbers(self) -> list[int]:
-        names = self._files.names(self.path)
-        return sorted(int(name.removeprefix(_COMMIT)) for name in names if name.startswith(_COMMIT))
+        return sorted(map(_commit_number, self._files.glob(self._folder("*"))))
 
-    def _folder(self, number: int) -> str:
+    def _folder(self, number: int | str) -> str:
         return f"{self.path}/{_COMMIT}{number}"
 
     def _note(self, number: int) -> dict:
@@ -178,7 +178,9 @@ class PartitionTable(ReplacingTable):
     def superseded(self) -> list[str]:
         folders = self._partition_folders()
         current = set(dict(folders).values())
-        return [folder for _, folder in folders if folder not in current]
+        in_use = {*map(dirname, current), *self.commits()[-1:]}
+        stale = [path for _, path in folders if path not in current and dirname(path) in in_use]
+        return [commit for commit in self.commits() if commit not in in_use] + stale
 
     def _displaced_by(self, changes: DataFrame) -> DataFrame:
         touched = changes.selectExpr(f"string({self.partition_by})").distinct().collect()
@@ -187,9 +189,10 @@ class PartitionTable(ReplacingTable):
     def _partition_folders(self) -> list[tuple[str, str]]:
         """Every (partition value, folder) ever written, oldest first."""
         prefix = f"{self.partition_by}="
-        return [
-            (name.removeprefix(prefix), f"{commit}/{name}")
-            for commit in self.commits()
-            for name in self._files.names(commit)
-            if name.startswith(prefix)
-        ]
+        paths = self._files.glob(f"{self._folder('*')}/{prefix}*")
+        written = sorted((_commit_number(dirname(path)), basename(path)) for path in paths)
+        return [(name.removeprefix(prefix), f"{self._folder(n)}/{name}") for n, name in written]
+
+
+def _commit_number(folder: str) -> int:
+    return int(basename(folder).removeprefix(_COMMIT))

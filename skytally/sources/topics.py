@@ -53,12 +53,18 @@ def log_position(offset: Column, partition: Column) -> Column:
     return F.shiftleft(offset, _PARTITION_BITS) + partition
 
 
+def row_ids(first: int) -> Column:
+    """Unique ids from `first` on, with gaps, that tasks hand out without talking to each other."""
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    return log_position(row, F.spark_partition_id()) + first
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic in files. Delivery is exactly once.
 
     It is published as Parquet. With `format` it also reads what another program lands in a
-    folder, such as the JSON lines of a poller.
+    folder, such as JSON lines.
     """
 
     spark: SparkSession
@@ -83,13 +89,22 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, batch_id: str | None = None) -> None:
         """Append messages. Those that bring no id are numbered after all earlier ones."""
+        if self.format != "parquet":
+            raise ValueError(f"Cannot publish to {self.path}, which holds {self.format} files")
         columns = StructType.fromDDL(self.schema).names
         if "message_id" in columns and "message_id" not in messages.columns:
-            row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-            position = log_position(row, F.spark_partition_id()) + self._next_id()
-            messages = messages.withColumn("message_id", position)
+            messages = messages.withColumn("message_id", row_ids(self.next_value("message_id")))
         self._log().write(messages.select(*columns), batch_id)
 
+    def next_value(self, counter: str) -> int:
+        """One more than the highest published value of a rising column; 0 at first."""
+        log = self._log()
+        for commit in reversed(log.commits()):
+            highest = log.read_folders([commit]).agg(F.max(counter)).first()[0]
+            if highest is not None:
+                return highest + 1
+        return 0
+
     def scan_tasks(self) -> int:
         """About how many tasks a scan of the stored files keeps busy."""
         return self._size() // _BYTES_PER_SCAN_TASK + 1
@@ -100,14 +115,6 @@ class FolderTopic:
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, self.path, schema=self.schema)
 
-    def _next_id(self) -> int:
-        log = self._log()
-        for commit in reversed(log.commits()):
-            highest = log.read_folders([commit]).agg(F.max("message_id")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share out a topic too small to give every core a scan task.
 

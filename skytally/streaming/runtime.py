@@ -8,10 +8,11 @@ from threading import Lock
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.files import Files
 from skytally.session import session_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OPTIONS = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 _POLL_SECONDS = 0.02
 
 
@@ -79,7 +80,7 @@ class _Run:
         spark = stream.rows.sparkSession
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         writer = stream.rows.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with session_settings(spark, _state_defaults(spark)):
+        with session_settings(spark, _stream_defaults(spark, stream.checkpoint)):
             self._query = writer.start(outputMode=stream.mode, checkpointLocation=stream.checkpoint)
 
     def has_ended(self) -> bool:
@@ -109,16 +110,18 @@ class _Run:
                 self._handle(batch, f"{stream_id}/{number}")
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """The settings for stream state on which the session has no opinion of its own.
-
-    State lives on disk rather than on the heap, and a batch saves only what it changed. Its
-    partitions are never merged, so a single machine gets one per core.
-    """
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings for a stream on which the session has no opinion of its own."""
+    # State lives on disk rather than on the heap, and a batch saves only what it changed.
     settings = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_OPTIONS}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+        f"{_OPTIONS}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local") and Files(spark, checkpoint).is_local():
+        # State partitions are never merged, so one machine gets one per core. On its own disk,
+        # Spark's usual way of renaming a file would start several processes each time.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[f"{_OPTIONS}.checkpointFileManagerClass"] = (
+            f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}

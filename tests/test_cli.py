@@ -32,6 +32,7 @@ def test_the_stages_take_landed_json_to_the_tables(spark, workspace, data_dir, t
         cities = "{data_dir}/cities.parquet"
         weather = "{tmp_path}/weather"
         air = "{tmp_path}/air"
+        format = "json"
     """)
     for stage in ("ingest", "aggregate", "load"):
         main([stage, str(settings)], spark)
@@ -52,9 +53,10 @@ def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
 
 
 def test_the_example_deployment_takes_its_login_from_the_environment(spark, monkeypatch):
-    # The login is made up for the test.
+    # The login and the key are made up for the test.
     monkeypatch.setenv("READINGS_USER", "loader")
     monkeypatch.setenv("READINGS_PASSWORD", "made-up")
+    monkeypatch.setenv("FEED_API_KEY", "made-up")
     deployment = Deployment.read(spark, str(EXAMPLE))
     assert deployment.workspace.database.options == {"user": "loader", "password": "made-up"}
     assert "made-up" not in repr(deployment)

@@ -41,6 +41,8 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, workspace):
     assert values(table.read(), "key", "x") == list(zip([None, *"abcde"], [1, 0, 0, 1, 0, 1]))
     assert len(table.superseded()) == 2
     assert values(table.read([1]), "key") == [("a",)]
+    table.write(frame(spark, SCHEMA, [(1, "f", 2)]))
+    assert [Path(folder).name for folder in table.superseded()] == ["commit=0", "commit=2"]
 
 
 def test_a_folder_topic_numbers_messages_in_publishing_order(spark, workspace):
