@@ -74,6 +74,11 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     return F.expr(f"coalesce(if(count({_millionths(value)}) = {count}, {exact}, NULL), {plain})")
 
 
+def deviation(value: str) -> Column:
+    """Aggregate: the population standard deviation, free of noise if all values are equal."""
+    return F.expr(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)")
+
+
 def _millionths(value: str) -> str:
     """The number of millionths that a double was written as; null if there is no such number."""
     scaled = f"rint(({value}) * {_UNIT})"

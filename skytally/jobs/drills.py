@@ -51,7 +51,7 @@ def in_two_batches(
     middles = dict(by_topic.agg(F.percentile_approx(order, 0.5, 100).cast("string")).collect())
     copies = {}
     for name, topic in topics.items():
-        files = topic.scan_tasks()
+        files = max(topic.scan_tasks(), topic.spark.sparkContext.defaultParallelism)
         copy = FolderTopic(topic.spark, workspace.path("copies", name), topic.schema, files)
         is_early = F.col(order) <= F.lit(middles.get(name))
         for half in (is_early, ~is_early):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.limits import plausible
-from skytally.functions.numbers import exact_mean
+from skytally.functions.numbers import deviation, exact_mean
 from skytally.models.linear import moments
 from skytally.schemas import PLACE, POLLUTANTS
 from skytally.session import materialize
@@ -92,7 +92,7 @@ def _profiles(air: DataFrame) -> DataFrame:
         )
         .dropna()
     )
-    scales = places.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in POLLUTANTS)).first()
+    scales = places.agg(*(F.struct(F.avg(name), deviation(name)) for name in POLLUTANTS)).first()
     return places.withColumns(
         {
             name: (F.col(name) - mean) / spread if spread else F.lit(0.0)

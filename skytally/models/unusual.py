@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.limits import plausible
+from skytally.functions.numbers import deviation
 from skytally.functions.python_udfs import joint_deviation
 from skytally.models.linear import moments
 from skytally.operators.joins import lookup
@@ -44,9 +45,9 @@ def score_readings(
     )
     readings = materialize(readings)
     normal = readings.groupBy(*PLACE).agg(
-        *(F.expr(f"avg(`{name}`) AS {name}_mean") for name in MEASURES),
+        *(F.avg(name).alias(f"{name}_mean") for name in MEASURES),
         *(
-            F.expr(f"if(count(`{name}`) >= {min_readings}, stddev(`{name}`), 0) AS {name}_spread")
+            F.when(F.count(name) >= min_readings, deviation(name)).alias(f"{name}_spread")
             for name in MEASURES
         ),
     )

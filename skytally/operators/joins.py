@@ -21,6 +21,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     inputs both come straight from a shuffle, which is not so after grouping by the same keys.
     Joining on the keys' hash as well gives both sides that shuffle.
     """
+    types, other_types = dict(rows.dtypes), dict(facts.dtypes)
+    if any(types[key] != other_types[key] for key in keys):
+        raise TypeError(f"The keys {keys} hash alike only if both sides give them the same types")
     left, right = with_key_hash(rows, *keys), with_key_hash(facts, *keys)
     return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 

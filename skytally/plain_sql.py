@@ -1,12 +1,14 @@
 """Building blocks of the `*_sql` modules.
 
 Those state in plain DuckDB SQL, over views named like the input tables, what the queries beside
-them return. They are written to be obviously right rather than to scale, share no code or
-constant with the Spark side, and serve the tests as a second opinion.
+them return. They are written to be obviously right rather than to scale, share nothing but the
+index bands with the Spark side, and serve the tests as a second opinion.
 """
 
 from collections.abc import Iterable
 
+from skytally.functions.air_index import BANDS, INDEX_RANGES
+
 POLLUTANTS = ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")
 INDEXED = ("pm2_5", "pm10", "no2", "o3")
 WEATHER_DECIMALS = ("temperature", "feels_like_temp", "wind_speed")
@@ -15,14 +17,6 @@ WEATHER_INTEGERS = ("humidity", "pressure", "cloud_cover", "visibility")
 PLACED = "country IS NOT NULL AND city IS NOT NULL AND created_at IS NOT NULL"
 TIME_FORMAT = "'%Y-%m-%d %H:%M:%S'"
 
-# The US EPA bands of each pollutant, and the index range onto which the nth band maps.
-_RANGES = "0-50 51-100 101-150 151-200 201-300 301-500"
-_BANDS = {
-    "pm2_5": "0-12 12.1-35.4 35.5-55.4 55.5-150.4 150.5-250.4 250.5-500.4",
-    "pm10": "0-54 55-154 155-254 255-354 355-424 425-604",
-    "no2": "0-53 54-100 101-360 361-649 650-1249 1250-2049",
-    "o3": "0-54 55-70 71-85 86-105 106-200",
-}
 _IN_BAND_UNITS = {"no2": "(no2 * 24.45 / 46)", "o3": "(o3 * 24.45 / 48)"}
 
 
@@ -62,14 +56,9 @@ def in_band_units(pollutant: str) -> str:
     return _IN_BAND_UNITS.get(pollutant, pollutant)
 
 
-def band_top(pollutant: str) -> str:
-    return _BANDS[pollutant].rpartition("-")[2]
-
-
 def sub_index(pollutant: str) -> str:
     amount, cases = in_band_units(pollutant), []
-    for band, index_range in zip(_BANDS[pollutant].split(), _RANGES.split()):
-        (low, high), (bottom, top) = band.split("-"), index_range.split("-")
+    for (low, high), (bottom, top) in zip(BANDS[pollutant], INDEX_RANGES):
         line = f"({top} - {bottom}) / ({high}::DOUBLE - {low}) * ({amount} - {low}) + {bottom}"
         cases.append(f"WHEN {amount} BETWEEN {low} AND {high} THEN {line}")
     return f"CASE {' '.join(cases)} END"
@@ -79,7 +68,7 @@ AIR_INDEX = f"nullif(greatest({', '.join(map(sub_index, INDEXED))}), 0)"
 
 
 def level(index: str) -> str:
-    tops = (index_range.split("-")[1] for index_range in _RANGES.split())
+    tops = (top for _, top in INDEX_RANGES)
     cases = (f"WHEN round({index}) <= {top} THEN {n}" for n, top in enumerate(tops, start=1))
     return f"CASE {' '.join(cases)} END"
 

@@ -61,13 +61,15 @@ def correlate(weather: DataFrame, air: DataFrame, min_hours: int = 24) -> DataFr
     hours = by_hour(readings).agg(*(exact_mean(name).alias(name) for name in measures))
 
     def pairing(cause: str, effect: str) -> str:
-        # Unlike `corr`, this gives null instead of an error for a constant series.
+        # `corr` fails on a constant series, or is misled by the noise of merging partial sums.
+        both = f"FILTER (WHERE {cause} IS NOT NULL AND {effect} IS NOT NULL)"
+        vary = " AND ".join(f"min({name}) {both} < max({name}) {both}" for name in (cause, effect))
         spreads = f"sqrt(regr_sxx({effect}, {cause})) * sqrt(regr_syy({effect}, {cause}))"
         ratio = f"try_divide(regr_sxy({effect}, {cause}), {spreads})"
         return (
             f"struct('{cause}' AS weather_measure, '{effect}' AS pollutant, "
             f"count({cause}, {effect}) AS hours, "
-            f"if(abs({ratio}) > 1, sign({ratio}), {ratio}) AS correlation)"
+            f"if({vary}, sign({ratio}) * least(abs({ratio}), 1), NULL) AS correlation)"
         )
 
     pairings = ", ".join(pairing(*pair) for pair in product(_CAUSES, _EFFECTS))

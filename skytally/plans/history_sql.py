@@ -84,7 +84,7 @@ INDEX_GAP_AUDIT = "UNION ALL".join(
         CASE
             WHEN {name} IS NULL THEN 'missing'
             WHEN {name} < 0 THEN 'negative'
-            WHEN {sql.in_band_units(name)} > {sql.band_top(name)} THEN 'above'
+            WHEN {sql.in_band_units(name)} > {sql.BANDS[name][-1][1]} THEN 'above'
             WHEN {sql.sub_index(name)} IS NULL THEN 'gap'
             ELSE 'in_band'
         END AS outcome,

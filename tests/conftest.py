@@ -43,6 +43,6 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_messy_tables(tmp_path_factory.mktemp("messy"))
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

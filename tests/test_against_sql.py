@@ -1,12 +1,16 @@
 """Every query with a fixed result against its DuckDB statement, on sample and on messy tables."""
 
+import json
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from skytally.catalog import find_queries
 from skytally.jobs import stages_sql, upkeep_sql
 from skytally.plans import feed_sql, history_sql, maps_sql
 from skytally.streaming import live_sql
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import Rows, assert_same_rows, rows_of, sql_rows
 
 QUERIES = find_queries()
 STATEMENTS = {
@@ -22,14 +26,30 @@ WITHOUT_MESSAGE_TEXT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future[Rows]]]:
+    """The rows of the selected queries. Small queries mostly wait, so several run at once."""
+
+    def run(name: str) -> Rows:
+        return rows_of(QUERIES[name](spark.newSession(), data_dir))
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_does(spark, data_dir, name):
+def test_query_returns_what_its_statement_does(results, data_dir, name):
     expected = sql_rows(STATEMENTS[name], data_dir)
     assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITHOUT_MESSAGE_TEXT)
-def test_job_publishes_the_stated_messages(spark, data_dir, name):
-    published = QUERIES[name](spark, data_dir).drop("msg_value")
-    assert_same_rows(rows_of(published), sql_rows(WITHOUT_MESSAGE_TEXT[name], data_dir))
+def test_job_publishes_the_stated_messages(results, data_dir, name):
+    published = results[name].result()
+    for row in published:
+        assert json.loads(row.pop("msg_value"))["created_at"] == row["created_at"]
+    assert_same_rows(published, sql_rows(WITHOUT_MESSAGE_TEXT[name], data_dir))

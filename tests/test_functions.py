@@ -74,6 +74,21 @@ def test_sub_index_has_closed_bands_with_gaps(spark):
     assert found == pytest.approx(list(expected.values()))
 
 
+@pytest.mark.parametrize(
+    "pollutant, micrograms_per_unit, middles",
+    [
+        ("pm2_5", 1, [6, 23.75, 45.45, 102.95, 200.45, 375.45]),
+        ("pm10", 1, [27, 104.5, 204.5, 304.5, 389.5, 514.5]),
+        ("no2", 46 / 24.45, [26.5, 77, 230.5, 505, 949.5, 1649.5]),
+        ("o3", 48 / 24.45, [27, 62.5, 78, 95.5, 153]),
+    ],
+)
+def test_bands_meet_their_ranges_in_the_middle(spark, pollutant, micrograms_per_unit, middles):
+    amounts = [middle * micrograms_per_unit for middle in middles]
+    found = evaluate(spark, f"{pollutant} double", amounts, sub_index(pollutant))
+    assert found == pytest.approx([25, 75.5, 125.5, 175.5, 250.5, 400.5][: len(middles)])
+
+
 def test_index_is_the_largest_sub_index_in_frames_and_in_sql(spark):
     schema = "pm2_5 double, pm10 double, no2 double, o3 double"
     rows = [(12, 154, 1, 1), (None, None, 46, None), (12.05, None, None, 48), (0, 0, 0, 0)]
