@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,7 +62,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several writes. Lost blocks are recomputed from their source."""
-    rows = rows.persist()
+    # Without this, a small result stays in all its shuffle partitions and is written as such.
+    with session_settings(rows.sparkSession, {_COALESCE_CACHED_SETTING: "true"}):
+        rows = rows.persist()
     try:
         yield rows
     finally:
