@@ -3,9 +3,16 @@
 They go through Hadoop's file system, so they accept every path that Spark accepts.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    size: int
+
+
 class Files:
     """Operations on the file system that holds `path`."""
 
@@ -28,11 +35,12 @@ class Files:
         listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
         return listed.mkString("\n").splitlines()
 
-    def size(self, path: str) -> int:
-        """Return the bytes stored at or below `path`."""
+    def usage(self, path: str) -> Usage:
+        """Return what is stored at or below `path`."""
         if not self.exists(path):
-            return 0
-        return self._system.getContentSummary(self._path(path)).getLength()
+            return Usage(0, 0)
+        summary = self._system.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

@@ -20,7 +20,13 @@ from skytally.operators.feeds import STEPS
 from skytally.operators.joins import stack_labelled
 from skytally.operators.ordered import top_rows
 from skytally.operators.parse import dead_letters_of, with_dead_letter
-from skytally.operators.windows import TWO_MINUTES, Windows, read_summaries, summary_messages
+from skytally.operators.windows import (
+    TWO_MINUTES,
+    Windows,
+    in_window_order,
+    read_summaries,
+    summary_messages,
+)
 from skytally.schemas import AIR_READING, FEEDS, WEATHER_READING
 from skytally.session import cached
 from skytally.sources.tables import stored_topic, stored_topics
@@ -130,7 +136,8 @@ def _summarize(
         with cached(batch.withColumnRenamed("dead_letter_key", "dead_letter")) as changed:
             dead_letters.write(dead_letters_of(changed), batch_id)
             summaries = changed.where("dead_letter IS NULL").drop("dead_letter")
-            target.publish(summary_messages(summaries, steps.summary_fields), batch_id)
+            messages = summary_messages(summaries, steps.summary_fields)
+            target.publish(in_window_order(messages), batch_id)
             if debug:
                 _printer(f"{feed} summaries")(summaries, batch_id)
 
@@ -143,7 +150,7 @@ def _release(drafts: Topic, target: Topic, checkpoint: str) -> Stream:
 
     def handle(batch: DataFrame, batch_id: str) -> None:
         fullest = top_rows(batch, ["msg_key", "window_start"], [F.desc("readings")], 1)
-        target.publish(fullest, batch_id)
+        target.publish(in_window_order(fullest), batch_id)
 
     return Stream(drafts.stream(), handle, checkpoint)
 

@@ -13,7 +13,7 @@ def component_roots(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     `edges` has the columns `node` and `other`, and each key is a graph of its own. The number of
     steps grows with the logarithm of a component's size, not with the length of its chains. A
-    task sorts the edges of one node, so contract dense clusters before calling this.
+    task sorts the edges of one node, so merge dense clusters before calling this.
     """
     edges = materialize(
         edges.selectExpr(*keys, "greatest(node, other) AS high", "least(node, other) AS low")

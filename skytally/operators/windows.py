@@ -99,6 +99,14 @@ def summary_messages(summaries: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def in_window_order(messages: DataFrame) -> DataFrame:
+    """Line up each city's summary messages from its oldest window, as their readers expect.
+
+    A city has one summary per window however busy it is, so no task gets more than its share.
+    """
+    return messages.repartition("msg_key").sortWithinPartitions("window_start", "msg_key")
+
+
 def read_summaries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The summaries that `summary_messages` wrote, each beside its `msg_value`."""
     schema = ", ".join(f"`{name}` {_TYPES.get(name, 'double')}" for name in (*fields, *_LINEAGE))

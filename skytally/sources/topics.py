@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.files import Files
+from skytally.files import Files, Usage
 from skytally.functions.clock import from_instant
 from skytally.operators.joins import stack_labelled
 from skytally.operators.tuning import spread
@@ -107,21 +107,23 @@ class FolderTopic:
 
     def scan_tasks(self) -> int:
         """About how many tasks a scan of the stored files keeps busy."""
-        return self._size() // _BYTES_PER_SCAN_TASK + 1
+        return self._usage().size // _BYTES_PER_SCAN_TASK + 1
 
-    def _size(self) -> int:
-        return Files(self.spark, self.path).size(self.path)
+    def _usage(self) -> Usage:
+        return Files(self.spark, self.path).usage(self.path)
 
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, self.path, schema=self.schema)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Share out a topic too small to give every core a scan task.
+        """Share out a topic whose few files would not give every core a scan task.
 
         Parsing its JSON costs far more than this shuffle, unless there is next to none.
         """
-        plenty = self.spark.sparkContext.defaultParallelism * _BYTES_PER_SCAN_TASK
-        return spread(rows) if _NEGLIGIBLE_BYTES < self._size() < plenty else rows
+        files, size = self._usage()
+        tasks = max(files, size // _BYTES_PER_SCAN_TASK)
+        is_narrow = tasks < self.spark.sparkContext.defaultParallelism
+        return spread(rows) if is_narrow and size > _NEGLIGIBLE_BYTES else rows
 
 
 @dataclass(frozen=True)

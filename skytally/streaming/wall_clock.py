@@ -21,7 +21,7 @@ from skytally.functions.clock import from_instant
 from skytally.jobs.aggregate import published_summaries
 from skytally.operators.feeds import STEPS
 from skytally.operators.joins import stack
-from skytally.operators.windows import TWO_MINUTES, Windows, summary_messages
+from skytally.operators.windows import TWO_MINUTES, Windows, in_window_order, summary_messages
 from skytally.session import cached
 from skytally.sources.tables import stored_topics
 from skytally.sources.topics import Topic
@@ -44,6 +44,7 @@ def summarize_on_the_clock(
     The topics and the clock are looked at `every` so often. The job runs for good, or until each
     feed has closed `max_windows`.
     """
+    targets = workspace.topics("summaries")
     closed = dict.fromkeys(messages, 0)
 
     def stream(feed: str) -> Stream:
@@ -53,7 +54,7 @@ def summarize_on_the_clock(
                 if ended:
                     cities = batch.where("heartbeat_key IS NULL")
                     summaries = summary_messages(cities, STEPS[feed].summary_fields)
-                    workspace.topic(f"{feed}_summaries").publish(summaries, batch_id)
+                    targets[feed].publish(in_window_order(summaries), batch_id)
                     closed[feed] += ended
 
         summaries = _summaries(feed, messages[feed].stream(), windows)

@@ -120,6 +120,15 @@ def test_windows_wait_for_the_end_of_a_drain_and_come_out_once(workspace):
     assert values(letters, "message_id", "preview") == [(2, "{bad")]
 
 
+@pytest.mark.parametrize("batch_limit", [None, 1])
+def test_a_backlog_of_one_city_is_published_oldest_window_first(workspace, batch_limit):
+    topic = replace(workspace.topic("air_messages"), batch_limit=batch_limit)
+    send(topic, *(message(n, air_payload(co=n), seconds=120 * n) for n in range(30)))
+    aggregate({"air": topic}, workspace)
+    published = values(workspace.topic("air_summaries").read(), "message_id", "msg_value")
+    assert [json.loads(text)["co"] for _, text in published] == list(range(30))
+
+
 def test_a_later_run_corrects_a_window_and_debug_prints(workspace, capsys):
     topic = workspace.topic("air_messages")
     for message_id, payload in enumerate([air_payload(co=3), air_payload(co=None)]):
