@@ -6,7 +6,6 @@ are special. Operands are column names or SQL expressions.
 """
 
 from collections.abc import Iterable
-from itertools import product
 from math import sin, sqrt
 
 from pyspark.sql import Column
@@ -94,11 +93,14 @@ def cube(at: str, side_km: str | float) -> Column:
     return F.expr(_vector(f"floor({at}.{axis} / double({side_km}))" for axis in _AXES))
 
 
-def cubes_around(at: str, side_km: str | float) -> Column:
-    """The eight grid cubes that together hold everything within half a side of a position."""
-    lowest = [f"floor({at}.{axis} / double({side_km}) - 0.5D)" for axis in _AXES]
-    cubes = product(*((index, f"{index} + 1") for index in lowest))
-    return F.expr(f"array({', '.join(map(_vector, cubes))})")
+def cube_around(at: str, side_km: str | float, number: str) -> Column:
+    """One of the cubes, numbered 0 to 7, that hold all within half a side of a position."""
+    return F.expr(
+        _vector(
+            f"floor({at}.{axis} / double({side_km}) - 0.5D) + getbit({number}, {bit})"
+            for bit, axis in enumerate(_AXES)
+        )
+    )
 
 
 def _chord(one: str, other: str) -> str:

@@ -89,7 +89,7 @@ def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: st
         .transform(with_key_hash, *keys, "day")
     )
     day = Window.partitionBy(KEY_HASH, *keys, "day")
-    up_to_now = day.orderBy("clock")
+    up_to_now = day.orderBy("clock").rowsBetween(Window.unboundedPreceding, 0)
     after_now = day.orderBy(F.desc("clock"), "days_ago").rowsBetween(Window.unboundedPreceding, 0)
 
     def parts(aggregate: Callable[[Column], Column], name: str) -> list[Column]:

@@ -71,9 +71,9 @@ def compare_neighbours(
     """
     levels = _by_place(air).agg(exact_mean("pm2_5", 2).alias("mean_pm2_5"))
     sites = materialize(_sites(cities, levels).select("city_id", "at", "mean_pm2_5"))
-    compared = with_neighbour_median(sites, "mean_pm2_5", radius_km).where("neighbours >= 2")
-    return compared.drop("at").selectExpr(
-        "*",
+    compared = with_neighbour_median(sites, "city_id", "mean_pm2_5", radius_km)
+    return compared.where("neighbours >= 2").selectExpr(
+        "* EXCEPT (at)",
         "try_divide(mean_pm2_5, neighbour_median) AS ratio",
         "mean_pm2_5 > 2 * neighbour_median OR 2 * mean_pm2_5 < neighbour_median AS is_outlier",
     )

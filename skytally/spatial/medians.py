@@ -11,37 +11,35 @@ from skytally.functions import geo
 from skytally.functions.numbers import exact_midpoint
 from skytally.operators.joins import lookup, stack
 from skytally.operators.quantiles import values_at_ranks
-from skytally.operators.tuning import spread
 from skytally.session import materialize
 from skytally.spatial.points import within
 
 _FEWEST_TILES_PER_RADIUS = 12
 
 
-def with_neighbour_median(points: DataFrame, value: str, radius_km: float) -> DataFrame:
+def with_neighbour_median(
+    points: DataFrame, point_id: str, value: str, radius_km: float
+) -> DataFrame:
     """Add `neighbours`, the other points within the radius, and `neighbour_median` of `value`."""
     reach = geo.chord_of(radius_km)
     stock = points.groupBy("at", value).agg(F.count("*").alias("weight"))
-    spots = _tiled(points, reach)
+    spots = materialize(_tiled(points, point_id, reach))
     tiles = spots.groupBy("tile").agg(geo.bounding_box("origin").alias("box"))
 
     tile_reach = reach * (1 + geo.CUBE_DIAGONAL / _FEWEST_TILES_PER_RADIUS)
-    rim_at = F.when(geo.greatest_chord_km("at", "box") > reach, F.col("at"))
-    around = materialize(
-        within(tiles.withColumn("origin", F.col("box.low")), stock, tile_reach)
-        .where(geo.least_chord_km("at", "box") <= reach)
-        .groupBy("tile", rim_at.alias("rim_at"), value)
-        .agg(F.sum("weight").alias("weight"))
-    )
-    entries = stack([_lumped_core(around, value), around.where("rim_at IS NOT NULL")])
-    in_reach = lookup(spread(spots), entries, ["tile"]).where(
-        F.isnull("rim_at") | (geo.chord_km("origin", "rim_at") <= reach)
+    around = within(tiles.withColumn("origin", F.col("box.low")), stock, tile_reach)
+    is_core = geo.greatest_chord_km("at", "box") <= reach
+    around = around.where(geo.least_chord_km("at", "box") <= reach).withColumn("is_core", is_core)
+    rim = around.where("NOT is_core").select("tile", "at", value, "weight")
+    entries = stack([_lumped_core(around, value), rim])
+    in_reach = lookup(entries, spots, ["tile"]).where(
+        F.isnull("at") | (geo.chord_km("origin", "at") <= reach)
     )
 
     # A point is among its own surroundings. Taking it out moves the ranks from its value on by one.
     low, high = "(size - 2) div 2", "(size - 1) div 2"
     ranks = {"low": low, "after_low": f"{low} + 1", "high": high, "after_high": f"{high} + 1"}
-    middles = values_at_ranks(in_reach, ["origin"], value, ranks, weight="weight")
+    middles = values_at_ranks(in_reach, ["spot"], value, ranks, weight="weight").join(spots, "spot")
     without_own = (f"if({value} > {rank}, {rank}, after_{rank})" for rank in ("low", "high"))
     return lookup(points, middles.withColumnRenamed("origin", "at"), ["at"]).select(
         *points.columns,
@@ -50,17 +48,19 @@ def with_neighbour_median(points: DataFrame, value: str, radius_km: float) -> Da
     )
 
 
-def _tiled(points: DataFrame, reach: float) -> DataFrame:
-    """Each distinct position as an `origin` with its `tile`.
+def _tiled(points: DataFrame, point_id: str, reach: float) -> DataFrame:
+    """Each distinct position as an `origin`, with the lowest id of its `spot` and of its `tile`.
 
     Smaller tiles mean more cores to count but thinner rims. The two costs balance when the side
     shrinks with the cube root of the positions around.
     """
-    spots = points.selectExpr("at AS origin").distinct()
+    spots = points.groupBy(F.col("at").alias("origin")).agg(F.min(point_id).alias("spot"))
     in_areas = spots.withColumn("area", geo.cube("origin", 2 * reach))
-    side = f"{reach}D / greatest(cbrt(count), {_FEWEST_TILES_PER_RADIUS})"
-    tile = F.struct("area", geo.cube("origin", side).alias("cube")).alias("tile")
-    return lookup(in_areas, in_areas.groupBy("area").count(), ["area"]).select("origin", tile)
+    counted = lookup(in_areas, in_areas.groupBy("area").count(), ["area"])
+    side = f"{reach}D / greatest(cbrt(count) / 2, {_FEWEST_TILES_PER_RADIUS})"
+    in_cubes = counted.withColumn("cube", geo.cube("origin", side))
+    tiles = in_cubes.groupBy("area", "cube").agg(F.min("spot").alias("tile"))
+    return lookup(in_cubes, tiles, ["area", "cube"]).select("origin", "spot", "tile")
 
 
 def _lumped_core(around: DataFrame, value: str) -> DataFrame:
@@ -69,7 +69,7 @@ def _lumped_core(around: DataFrame, value: str) -> DataFrame:
     A core value can be some point's median only if it reaches the middle with the whole rim below
     it, and does not lie past the middle with the whole rim above it, give or take two ranks.
     """
-    core_value = F.when(F.isnull("rim_at"), F.col(value)).alias(value)
+    core_value = F.when(F.col("is_core"), F.col(value)).alias(value)
     tallies = around.groupBy("tile", core_value).agg(F.sum("weight").alias("weight"))
     tile = Window.partitionBy("tile").orderBy(F.asc_nulls_last(value))
     whole_tile = tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -22,7 +22,8 @@ def within(
 ) -> DataFrame:
     """Join each search's `origin` to the targets of its key within `reach`, in a straight line."""
     side = f"2 * {reach}"
-    probes = spread(searches).withColumn("cube", F.explode(geo.cubes_around("origin", side)))
+    corners = spread(searches).selectExpr("*", "explode(sequence(0, 7)) AS corner")
+    probes = corners.withColumn("cube", geo.cube_around("origin", side, "corner")).drop("corner")
     placed = spread(targets).withColumn("cube", geo.cube("at", side))
     close = lookup(placed, probes, [*keys, "cube"])
     return close.where(geo.chord_km("origin", "at") <= F.expr(f"double({reach})")).drop("cube")
