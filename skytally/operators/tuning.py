@@ -10,20 +10,22 @@ KEY_HASH = "key_hash"
 _VALUES_PER_STEP = 6
 
 
-def fence(rows: DataFrame, *added: str) -> DataFrame:
-    """Have Spark evaluate the columns so far, and the `added` SQL expressions, once per row.
+def fence(rows: DataFrame) -> DataFrame:
+    """Have Spark evaluate the columns so far exactly once per row.
 
-    A projection is copied into every filter above it, and so evaluated again. A generator is not,
-    and it also becomes a method of its own in the generated code. Columns are not pruned through
-    it, so select the needed ones first.
+    A projection is copied into every filter above it, and so evaluated again. No filter gets past
+    a generator, which also starts a new method in the generated code. Columns are not pruned
+    through it, so select the needed ones first.
     """
-    return rows.selectExpr(f"inline(array(struct({', '.join(('*', *added))})))")
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def with_values(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Add a column for each costly SQL expression, in steps small enough for the JIT compiler."""
+    # Spark's size estimates miss columns that a generator adds, yet shrink when those are dropped.
+    # Adding them before the fence keeps a large input from looking small enough to broadcast.
     for step in batched(values.items(), _VALUES_PER_STEP):
-        rows = fence(rows, *(f"{sql} AS `{name}`" for name, sql in step))
+        rows = fence(rows.selectExpr("*", *(f"{sql} AS `{name}`" for name, sql in step)))
     return rows
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from skytally.catalog import find_queries
+from skytally.operators.parse import parse_air, parse_weather, placed_messages
 from skytally.session import session_settings
+from skytally.sources.tables import read_table
 
 QUERIES = find_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.startswith("skytally.plans")]
@@ -43,3 +45,12 @@ def test_scans_are_pruned_and_filtered(plan_of):
 @pytest.mark.parametrize("name", ["weather_parse", "air_parse", "topic_pair_reconciliation"])
 def test_a_payload_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("parse", [parse_weather, parse_air, placed_messages])
+def test_parsing_does_not_make_a_topic_look_small_enough_to_broadcast(spark, sample_dir, parse):
+    def estimated_size(rows) -> int:
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    messages = read_table(spark, sample_dir, "air_messages")
+    assert estimated_size(parse(messages)) >= estimated_size(messages)
