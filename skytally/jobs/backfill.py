@@ -54,11 +54,13 @@ def _backfill(
     table = workspace.partition_table(f"{feed}_backfill", "day")
     quarantine = workspace.partition_table(f"{feed}_backfill_quarantine", "day")
     with cached(with_dead_letter(STEPS[feed].parse(messages))) as readings:
-        quarantine.write(dead_letters_of(readings).withColumn("day", F.to_date("msg_time")))
+        day = F.to_date("msg_time")
+        days = [row[0] for row in readings.select(day.cast("string")).distinct().collect()]
+        quarantine.replace(days, dead_letters_of(readings).withColumn("day", day))
         windows = means(readings.where("dead_letter IS NULL"))
         key = [*PLACE, "window_start"]
         values = [name for name in windows.columns if name not in key]
-        table.write(windows.select(*key, F.to_date("window_start").alias("day"), *values))
+        table.replace(days, windows.select(*key, F.to_date("window_start").alias("day"), *values))
     return table.read()
 
 

@@ -66,14 +66,7 @@ class FolderTable:
             # A stream saves its state only while its batch is computed, so compute it anyway.
             rows.write.format("noop").mode("append").save()
             return
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(pending, partitionBy=self.partition_by)
-        note = {"batch_id": batch_id, "schema": rows.schema.jsonValue()}
-        self._files.create_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
-        self._files.rename(pending, self._folder(numbers[-1] + 1 if numbers else 0))
+        self._commit(self._stage(rows, batch_id))
 
     def read_newest(self) -> DataFrame:
         """The rows of the newest commit."""
@@ -86,6 +79,20 @@ class FolderTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def _stage(self, rows: DataFrame, batch_id: str | None) -> str:
+        """Write `rows` to a new hidden folder and return it."""
+        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and spreads a large one over many.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(pending, partitionBy=self.partition_by)
+        note = {"batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        self._files.create_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
+        return pending
+
+    def _commit(self, pending: str) -> None:
+        self._files.rename(pending, self._folder(max(self._numbers(), default=-1) + 1))
+
     def _numbers(self) -> list[int]:
         return sorted(map(_commit_number, self._files.glob(self._folder("*"))))
 
@@ -133,11 +140,11 @@ class ReplacingTable(FolderTable, ABC):
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
         """Insert `changes`, one row per key, in place of the stored rows with the same key."""
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "anti").unionByName(new)
 
-        self.merge(changes, replace, batch_id)
+        self.merge(changes, overlay, batch_id)
 
     @abstractmethod
     def superseded(self) -> list[str]:
@@ -171,10 +178,17 @@ class PartitionTable(ReplacingTable):
         """The current rows of the given partitions, by default of all."""
         current = dict(self._partition_folders())
         if partitions is not None:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+            wanted = set(map(_partition_name, partitions))
             current = {value: folder for value, folder in current.items() if value in wanted}
         return self.read_folders(list(current.values()))
 
+    def replace(self, partitions: Iterable[object], rows: DataFrame) -> None:
+        """Write `rows`, and empty those of the given partitions that they have nothing for."""
+        pending = self._stage(rows, None)
+        for name in map(_partition_name, partitions):
+            self._files.create_text(f"{pending}/{self.partition_by}={name}/_replaced", "")
+        self._commit(pending)
+
     def superseded(self) -> list[str]:
         folders = self._partition_folders()
         current = set(dict(folders).values())
@@ -194,5 +208,9 @@ class PartitionTable(ReplacingTable):
         return [(name.removeprefix(prefix), f"{self._folder(n)}/{name}") for n, name in written]
 
 
+def _partition_name(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def _commit_number(folder: str) -> int:
     return int(basename(folder).removeprefix(_COMMIT))

@@ -8,6 +8,9 @@ from skytally.session import SHARED_FOLDER_SETTING, build_session
 from skytally.workspace import Workspace
 from tests.messy_tables import write_messy_tables
 
+# Tiny queries end before the optimising compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SHARED_FOLDER_SETTING: str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} {QUICK_START}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -44,7 +44,9 @@ def test_scans_are_pruned_and_filtered(plan_of):
 
 @pytest.mark.parametrize("name", ["weather_parse", "air_parse", "topic_pair_reconciliation"])
 def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+    plan = plan_of(name)
+    topics_scanned = plan.count("ReadSchema")
+    assert plan.count("parseJson") == topics_scanned > 0
 
 
 @pytest.mark.parametrize("parse", [parse_weather, parse_air, placed_messages])

@@ -45,6 +45,13 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, workspace):
     assert [Path(folder).name for folder in table.superseded()] == ["commit=0", "commit=2"]
 
 
+def test_a_partition_can_be_replaced_by_nothing(spark, workspace):
+    table = workspace.partition_table("t", "part")
+    table.write(frame(spark, SCHEMA, [(1, "a", 0), (2, "b", 0), (3, "c", 0)]))
+    table.replace([1, 2], frame(spark, SCHEMA, [(2, "d", 0)]))
+    assert values(table.read(), "part", "key") == [(2, "d"), (3, "c")]
+
+
 def test_a_folder_topic_numbers_messages_in_publishing_order(spark, workspace):
     topic = workspace.topic("t")
     assert topic.read().count() == 0

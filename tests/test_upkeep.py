@@ -52,6 +52,14 @@ def test_a_backfill_replaces_only_the_days_that_it_covers(spark, workspace):
     assert values(quarantine, "message_id", "reason") == [(3, "not_object")]
 
 
+def test_a_backfill_clears_the_quarantine_of_a_day_that_has_been_repaired(spark, workspace):
+    for payload in ("[]", air_payload(co=1)):
+        table = backfill_air(frame(spark, MESSAGES, [message(1, payload)]), workspace)
+        quarantine = workspace.partition_table("air_backfill_quarantine", "day").read()
+        assert table.count() + quarantine.count() == 1
+    assert quarantine.isEmpty()
+
+
 def test_city_lines_are_read_strictly(spark):
     outcomes = {
         '"Po ""Old"", Town",,"-90",+180.0': ('Po "Old", Town', None, -90, None),
