@@ -1,6 +1,7 @@
 """Ingest, windows and load across batches, restarts and failures. Broken payloads are made up."""
 
 import json
+import time
 from dataclasses import replace
 
 import pytest
@@ -148,6 +149,22 @@ def test_with_lateness_only_ended_windows_are_published(workspace):
         aggregate({"air": topic}, workspace, pace=Pace(every="1 second"))
 
 
+def test_a_running_job_picks_up_a_topic_that_appears_later(workspace):
+    topic, summaries = workspace.topic("air_messages"), workspace.topic("air_summaries")
+    unsent = [message(2, air_payload(co=2), seconds=180), message(1, air_payload(co=1))]
+    deadline = time.monotonic() + 120
+
+    def send_until_published() -> bool:
+        if unsent:
+            send(topic, unsent.pop())
+        time.sleep(0.5)
+        return not summaries.read().isEmpty() or time.monotonic() > deadline
+
+    pace = Pace(every="200 milliseconds", until=send_until_published)
+    aggregate({"air": topic}, workspace, windows=Windows(lateness="1 minute"), pace=pace)
+    assert values(published_summaries(workspace, ("air",)), "window_start", "co") == [(NOON, 1)]
+
+
 @pytest.mark.parametrize("in_database", [False, True], ids=["folder", "database"])
 def test_a_retried_load_stores_every_row_once(workspace, in_database):
     if in_database:

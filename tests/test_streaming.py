@@ -101,6 +101,13 @@ def test_lateness_bounds_the_state_of_a_view(spark, topic, workspace):
     assert spark.read.load(workspace.checkpoint("throughput"), "statestore").count() == 1
 
 
+def test_with_lateness_a_session_is_written_once_it_has_ended(topic, workspace):
+    for seconds in (0, 300, 601, 700):
+        send(topic, message(seconds, None, seconds))
+    sessions = monitors.track_sessions(topic, workspace, lateness="1 minute")
+    assert values(sessions, "session_start", "session_end") == [(NOON, at(minutes=5))]
+
+
 def test_heavy_keys_keep_their_error_bounds_with_few_counters(topic, workspace):
     random, truth = Random(0), Counter()
     for favourites in ({"early": 150, "rare": 50}, {"hub": 4000}, {"late": 130}):
