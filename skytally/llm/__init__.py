@@ -1 +1,10 @@
-"""Preparation of text for training language models. Nothing else in the library imports this."""
+"""Preparation of text for training language models. Nothing else in the library imports this.
+
+Code that runs in Python tasks travels inside them, so the executors need not have this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -150,7 +150,7 @@ def _verified_windows(suspects: DataFrame, hits: Stored, items: Stored, seeds: S
     reach = seeds.window - 1
     paired = attach(store(suspects, "suspects").rows, hits, ["doc"])
     return (
-        attach(paired, items.select("item", "tokens AS item_tokens"), ["item"])
+        attach(paired, items.select("item", item_tokens="tokens"), ["item"])
         .selectExpr(
             "*",
             f"int(greatest(stretch * {_STRETCH} - {reach}, 0, -shift)) AS low",

@@ -23,7 +23,7 @@ from skytally.session import scratch_folder
 # Every run of white space but a lone blank, which needs no replacing.
 _WHITE_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 _MOST_UNCOMBINED_COPIES = 32
-_BYTES_PER_SLOT = 16
+_BYTES_PER_NUMBER = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,8 @@ class Directory:
     def read(cls, spark: SparkSession, path: str) -> "Directory":
         slots = spark.read.parquet(path)
         depth, key_bits = slots.select("global_depth", "key_bits").first()
-        return cls(Stored(slots, 2**depth, 2**depth * _BYTES_PER_SLOT), depth, key_bits)
+        sizes = dict.fromkeys(slots.columns, 2**depth * _BYTES_PER_NUMBER)
+        return cls(Stored(slots, 2**depth, sizes), depth, key_bits)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the `bucket` of each row's `key`."""

@@ -1,10 +1,28 @@
-"""Each operator with its usual parameters on a folder of tables, as `(spark, data_dir)`."""
+"""Each operator with its usual parameters on a folder of tables, as `(spark, data_dir)`.
 
-from pyspark.sql import DataFrame, SparkSession
+Where an operator makes texts or files, its query returns counts and digests of them, which are
+cheap to keep and to compare between runs. Tokenizer files are taken from `tokenizer_dir`, by
+default the folder that the environment variable TOKENIZER_DIR names.
+"""
 
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skytally.llm.byte_bpe import Vocabulary, round_trip_digests
 from skytally.llm.corpus import read_corpus_table
 from skytally.llm.decontamination import flag_contaminated
 from skytally.llm.exact_dedup import find_exact_duplicates
+from skytally.llm.language_id import fit_language_classifier, identify_languages
+from skytally.llm.pii import TERM_KIND, sanitise
+from skytally.llm.pii_patterns import KINDS
+from skytally.llm.token_files import read_token_files, write_token_files
+from skytally.session import scratch_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+END_ID = 1
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,5 +36,62 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(_documents(spark, data_dir))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data or terms that give it away, as `kind:start:end`."""
+
+    def listed(spans: str) -> str:
+        entries = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+        return f"array_join({entries}, ',')"
+
+    direct = f"filter(spans, span -> span.kind != '{TERM_KIND}')"
+    counts = (
+        f"bigint(size(filter(spans, span -> span.kind = '{kind.name}'))) AS n_{kind.name}"
+        for kind in KINDS
+    )
+    return sanitise(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed(direct)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "sha2(text, 256) AS sanitised_sha256",
+    )
+
+
+def token_file_checksums(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and read each one's place and checksum back."""
+    folder = out_dir or scratch_folder(spark, "tokens")
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    write_token_files(_documents(spark, data_dir), folder, tokenizer, END_ID, by_word=True)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by byte-level BPE and decode it again, with digests of both."""
+    vocabulary = Vocabulary.read(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return round_trip_digests(_documents(spark, data_dir), vocabulary).drop("ids")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that has not seen a quarter of them."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=4)
+    predictions = identify_languages(docs, fit_language_classifier(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a checksum of `doc_id` puts it into the third of so many folds; a null id is not."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds).eqNullSafe(2).alias("held_out")

@@ -4,7 +4,7 @@ A written table survives the loss of any executor. It stays in the shared folder
 DataFrames that the operators return read from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,20 +22,22 @@ _SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 @dataclass(frozen=True)
 class Stored:
-    """A written table, with upper bounds on its rows and on their bytes in memory."""
+    """A written table, with upper bounds on its rows and on the bytes of each column."""
 
     rows: DataFrame
     count: int
-    size: int
+    sizes: Mapping[str, int]
 
     @property
     def is_small(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return sum(self.sizes.values()) <= int(limit)
 
-    def select(self, *expressions: str) -> "Stored":
-        """Pick or rename columns. The bounds still hold."""
-        return replace(self, rows=self.rows.selectExpr(*expressions))
+    def select(self, *names: str, **renamed: str) -> "Stored":
+        """Pick columns, some of them as `new_name="old_name"`."""
+        sources = {name: name for name in names} | renamed
+        rows = self.rows.select(*sources.values()).toDF(*sources)
+        return Stored(rows, self.count, {new: self.sizes[old] for new, old in sources.items()})
 
     def where(self, condition: Column | str) -> "Stored":
         return replace(self, rows=self.rows.where(condition))
@@ -45,14 +47,15 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> Stored:
     """Write `rows` to `path`, which must be new, or else to a new place in the shared folder."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, purpose)
-    size = sum(_size(rows[field.name], field.dataType) for field in rows.schema)
+    sizes = (F.sum(_size(F.col(field.name), field.dataType)) for field in rows.schema)
+    named = (size.alias(f"size_{name}") for name, size in zip(rows.columns, sizes))
     written = Observation()
-    measured = rows.observe(written, F.count("*").alias("count"), F.sum(size).alias("size"))
+    measured = rows.observe(written, F.count("*").alias("count"), *named)
     with session_settings(spark, _SPLIT_HOT_KEYS):
         measured.write.parquet(path)
     totals = written.get
     stored = spark.read.schema(rows.schema).parquet(path)
-    return Stored(stored, totals["count"], totals["size"] or 0)
+    return Stored(stored, totals["count"], {n: totals[f"size_{n}"] or 0 for n in rows.columns})
 
 
 def attach(rows: DataFrame, facts: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
