@@ -15,6 +15,9 @@ from skytally.llm.corpus import read_corpus_table
 from skytally.llm.decontamination import flag_contaminated
 from skytally.llm.exact_dedup import find_exact_duplicates
 from skytally.llm.language_id import fit_language_classifier, identify_languages
+from skytally.llm.language_model import fit_language_model, score_documents
+from skytally.llm.main_text import extract_main_text
+from skytally.llm.near_dedup import find_near_duplicates
 from skytally.llm.pii import TERM_KIND, sanitise
 from skytally.llm.pii_patterns import KINDS
 from skytally.llm.token_files import read_token_files, write_token_files
@@ -68,6 +71,13 @@ def token_file_checksums(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a recurrent model that has not seen a seventh of them."""
+    docs, held_out = _documents(spark, data_dir), _held_out(folds=7)
+    scores = score_documents(docs, fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out, *scores.drop("doc_id").columns)
+
+
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -76,6 +86,16 @@ def byte_pair_round_trip(
     return round_trip_digests(_documents(spark, data_dir), vocabulary).drop("ids")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the template of its site."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of its group of near copies."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a classifier that has not seen a quarter of them."""
     docs, held_out = _documents(spark, data_dir), _held_out(folds=4)
