@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes such as `has-sidebar` say what an element holds or is about, not what it is.
+_QUALIFYING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # As in browsers, elements beyond this depth do not nest further. Their text is kept.
 _DEEPEST = 128
@@ -170,7 +172,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
         return tag, tag in _FURNITURE_TAGS, False
     values = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, own_id = values.get("class", ""), values.get("id", "")
-    words = map(str.lower, _NAME_PART.findall(f"{classes} {own_id} {values.get('role', '')}"))
+    names = _QUALIFYING_CLASS.sub("", f"{classes} {own_id} {values.get('role', '')}")
+    words = map(str.lower, _NAME_PART.findall(names))
     return (
         ".".join([tag, *_NAME_PART.findall(classes.partition(" ")[0] or own_id)]),
         tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),

@@ -9,6 +9,7 @@ and comments vary too, so parts that the markup declares as such, and lists of l
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
+from math import inf
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -140,11 +141,12 @@ class _Weights:
     """How much varying text each part holds, and how much its slot holds on average.
 
     Siblings of one kind with a structure of their own are records, such as comments or teasers.
-    Together they weigh only as much as one of them.
+    Together they weigh only as much as one of them, and their parent's slot is among the `lists`.
     """
 
     def __init__(self, pages: Sequence[Part]):
         self.own: dict[Part, float] = {}
+        self.lists: set[Slot] = set()
         self._totals: Counter[Slot] = Counter()
         self._pages: Counter[Slot] = Counter()
         for page in pages:
@@ -158,6 +160,8 @@ class _Weights:
         repeats = Counter(child.label for child in records for _ in range(child.repeats))
         weight = sum(len(block.text) for block in part.varying_blocks())
         weight += sum(self._weigh(child) / repeats.get(child.label, 1) for child in part.children)
+        if repeats.total() > len(repeats):
+            self.lists.add(part.slot)
         self.own[part] = weight
         self._totals[part.slot] += weight
         self._pages[part.slot] += 1
@@ -174,13 +178,33 @@ def _article(page: Part, headlines: set[Block], weights: _Weights) -> set[Block]
     region = page
     while region.tag != "article" and (inner := _dominant_child(region, titled, weights)):
         region = inner
-    blocks = {block for part in region.walk() for block in part.varying_blocks()}
+    blocks = _varying_text(region) - _appended_records(region, weights)
     if blocks and headlines.isdisjoint(blocks):
         first = min(blocks)
         blocks.update(block for part in titled for block in part.varying_blocks() if block < first)
     return blocks
 
 
+def _varying_text(region: Part) -> set[Block]:
+    return {block for part in region.walk() for block in part.varying_blocks()}
+
+
+def _appended_records(region: Part, weights: _Weights) -> set[Block]:
+    """The blocks of minor lists of records that follow all the rest of the region."""
+    listed = set().union(
+        *(
+            _varying_text(child)
+            for child in region.children
+            if child.label != PROSE
+            and child.tag != "table"
+            and child.slot in weights.lists
+            and weights.usual(child) < _DOMINANT_SHARE * weights.usual(region)
+        )
+    )
+    last = max((block.number for block in _varying_text(region) - listed), default=inf)
+    return {block for block in listed if block.number > last}
+
+
 def _dominant_child(region: Part, titled: list[Part], weights: _Weights) -> Part | None:
     """The child that holds the article, unless that is spread over several of them."""
 
@@ -201,6 +225,7 @@ def _dominant_child(region: Part, titled: list[Part], weights: _Weights) -> Part
     is_one_of_a_kind = all(box is best or box.label != best.label for box in boxes)
     stands_alone = is_one_of_a_kind or (best.label in ("div", "td", "tr") and best.children)
     runs_beside = any(child.label == PROSE and len(child.blocks) > 2 for child in region.children)
-    if stands_alone and not runs_beside and (has_headline or share >= _DOMINANT_SHARE):
-        return best
-    return None
+    is_unclosed = best.label == region.label and region.varying_blocks()
+    if runs_beside or is_unclosed or not stands_alone:
+        return None
+    return best if has_headline or share >= _DOMINANT_SHARE else None

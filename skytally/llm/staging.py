@@ -47,15 +47,16 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> Stored:
     """Write `rows` to `path`, which must be new, or else to a new place in the shared folder."""
     spark = rows.sparkSession
     path = path or scratch_folder(spark, purpose)
-    sizes = (F.sum(_size(F.col(field.name), field.dataType)) for field in rows.schema)
-    named = (size.alias(f"size_{name}") for name, size in zip(rows.columns, sizes))
+    sizes = (
+        F.sum(_size(F.col(f"`{field.name}`"), field.dataType)).alias(f"size_{number}")
+        for number, field in enumerate(rows.schema)
+    )
     written = Observation()
-    measured = rows.observe(written, F.count("*").alias("count"), *named)
     with session_settings(spark, _SPLIT_HOT_KEYS):
-        measured.write.parquet(path)
+        rows.observe(written, F.count("*").alias("count"), *sizes).write.parquet(path)
     totals = written.get
-    stored = spark.read.schema(rows.schema).parquet(path)
-    return Stored(stored, totals["count"], {n: totals[f"size_{n}"] or 0 for n in rows.columns})
+    sizes = {name: totals[f"size_{number}"] or 0 for number, name in enumerate(rows.columns)}
+    return Stored(spark.read.schema(rows.schema).parquet(path), totals["count"], sizes)
 
 
 def attach(rows: DataFrame, facts: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
