@@ -1,7 +1,7 @@
 """Rounding and means whose results do not depend on the order or partitioning of rows.
 
-Readings are decimal numbers with a few places that arrive as doubles. Counted in millionths
-they are integers, which add up exactly and much faster than Spark's decimal type.
+Readings are decimal numbers that arrive as doubles. Each counts as the shortest decimal that
+gives its double, to 18 places, and these are summed exactly.
 
 Where an operand is a string, it is a column name or a SQL expression.
 """
@@ -9,10 +9,9 @@ Where an operand is a string, it is a column name or a SQL expression.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLACES = 6
-_UNIT = 10**_PLACES
-# Below this size, a count of millionths is still exact as a double.
-_LIMIT = 10**9
+_DECIMAL = "decimal(37, 18)"
+_DECIMAL_LIMIT = "1e19D"
+_BILLION = 10**9
 
 # Multiplying by this splits a double into two halves whose products with 100 are exact.
 _SPLITTER = 2**27 + 1
@@ -47,7 +46,7 @@ def round_double(value: str) -> Column:
 
 def exact_difference(minuend: str, subtrahend: str) -> Column:
     """Subtract in decimals, so that 20.1 - 10.1 is exactly 10."""
-    exact = f"({_millionths(minuend)} - {_millionths(subtrahend)}) / {_UNIT}"
+    exact = f"double({_decimal(minuend)} - {_decimal(subtrahend)})"
     return F.expr(f"coalesce({exact}, ({minuend}) - ({subtrahend}))")
 
 
@@ -59,19 +58,27 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     """Aggregate: the mean of the non-null values, summed in decimals.
 
     With `places` it is rounded, halves to even. Means of two readings are ties half of the
-    time, and a sum of doubles would decide those by noise. A group with a value that is not a
-    whole number of millionths, or is too large, gets the mean of doubles.
+    time, and a sum of doubles would decide those by noise.
+
+    A value's whole billions and its remainder have a sum each, so that neither overflows. A value
+    from 1e19 up fits no decimal. It is summed as a double, apart from the rest of its group.
     """
-    total, count = f"try_sum({_millionths(value)})", f"count({value})"
-    plain = f"try_divide(sum({value}), {count})"
+    count = f"greatest(count({value}), 1)"
+    billions = f"try_sum(if(abs({value}) < {_BILLION}, 0, nvl({_decimal(value)} div {_BILLION}, 0)))"
+    huge = f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0, {value}))"
+    rest = (
+        f"(try_cast(try_sum({_below_a_billion(value)}) AS {_DECIMAL})"
+        f" + try_cast({billions} % {count} * {_BILLION}BD AS decimal(19)))"
+    )
     if places is None:
-        exact = f"{total} / ({count} * {_UNIT}D)"
+        mean_of_rest = f"{rest} / {count}"
     else:
-        # An even number of steps is taken out as an integer, so that a tie survives in any sum.
-        step = f"({count} * {10 ** (_PLACES - places)})"
-        steps = f"{total} div (2 * {step}) * 2 + rint({total} % (2 * {step}) / {step})"
-        exact, plain = f"({steps}) / {10**places}", f"bround({plain}, {places})"
-    return F.expr(f"coalesce(if(count({_millionths(value)}) = {count}, {exact}, NULL), {plain})")
+        # What is left over after the whole half steps only tells on which side of a tie we are.
+        half_step = f"({count} * 5e-{places + 1}BD)"
+        steps = f"rint({rest} div {half_step} / 2 + sign({rest} % {half_step}) / 4)"
+        mean_of_rest = f"bigint({steps}) * 1e-{places}BD"
+    whole = f"cast({billions} div {count} * {_BILLION}BD AS decimal(19))"
+    return F.expr(f"double({whole} + cast({mean_of_rest} AS decimal(28, 18))) + {huge} / {count}")
 
 
 def deviation(value: str) -> Column:
@@ -79,7 +86,17 @@ def deviation(value: str) -> Column:
     return F.expr(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)")
 
 
-def _millionths(value: str) -> str:
-    """The number of millionths that a double was written as; null if there is no such number."""
-    scaled = f"rint(({value}) * {_UNIT})"
-    return f"if(abs({value}) < {_LIMIT} AND {scaled} / {_UNIT} = ({value}), floor({scaled}), NULL)"
+def _decimal(value: str) -> str:
+    return f"try_cast(double({value}) AS {_DECIMAL})"
+
+
+def _below_a_billion(value: str) -> str:
+    """A value's decimal less its whole billions, or 0 if it has none.
+
+    Casting goes through text. Whole millionths give the same decimal without that detour.
+    """
+    millionths = f"rint(({value}) * 1e6D)"
+    is_short = f"abs({value}) < {_BILLION} AND {millionths} / 1e6D = ({value})"
+    short = f"cast(bigint({millionths}) AS decimal(15)) * 1e-6BD"
+    remainder = f"nvl({_decimal(value)} % {_BILLION}, 0)"
+    return f"cast(if({is_short}, {short}, {remainder}) AS decimal(27, 18))"

@@ -6,14 +6,10 @@ The module travels to the executors inside each task, so they need not have this
 import json
 import sys
 import unicodedata
-from bisect import bisect_left, insort
-from collections.abc import Sequence
-from fractions import Fraction
-from itertools import combinations
-from statistics import median
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +25,7 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-# Up to this many points, sorting all slopes is faster than searching for the middle one.
-_SHORT_SERIES = 100
-
-Point = tuple[int, int]
+_SLOPES_AT_ONCE = 2**20
 
 
 def spelling_key(name: str) -> Column:
@@ -59,13 +52,22 @@ def slope_summary(name: str) -> Column:
     """The `median` slope between any two points of a series, and how many are `rising`, `falling`.
 
     The column is an array of two or more structs of a whole `x`, ascending, and a `y` with two
-    decimal places.
+    decimal places. Series of one length are handled together, as the rows of one array.
     """
 
     @F.pandas_udf("median double, rising bigint, falling bigint")
     def summarize(all_x: pd.Series, all_y: pd.Series) -> pd.DataFrame:
-        series = (zip(x.tolist(), y.tolist()) for x, y in zip(all_x, all_y))
-        summaries = [_slope_summary([(x, round(y * 100)) for x, y in points]) for points in series]
+        lengths, summaries = all_x.map(len).to_numpy(), np.empty((len(all_x), 3))
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            step = max(2 * _SLOPES_AT_ONCE // length**2, 1)
+            for rows in np.split(alike, range(step, len(alike), step)):
+                x, y = (np.stack(series.to_numpy()[rows]) for series in (all_x, all_y))
+                slopes = _pair_differences(np.rint(y * 100))
+                slopes /= _pair_differences(x)
+                rising, falling = (slopes > 0).sum(axis=1), (slopes < 0).sum(axis=1)
+                middle = np.median(slopes, axis=1, overwrite_input=True) / 100 + 0.0
+                summaries[rows] = np.column_stack([middle, rising, falling])
         return pd.DataFrame(summaries, columns=["median", "rising", "falling"])
 
     return summarize(f"{name}.x", f"{name}.y")
@@ -110,35 +112,12 @@ def _typed_paths(document: dict) -> list[dict[str, str]]:
     return [{"path": path, "json_type": json_type} for path, json_type in found]
 
 
-def _slope_summary(points: Sequence[Point]) -> tuple[float, int, int]:
-    """Takes `y` in hundredths."""
-    pairs = len(points) * (len(points) - 1) // 2
-    if len(points) <= _SHORT_SERIES:
-        middle = median((y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2))
-    else:
-        middle = median(_slope_of_rank(points, rank) for rank in {(pairs - 1) // 2, pairs // 2})
-    rising = pairs - _slopes_up_to(points, 0)
-    falling = pairs - _slopes_up_to([(x, -y) for x, y in points], 0)
-    return float(middle / 100), rising, falling
-
-
-def _slopes_up_to(points: Sequence[Point], limit: Fraction | int) -> int:
-    """Tilted by `limit`, these are the pairs whose later point is not the higher one."""
-    rise, run = limit.as_integer_ratio()
-    heights, count = [], 0
-    for x, y in points:
-        height = y * run - x * rise
-        count += len(heights) - bisect_left(heights, height)
-        insort(heights, height)
-    return count
-
-
-def _slope_of_rank(points: Sequence[Point], rank: int) -> Fraction:
-    """Bisect without listing the pairs, until only one fraction with so short a run is left."""
-    longest_run = points[-1][0] - points[0][0]
-    high = Fraction(2 * max(abs(y) for _, y in points) + 1)
-    low = -high
-    while (high - low) * 2 * longest_run**2 >= 1:
-        middle = (low + high) / 2
-        low, high = (low, middle) if _slopes_up_to(points, middle) > rank else (middle, high)
-    return high.limit_denominator(longest_run)
+def _pair_differences(series: np.ndarray) -> np.ndarray:
+    """For each row, the difference within every pair of its entries, in one of its two orders.
+
+    Turning a row by up to half its length brings each pair together once. For an even length the
+    last turn does so twice, and its second half is cut off.
+    """
+    count, length = series.shape
+    turned = sliding_window_view(np.tile(series, 2), length, axis=1)[:, 1 : length // 2 + 1]
+    return (turned - series[:, None]).reshape(count, -1)[:, : length * (length - 1) // 2]

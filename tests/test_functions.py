@@ -3,8 +3,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 from fractions import Fraction
 from itertools import combinations
 from random import Random
-from statistics import median
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +47,27 @@ def test_means_are_exact_and_round_halves_to_even(spark):
     assert values(means, "n", "mean") == list(enumerate(map(float, expected)))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_means_are_exact_for_long_decimals_large_values_and_large_sums(spark, partitions):
+    random = Random(2)
+    groups = [
+        [12.0900001, 12.0999999],
+        [1e17, 1, -1e17],
+        [1e300, 0.01, -1e300, 0.09],
+        [0.005] * 99 + [0.005000000000000001],
+        [999_999_999.01, 999_999_999.02] * 10_000,
+        [9.5e18] * 30,
+        [1_000_000_000.01, -999_999_999.98],
+        *([random.uniform(-1, 1) * 10**size for _ in range(5)] for size in [1, 5, 10, 15] * 20),
+    ]
+    rows = frame(spark, "n int, x double", [(n, x) for n, xs in enumerate(groups) for x in xs])
+    means = rows.repartition(partitions).groupBy("n").agg(exact_mean("x", 2), exact_mean("x"))
+    exact = [sum(Fraction(Decimal(repr(x))) for x in group) / len(group) for group in groups]
+    _, rounded, unrounded = zip(*values(means.toDF("n", "a", "b"), "n", "a", "b"))
+    assert list(rounded) == [float(round(mean, 2)) for mean in exact]
+    assert unrounded == pytest.approx([float(mean) for mean in exact], rel=1e-15)
+
+
 @pytest.mark.parametrize(
     "numbers, expected",
     [
@@ -62,9 +83,9 @@ def test_means_survive_nulls_and_extreme_values(spark, numbers, expected):
 
 
 def test_differences_are_exact(spark):
-    pairs = [(20.1, 10.1), (1e300, 1.0), (None, 1.0)]
+    pairs = [(20.1, 10.1), (0.30000001, 0.10000001), (4e9 + 0.1, 4e9), (1e300, 1.0), (None, 1.0)]
     difference = exact_difference("a", "b")
-    assert evaluate(spark, "a double, b double", pairs, difference) == [10, 1e300, None]
+    assert evaluate(spark, "a double, b double", pairs, difference) == [10, 0.2, 0.1, 1e300, None]
 
 
 def test_sub_index_has_closed_bands_with_gaps(spark):
@@ -147,16 +168,15 @@ def test_spelling_key_folds_case_form_and_outer_spaces_only(spark):
     assert evaluate(spark, "t string", names, spelling_key("t")) == ["él  sol", "él  sol", "\tel"]
 
 
-@pytest.mark.parametrize("length", [2, 4, 100, 101, 102, 230])
-def test_slope_summary_equals_a_look_at_all_pairs(spark, length):
-    random = Random(length)
-    days = sorted([0, *random.sample(range(19_000, 19_400), length - 1)])
-    points = [(day, random.randint(0, 40) * 7 + day % 400) for day in days]
-    slopes = [Fraction(y2 - y1, x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
-    rows = frame(spark, "x int, y double", [(x, y / 100) for x, y in points])
-    series = rows.selectExpr("sort_array(collect_list(struct(x, y))) AS points")
-    assert tuple(series.select(slope_summary("points")).first()[0]) == (
-        pytest.approx(float(median(slopes) / 100), rel=1e-12),
-        sum(slope > 0 for slope in slopes),
-        sum(slope < 0 for slope in slopes),
-    )
+def test_slope_summary_equals_a_look_at_all_pairs(spark):
+    random, rows, expected = Random(0), [], []
+    for n, length in enumerate([2, 3, 4, 100, 101, 3, 102, 230, 100, 3650]):
+        days = sorted([0, *random.sample(range(19_000, 23_000), length - 1)])
+        points = [(day, random.randint(0, 40) * 7 + day % 400) for day in days]
+        slopes = np.array([(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)])
+        middle = pytest.approx(np.median(slopes) / 100, rel=1e-12)
+        expected.append((n, middle, (slopes > 0).sum(), (slopes < 0).sum()))
+        rows += [(n, x, y / 100) for x, y in points]
+    in_order = F.expr("sort_array(collect_list(struct(x, y))) AS points")
+    series = frame(spark, "n int, x int, y double", rows).groupBy("n").agg(in_order)
+    assert values(series.withColumn("slopes", slope_summary("points")), "n", "slopes.*") == expected
