@@ -53,9 +53,9 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+    def create_text(self, path: str, text: str, *, may_exist: bool = False) -> None:
+        """Write a file. Unless it `may_exist`, an existing one is an error."""
+        stream = self._system.create(self._path(path), may_exist)
         try:
             stream.write(text.encode())
         finally:

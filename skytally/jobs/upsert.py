@@ -55,7 +55,7 @@ def merge_summaries(
             incoming = keyed(loadable(batch), "inserted", "message_id", batch_id)
             table.merge(incoming, lambda old, new: _winners(old.unionByName(new), values), batch_id)
 
-    if not table.commits():
+    if not table.commits_made():
         table.write(_winners(keyed(history, "kept", "row_id", "history"), values))
     checked = STEPS[feed].table_rows(summaries.stream())
     run_streams(Stream(checked, handle, workspace.checkpoint(f"{feed}_merge")), pace=pace)

@@ -2,8 +2,10 @@
 
 A commit is written to a hidden folder and then renamed to `commit=<number>`, so readers see
 all of it or none, whenever an executor or the whole application is lost. It remembers the
-micro-batch that wrote it, which makes a replay harmless. Nothing is ever deleted or overwritten:
-replaced data stays until someone expires what `superseded` lists.
+micro-batch that wrote it, which makes a replay harmless. No data is ever deleted or overwritten:
+replaced rows stay until someone expires what `superseded` lists.
+
+The file `_newest` points to a recent commit, so that a write need not list all earlier ones.
 
 A table has one writer at a time, and needs the atomic rename that streaming checkpoints need.
 """
@@ -11,10 +13,12 @@ A table has one writer at a time, and needs the atomic rename that streaming che
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from posixpath import basename, dirname
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +27,7 @@ from skytally.session import cached
 
 _COMMIT = "commit="
 _NOTE_FILE = "_commit.json"
+_POINTER_FILE = "_newest"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -59,18 +64,30 @@ class FolderTable:
         """The folders of all commits, oldest first."""
         return [self._folder(number) for number in self._numbers()]
 
+    def commits_made(self) -> int:
+        """How many commits there have been, expired ones included."""
+        try:
+            made = int(self._files.read_text(f"{self.path}/{_POINTER_FILE}")) + 1
+        except (Py4JJavaError, ValueError):
+            made = 0
+        # The pointer is only a hint: it may be missing, half written, or a commit behind.
+        if not made or not self._files.exists(self._folder(made - 1)):
+            return max(self._numbers(), default=-1) + 1
+        while self._files.exists(self._folder(made)):
+            made += 1
+        return made
+
+    def newest_first(self) -> Iterator[str]:
+        """The folders of the commits, each looked up only when it is asked for."""
+        return filter(self._files.exists, map(self._folder, reversed(range(self.commits_made()))))
+
     def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Store `rows` as the next commit, unless the newest one came from the same batch."""
-        numbers = self._numbers()
-        if batch_id and numbers and self._note(numbers[-1])["batch_id"] == batch_id:
-            # A stream saves its state only while its batch is computed, so compute it anyway.
-            rows.write.format("noop").mode("append").save()
-            return
-        self._commit(self._stage(rows, batch_id))
+        self._commit(rows, batch_id)
 
     def read_newest(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self.read_folders(self.commits()[-1:])
+        return self.read_folders(list(islice(self.newest_first(), 1)))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = self._schema()
@@ -79,19 +96,26 @@ class FolderTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _stage(self, rows: DataFrame, batch_id: str | None) -> str:
-        """Write `rows` to a new hidden folder and return it."""
+    def _commit(self, rows: DataFrame, batch_id: str | None, emptied: Iterable[str] = ()) -> None:
+        number = self.commits_made()
+        if batch_id and number and self._note(number - 1)["batch_id"] == batch_id:
+            # A stream saves its state only while its batch is computed, so compute it anyway.
+            rows.write.format("noop").mode("append").save()
+            return
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(pending, partitionBy=self.partition_by)
         note = {"batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        note |= self._describe(pending, number, emptied)
         self._files.create_text(f"{pending}/{_NOTE_FILE}", json.dumps(note))
-        return pending
+        self._files.rename(pending, self._folder(number))
+        self._files.create_text(f"{self.path}/{_POINTER_FILE}", str(number), may_exist=True)
 
-    def _commit(self, pending: str) -> None:
-        self._files.rename(pending, self._folder(max(self._numbers(), default=-1) + 1))
+    def _describe(self, pending: str, number: int, emptied: Iterable[str]) -> dict:
+        """What else the note of the commit in `pending` should say."""
+        return {}
 
     def _numbers(self) -> list[int]:
         return sorted(map(_commit_number, self._files.glob(self._folder("*"))))
@@ -105,10 +129,10 @@ class FolderTable:
     def _schema(self) -> StructType:
         if self._declared_schema:
             return StructType.fromDDL(self._declared_schema)
-        numbers = self._numbers()
-        if not numbers:
+        made = self.commits_made()
+        if not made:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return StructType.fromJson(self._note(numbers[-1])["schema"])
+        return StructType.fromJson(self._note(made - 1)["schema"])
 
 
 class AppendTable(FolderTable):
@@ -131,7 +155,7 @@ class ReplacingTable(FolderTable, ABC):
 
         Into an empty table the changes are written as they are.
         """
-        if not self.commits():
+        if not self.commits_made():
             self.write(changes, batch_id)
             return
         with cached(changes):
@@ -171,41 +195,56 @@ class SnapshotTable(ReplacingTable):
 class PartitionTable(ReplacingTable):
     """Each commit replaces the partitions it has rows for and leaves the others alone.
 
-    The cost of a merge therefore follows the partitions that it touches, not the table.
+    Its note says which commit now holds each partition. The cost of a merge therefore follows the
+    partitions that it touches, not the table or its history.
     """
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default of all."""
-        current = dict(self._partition_folders())
-        if partitions is not None:
-            wanted = set(map(_partition_name, partitions))
-            current = {value: folder for value, folder in current.items() if value in wanted}
-        return self.read_folders(list(current.values()))
+        current = self._current_folders()
+        wanted = current.keys() & (current if partitions is None else map(_partition_name, partitions))
+        return self.read_folders([current[name] for name in sorted(wanted)])
 
-    def replace(self, partitions: Iterable[object], rows: DataFrame) -> None:
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return list(self._current_folders())
+
+    def replace(
+        self, partitions: Iterable[object], rows: DataFrame, batch_id: str | None = None
+    ) -> None:
         """Write `rows`, and empty those of the given partitions that they have nothing for."""
-        pending = self._stage(rows, None)
-        for name in map(_partition_name, partitions):
-            self._files.create_text(f"{pending}/{self.partition_by}={name}/_replaced", "")
-        self._commit(pending)
+        self._commit(rows, batch_id, map(_partition_name, partitions))
 
     def superseded(self) -> list[str]:
-        folders = self._partition_folders()
-        current = set(dict(folders).values())
-        in_use = {*map(dirname, current), *self.commits()[-1:]}
-        stale = [path for _, path in folders if path not in current and dirname(path) in in_use]
-        return [commit for commit in self.commits() if commit not in in_use] + stale
+        commits, current = self.commits(), set(self._current_folders().values())
+        in_use = {*map(dirname, current), *commits[-1:]}
+        held = (f"{commit}/{name}" for commit in sorted(in_use) for name in self._subfolders(commit))
+        stale = [folder for folder in held if folder not in current]
+        return [commit for commit in commits if commit not in in_use] + stale
 
     def _displaced_by(self, changes: DataFrame) -> DataFrame:
         touched = changes.selectExpr(f"string({self.partition_by})").distinct().collect()
         return self.read(row[0] for row in touched)
 
-    def _partition_folders(self) -> list[tuple[str, str]]:
-        """Every (partition value, folder) ever written, oldest first."""
-        prefix = f"{self.partition_by}="
-        paths = self._files.glob(f"{self._folder('*')}/{prefix}*")
-        written = sorted((_commit_number(dirname(path)), basename(path)) for path in paths)
-        return [(name.removeprefix(prefix), f"{self._folder(n)}/{name}") for n, name in written]
+    def _describe(self, pending: str, number: int, emptied: Iterable[str]) -> dict:
+        gone = {f"{self.partition_by}={name}" for name in emptied}
+        kept = {name: held for name, held in self._holders(number).items() if name not in gone}
+        return {"partitions": kept | dict.fromkeys(self._subfolders(pending), number)}
+
+    def _current_folders(self) -> dict[str, str]:
+        holders = self._holders(self.commits_made()).items()
+        return {name.partition("=")[2]: f"{self._folder(n)}/{name}" for name, n in holders}
+
+    def _holders(self, made: int) -> dict[str, int]:
+        """The commit that holds each partition's subfolder after so many commits."""
+        holders = self._note(made - 1).get("partitions") if made else {}
+        if holders is None:
+            # Notes from before they listed partitions.
+            holders = {name: n for n in self._numbers() for name in self._subfolders(self._folder(n))}
+        return holders
+
+    def _subfolders(self, commit: str) -> list[str]:
+        return [basename(path) for path in self._files.glob(f"{commit}/{self.partition_by}=*")]
 
 
 def _partition_name(value: object) -> str:

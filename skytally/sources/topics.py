@@ -99,7 +99,7 @@ class FolderTopic:
     def next_value(self, counter: str) -> int:
         """One more than the highest published value of a rising column; 0 at first."""
         log = self._log()
-        for commit in reversed(log.commits()):
+        for commit in log.newest_first():
             highest = log.read_folders([commit]).agg(F.max(counter)).first()[0]
             if highest is not None:
                 return highest + 1
@@ -120,9 +120,11 @@ class FolderTopic:
 
         Parsing its JSON costs far more than this shuffle, unless there is next to none.
         """
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._log().commits_made() >= cores:
+            return rows
         files, size = self._usage()
-        tasks = max(files, size // _BYTES_PER_SCAN_TASK)
-        is_narrow = tasks < self.spark.sparkContext.defaultParallelism
+        is_narrow = max(files, size // _BYTES_PER_SCAN_TASK) < cores
         return spread(rows) if is_narrow and size > _NEGLIGIBLE_BYTES else rows
 
 
@@ -188,6 +190,12 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
+    """Records to send. Offsets take the place of ids, so each key's go out in the order of theirs.
+
+    A key lands in one partition of the topic anyway, which no second task would fill faster.
+    """
+    if "message_id" in messages.columns:
+        messages = messages.repartition("msg_key").sortWithinPartitions("message_id")
     return messages.select(
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),

@@ -108,7 +108,7 @@ def raise_alerts(summaries: Topic, workspace: Workspace, pace: Pace = DRAIN) ->
     def handle(batch: DataFrame, batch_id: str) -> None:
         with cached(batch):
             new = batch.where("aqi IS NOT NULL").withColumn("level", index_level(F.col("aqi")))
-            known = stack([new, levels.read()] if levels.commits() else [new])
+            known = stack([new, levels.read()] if levels.commits_made() else [new])
             entry = F.struct("message_id", "level")
             changes = (
                 with_greatest_before(known, PLACE, "message_id", entry, "previous")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from skytally.files import Files
 from skytally.schemas import MESSAGES
 from skytally.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from skytally.sources.city_files import read_city_lines
@@ -52,6 +53,32 @@ def test_a_partition_can_be_replaced_by_nothing(spark, workspace):
     assert values(table.read(), "part", "key") == [(2, "d"), (3, "c")]
 
 
+def test_writes_and_merges_list_no_earlier_commits(spark, workspace, monkeypatch):
+    table, topic = workspace.partition_table("t", "part"), workspace.topic("t")
+    patterns, glob = [], Files.glob
+    for part in range(3):
+        table.upsert(frame(spark, SCHEMA, [(part, "a", 0)]), ["key"])
+        topic.publish(frame(spark, MESSAGES, [message(0, {})]).drop("message_id"))
+        monkeypatch.setattr(Files, "glob", lambda *call: patterns.append(call[1]) or glob(*call))
+    assert table.read().count() == topic.read().count() == 3
+    assert patterns and not any("commit=*" in pattern for pattern in patterns)
+
+
+@pytest.mark.parametrize("pointer", ["0", "", "99"])
+def test_a_stale_or_broken_pointer_loses_no_commit(spark, workspace, pointer):
+    table = workspace.append_table("t")
+    for _ in range(3):
+        table.write(spark.range(1))
+        Files(spark, table.path).create_text(f"{table.path}/_newest", pointer, may_exist=True)
+    assert table.commits_made() == table.read().count() == 3
+
+
+def test_a_keys_records_go_to_kafka_in_the_order_of_their_ids(spark):
+    rows = [message(n, str(n), key="AB"[n % 2]) for n in reversed(range(50))]
+    sent = rows_of(to_kafka(frame(spark, MESSAGES, rows).repartition(4)))
+    assert [int(row["value"]) for row in sent if row["key"] == b"A"] == list(range(0, 50, 2))
+
+
 def test_a_folder_topic_numbers_messages_in_publishing_order(spark, workspace):
     topic = workspace.topic("t")
     assert topic.read().count() == 0
