@@ -9,7 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.enrich import failures, pair_responses, raw_messages, with_city
+from skytally.operators import pairing
+from skytally.operators.enrich import failures, raw_messages, with_city
 from skytally.session import cached
 from skytally.sources.tables import read_table, stored_topics
 from skytally.sources.topics import Topic, read_all
@@ -17,11 +18,12 @@ from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
 FAILURES_TABLE = "failed_responses"
+WAITING_TABLE = "waiting_responses"
 
 
 def ingest_batch(cities: DataFrame, responses: Mapping[str, Topic], workspace: Workspace) -> None:
     """Publish all of `responses` at once. Nothing is remembered, so a second run sends again."""
-    paired = pair_responses(responses["weather"].read(), responses["air"].read())
+    paired = pairing.pair_responses(responses["weather"].read(), responses["air"].read())
     _publish(paired, cities, workspace)
 
 
@@ -35,16 +37,22 @@ def ingest(
 ) -> None:
     """Publish responses as they land, each once, however often the job is restarted.
 
-    The checkpoint holds the read positions and the responses that wait for their partner. It
-    keeps every poll unless `patience` says how far apart the responses of one can be.
+    The checkpoint holds the read positions and a count per response, and `waiting_responses` those
+    that lack their partner. Both are kept for good unless `patience` says how long to wait. Then an
+    air response that waits in vain fails as 'unpaired', and a response that old on arrival as 'late'.
     """
-    stream = Stream(
-        pair_responses(responses["weather"].stream(), responses["air"].stream(), patience),
-        lambda batch, batch_id: _publish(batch, cities, workspace, batch_id),
-        workspace.checkpoint("ingest"),
-        mode="append" if patience else "update",
-    )
-    run_streams(stream, pace=pace)
+    waiting = workspace.snapshot_table(WAITING_TABLE)
+
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        earlier = waiting.read() if waiting.commits_made() else None
+        with cached(pairing.gather_polls(batch, earlier)) as polls:
+            overdue = pairing.is_overdue(polls, patience)
+            _publish(pairing.due_responses(polls, overdue), cities, workspace, batch_id)
+            # Written last, so that a batch which broke off finds the same responses waiting again.
+            waiting.write(pairing.waiting_responses(polls, overdue), batch_id)
+
+    rows = pairing.deliveries(responses["weather"].stream(), responses["air"].stream(), patience)
+    run_streams(Stream(rows, handle, workspace.checkpoint("ingest"), "update"), pace=pace)
 
 
 def published_messages(workspace: Workspace) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import SECOND, from_seconds, period_number
-from skytally.operators.enrich import check_responses, failures, pair_responses, with_city
+from skytally.operators.enrich import check_responses, failures, with_city
 from skytally.operators.joins import lookup
+from skytally.operators.pairing import pair_responses
 from skytally.operators.quantiles import MIDDLE, values_at_ranks
 from skytally.session import materialize
 from skytally.sources.tables import read_both, read_table, stored_topic, stored_topics
