@@ -3,26 +3,27 @@
 When a window is published depends on `Windows.lateness`:
 
 * Without it, every message counts. A run drains its topic and then publishes each window that it
-  touched, once. Should a later run find more messages for a window, it sends a corrected summary.
+  touched, once. Should a later run find more messages for a window, it sends a fuller summary,
+  which replaces the earlier one in `published_summaries` and in the loaded tables.
 * With it, a window is published once messages that much newer than its end have been read, and
-  is then forgotten. A job that never stops needs this.
+  is then forgotten. A job that never stops needs this. `late_drops` counts what came too late.
 
-Bad messages count with their placeholder values, and are listed in `<feed>_dead_letters`.
+Bad messages count with their placeholder values. All of them, however late, are listed in
+`<feed>_dead_letters`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import format_time
 from skytally.operators.feeds import STEPS
-from skytally.operators.joins import stack_labelled
-from skytally.operators.ordered import top_rows
-from skytally.operators.parse import dead_letters_of, with_dead_letter
+from skytally.operators.joins import stack, stack_labelled
 from skytally.operators.windows import (
     TWO_MINUTES,
     Windows,
+    fullest_summaries,
     in_window_order,
     read_summaries,
     summary_messages,
@@ -31,6 +32,7 @@ from skytally.schemas import AIR_READING, FEEDS, WEATHER_READING
 from skytally.session import cached
 from skytally.sources.tables import stored_topic, stored_topics
 from skytally.sources.topics import FolderTopic, Topic
+from skytally.streaming import side_outputs
 from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
@@ -64,20 +66,17 @@ def aggregate(
             target = drafts
         summarizing.append(_summarize(feed, source, target, workspace, windows, debug))
         if debug:
-            readings = STEPS[feed].parse(source.stream()).drop("msg_value")
             checkpoint = workspace.checkpoint(f"{feed}_debug")
-            summarizing.append(Stream(readings, _printer(f"{feed} readings"), checkpoint))
+            summarizing.append(side_outputs.printed_readings(feed, source, checkpoint))
     if run_streams(*summarizing, pace=pace):
         run_streams(*releasing)
 
 
 def published_summaries(workspace: Workspace, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
-    """The messages in the summary topics, decoded; a field that a topic lacks is null."""
+    """Each window's fullest summary in the topics, decoded; a field that a topic lacks is null."""
     topics = workspace.topics("summaries")
-    return stack_labelled(
-        "topic",
-        {feed: read_summaries(topics[feed].read(), STEPS[feed].summary_fields) for feed in feeds},
-    )
+    sent = {feed: read_summaries(topics[feed].read(), STEPS[feed].summary_fields) for feed in feeds}
+    return stack_labelled("topic", {feed: fullest_summaries(sent[feed]) for feed in feeds})
 
 
 def weather_window_stream(
@@ -125,39 +124,32 @@ def _summarize(
     feed: str, source: Topic, target: Topic, workspace: Workspace, windows: Windows, debug: bool
 ) -> Stream:
     steps = STEPS[feed]
-    # A bad message goes through the aggregation a second time, as a group of its own. That takes
-    # its dead letter to the sink without another stream parsing the whole topic again.
-    copies = F.expr("explode(if(isnull(dead_letter), array(NULL), array(NULL, dead_letter)))")
-    readings = with_dead_letter(steps.parse(source.stream())).withColumn("dead_letter", copies)
-    groups = steps.summarize(readings, windows, ("city", "dead_letter"))
-    dead_letters = workspace.append_table(f"{feed}_dead_letters")
+    readings = side_outputs.parsed_once(feed, source)
+    if windows.lateness:
+        beside = readings.select("msg_time", "dead_letter")
+    else:
+        beside = side_outputs.bad_messages(readings)
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        with cached(batch.withColumnRenamed("dead_letter_key", "dead_letter")) as changed:
-            dead_letters.write(dead_letters_of(changed), batch_id)
-            summaries = changed.where("dead_letter IS NULL").drop("dead_letter")
+        with cached(batch):
+            side_outputs.write_dead_letters(batch, workspace, feed, batch_id)
+            if windows.lateness:
+                side_outputs.write_intake(batch, windows, workspace, feed, batch_id)
+            summaries = batch.where("readings IS NOT NULL").drop(*beside.columns)
             messages = summary_messages(summaries, steps.summary_fields)
             target.publish(in_window_order(messages), batch_id)
             if debug:
-                _printer(f"{feed} summaries")(summaries, batch_id)
+                side_outputs.printer(f"{feed} summaries")(summaries, batch_id)
 
+    rows = stack([steps.summarize(readings, windows, ("city",)), beside])
     mode = "append" if windows.lateness else "update"
-    return Stream(groups, handle, workspace.checkpoint(f"{feed}_windows"), mode)
+    return Stream(rows, handle, workspace.checkpoint(f"{feed}_windows"), mode)
 
 
 def _release(drafts: Topic, target: Topic, checkpoint: str) -> Stream:
     """Publish the fullest of each window's new drafts."""
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        fullest = top_rows(batch, ["msg_key", "window_start"], [F.desc("readings")], 1)
-        target.publish(in_window_order(fullest), batch_id)
+        target.publish(in_window_order(fullest_summaries(batch, "msg_key")), batch_id)
 
     return Stream(drafts.stream(), handle, checkpoint)
-
-
-def _printer(title: str) -> Callable[[DataFrame, str], None]:
-    def show(rows: DataFrame, batch_id: str) -> None:
-        print(f"{title}, batch {batch_id}")
-        rows.show(truncate=False)
-
-    return show

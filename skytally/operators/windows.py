@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import format_time, from_instant, to_instant
 from skytally.functions.numbers import exact_mean
+from skytally.operators.ordered import top_rows
 from skytally.schemas import POLLUTANTS, WEATHER_DECIMALS, WEATHER_INTEGERS, WEATHER_NAMES
 
 _COUNTERS = ("readings", "first_message_id", "last_message_id")
@@ -115,6 +116,16 @@ def read_summaries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return decoded.select("city_key", "summary.*", "msg_value")
 
 
+def fullest_summaries(summaries: DataFrame, key: str = "city_key") -> DataFrame:
+    """Of the summaries of one key and window, the one of the most readings; of those the newest.
+
+    A summary covers all that its window has received so far, and so replaces the ones before it.
+    """
+    newest = [F.desc("message_id")] if "message_id" in summaries.columns else []
+    order = [F.desc("readings"), *newest]
+    return top_rows(summaries, [key, "window_start"], order, 1).drop("position")
+
+
 def _summarize(
     readings: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column
 ) -> DataFrame:

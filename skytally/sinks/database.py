@@ -1,11 +1,28 @@
 """Database tables, written and read over JDBC."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+_SPARK_SQL = "org.apache.spark.sql"
+# Each row with an id from low to high meets the others of its window, and the lesser one goes.
+# Keys are cast because some databases cannot compare the type in which Spark stores text.
+_DELETE_REPLACED = """
+DELETE FROM {table} WHERE "message_id" IN (
+    SELECT CASE
+        WHEN a."readings" < b."readings"
+            OR a."readings" = b."readings" AND a."message_id" < b."message_id"
+        THEN a."message_id" ELSE b."message_id" END
+    FROM {table} a JOIN {table} b ON a."window_start" = b."window_start"
+        AND COALESCE(CAST(a."city_key" AS VARCHAR(3999)) || '.', '')
+            = COALESCE(CAST(b."city_key" AS VARCHAR(3999)) || '.', '')
+    WHERE a."message_id" BETWEEN {low} AND {high} AND a."message_id" <> b."message_id"
+        AND a."readings" IS NOT NULL AND b."readings" IS NOT NULL
+)"""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -25,8 +42,11 @@ class Database:
 class DatabaseTable:
     """A table with one row per `message_id`, to which the same rows can be appended twice.
 
-    Give it a primary key on `message_id`. A task that is repeated just after its transaction
-    then fails instead of doubling rows, and the load's retry adds what is still missing.
+    Of the rows of one `city_key` and `window_start`, only that of the most `readings` stays.
+    Give the table an index on those two, and a primary key on `message_id`. A task that is repeated
+    just after its transaction then fails instead of doubling rows, and the retry adds the rest.
+
+    An existing table without `message_id` gets just the columns it has, and may get a row twice.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str):
@@ -43,10 +63,17 @@ class DatabaseTable:
     def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append the rows that the table lacks; their own ids tell that, not `batch_id`."""
         self._writer(rows.limit(0)).mode("ignore").save()
-        low, high = rows.agg(F.min("message_id"), F.max("message_id")).first()
+        columns = {name.lower() for name in self._reader().load().columns}
+        if "message_id" not in columns:
+            self._writer(rows.drop(*set(rows.columns) - columns)).mode("append").save()
+            return
+        ends = (F.min("message_id"), F.max("message_id"))
+        low, high, windowed = rows.agg(*ends, F.count("window_start")).first()
         if low is not None:
             stored = self._read_range(low, high).select("message_id")
             self._writer(rows.join(stored, "message_id", "anti")).mode("append").save()
+        if windowed:
+            self._execute(_DELETE_REPLACED.format(table=self._options["dbtable"], low=low, high=high))
 
     def read(self) -> DataFrame:
         """The whole table, read over several connections."""
@@ -59,6 +86,15 @@ class DatabaseTable:
         split = {"partitionColumn": "message_id", "lowerBound": low, "upperBound": high}
         return self._reader().options(**split).load().where(F.col("message_id").between(low, high))
 
+    def _execute(self, statement: str) -> None:
+        """Run a statement over a connection like those of Spark's writer, which cannot delete."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({k: str(v) for k, v in self._options.items()})
+        options = getattr(jvm, f"{_SPARK_SQL}.execution.datasources.jdbc.JDBCOptions")(settings)
+        dialect = getattr(jvm, f"{_SPARK_SQL}.jdbc.JdbcDialects").get(options.url())
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 

@@ -25,6 +25,7 @@ from skytally.operators.windows import TWO_MINUTES, Windows, in_window_order, su
 from skytally.session import cached
 from skytally.sources.tables import stored_topics
 from skytally.sources.topics import Topic
+from skytally.streaming import side_outputs
 from skytally.streaming.runtime import Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
@@ -38,11 +39,13 @@ def summarize_on_the_clock(
     *,
     every: str = "5 seconds",
     max_windows: int | None = None,
+    debug: bool = False,
 ) -> None:
     """Publish each feed's means to its summary topic as the windows end.
 
     The topics and the clock are looked at `every` so often. The job runs for good, or until each
-    feed has closed `max_windows`.
+    feed has closed `max_windows`. Bad messages are listed in `<feed>_dead_letters`. With `debug`,
+    the first parsed readings and summaries of every batch are also printed.
     """
     targets = workspace.topics("summaries")
     closed = dict.fromkeys(messages, 0)
@@ -50,20 +53,29 @@ def summarize_on_the_clock(
     def stream(feed: str) -> Stream:
         def publish(batch: DataFrame, batch_id: str) -> None:
             with cached(batch):
-                ended = batch.where("heartbeat_key").count()
+                ended, bad = batch.agg(F.count("heartbeat_key"), F.count("dead_letter")).first()
+                if bad:
+                    side_outputs.write_dead_letters(batch, workspace, feed, batch_id)
                 if ended:
-                    cities = batch.where("heartbeat_key IS NULL")
+                    cities = batch.where("heartbeat_key IS NULL AND dead_letter IS NULL")
                     summaries = summary_messages(cities, STEPS[feed].summary_fields)
                     targets[feed].publish(in_window_order(summaries), batch_id)
+                    if debug:
+                        side_outputs.printer(f"{feed} summaries")(cities, batch_id)
                     closed[feed] += ended
 
-        summaries = _summaries(feed, messages[feed].stream(), windows)
+        summaries = _summaries(feed, messages[feed], windows)
         return Stream(summaries, publish, workspace.checkpoint(f"{feed}_clock"))
 
     def has_enough() -> bool:
         return max_windows is not None and min(closed.values()) >= max_windows
 
-    run_streams(*map(stream, messages), pace=Pace(every, until=has_enough))
+    printing = [
+        side_outputs.printed_readings(feed, source, workspace.checkpoint(f"{feed}_clock_debug"))
+        for feed, source in messages.items()
+        if debug
+    ]
+    run_streams(*printing, *map(stream, messages), pace=Pace(every, until=has_enough))
 
 
 def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +94,17 @@ def _second_after_start(messages: Mapping[str, Topic]) -> int:
     """A Unix time by which streams started now will be reading, going by how fast they plan."""
     began = time.time()
     for feed, topic in messages.items():
-        _summaries(feed, topic.stream(), TWO_MINUTES)
+        _summaries(feed, topic, TWO_MINUTES)
     now = time.time()
     return ceil(now + 2 * (now - began) + _START_UP_S)
 
 
-def _summaries(feed: str, messages: DataFrame, windows: Windows) -> DataFrame:
-    """Every window gets a summary per city, and one more whose `heartbeat_key` is set."""
-    beats = messages.sparkSession.readStream.format("rate-micro-batch")
+def _summaries(feed: str, source: Topic, windows: Windows) -> DataFrame:
+    """The dead letters, and per window a summary for each city and one with a `heartbeat_key`."""
+    readings = side_outputs.parsed_once(feed, source)
+    beats = readings.sparkSession.readStream.format("rate-micro-batch")
     beat = beats.load(rowsPerBatch=1, numPartitions=1).selectExpr("true AS heartbeat")
-    rows = stack([STEPS[feed].parse(messages), beat])
-    read_now = rows.withColumn("msg_time", from_instant(F.current_timestamp()))
+    read_now = stack([readings, beat]).withColumn("msg_time", from_instant(F.current_timestamp()))
     punctual = replace(windows, lateness="0 seconds")
-    return STEPS[feed].summarize(read_now, punctual, ("city", "heartbeat"))
+    summaries = STEPS[feed].summarize(read_now, punctual, ("city", "heartbeat"))
+    return stack([summaries, side_outputs.bad_messages(readings)])

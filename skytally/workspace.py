@@ -8,6 +8,7 @@ from skytally.schemas import FEEDS
 from skytally.session import scratch_folder
 from skytally.sinks.database import Database, DatabaseTable
 from skytally.sinks.folders import AppendTable, PartitionTable, SnapshotTable, Table
+from skytally.sinks.readings import ReadingsTable
 from skytally.sources.topics import FolderTopic, Kafka, KafkaTopic, Topic
 
 
@@ -44,7 +45,7 @@ class Workspace:
         name = f"{feed}_readings"
         if self.database:
             return DatabaseTable(self.spark, self.database, name)
-        return self.append_table(name)
+        return ReadingsTable(self.spark, self.path("tables", name))
 
     def append_table(self, name: str, **options: str) -> AppendTable:
         return AppendTable(self.spark, self.path("tables", name), **options)

@@ -2,21 +2,40 @@
 
 import json
 import time
+import tomllib
 from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from skytally.jobs.aggregate import aggregate, published_summaries
+from pyspark.sql import functions as F
+
+from skytally.jobs.aggregate import (
+    aggregate,
+    aggregate_job,
+    air_window_stream,
+    published_summaries,
+    weather_window_stream,
+)
 from skytally.jobs.chain import end_to_end_job
 from skytally.jobs.drills import FailingOnce
-from skytally.jobs.ingest import FAILURES_TABLE, ingest, ingest_batch, published_messages
+from skytally.jobs.ingest import (
+    FAILURES_TABLE,
+    WAITING_TABLE,
+    ingest,
+    ingest_batch,
+    published_messages,
+)
 from skytally.jobs.load import load, load_runs
-from skytally.operators.windows import Windows
+from skytally.operators.joins import stack
+from skytally.operators.windows import Windows, summarize_air
 from skytally.schemas import FEEDS, RESPONSES, WEATHER_READING
 from skytally.sinks.database import Database
+from skytally.sources.tables import stored_topics
 from skytally.sources.topics import FolderTopic
 from skytally.streaming.runtime import Pace
+from skytally.streaming.side_outputs import bad_messages, late_drops, parsed_once
 from tests.support import (
     NOON,
     air_payload,
@@ -31,6 +50,7 @@ from tests.support import (
     write_tables,
 )
 
+EXAMPLE = tomllib.loads((Path(__file__).parents[1] / "deployment.example.toml").read_text())
 CITIES = [(1, 'Oé "Old"', None, 0, 0)]
 TIMED = {"dt": 0, "timezone": 3600}
 STAMPS = {"city": 'Oé "Old"', "country": None, "created_at": "1970-01-01 01:00:00"}
@@ -89,13 +109,31 @@ def test_ingest_pairs_responses_in_any_order_across_restarts(workspace, cities,
     ]
 
 
-def test_ingest_with_patience_publishes_polls_whose_time_is_up(workspace, cities, landing):
+def test_ingest_keeps_a_body_only_while_it_waits(spark, workspace, cities, landing):
     send(landing["weather"], response(1, TIMED), response(2, TIMED))
-    send(landing["weather"], response(1, TIMED), response(3, TIMED, seconds=600))
-    send(landing["air"], response(1, {}, seconds=30))
-    ingest(cities, landing, workspace, patience="1 minute")
+    send(landing["air"], response(1, {}), response(3, {"co": 1}), response(4, "oops", status=500))
+    ingest(cities, landing, workspace)
+    waiting = workspace.snapshot_table(WAITING_TABLE).read()
+    found = values(waiting, "poll_id", "weather.local_time", F.coalesce("weather.body", "air.body"))
+    assert found == [(2, datetime(1970, 1, 1, 1), None), (3, None, '{"co": 1}'), (4, None, None)]
+    state = spark.read.load(workspace.checkpoint("ingest"), "statestore")
+    assert values(state, "value.*") == [(1,)] * 5
+
+
+def test_ingest_with_patience_accounts_for_every_response(workspace, cities, landing):
+    def run(weather: list, air: list) -> None:
+        send(landing["weather"], *weather)
+        send(landing["air"], *air)
+        ingest(cities, landing, workspace, patience=EXAMPLE["inputs"]["patience"])
+
+    run([response(1, TIMED), response(2, TIMED)], [response(1, {}, seconds=30), response(4, {})])
+    run([response(1, TIMED), response(3, TIMED, seconds=600)], [response(2, {}, seconds=90)])
+    run([response(4, TIMED, seconds=1)], [])
     published = values(published_messages(workspace), "topic", "poll_id")
-    assert published == [("air", 1), ("weather", 1), ("weather", 2)]
+    assert published == [("air", 1), ("air", 2), ("weather", 1), ("weather", 2), ("weather", 3)]
+    failed = values(workspace.append_table(FAILURES_TABLE).read(), "topic", "poll_id", "problem")
+    assert failed == [("air", 4, "unpaired"), ("weather", 4, "late")]
+    assert values(workspace.snapshot_table(WAITING_TABLE).read(), "poll_id") == [(3,)]
 
 
 def test_windows_wait_for_the_end_of_a_drain_and_come_out_once(workspace):
@@ -135,7 +173,7 @@ def test_a_later_run_corrects_a_window_and_debug_prints(workspace, capsys):
     for message_id, payload in enumerate([air_payload(co=3), air_payload(co=None)]):
         send(topic, message(message_id, payload))
         aggregate({"air": topic}, workspace, debug=True)
-    assert values(published_summaries(workspace, ("air",)), "readings", "co") == [(1, 3), (2, 1.5)]
+    assert values(published_summaries(workspace, ("air",)), "readings", "co") == [(2, 1.5)]
     printed = capsys.readouterr().out
     assert "air readings" in printed and "air summaries" in printed
 
@@ -149,6 +187,33 @@ def test_with_lateness_only_ended_windows_are_published(workspace):
         aggregate({"air": topic}, workspace, pace=Pace(every="1 second"))
 
 
+def test_with_lateness_bad_messages_are_still_listed_and_drops_counted(workspace):
+    topic = replace(workspace.topic("air_messages"), batch_limit=1)
+    send(topic, message(1, air_payload(co=1)), message(2, air_payload(co=2), seconds=3600))
+    send(topic, message(3, air_payload(co=3), seconds=3601))
+    send(topic, message(4, air_payload(co=4), seconds=1), message(5, "{bad", seconds=-200))
+    aggregate({"air": topic}, workspace, windows=Windows(**EXAMPLE["windows"]))
+    assert values(published_summaries(workspace, ("air",)), "window_start", "co") == [(NOON, 1)]
+    assert values(workspace.append_table("air_dead_letters").read(), "message_id") == [(5,)]
+    dropped = values(late_drops(workspace, "air"), "window_start", "dropped")
+    assert dropped == [(at(minutes=-4), 1), (NOON, 1)]
+
+
+def test_bad_messages_share_one_parse_with_the_windows_but_not_their_state(spark, workspace):
+    topic = workspace.topic("air_messages")
+    send(topic, *(message(n, "{bad") for n in range(9)))
+    aggregate({"air": topic}, workspace)
+    assert spark.read.load(workspace.checkpoint("air_windows"), "statestore").count() == 1
+
+    readings = parsed_once("air", topic)
+    writer = stack([summarize_air(readings), bad_messages(readings)]).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(
+        outputMode="update", checkpointLocation=workspace.checkpoint("probe")
+    )
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 9
+
+
 def test_a_running_job_picks_up_a_topic_that_appears_later(workspace):
     topic, summaries = workspace.topic("air_messages"), workspace.topic("air_summaries")
     unsent = [message(2, air_payload(co=2), seconds=180), message(1, air_payload(co=1))]
@@ -186,6 +251,33 @@ def test_a_retried_load_stores_every_row_once(workspace, in_database):
     assert ledger == [(NOON, 120, 1, 120), (at(minutes=5), 1, 0, 121)]
 
 
+@pytest.mark.parametrize("in_database", [False, True], ids=["folder", "database"])
+def test_a_fuller_or_resent_summary_replaces_the_row_of_its_window(workspace, in_database):
+    if in_database:
+        workspace = replace(workspace, database=Database("jdbc:derby:memory:windows;create=true"))
+
+    def summary(message_id: int, key: str | None, readings: int) -> dict:
+        window = {"window_start": "2024-04-10 12:00:00", "readings": readings}
+        return message(message_id, SUMMARY | window, key=key)
+
+    topic = workspace.topic("air_summaries")
+    first = [summary(1, "A", 1), summary(2, None, 5), summary(3, "A ", 1), message(4, SUMMARY)]
+    second = [summary(5, "A", 2), summary(6, "A", 2), summary(7, None, 4), message(8, SUMMARY)]
+    for batch in (first, second):
+        send(topic, *batch)
+        load({"air": topic}, workspace, retries=0)
+    assert values(workspace.loaded_table("air").read(), "message_id") == [(2,), (3,), (4,), (6,), (8,)]
+
+
+def test_an_existing_table_gets_only_the_columns_it_has(spark, workspace):
+    url = "jdbc:derby:memory:existing;create=true"
+    frame(spark, "city string, aqi double", [("Old", 1)]).write.jdbc(url, "air_readings")
+    workspace = replace(workspace, database=Database(url))
+    send(topic := workspace.topic("air_summaries"), message(1, SUMMARY))
+    load({"air": topic}, workspace, retries=0)
+    assert values(spark.read.jdbc(url, "air_readings"), "*") == [("Old", 1), ("Oé", 50)]
+
+
 def test_air_is_not_loaded_while_weather_keeps_failing(workspace):
     class Unreachable:
         attempts = 0
@@ -214,3 +306,22 @@ def test_a_second_run_of_the_chain_adds_nothing(spark, workspace, tmp_path):
     found = values(first, "target", "readings", "temperature", "aqi")
     assert found == [("air", 1, None, 50), ("weather", 2, 8.35, None)]
     assert_same_rows(rows_of(end_to_end_job(spark, data_dir, workspace.root)), rows_of(first))
+
+
+@pytest.mark.parametrize(
+    "query, stage",
+    [
+        (weather_window_stream, "messages"),
+        (air_window_stream, "messages"),
+        (aggregate_job, "messages"),
+        (end_to_end_job, "responses"),
+    ],
+)
+def test_two_runs_on_input_split_inside_a_window_equal_one(spark, workspace, tmp_path, query, stage):
+    frame(spark, "cities", CITIES).write.parquet(str(tmp_path / "cities.parquet"))
+    for n in (1, 2):
+        bodies = (TIMED | weather_payload(280 + n), air_payload(pm2_5=n))
+        for topic, body in zip(stored_topics(spark, tmp_path, stage).values(), bodies):
+            send(topic, message(n, body) if stage == "messages" else response(n, body))
+        resumed = rows_of(query(spark, str(tmp_path), workspace.root))
+    assert_same_rows(resumed, rows_of(query(spark, str(tmp_path))))
