@@ -70,12 +70,14 @@ def _run_stage(deployment: Deployment, options: argparse.Namespace) -> None:
                 debug=options.debug,
             )
         case "clock":
-            summarize_on_the_clock(workspace.topics("messages"), workspace, deployment.windows)
+            topics = workspace.topics("messages")
+            summarize_on_the_clock(topics, workspace, deployment.windows, debug=options.debug)
         case "load":
             load(workspace.topics("summaries"), workspace, retry_delay_s=options.retry_delay)
         case "cities":
             lines = read_city_lines(workspace.spark, options.csv)
-            update_cities(deployment.cities(), lines, workspace).groupBy("action").count().show()
+            updated = update_cities(deployment.cities(), lines, workspace, assign_ids=True)
+            updated.groupBy("action").count().show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,8 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     aggregating = stage("aggregate", "publish means per window of sending time")
     for command in (ingesting, aggregating):
         command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
-    aggregating.add_argument("--debug", action="store_true", help="print readings and summaries")
-    stage("clock", "keep publishing means per window of processing time instead")
+    clocked = stage("clock", "keep publishing means per window of processing time instead")
+    for command in (aggregating, clocked):
+        command.add_argument("--debug", action="store_true", help="print readings and summaries")
     loading = stage("load", "append new summaries to the two tables")
     loading.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     stage("cities", "apply a CSV file to the city list").add_argument("csv")

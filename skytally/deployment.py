@@ -9,9 +9,12 @@ from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.jobs.cities import cities_of_lines
 from skytally.operators.windows import Windows
 from skytally.schemas import FEEDS, RESPONSES, TABLES
+from skytally.session import materialize
 from skytally.sinks.database import Database
+from skytally.sources.city_files import read_city_lines
 from skytally.sources.endpoints import Endpoints
 from skytally.sources.topics import FolderTopic, Kafka, Topic
 from skytally.workspace import Workspace
@@ -19,7 +22,7 @@ from skytally.workspace import Workspace
 
 @dataclass(frozen=True)
 class Inputs:
-    """The Parquet table of cities, and the folders in which the responses land."""
+    """The cities, as a Parquet table or `.csv` files, and the folders in which responses land."""
 
     cities: str
     weather: str
@@ -48,7 +51,10 @@ class Deployment:
         return cls(Workspace(spark, **settings), inputs, windows, endpoints)
 
     def cities(self) -> DataFrame:
-        return self.workspace.spark.read.schema(TABLES["cities"]).parquet(self.inputs.cities)
+        spark, path = self.workspace.spark, self.inputs.cities
+        if path.endswith(".csv"):
+            return materialize(cities_of_lines(read_city_lines(spark, path)))
+        return spark.read.schema(TABLES["cities"]).parquet(path)
 
     def responses(self) -> dict[str, Topic]:
         spark, inputs = self.workspace.spark, self.inputs

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
 from skytally.operators.joins import lookup, stack
+from skytally.schemas import TABLES
 from skytally.session import cached
 from skytally.sources.tables import read_table
 from skytally.workspace import Workspace
@@ -80,11 +81,38 @@ def apply_city_records(cities: DataFrame, records: DataFrame) -> DataFrame:
     return stack([listed, unmatched.selectExpr("match.*", "change.*", "'inserted' AS action")])
 
 
-def update_cities(cities: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
+def with_city_ids(cities: DataFrame) -> DataFrame:
+    """Give each city without a `city_id` one that is made from its name and country.
+
+    A city therefore gets the same id in every run, whatever else the list or the file holds. The
+    ids lie above 2 ** 62, far from counted ones, and a clash is an error rather than a mix-up.
+    """
+    name = F.to_json(F.array("name", "country_name"))
+    derived = F.shiftrightunsigned(F.xxhash64(name), 2) + 2**62
+    numbered = cities.withColumns(
+        {"is_new": F.isnull("city_id"), "city_id": F.coalesce("city_id", derived)}
+    )
+    shared = numbered.groupBy("city_id").agg(F.expr("count(*) > 1 AND any(is_new) AS is_clash"))
+    if clash := shared.where("is_clash").first():
+        raise ValueError(f"A new city would get the id {clash.city_id}, which another one has")
+    return numbered.drop("is_new")
+
+
+def cities_of_lines(lines: DataFrame) -> DataFrame:
+    """A city list, with ids, from the valid lines of CSV files alone."""
+    nothing = lines.sparkSession.createDataFrame([], TABLES["cities"]).limit(0)
+    records = parse_city_lines(lines).where("problem IS NULL")
+    return with_city_ids(apply_city_records(nothing, records)).select(*nothing.columns)
+
+
+def update_cities(
+    cities: DataFrame, lines: DataFrame, workspace: Workspace, *, assign_ids: bool = False
+) -> DataFrame:
     """Apply the valid CSV lines to the list, write it as the table `cities` and return that."""
     records, _ = load_city_lines(lines, workspace)
+    updated = apply_city_records(cities, records)
     table = workspace.snapshot_table("cities")
-    table.write(apply_city_records(cities, records))
+    table.write(with_city_ids(updated) if assign_ids else updated)
     return table.read()
 
 
@@ -101,6 +129,13 @@ def city_list_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return update_cities(cities, lines, Workspace.at(spark, out_dir))
 
 
+def city_id_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the CSV to the city list, and give new cities lasting ids so that they can be polled."""
+    cities = read_table(spark, data_dir, "cities")
+    lines = read_table(spark, data_dir, "city_csv_lines")
+    return update_cities(cities, lines, Workspace.at(spark, out_dir), assign_ids=True)
+
+
 def _typed(written: Column, kind: str) -> Column:
     unquoted = F.replace(F.regexp_replace(written, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     text = F.regexp_extract(unquoted, _DECIMAL, 0) if kind == "double" else unquoted

@@ -5,8 +5,10 @@ import pytest
 
 from skytally.cli import main
 from skytally.deployment import Deployment
+from skytally.jobs.cities import city_id_assignment, with_city_ids
+from skytally.jobs.ingest import published_messages
 from skytally.jobs.load import loaded_rows
-from tests.support import values, write_tables
+from tests.support import NOON, frame, send, values, write_tables
 
 EXAMPLE = Path(__file__).parent.parent / "deployment.example.toml"
 
@@ -44,6 +46,35 @@ def test_the_stages_take_landed_json_to_the_tables(spark, workspace, data_dir, t
     assert values(workspace.snapshot_table("cities").read(), "latitude") == [(0,), (5,)]
 
 
+def test_a_csv_alone_leads_to_published_messages_and_its_ids_last(spark, workspace, tmp_path):
+    settings, csv = tmp_path / "site.toml", tmp_path / "cities.csv"
+    settings.write_text(f"""
+        root = "{workspace.root}"
+        inputs = {{ cities = "{csv}", weather = "{tmp_path}/weather", air = "{tmp_path}/air" }}
+    """)
+    deployment = Deployment.read(spark, str(settings))
+    csv.write_text("name,country_name,latitude,longitude\nA,X,1,1\nA,,2,2\n")
+    ids = values(deployment.cities(), "name", "country_name", "city_id")
+    body = json.dumps({"dt": 0, "timezone": 0})
+    polls = ((n, city_id, 1, NOON, 200, body) for n, (*_, city_id) in enumerate(ids))
+    send(deployment.responses()["weather"], *polls)
+    main(["ingest", str(settings)], spark)
+    assert values(published_messages(workspace), "msg_key", "country") == [("A", None), ("A", "X")]
+
+    csv.write_text("B,X,3,3\nA,,2,2\nA,X,9,9\n")
+    again = values(deployment.cities(), "name", "country_name", "city_id")
+    assert again[:2] == ids and len({city_id for *_, city_id in again}) == 3
+
+
+def test_new_cities_get_ids_and_listed_ones_keep_theirs(spark, tmp_path):
+    lines = [(1, "A,X,5,5"), (2, "B,X,6,6")]
+    folder = write_tables(tmp_path / "data", cities=[(7, "A", "X", 0, 0)], city_csv_lines=lines)
+    listed, new = values(city_id_assignment(spark, folder), "name", "action", "city_id")
+    assert listed == ("A", "updated", 7) and new[:2] == ("B", "inserted")
+    with pytest.raises(ValueError, match=str(new[2])):
+        with_city_ids(frame(spark, "cities", [(new[2], "C", "X", 0, 0), (None, "B", "X", 0, 0)]))
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     main(["list"])
     assert "nearest_cities" in capsys.readouterr().out
