@@ -6,25 +6,19 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import to_instant
 from skytally.operators.feeds import STEPS
 from skytally.operators.joins import stack, stack_labelled
 from skytally.operators.ordered import top_rows
 from skytally.operators.parse import dead_letters_of, with_dead_letter
 from skytally.operators.payload import with_payload
 from skytally.operators.windows import Windows
-from skytally.session import cached, session_settings
-from skytally.sources.tables import stored_topic, stored_topics
+from skytally.session import cached
+from skytally.sources.tables import stored_topics
 from skytally.sources.topics import Topic, stream_all
 from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.streaming.window_tables import keep_windows
 from skytally.workspace import Workspace
 
-# Merges a key's messages into sessions before the shuffle, so that a hot key arrives reduced.
-_MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 
 def route_dead_letters(
     messages: Mapping[str, Topic], workspace: Workspace, pace: Pace = DRAIN
@@ -87,7 +81,7 @@ def track_heavy_keys(
 
     def handle(batch: DataFrame, batch_id: str) -> None:
         fresh = batch.selectExpr("topic", "msg_key", "1L AS estimate", "1L AS added", "0L AS total")
-        merged = stack([fresh, table.read()] if table.commits() else [fresh])
+        merged = stack([fresh, table.read()] if table.commits_made() else [fresh])
         counters = merged.groupBy("topic", "msg_key").agg(
             *(F.sum(name).alias(name) for name in ("estimate", "added", "total"))
         )
@@ -104,37 +98,6 @@ def track_heavy_keys(
     return table.read().where(F.col("estimate") > F.col("total") * (share * 0.7))
 
 
-def track_sessions(
-    messages: Topic,
-    workspace: Workspace,
-    gap: str = "5 minutes",
-    lateness: str | None = None,
-    pace: Pace = DRAIN,
-) -> DataFrame:
-    """Keep the table `sessions`: each key's periods of messages that are at most `gap` apart.
-
-    A late message can join two sessions, so each batch writes all sessions anew. With `lateness`
-    a session is instead appended once, when no message can extend it any more, and forgotten.
-    """
-    keyed = messages.stream().where("msg_key IS NOT NULL")
-    timed = keyed.withColumn("sent_at", to_instant(F.col("msg_time")))
-    if lateness:
-        timed = timed.withWatermark("sent_at", lateness)
-        table, mode = workspace.append_table("sessions"), "append"
-    else:
-        table, mode = workspace.snapshot_table("sessions"), "complete"
-    sessions = timed.groupBy("msg_key", F.session_window("sent_at", gap)).agg(
-        F.min("msg_time").alias("session_start"),
-        F.max("msg_time").alias("session_end"),
-        F.count("*").alias("messages"),
-    )
-    checkpoint = workspace.checkpoint("sessions")
-    stream = Stream(sessions.drop("session_window"), table.write, checkpoint, mode)
-    with session_settings(workspace.spark, _MERGE_BEFORE_SHUFFLE):
-        run_streams(stream, pace=pace)
-    return table.read()
-
-
 def dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bad messages of both raw topics, each with a reason and a preview."""
     topics = stored_topics(spark, data_dir, "messages")
@@ -151,11 +114,3 @@ def heavy_message_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The city keys that carry a percent or more of a raw topic and overload its partitions."""
     topics = stored_topics(spark, data_dir, "messages")
     return track_heavy_keys(topics, Workspace.at(spark, out_dir))
-
-
-def stream_reporting_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Each city's unbroken periods of reporting; the breaks between them are outages."""
-    topic = stored_topic(spark, data_dir, "weather_messages")
-    return track_sessions(topic, Workspace.at(spark, out_dir))

@@ -1,19 +1,24 @@
 """The live views when their input comes in several batches, with crashes in between."""
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from itertools import batched
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from skytally.jobs.aggregate import published_summaries
 from skytally.operators.windows import Windows
 from skytally.sinks.folders import FolderTable
+from skytally.sources.tables import read_table
 from skytally.sources.topics import FolderTopic
 from skytally.streaming import live_air, live_sql, live_weather, monitors
 from skytally.streaming.runtime import Pace, Stream, run_streams
+from skytally.streaming.sessions import track_sessions
 from skytally.streaming.wall_clock import summarize_on_the_clock, wall_clock_windows
 from tests.support import (
     NOON,
@@ -30,7 +35,7 @@ from tests.support import (
 VIEWS = {
     "dead_letters": (monitors.route_dead_letters, "both", live_sql.DEAD_LETTERS),
     "throughput": (monitors.track_throughput, "both", live_sql.TOPIC_THROUGHPUT),
-    "sessions": (monitors.track_sessions, "weather", live_sql.STREAM_REPORTING_SESSIONS),
+    "sessions": (track_sessions, "weather", live_sql.STREAM_REPORTING_SESSIONS),
     "latest": (live_weather.track_latest, "weather", live_sql.STREAM_LATEST_READINGS),
     "conditions": (live_air.track_conditions, "both", live_sql.STREAM_WEATHER_AIR_JOIN),
     "sliding_index": (live_air.track_sliding_index, "air", live_sql.STREAM_SLIDING_INDEX),
@@ -62,20 +67,47 @@ def topic(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, str(tmp_path / "topic"), batch_limit=1)
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_batches_and_a_crash_change_no_view(sliced, messy_dir, workspace, monkeypatch, name):
-    view, source, statement = VIEWS[name]
-    write = FolderTable.write
+def after_a_crash(view: Callable[[], DataFrame]) -> DataFrame:
+    """Run a view until it fails just after the first write of its second batch, and again."""
+    commit = FolderTable._commit
 
-    def crash_after_writing(table, rows, batch_id=None):
-        write(table, rows, batch_id)
+    def crash_after_writing(table, rows, batch_id, *more):
+        commit(table, rows, batch_id, *more)
         if batch_id.endswith("/1"):
             raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Connection"):
-        patch.setattr(FolderTable, "write", crash_after_writing)
-        view(sliced[source], workspace)
-    assert_same_rows(rows_of(view(sliced[source], workspace)), sql_rows(statement, messy_dir))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FolderTable, "_commit", crash_after_writing)
+        with pytest.raises(StreamingQueryException, match="Connection"):
+            view()
+    return view()
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_batches_and_a_crash_change_no_view(sliced, messy_dir, workspace, name):
+    view, source, statement = VIEWS[name]
+    found = after_a_crash(lambda: view(sliced[source], workspace))
+    assert_same_rows(rows_of(found), sql_rows(statement, messy_dir))
+
+
+def test_batches_and_a_crash_change_no_exceedance(spark, sliced, messy_dir, workspace):
+    thresholds = live_air.learn_thresholds(read_table(spark, messy_dir, "air_history"))
+    found = after_a_crash(lambda: live_air.flag_exceedances(sliced["air"], thresholds, workspace))
+    assert_same_rows(rows_of(found), sql_rows(live_sql.STREAM_BASELINE_EXCEEDANCE, messy_dir))
+
+
+def test_a_batch_leaves_the_files_of_untouched_sessions_alone(topic, workspace):
+    send(topic, *(message(seconds, None, seconds) for seconds in (-7200, 3300, 3900, 9000)))
+    before = set(track_sessions(topic, workspace).inputFiles())
+    send(topic, message(9001, None, 3600))
+    sessions = track_sessions(topic, workspace)
+    assert values(sessions, "session_start", "session_end", "messages") == [
+        (at(hours=-2), at(hours=-2), 1),
+        (at(minutes=55), at(minutes=65), 3),
+        (at(minutes=150), at(minutes=150), 1),
+    ]
+    untouched = before & set(sessions.inputFiles())
+    assert len({Path(file).parent for file in untouched}) == 2
 
 
 def test_closed_windows_never_change_and_lost_messages_are_counted(topic, workspace):
@@ -104,7 +136,7 @@ def test_lateness_bounds_the_state_of_a_view(spark, topic, workspace):
 def test_with_lateness_a_session_is_written_once_it_has_ended(topic, workspace):
     for seconds in (0, 300, 601, 700):
         send(topic, message(seconds, None, seconds))
-    sessions = monitors.track_sessions(topic, workspace, lateness="1 minute")
+    sessions = track_sessions(topic, workspace, lateness="1 minute")
     assert values(sessions, "session_start", "session_end") == [(NOON, at(minutes=5))]
 
 
@@ -124,15 +156,19 @@ def test_heavy_keys_keep_their_error_bounds_with_few_counters(topic, workspace):
     assert workspace.snapshot_table("key_counters").read().count() == 400
 
 
-def test_clock_windows_come_out_while_the_topic_is_silent(topic, workspace):
-    send(topic, message(1, weather_payload(280)), message(2, weather_payload(282), seconds=9999))
+def test_clock_windows_come_out_while_the_topic_is_silent(topic, workspace, capsys):
+    good = [message(1, weather_payload(280)), message(2, weather_payload(282), seconds=9999)]
+    send(topic, *good, message(3, "{bad"))
     started = datetime.now(UTC).replace(tzinfo=None)
-    summarize_on_the_clock(
-        {"weather": topic}, workspace, Windows("1 second"), every="200 milliseconds", max_windows=2
-    )
-    [summary] = rows_of(published_summaries(workspace, ("weather",)))
+    options = {"every": "200 milliseconds", "max_windows": 2, "debug": True}
+    summarize_on_the_clock({"weather": topic}, workspace, Windows("1 second"), **options)
+    [summary] = rows_of(published_summaries(workspace, ("weather",)).where("city = 'A'"))
     assert (summary["readings"], summary["temperature"]) == (2, 7.85)
     assert summary["window_start"] > started - timedelta(seconds=1)
+    letters = workspace.append_table("weather_dead_letters").read()
+    assert values(letters, "message_id", "msg_time", "preview") == [(3, NOON, "{bad")]
+    printed = capsys.readouterr().out
+    assert "weather readings" in printed and "weather summaries" in printed
 
 
 def test_clock_windows_count_every_message(spark, messy_dir):
