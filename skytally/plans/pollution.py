@@ -52,8 +52,12 @@ def rank_places(air: DataFrame, count: int = 10, min_readings: int = 6) -> DataF
     day_before = days.selectExpr("date_add(day, 1) AS day", *PLACE, standing)
     entry = ["day", *PLACE]
     own = day_before.join(leaders, entry, "semi").withColumnRenamed("standing", "own_standing")
+    # A day is one key for all places, so they are dealt to lanes that each meet the few leaders.
+    lanes = air.sparkSession.sparkContext.defaultParallelism
+    rivals = day_before.withColumn("lane", F.pmod(F.hash(*PLACE), F.lit(lanes))).drop(*PLACE)
+    own = own.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     previous = (
-        lookup(day_before.drop(*PLACE), own, ["day"])
+        lookup(rivals, own, ["day", "lane"])
         .where("standing <= own_standing")
         .groupBy(*entry)
         .agg(F.count("*").cast("int").alias("previous_position"))

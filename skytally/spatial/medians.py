@@ -1,10 +1,14 @@
 """The median of a value among the neighbours of every point.
 
-Points are gathered in small tiles. Whatever lies within reach of a whole tile is its core, and is
-counted once for all its points. Only its rim is checked point by point.
+Points are gathered in tiles. Whatever lies within reach of a whole tile is its core, and is counted
+once for all its points. Only the rim is looked at again, as the tile is halved level by level until
+each position is a tile of its own and has no rim. In an evenly crowded area the work grows with the
+1.5th power of the positions, and otherwise more slowly.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import geo
@@ -14,7 +18,8 @@ from skytally.operators.quantiles import values_at_ranks
 from skytally.session import materialize
 from skytally.spatial.points import within
 
-_FEWEST_TILES_PER_RADIUS = 12
+_FIRST_TILES_PER_RADIUS = 4
+_FEW_POSITIONS = 8
 
 
 def with_neighbour_median(
@@ -23,18 +28,8 @@ def with_neighbour_median(
     """Add `neighbours`, the other points within the radius, and `neighbour_median` of `value`."""
     reach = geo.chord_of(radius_km)
     stock = points.groupBy("at", value).agg(F.count("*").alias("weight"))
-    spots = materialize(_tiled(points, point_id, reach))
-    tiles = spots.groupBy("tile").agg(geo.bounding_box("origin").alias("box"))
-
-    tile_reach = reach * (1 + geo.CUBE_DIAGONAL / _FEWEST_TILES_PER_RADIUS)
-    around = within(tiles.withColumn("origin", F.col("box.low")), stock, tile_reach)
-    is_core = geo.greatest_chord_km("at", "box") <= reach
-    around = around.where(geo.least_chord_km("at", "box") <= reach).withColumn("is_core", is_core)
-    rim = around.where("NOT is_core").select("tile", "at", value, "weight")
-    entries = stack([_lumped_core(around, value), rim])
-    in_reach = lookup(entries, spots, ["tile"]).where(
-        F.isnull("at") | (geo.chord_km("origin", "at") <= reach)
-    )
+    spots = points.groupBy(F.col("at").alias("origin")).agg(F.min(point_id).alias("spot"))
+    in_reach = stack(_surroundings(spots, stock, value, reach))
 
     # A point is among its own surroundings. Taking it out moves the ranks from its value on by one.
     low, high = "(size - 2) div 2", "(size - 1) div 2"
@@ -48,19 +43,50 @@ def with_neighbour_median(
     )
 
 
-def _tiled(points: DataFrame, point_id: str, reach: float) -> DataFrame:
-    """Each distinct position as an `origin`, with the lowest id of its `spot` and of its `tile`.
+def _surroundings(spots: DataFrame, stock: DataFrame, value: str, reach: float) -> Iterator[DataFrame]:
+    """The weighted values within reach of each `spot`, for those that each level finishes."""
+    side = reach / _FIRST_TILES_PER_RADIUS
+    spots = spots.withColumn("tile", F.lit(0))
+    spots, tiles = _split(spots, geo.cube("origin", side))
+    searches = tiles.withColumn("origin", F.col("box.low"))
+    entries = within(searches, stock, reach + side * geo.CUBE_DIAGONAL)
+    while True:
+        entries = materialize(_core_and_rim(entries, value, reach))
+        is_done = F.col("positions") <= _FEW_POSITIONS
+        is_in_reach = F.isnull("at") | (geo.chord_km("origin", "at") <= reach)
+        finished = lookup(entries, spots.where(is_done), ["tile"]).where(is_in_reach)
+        yield finished.select("spot", value, "weight")
 
-    Smaller tiles mean more cores to count but thinner rims. The two costs balance when the side
-    shrinks with the cube root of the positions around.
-    """
-    spots = points.groupBy(F.col("at").alias("origin")).agg(F.min(point_id).alias("spot"))
-    in_areas = spots.withColumn("area", geo.cube("origin", 2 * reach))
-    counted = lookup(in_areas, in_areas.groupBy("area").count(), ["area"])
-    side = f"{reach}D / greatest(cbrt(count) / 2, {_FEWEST_TILES_PER_RADIUS})"
-    in_cubes = counted.withColumn("cube", geo.cube("origin", side))
-    tiles = in_cubes.groupBy("area", "cube").agg(F.min("spot").alias("tile"))
-    return lookup(in_cubes, tiles, ["area", "cube"]).select("origin", "spot", "tile")
+        extent = F.max(geo.chord_km("box.low", "box.high"))
+        [widest] = tiles.where(~is_done).agg(extent).first()
+        if widest is None:
+            return
+        side = min(side, widest) / 2
+        spots, tiles = _split(spots.where(~is_done), geo.cube("origin", side))
+        entries = lookup(entries.withColumnRenamed("tile", "parent"), tiles, ["parent"])
+
+
+def _split(spots: DataFrame, cube: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide each `tile` by a grid. Gives the spots, and the tiles named after their lowest spot."""
+    placed = spots.select("origin", "spot", F.col("tile").alias("parent"), cube.alias("cube"))
+    tiles = materialize(
+        placed.groupBy("parent", "cube").agg(
+            F.min("spot").alias("tile"),
+            F.count("*").alias("positions"),
+            geo.bounding_box("origin").alias("box"),
+        )
+    )
+    spots = lookup(placed, tiles, ["parent", "cube"]).select("origin", "spot", "tile", "positions")
+    return materialize(spots), tiles.drop("cube")
+
+
+def _core_and_rim(entries: DataFrame, value: str, reach: float) -> DataFrame:
+    """Sort the entries of each tile by its `box`. Those of the core lose their position."""
+    is_core = F.isnull("at") | (geo.greatest_chord_km("at", "box") <= reach)
+    around = entries.withColumn("is_core", is_core)
+    around = around.where(F.col("is_core") | (geo.least_chord_km("at", "box") <= reach))
+    rim = around.where("NOT is_core").select("tile", "at", value, "weight")
+    return stack([_lumped_core(around, value), rim])
 
 
 def _lumped_core(around: DataFrame, value: str) -> DataFrame:

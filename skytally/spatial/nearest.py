@@ -1,15 +1,18 @@
 """The few nearest neighbours of every point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import geo
 from skytally.operators.joins import lookup, stack
 from skytally.operators.ordered import top_rows
+from skytally.session import materialize
 from skytally.spatial.points import within
 
 # Distances rank in whole metres, so a search reaches a little farther to see all ties.
 _TIE_MARGIN_KM = 0.002
+_ROUNDING_SLACK_KM = 1e-12
+_REFINEMENT = 4
 
 
 def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> DataFrame:
@@ -18,6 +21,7 @@ def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> Data
     The result has the point's id, `position` from 1, `distance_m`, and the other point's columns
     as the struct `other`. The radius is halved for as long as a point's own grid cube proves that
     enough others lie within it, so a search costs about the same in a town as in a desert.
+    Where even the last few metres are crowded, whole blocks of points are settled at once.
     """
     wanted = count + 1
     other = F.struct(point_id, *(name for name in points.columns if name not in (point_id, "at")))
@@ -30,18 +34,17 @@ def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> Data
     own_cube = geo.cube("at", f"({reach} - {_TIE_MARGIN_KM}) / {geo.CUBE_DIAGONAL}")
     celled = levelled.where("level > 0").select("at", "level", own_cube.alias("cube"))
     crowded = celled.groupBy("level", "cube").count().where(f"count >= {wanted}")
-    searches = (
+    searches = materialize(
         stack([lookup(celled, crowded, ["level", "cube"], "semi"), candidates.select("at")])
         .groupBy(F.col("at").alias("origin"))
         .agg(F.expr("nvl(max(level), 0) AS level"))
     )
 
-    metres = F.floor(geo.distance_km("origin", "at") * 1000 + 0.5).cast("int")
-    found = (
-        within(searches, levelled, reach, ["level"])
-        .select("origin", metres.alias("distance_m"), "other")
-        .where(f"distance_m <= {radius_m}")
-    )
+    is_dense = F.col("level") == max(halvings, 1)
+    seen = within(searches.where(~is_dense), levelled, reach, ["level"]).select(*_sighting())
+    if not (dense := searches.where(is_dense).select("origin")).isEmpty():
+        seen = seen.union(_best_in_crowds(dense, candidates, wanted, full_reach / 2**halvings))
+    found = seen.where(f"distance_m <= {radius_m}")
     shortlists = (
         top_rows(found, ["origin"], ["distance_m", f"other.{point_id}"], wanted)
         .groupBy(F.col("origin").alias("at"))
@@ -50,3 +53,51 @@ def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> Data
     others = f"slice(filter(shortlist, entry -> entry.other.{point_id} != {point_id}), 1, {count})"
     listed = lookup(points, shortlists, ["at"]).selectExpr(point_id, f"posexplode({others})")
     return listed.selectExpr(point_id, "pos + 1 AS position", "col.*")
+
+
+def _metres(distance_km: Column) -> Column:
+    return F.floor(distance_km * 1000 + 0.5).cast("int").alias("distance_m")
+
+
+def _sighting() -> tuple[str, Column, str]:
+    return "origin", _metres(geo.distance_km("origin", "at")), "other"
+
+
+def _best_in_crowds(origins: DataFrame, points: DataFrame, wanted: int, reach: float) -> DataFrame:
+    """The `wanted` best points of origins that have so many within `reach`, by branch and bound.
+
+    A block shows only its points of the lowest ids. It is divided only if one of the others could
+    still win, which is never so if the whole block lies at one rounded distance.
+    """
+    side = reach
+    points = points.withColumns({"parent": F.lit(0), "block": geo.cube("at", side)})
+    blocks = _blocks(points, wanted).withColumn("at", F.col("box.low"))
+    pairs, best = within(origins, blocks, reach * (1 + geo.CUBE_DIAGONAL)).drop("at"), []
+    closest = _metres(geo.least_chord_km("origin", "box") - _ROUNDING_SLACK_KM)
+
+    def could_win(place: int) -> Column:
+        return F.struct(closest, F.get("shown", place)["other"].alias("other")) < F.col("bar")
+
+    while True:
+        pairs = materialize(pairs)
+        seen = pairs.select("origin", F.inline("shown")).select(*_sighting())
+        ranked = top_rows(stack([*best, seen]).distinct(), ["origin"], ["distance_m", "other"], wanted)
+        ranked = materialize(ranked)
+        best = [ranked.drop("position")]
+        last = ranked.where(f"position = {wanted}")
+        bars = last.selectExpr("origin", "struct(distance_m, other) AS bar")
+        unsettled = lookup(pairs.where(F.size("shown") > wanted), bars, ["origin"])
+        unsettled = unsettled.where(could_win(wanted)).selectExpr("origin", "bar", "block parent")
+        if unsettled.isEmpty():
+            return best[0]
+        side /= _REFINEMENT
+        points = points.withColumns({"parent": F.col("block"), "block": geo.cube("at", side)})
+        pairs = lookup(unsettled, _blocks(points, wanted), ["parent"]).where(could_win(0)).drop("bar")
+
+
+def _blocks(points: DataFrame, wanted: int) -> DataFrame:
+    """Each block's `box`, and as `shown` one more than `wanted` of its points, by id."""
+    keys = ["parent", "block"]
+    shown = F.sort_array(F.collect_list(F.struct("other", "at"))).alias("shown")
+    lowest = top_rows(points, keys, ["other"], wanted + 1).groupBy(*keys).agg(shown)
+    return lowest.join(points.groupBy(*keys).agg(geo.bounding_box("at").alias("box")), keys)

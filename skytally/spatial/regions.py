@@ -11,6 +11,9 @@ from skytally.operators.joins import lookup, stack
 from skytally.session import materialize
 from skytally.spatial.points import within
 
+_BLOCK = "struct(cell, sample, box)"
+_REFINEMENT = 4
+
 
 def with_region(
     points: DataFrame, keys: Sequence[str], point_id: str, radius_km: float
@@ -19,7 +22,7 @@ def with_region(
 
     Points of one key are linked if a chain of steps within the radius joins them. Grid cubes are
     so small that all points of one are linked, so the graph is one of cubes, and the size of the
-    earth bounds it. Single points are compared only where two cubes' samples leave a link in doubt.
+    earth bounds it. Two cubes whose samples leave a link in doubt are divided until it is settled.
     """
     reach = geo.chord_of(radius_km)
     celled = points.withColumn("cell", geo.cube("at", reach / geo.CUBE_DIAGONAL))
@@ -43,29 +46,37 @@ def with_region(
 
 def _cell_links(cells: DataFrame, spots: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """The `node` and `other` of every two cells that have points within reach of each other."""
-    cell = "struct(cell, node, box)"
     # A sample is within reach of all its cell, so linked cells have theirs within three reaches.
     pairs = within(
-        cells.selectExpr(*keys, "sample AS origin", f"{cell} AS one"),
-        cells.selectExpr(*keys, "sample AS at", f"{cell} AS two"),
+        cells.selectExpr(*keys, "sample AS origin", "node", f"{_BLOCK} AS one"),
+        cells.selectExpr(*keys, "sample AS at", "node AS other", f"{_BLOCK} AS two"),
         3 * reach,
         keys,
-    ).where(F.expr("one.node < two.node") & (geo.box_gap_km("one.box", "two.box") <= reach))
-    pairs = materialize(
-        pairs.withColumn("is_sure", geo.chord_km("origin", "at") <= reach).selectExpr(
-            *keys, "one.node AS node", "two.node AS other", "one", "two", "is_sure"
-        )
-    )
-    link = [*keys, "node", "other"]
+    ).where("node < other")
+    link, links, side = [*keys, "node", "other"], [], reach / geo.CUBE_DIAGONAL
+    while True:
+        is_possible = geo.box_gap_km("one.box", "two.box") <= reach
+        pairs = materialize(pairs.where(is_possible).select(*link, "one", "two"))
+        is_sure = geo.chord_km("one.sample", "two.sample") <= reach
+        links.append(pairs.where(is_sure).select(*link).distinct())
+        doubts = pairs.join(links[-1], link, "anti")
+        if doubts.isEmpty():
+            return stack(links)
+        side /= _REFINEMENT
+        open_cells = doubts.selectExpr(*keys, "explode(array(one.cell, two.cell)) AS cell")
+        spots = lookup(spots, open_cells.distinct(), [*keys, "cell"], "semi")
+        spots = materialize(spots.withColumns({"parent": F.col("cell"), "cell": geo.cube("at", side)}))
+        pairs = _finer_pairs(doubts, spots, keys)
 
-    def facing(own: str, opposite: str) -> DataFrame:
-        doubts = pairs.where("NOT is_sure").selectExpr(*link, f"{own}.cell", f"{opposite}.box")
-        is_facing = geo.least_chord_km("at", "box") <= reach
-        members = lookup(spots, doubts, [*keys, "cell"]).where(is_facing)
-        return members.select(*link, "at").alias(own)
 
-    same_link = [F.col(f"one.{name}") == F.col(f"two.{name}") for name in link]
-    touching = facing("one", "two").join(
-        facing("two", "one"), [*same_link, geo.chord_km("one.at", "two.at") <= reach], "semi"
-    )
-    return stack([pairs.where("is_sure").select(*link), touching.select(*link).distinct()])
+def _finer_pairs(pairs: DataFrame, spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace both blocks of each pair by the finer cells within them.
+
+    A cell of one position has no extent, so a pair of such cells is never in doubt.
+    """
+    extent = (F.min("at").alias("sample"), geo.bounding_box("at").alias("box"))
+    blocks = spots.groupBy(*keys, "parent", "cell").agg(*extent)
+    for end in ("one", "two"):
+        parents = pairs.withColumn("parent", F.col(f"{end}.cell")).drop(end)
+        pairs = lookup(parents, blocks.selectExpr(*keys, "parent", f"{_BLOCK} {end}"), [*keys, "parent"])
+    return pairs

@@ -1,13 +1,18 @@
 """Map searches on layouts that stress their shortcuts, against comparing all cities."""
 
+from collections.abc import Callable
 from math import cos, sin, tau
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from skytally.operators.joins import lookup, stack
 from skytally.plans import feed_sql, maps, maps_sql
 from skytally.plans.city_names import same_name_cities
-from tests.support import NOON, assert_same_rows, rows_of, sql_rows, write_tables
+from skytally.session import materialize
+from skytally.spatial import medians, nearest, points, regions
+from tests.support import NOON, assert_same_rows, frame, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +62,44 @@ def crowded_dir(tmp_path_factory) -> str:
 )
 def test_search_is_exact_in_crowds(spark, crowded_dir, query, statement):
     assert_same_rows(rows_of(query(spark, crowded_dir)), sql_rows(statement, crowded_dir))
+
+
+def square(side: float) -> Callable[[Random], tuple]:
+    return lambda random: (48 + random.uniform(0, side), 11 + random.uniform(0, side))
+
+
+def two_coasts(random: Random) -> tuple:
+    """Two slanted lines that lie a little more than 50 km apart."""
+    along, across = random.uniform(0, 0.2), random.choice([0, 0.3195])
+    return along + across, along - across
+
+
+@pytest.mark.parametrize(
+    "search, layout",
+    [
+        (lambda sites: nearest.nearest(sites, "city_id", 3, 100_000), square(0.00003)),
+        (lambda sites: medians.with_neighbour_median(sites, "city_id", "level", 50), square(0.5)),
+        (lambda sites: regions.with_region(sites, [], "city_id", 50), two_coasts),
+    ],
+    ids=["nearest", "medians", "regions"],
+)
+def test_four_times_the_crowd_joins_far_less_than_sixteen_times_the_rows(
+    spark, monkeypatch, search, layout
+):
+    joined = []
+
+    def recording(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    def joined_rows(count: int) -> int:
+        random = Random(0)
+        sites = [(n, *layout(random), random.random()) for n in range(count)]
+        schema = "city_id bigint, latitude double, longitude double, level double"
+        joined.clear()
+        search(materialize(points.located(frame(spark, schema, sites))))
+        return stack(rows.select(F.lit(1)) for rows in joined).count()
+
+    for module in (medians, nearest, points, regions):
+        monkeypatch.setattr(module, "lookup", recording)
+    assert joined_rows(4000) < 8 * joined_rows(1000)
