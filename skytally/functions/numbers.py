@@ -64,7 +64,8 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     from 1e19 up fits no decimal. It is summed as a double, apart from the rest of its group.
     """
     count = f"greatest(count({value}), 1)"
-    billions = f"try_sum(if(abs({value}) < {_BILLION}, 0, nvl({_decimal(value)} div {_BILLION}, 0)))"
+    own_billions = f"nvl({_decimal(value)} div {_BILLION}, 0)"
+    billions = f"try_sum(if(abs({value}) < {_BILLION}, 0, {own_billions}))"
     huge = f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0, {value}))"
     rest = (
         f"(try_cast(try_sum({_below_a_billion(value)}) AS {_DECIMAL})"

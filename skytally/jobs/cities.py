@@ -130,7 +130,7 @@ def city_list_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def city_id_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the CSV to the city list, and give new cities lasting ids so that they can be polled."""
+    """Apply the CSV to the city list, and give new cities the lasting ids that polling needs."""
     cities = read_table(spark, data_dir, "cities")
     lines = read_table(spark, data_dir, "city_csv_lines")
     return update_cities(cities, lines, Workspace.at(spark, out_dir), assign_ids=True)

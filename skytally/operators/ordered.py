@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import DAY, to_micros
 from skytally.operators.joins import lookup, stack
 from skytally.operators.tuning import KEY_HASH, with_key_hash
+from skytally.session import materialize
 
 # Ids are unique, so a block has at most 2**22 rows. Three levels of blocks cover all 64 bits.
 _BLOCK_BITS = 22
@@ -122,7 +123,7 @@ def _scan(entries: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
         blocks = entries.groupBy(*keys, F.col("scan_block").alias("scan_at")).agg(
             F.max("scan_value").alias("scan_value")
         )
-        carried = _scan(blocks, keys, levels - 1).selectExpr(
+        carried = _scan(materialize(blocks), keys, levels - 1).selectExpr(
             *keys, "scan_at AS scan_block", "scan_before AS scan_value"
         )
         entries = stack([entries, carried])

@@ -37,7 +37,8 @@ def deliveries(weather: DataFrame, air: DataFrame, patience: str | None = None)
     ids = stack_labelled("topic", {"weather": weather, "air": air})
     if patience:
         timed = ids.withColumn("sent_at", to_instant(F.col("fetched_at")))
-        by_response = timed.withWatermark("sent_at", patience).groupBy("poll_id", "topic", "sent_at")
+        timed = timed.withWatermark("sent_at", patience)
+        by_response = timed.groupBy("poll_id", "topic", "sent_at")
     else:
         by_response = ids.groupBy("poll_id", "topic")
     totals = by_response.agg(F.count("*").alias("total")).drop("sent_at")
@@ -79,7 +80,8 @@ def due_responses(polls: DataFrame, overdue: Column) -> DataFrame:
 
     def outcome(feed: str, shared_from: str, problem: str, is_due: str) -> str:
         parts = [f"{shared_from}.{name}" for name in _SHARED] + [f"{feed}.{n}" for n in _OWN[:-1]]
-        return f"struct('{feed}' AS topic, {', '.join(parts)}, {problem} AS problem, {is_due} is_due)"
+        parts += [f"{problem} AS problem", f"({is_due}) AS is_due"]
+        return f"struct('{feed}' AS topic, {', '.join(parts)})"
 
     weather_problem = "if(weather_age = 'late', 'late', weather.problem)"
     air_problem = f"""CASE
@@ -90,7 +92,7 @@ def due_responses(polls: DataFrame, overdue: Column) -> DataFrame:
     outcomes = (
         outcome("weather", "weather", weather_problem, "weather_age IN ('new', 'late')"),
         outcome("air", "air", air_problem, f"isnotnull({air_problem})"),
-        outcome("air", "weather", "air.problem", f"({_is_usable('weather')} AND {_is_usable('air')})"),
+        outcome("air", "weather", "air.problem", " AND ".join(map(_is_usable, FEEDS))),
     )
     marked = polls.withColumn("overdue", overdue)
     responses = marked.selectExpr("poll_id", f"inline(array({', '.join(outcomes)}))")

@@ -2,7 +2,8 @@
 
 Spark's `percentile` gathers every distinct value of a group in one task's memory. Here values
 are counted in narrow bands first. The bands' running totals tell which of them hold the wanted
-ranks, and only those few are sorted. Keys and values must not be null.
+ranks. Only those few are divided again, into bands so fine that the doubles in one are a few
+million at most, and the wanted ones of these are sorted. Keys and values must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,8 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor of e, so that a band is about 0.4 percent of its values wide.
-_BAND_DENSITY = 256
+from skytally.session import materialize
+
+# Bands per factor of e. A band of the first level is about 0.4 percent of its values wide.
+_BAND_DENSITIES = {"band": 2**8, "fine_band": 2**30}
+# Lifts the logarithm of every positive double above zero.
+_LOG_OFFSET = 745
 
 # The ranks of the two middle values, which are one and the same in a group of odd size.
 MIDDLE = {"middle_low": "(size - 1) div 2", "middle_high": "size div 2"}
@@ -29,23 +34,28 @@ def values_at_ranks(
     A rank is a SQL expression of `size` and counts from 0 in ascending order. One that the group
     does not have gives null. With `weight`, a row counts as often as that column says.
     """
-    band = F.expr(f"nvl(floor(sign({value}) * log1p(abs(double({value}))) * {_BAND_DENSITY}), 0)")
+    place = f"sign({value}) * (ln(abs(double({value}))) + {_LOG_OFFSET})"
+    bands = {name: F.expr(f"nvl(floor({place} * {n}), 0)") for name, n in _BAND_DENSITIES.items()}
     copies = F.sum(weight) if weight else F.count("*")
-    tallies = rows.groupBy(*keys, value).agg(copies.alias("copies")).withColumn("band", band)
-
-    group = Window.partitionBy(*keys).orderBy("band")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        tallies.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"))
-        .withColumn("size", F.sum("in_band").over(whole_group))
-        .withColumn("below_band", F.sum("in_band").over(group) - F.col("in_band"))
-        .where(" OR ".join(_holds(rank, "below_band", "in_band") for rank in ranks.values()))
-    )
-
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
-    below = F.col("below_band") + F.sum("copies").over(in_band) - F.col("copies")
-    ranked = tallies.join(bands, [*keys, "band"]).withColumn("below", below)
+    tallies = materialize(rows.groupBy(*keys, value).agg(copies.alias("copies"))).withColumns(bands)
+
+    def wanted(parts: DataFrame, parents: list[str], part: str) -> DataFrame:
+        """The parts that hold a rank, with `below` moved on from their parent's start to theirs."""
+        siblings = Window.partitionBy(*parents).orderBy(part)
+        below = F.col("below") + F.sum("copies").over(siblings) - F.col("copies")
+        holds_any = " OR ".join(_holds(rank, "below", "copies") for rank in ranks.values())
+        return parts.withColumn("below", below).where(holds_any)
+
+    def totals(*levels: str) -> DataFrame:
+        return tallies.groupBy(*keys, *levels).agg(F.sum("copies").alias("copies"))
+
+    size = F.sum("copies").over(Window.partitionBy(*keys))
+    ranked = wanted(totals("band").withColumns({"size": size, "below": F.lit(0)}), keys, "band")
+    for parts, parents, part in (
+        (totals(*bands), [*keys, "band"], "fine_band"),
+        (tallies, [*keys, *bands], value),
+    ):
+        ranked = wanted(parts.join(ranked.drop("copies"), parents), parents, part)
     return ranked.groupBy(*keys, "size").agg(
         *(
             F.expr(f"max(if({_holds(rank, 'below', 'copies')}, {value}, NULL)) AS {name}")

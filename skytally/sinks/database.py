@@ -73,7 +73,8 @@ class DatabaseTable:
             stored = self._read_range(low, high).select("message_id")
             self._writer(rows.join(stored, "message_id", "anti")).mode("append").save()
         if windowed:
-            self._execute(_DELETE_REPLACED.format(table=self._options["dbtable"], low=low, high=high))
+            table = self._options["dbtable"]
+            self._execute(_DELETE_REPLACED.format(table=table, low=low, high=high))
 
     def read(self) -> DataFrame:
         """The whole table, read over several connections."""

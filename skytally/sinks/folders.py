@@ -202,8 +202,8 @@ class PartitionTable(ReplacingTable):
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partitions, by default of all."""
         current = self._current_folders()
-        wanted = current.keys() & (current if partitions is None else map(_partition_name, partitions))
-        return self.read_folders([current[name] for name in sorted(wanted)])
+        wanted = current if partitions is None else set(map(_partition_name, partitions))
+        return self.read_folders([folder for name, folder in current.items() if name in wanted])
 
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that hold rows."""
@@ -218,7 +218,7 @@ class PartitionTable(ReplacingTable):
     def superseded(self) -> list[str]:
         commits, current = self.commits(), set(self._current_folders().values())
         in_use = {*map(dirname, current), *commits[-1:]}
-        held = (f"{commit}/{name}" for commit in sorted(in_use) for name in self._subfolders(commit))
+        held = (f"{used}/{name}" for used in sorted(in_use) for name in self._subfolders(used))
         stale = [folder for folder in held if folder not in current]
         return [commit for commit in commits if commit not in in_use] + stale
 
@@ -240,7 +240,8 @@ class PartitionTable(ReplacingTable):
         holders = self._note(made - 1).get("partitions") if made else {}
         if holders is None:
             # Notes from before they listed partitions.
-            holders = {name: n for n in self._numbers() for name in self._subfolders(self._folder(n))}
+            folders = {number: self._folder(number) for number in self._numbers()}
+            holders = {name: n for n, path in folders.items() for name in self._subfolders(path)}
         return holders
 
     def _subfolders(self, commit: str) -> list[str]:

@@ -43,7 +43,9 @@ def with_neighbour_median(
     )
 
 
-def _surroundings(spots: DataFrame, stock: DataFrame, value: str, reach: float) -> Iterator[DataFrame]:
+def _surroundings(
+    spots: DataFrame, stock: DataFrame, value: str, reach: float
+) -> Iterator[DataFrame]:
     """The weighted values within reach of each `spot`, for those that each level finishes."""
     side = reach / _FIRST_TILES_PER_RADIUS
     spots = spots.withColumn("tile", F.lit(0))
@@ -67,7 +69,7 @@ def _surroundings(spots: DataFrame, stock: DataFrame, value: str, reach: float)
 
 
 def _split(spots: DataFrame, cube: Column) -> tuple[DataFrame, DataFrame]:
-    """Divide each `tile` by a grid. Gives the spots, and the tiles named after their lowest spot."""
+    """Divide each `tile` by a grid. Gives the spots, and the tiles, named by their lowest spot."""
     placed = spots.select("origin", "spot", F.col("tile").alias("parent"), cube.alias("cube"))
     tiles = materialize(
         placed.groupBy("parent", "cube").agg(

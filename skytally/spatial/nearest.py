@@ -81,8 +81,8 @@ def _best_in_crowds(origins: DataFrame, points: DataFrame, wanted: int, reach: f
     while True:
         pairs = materialize(pairs)
         seen = pairs.select("origin", F.inline("shown")).select(*_sighting())
-        ranked = top_rows(stack([*best, seen]).distinct(), ["origin"], ["distance_m", "other"], wanted)
-        ranked = materialize(ranked)
+        known = stack([*best, seen]).distinct()
+        ranked = materialize(top_rows(known, ["origin"], ["distance_m", "other"], wanted))
         best = [ranked.drop("position")]
         last = ranked.where(f"position = {wanted}")
         bars = last.selectExpr("origin", "struct(distance_m, other) AS bar")
@@ -92,7 +92,8 @@ def _best_in_crowds(origins: DataFrame, points: DataFrame, wanted: int, reach: f
             return best[0]
         side /= _REFINEMENT
         points = points.withColumns({"parent": F.col("block"), "block": geo.cube("at", side)})
-        pairs = lookup(unsettled, _blocks(points, wanted), ["parent"]).where(could_win(0)).drop("bar")
+        pairs = lookup(unsettled, _blocks(points, wanted), ["parent"])
+        pairs = pairs.where(could_win(0)).drop("bar")
 
 
 def _blocks(points: DataFrame, wanted: int) -> DataFrame:

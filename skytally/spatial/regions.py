@@ -65,7 +65,8 @@ def _cell_links(cells: DataFrame, spots: DataFrame, keys: Sequence[str], reach:
         side /= _REFINEMENT
         open_cells = doubts.selectExpr(*keys, "explode(array(one.cell, two.cell)) AS cell")
         spots = lookup(spots, open_cells.distinct(), [*keys, "cell"], "semi")
-        spots = materialize(spots.withColumns({"parent": F.col("cell"), "cell": geo.cube("at", side)}))
+        finer = {"parent": F.col("cell"), "cell": geo.cube("at", side)}
+        spots = materialize(spots.withColumns(finer))
         pairs = _finer_pairs(doubts, spots, keys)
 
 
@@ -78,5 +79,6 @@ def _finer_pairs(pairs: DataFrame, spots: DataFrame, keys: Sequence[str]) -> Dat
     blocks = spots.groupBy(*keys, "parent", "cell").agg(*extent)
     for end in ("one", "two"):
         parents = pairs.withColumn("parent", F.col(f"{end}.cell")).drop(end)
-        pairs = lookup(parents, blocks.selectExpr(*keys, "parent", f"{_BLOCK} {end}"), [*keys, "parent"])
+        children = blocks.selectExpr(*keys, "parent", f"{_BLOCK} AS {end}")
+        pairs = lookup(parents, children, [*keys, "parent"])
     return pairs

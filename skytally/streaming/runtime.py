@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.files import Files
-from skytally.session import session_settings
+from skytally.session import SPLIT_HOT_KEYS, session_settings
 
 _OPTIONS = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -106,7 +106,7 @@ class _Run:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Spark turns adaptive execution off for a stream with state. What the handler does
             # is plain batch work, and needs it to split hot keys.
-            with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            with session_settings(spark, {"spark.sql.adaptive.enabled": "true", **SPLIT_HOT_KEYS}):
                 self._handle(batch, f"{stream_id}/{number}")
 
 

@@ -266,7 +266,8 @@ def test_a_fuller_or_resent_summary_replaces_the_row_of_its_window(workspace, in
     for batch in (first, second):
         send(topic, *batch)
         load({"air": topic}, workspace, retries=0)
-    assert values(workspace.loaded_table("air").read(), "message_id") == [(2,), (3,), (4,), (6,), (8,)]
+    stored = workspace.loaded_table("air").read()
+    assert values(stored, "message_id") == [(2,), (3,), (4,), (6,), (8,)]
 
 
 def test_an_existing_table_gets_only_the_columns_it_has(spark, workspace):
@@ -317,7 +318,7 @@ def test_a_second_run_of_the_chain_adds_nothing(spark, workspace, tmp_path):
         (end_to_end_job, "responses"),
     ],
 )
-def test_two_runs_on_input_split_inside_a_window_equal_one(spark, workspace, tmp_path, query, stage):
+def test_two_runs_split_inside_a_window_equal_one(spark, workspace, tmp_path, query, stage):
     frame(spark, "cities", CITIES).write.parquet(str(tmp_path / "cities.parquet"))
     for n in (1, 2):
         bodies = (TIMED | weather_payload(280 + n), air_payload(pm2_5=n))
