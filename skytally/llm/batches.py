@@ -42,7 +42,8 @@ def split_words(texts: pa.Array) -> Words:
     blanks = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
     bounds = split.offsets.to_numpy()
     encoded = split.values.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds - blanks.searchsorted(bounds))
+    codes = encoded.indices.to_numpy()
+    return Words(encoded.dictionary, codes, bounds - blanks.searchsorted(bounds))
 
 
 def slices(batches: Batches, column: str = "text", size: int = _SLICE_BYTES) -> Iterator:

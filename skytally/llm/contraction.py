@@ -18,7 +18,7 @@ _LINKS_FOR_ONE_TASK = 2**19
 def connected_components(
     links: DataFrame, links_for_one_task: int = _LINKS_FOR_ONE_TASK, step: int = 0
 ) -> Stored:
-    """The `component`, named after one of its members, of each `node` in links of `one`, `other`."""
+    """The `component`, named after a member, of each `node` in links of `one` and `other`."""
     around = links.selectExpr("stack(4, one, one, one, other, other, one, other, other)")
     priority = F.xxhash64("neighbour", F.lit(step))
     by_node = around.toDF("node", "neighbour").groupBy("node")

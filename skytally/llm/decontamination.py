@@ -67,7 +67,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds | None = N
     doc_seeds = _seeds_of(corpus.select("doc", _tokens(F.col("text"))), "doc", seeds)
     hits = store(
         attach(doc_seeds, item_seeds, ["seed"])
-        .selectExpr("doc", "item", "position - offset AS shift", f"offset div {_STRETCH} AS stretch")
+        .selectExpr("doc", "item", "position - offset shift", f"offset div {_STRETCH} stretch")
         .distinct(),
         "hits",
     )

@@ -163,7 +163,7 @@ def _decoded(raw: str) -> str:
         return unescape(raw)
     except ValueError:
         # A reference with thousands of digits is too long to be read as a number.
-        return unescape(re.sub(r"&#[0-9]{99,};?", "�", raw))
+        return unescape(re.sub(r"&#[0-9]{99,};?", "\ufffd", raw))
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:

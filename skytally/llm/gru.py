@@ -133,7 +133,11 @@ class Network:
         return _Trace(embedded, carried, before, recalled, gates, states)
 
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        states: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability. With `slopes` to fill, also the loss's slope by state."""
         classes, members = np.divmod(targets.ravel(), self.fan_out)
@@ -215,7 +219,8 @@ class Trainer:
     def learn(self, units: np.ndarray) -> None:
         """Pass over whole documents, cut into lanes. The last lane wraps around to the start."""
         shape = (self._lanes, -(-len(units) // self._lanes))
-        targets, inputs = (np.resize(stream, shape).T.copy() for stream in (units, np.roll(units, 1)))
+        targets = np.resize(units, shape).T.copy()
+        inputs = np.resize(np.roll(units, 1), shape).T.copy()
         state = self.network.blank_state(self._lanes)
         for start in range(0, len(targets), self._window):
             window = slice(start, start + self._window)

@@ -67,7 +67,7 @@ class Vectorizer:
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """Centroid `k` belongs to `languages[k]` and gives feature `f` the weight `weights[rows[f], k]`.
+    """Centroid `k` belongs to `languages[k]` and weighs feature `f` by `weights[rows[f], k]`.
 
     `floors[language][size_class]` is the cosine below which a text is rejected.
     """

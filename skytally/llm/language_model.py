@@ -155,7 +155,8 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for words in map(_words_of, slices([batch])):
             tallies.append(pa.table({"word": words.distinct, "count": np.bincount(words.codes)}))
         by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
-        yield from by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+        totals = by_word.aggregate([("count", "sum")])
+        yield from totals.rename_columns(["word", "count"]).to_batches()
 
 
 def _choose_units(vocabulary: Stored, n_tokens: int, n_documents: int, n_units: int) -> Units:

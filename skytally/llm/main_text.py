@@ -8,7 +8,7 @@ and comments vary too, so parts that the markup declares as such, and lists of l
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from math import inf
 from operator import itemgetter
 from typing import NamedTuple
@@ -112,7 +112,8 @@ def _drop_furniture(root: Element) -> None:
 
     def remains(element: Element, in_article: bool) -> list[Element]:
         chars, link_chars, tags = contents[element]
-        is_frame = "main" in tags or ("h1" in tags and ("article" in tags or 2 * chars > page_chars))
+        has_body = "article" in tags or 2 * chars > page_chars
+        is_frame = "main" in tags or ("h1" in tags and has_body)
         if element.is_furniture and not is_frame:
             return list(_headings(element)) if in_article and "h1" in tags else []
         is_text = element.tag == "p" or not tags.isdisjoint(("article", "h1", "main"))
@@ -122,7 +123,8 @@ def _drop_furniture(root: Element) -> None:
         return [element]
 
     def prune(element: Element, in_article: bool) -> None:
-        element.children = [kept for child in element.children for kept in remains(child, in_article)]
+        kept = (remains(child, in_article) for child in element.children)
+        element.children = list(chain.from_iterable(kept))
 
     page_chars = measure(root).chars
     prune(root, False)

@@ -33,7 +33,8 @@ class Disclosure:
 
     `threshold` is the share of the entity's information from which it does. The two co-occur if
     at most `reach` characters lie between them, and must do so in `min_texts` different texts:
-    one text, however often it is copied, is no evidence. A generalised term keeps `stem` characters.
+    one text, however often it is copied, is no evidence. A generalised term keeps its first `stem`
+    characters.
     """
 
     threshold: float = 0.9
@@ -121,13 +122,17 @@ def _nearby_forms(terms: DataFrame, mentions: DataFrame, rules: Disclosure) -> D
 
     Both sides are cut into stretches of text, so a long list of addresses makes few pairs.
     """
-    reach, stretch = rules.reach, 2 * rules.reach + 1
+    reach, length = rules.reach, 2 * rules.reach + 1
+
+    def stretches(first: str, last: str) -> str:
+        return f"explode(sequence({first} div {length}, {last} div {length})) AS stretch"
+
     surroundings = mentions.selectExpr(
         "doc", "copies", "entity", f"start - {reach} AS low", f"end + {reach} AS high"
-    ).selectExpr("*", f"explode(sequence(low div {stretch}, high div {stretch})) AS stretch")
+    ).selectExpr("*", stretches("low", "high"))
     term = F.col("term")
     return (
-        terms.selectExpr("*", f"explode(sequence(start div {stretch}, end div {stretch})) AS stretch")
+        terms.selectExpr("*", stretches("start", "end"))
         .transform(lookup, surroundings, ["doc", "stretch"])
         .where("end >= low AND start <= high")
         .withColumn("form", F.explode(F.array(term, _generalised(term, rules))))
@@ -170,7 +175,8 @@ def _edited_text() -> Column:
         cut = f"substring(wide, 4 * {start} + 1, 4 * greatest({end} - {start}, 0))"
         return f"decode(X'0000FEFF' || {cut}, 'UTF-32')"
 
-    step = f"{piece('edit.covered', 'edit.start')} || if(edit.end > edit.covered, edit.replacement, '')"
+    replacement = "if(edit.end > edit.covered, edit.replacement, '')"
+    step = f"{piece('edit.covered', 'edit.start')} || {replacement}"
     rest = piece("array_max(edits.end)", "length(text)")
     edited = f"array_join(transform(edits, edit -> {step}), '') || {rest}"
     return F.expr(f"transform(array(encode(text, 'UTF-32')), wide -> {edited})[0]")

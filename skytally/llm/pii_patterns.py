@@ -59,7 +59,7 @@ KINDS = (
 
 
 def find_mentions(corpus: DataFrame) -> DataFrame:
-    """The `kind`, `start`, exclusive `end` and `entity` of each mention in rows of `doc` and `text`.
+    """The `kind`, `start`, exclusive `end` and `entity` of each mention in a `doc`'s `text`.
 
     Matches of a kind are leftmost and do not overlap, and one that fails its check is dropped
     without a retry. A repeated row gives its mentions once, with the number of its `copies`.

@@ -1,4 +1,4 @@
-"""The results that SQL can state, by brute force in DuckDB. The tests compare the queries to them."""
+"""The results that SQL can state, by brute force in DuckDB, for the tests to compare with."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (

@@ -99,7 +99,8 @@ class Merges:
             symbols.merge(*symbols.queue.pop())
         is_token = symbols.token != self.none
         lengths = np.add.reduceat(is_token, symbols.borders, dtype=np.int32)[:-1]
-        return pa.ListArray.from_arrays(bounds_of(lengths), symbols.token[is_token].astype(np.int32))
+        ids = symbols.token[is_token].astype(np.int32)
+        return pa.ListArray.from_arrays(bounds_of(lengths), ids)
 
 
 class _Symbols:

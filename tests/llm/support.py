@@ -21,7 +21,7 @@ ODD_DOCS = [
     (4, "a different text under the same id"),
     (None, "no id at all"),
     (None, "one  small\ntext"),
-    (-5, "Ünï 😀 ΟΔΟΣ 日本語 it's ﻿\x00 12"),
+    (-5, "Ünï 😀 ΟΔΟΣ 日本語\xa0it's \ufeff\x00 12"),
     (6, LONG_TEXT),
 ]
 

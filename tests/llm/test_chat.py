@@ -1,6 +1,7 @@
 """All turns here, and the attempts to forge one, are made up for the tests."""
 
 from hashlib import sha256
+from itertools import batched
 from random import Random
 
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def test_hostile_roles_and_texts_read_back_across_segments(spark):
     def noise() -> str:
         return "".join(random.choices(pieces, k=random.randrange(7)))
 
-    chats = [[(random.choice(["assistant", noise()]), noise()) for _ in range(40)] for _ in range(25)]
+    turns = ((random.choice(["assistant", noise()]), noise()) for _ in range(1000))
+    chats = list(batched(turns, 40))
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat, -9)]
     segments = formatted(spark, random.sample(rows, len(rows)), turns_per_segment=4)
     assert read_back(segments) == [digests(n, chat) for n, chat in enumerate(chats)]

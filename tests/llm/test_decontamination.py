@@ -23,7 +23,8 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
             ]
             allowed = 3 if width == 13 else 0 if width >= 8 else -1
             if starts := [start for differing, start in windows if differing <= allowed]:
-                expected.append((doc_id, item_id, min(windows)[0], min(starts), max(starts) + width))
+                extent = min(starts), max(starts) + width
+                expected.append((doc_id, item_id, min(windows)[0], *extent))
     return expected
 
 

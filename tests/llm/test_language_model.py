@@ -26,7 +26,8 @@ def test_the_gradient_matches_finite_differences(network):
         moved = replace(network, parameters=network.parameters + shift)
         return moved.gradient(stream[:-1], stream[1:], state)[0]
 
-    estimates = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(network.parameters)) * 1e-6]
+    steps = np.eye(len(network.parameters)) * 1e-6
+    estimates = [(loss(step) - loss(-step)) / 2e-6 for step in steps]
     assert network.gradient(stream[:-1], stream[1:], state)[1] == pytest.approx(estimates, abs=1e-7)
 
 
@@ -40,10 +41,8 @@ def test_the_factored_softmax_sums_to_one(network):
 def test_a_document_scores_the_same_in_any_windows_and_company(network, window):
     random = np.random.default_rng(2)
     docs = [np.append(random.integers(1, 9, size=length), END) for length in (0, 200, 6, 13, 0)]
-    alone = [
-        -network.gradient(np.roll(doc, 1)[:, None], doc[:, None], network.blank_state(1))[0] * len(doc)
-        for doc in docs
-    ]
+    lanes, blank = [doc[:, None] for doc in docs], network.blank_state(1)
+    alone = [-network.gradient(np.roll(lane, 1), lane, blank)[0] * len(lane) for lane in lanes]
     bounds = np.cumsum([0, *map(len, docs)])
     assert network.log_likelihoods(np.concatenate(docs), bounds, window) == pytest.approx(alone)
 
@@ -77,7 +76,7 @@ def test_counts_of_odd_rows_match_brute_force(spark, without_broadcasts):
 def test_word_order_is_learned_alike_under_any_partitioning(spark):
     random, cycle = Random(0), "red green blue cyan pink grey".split() * 9
     docs = documents(spark, ((n, " ".join(cycle[n % 6 :])) for n in range(300)))
-    tests = documents(spark, [(0, " ".join(cycle)), (1, " ".join(random.sample(cycle, len(cycle))))])
+    tests = documents(spark, enumerate(map(" ".join, [cycle, random.sample(cycle, len(cycle))])))
     training = Training(shard_tokens=6000)
     model, other = (fit_language_model(rows, training) for rows in (docs, docs.repartition(5)))
     assert np.array_equal(model.network.parameters, other.network.parameters)

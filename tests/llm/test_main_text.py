@@ -103,7 +103,7 @@ def test_near_copies_of_one_article_are_not_template():
         ("<article><section><p>one</section><section><p>two</section></article>", "one\ntwo"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
         ("<div>x" * 3000, "\n".join("x" * 3000)),
-        ("<p>a&#" + "1" * 5000 + ";<a href='never closed", "a�"),
+        ("<p>a&#" + "1" * 5000 + ";<a href='never closed", "a\ufffd"),
     ],
     ids=range(8),
 )

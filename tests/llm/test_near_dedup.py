@@ -46,7 +46,7 @@ def test_chains_borderline_pairs_and_odd_rows_match_brute_force(spark, without_b
     random = Random(0)
     story, base = random_words(random, 400), random_words(random, 120)
     texts = [story[start : start + 60] for start in range(0, 340, 4)]
-    texts += [edited(random, half, 1) for half in (base, edited(random, base, 3)) for _ in range(15)]
+    texts += [edited(random, half, 1) for half in [base, edited(random, base, 3)] * 15]
     for length in (7, 34, 304):
         words = random_words(random, length + (length - 4) // 3 + 1)
         texts += [words[:length], words[:-1]]

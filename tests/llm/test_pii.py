@@ -45,7 +45,8 @@ def test_patterns_match_plain_regular_expressions(spark):
     random = Random(0)
     pieces = [*"  ..--+@()aé😀\n07", "255", "256", "1.2.", "a@b.c", "+1 555 010 0199", CARD, "_x"]
     texts = ["".join(random.choices(pieces, k=25)) for _ in range(400)]
-    found = {row["doc_id"]: spans_of(row) for row in rows_of(sanitise(documents(spark, enumerate(texts))))}
+    sanitised = sanitise(documents(spark, enumerate(texts)))
+    found = {row["doc_id"]: spans_of(row) for row in rows_of(sanitised)}
     expected = dict(enumerate(map(brute_force, texts)))
     assert {span[0] for spans in expected.values() for span in spans} == set(RULES)
     assert {n: [s for s in spans if s[0] in RULES] for n, spans in found.items()} == expected
@@ -60,7 +61,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, without_b
         *["Write to Qandor at q@mail.example"] * 3,
         *(f"Write to the mail example z in 941{n + 10}, it is at the door" for n in range(30)),
     ]
-    found = [text for _, text in values(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")]
+    sanitised = sanitise(documents(spark, enumerate(texts)))
+    found = [text for _, text in values(sanitised, "doc_id", "text")]
     assert found[:4] == [
         "Write to [REMOVED] in 941* at [EMAIL]",
         f"[EMAIL] is [REMOVED], 941*{far} [REMOVED] remote",
@@ -71,11 +73,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, without_b
 
 
 def test_odd_rows_overlapping_kinds_and_long_runs(spark):
+    runs = "1" * 200_000 + "a" * 200_000
     edits = [
-        (None, "﻿😀 10.0.0.1@b.example!", "﻿😀 [EMAIL]!"),
+        (None, "\ufeff😀 10.0.0.1@b.example!", "\ufeff😀 [EMAIL]!"),
         (4, f"é {CARD}", "é [CARD]"),
         (4, f"é {CARD}", "é [CARD]"),
-        (7, "1" * 200_000 + "a" * 200_000 + " @. 1.2.3.4", "1" * 200_000 + "a" * 200_000 + " @. [IP]"),
+        (7, f"{runs} @. 1.2.3.4", f"{runs} @. [IP]"),
         (8, " ü ".join(f"u{n}@b.example" for n in range(5000)), " ü ".join(["[EMAIL]"] * 5000)),
     ]
     found = sanitise(documents(spark, ODD_DOCS + [edit[:2] for edit in edits]))
