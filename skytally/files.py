@@ -24,6 +24,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, which other libraries would guess differently."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
