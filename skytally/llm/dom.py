@@ -49,16 +49,21 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as `has-sidebar` say what an element holds or is about, not what it is.
 _QUALIFYING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # As in browsers, elements beyond this depth do not nest further. Their text is kept.
 _DEEPEST = 128
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, with its place in the page."""
+    """A run of text between block boundaries, with its place in the page.
+
+    `chars` and `link_chars` leave out mere separators, such as the bars between a menu's links.
+    """
 
     number: int
     text: str
+    chars: int
     link_chars: int
 
 
@@ -111,20 +116,22 @@ class _Builder:
         self.root = Element("body", "body")
         self._open = [_Open("body", self.root, 0, False, False)]
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._chars = self._link_chars = 0
         self._n_blocks = 0
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].unseen:
             self._pieces.append(text := _decoded(raw))
-            if self._open[-1].in_link:
-                self._link_chars += len(text.strip())
+            if _WORD_CHARACTER.search(text):
+                self._chars += len(text)
+                self._link_chars += len(text) * self._open[-1].in_link
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._open[-1].block.blocks.append(Block(self._n_blocks, text, self._link_chars))
+            block = Block(self._n_blocks, text, max(self._chars, 1), self._link_chars)
+            self._open[-1].block.blocks.append(block)
             self._n_blocks += 1
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._chars, self._link_chars = [], 0, 0
 
     def open(self, tag: str, attributes: str) -> None:
         label, is_furniture, is_hidden = _describe(tag, attributes)
@@ -173,7 +180,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     values = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, own_id = values.get("class", ""), values.get("id", "")
     names = _QUALIFYING_CLASS.sub("", f"{classes} {own_id} {values.get('role', '')}")
-    words = map(str.lower, _NAME_PART.findall(names))
+    words = set(map(str.lower, _NAME_PART.findall(names)))
+    if tag in HEADINGS or tag in ("th", "tr"):
+        words.discard("header")
     return (
         ".".join([tag, *_NAME_PART.findall(classes.partition(" ")[0] or own_id)]),
         tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),

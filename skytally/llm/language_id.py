@@ -82,7 +82,7 @@ class LanguageClassifier:
         """The language, its cosine, whether the text is rejected, and its size class."""
         features, weights = self.vectorizer.vector(text)
         if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, True, 0
+            return UNDETERMINED, 0.0, not len(features), 0
         cosines = weights @ self.weights.take(self.rows[features], axis=0)
         nearest, size_class = cosines.argmax(), len(features).bit_length()
         language, cosine = self.languages[nearest], min(round(float(cosines[nearest]), 6), 1.0)
@@ -137,10 +137,10 @@ def fit_language_classifier(
 def identify_languages(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `lang_pred`, its cosine `score`, and `rejected`.
 
-    Only the text counts, and all of it. If it is null or has no letter, or nothing was learned, it
-    is `und` with a score of 0 and rejected. Any other text gets its nearest language even if it is
-    rejected, and of tied ones the first by name. Null and repeated ids pass through, other columns
-    are ignored, and an empty table gives an empty result.
+    Only the text counts, and all of it. If it is null or has no letter, it is `und` with a score of
+    0 and rejected. Any other text gets its nearest language even if it is rejected, and of tied
+    ones the first by name; if nothing was learned, it is `und` but not rejected. Null and repeated
+    ids pass through, other columns are ignored, and an empty table gives an empty result.
     """
     return _classified(docs, classifier).select("doc.doc_id", "lang_pred", "score", "rejected")
 

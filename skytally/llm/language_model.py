@@ -80,6 +80,7 @@ class LanguageModel:
 
     vocabulary: Stored
     n_tokens: int
+    n_distinct: int
     n_documents: int
     common_from: int
     units: Units
@@ -91,10 +92,10 @@ def fit_language_model(docs: DataFrame, training: Training | None = None) -> Lan
     training, corpus = training or Training(), texts(docs)
     counts = corpus.select("text").mapInArrow(_count_words, "word string, count bigint")
     vocabulary = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    n_tokens, n_documents = vocabulary.rows.selectExpr(
-        "nvl(sum(count), 0)", f"nvl(sum(count) FILTER (WHERE word = '{_END_TOKEN}'), 0)"
+    n_tokens, n_distinct, n_documents = vocabulary.rows.selectExpr(
+        "nvl(sum(count), 0)", "count(*)", f"nvl(sum(count) FILTER (WHERE word = '{_END_TOKEN}'), 0)"
     ).first()
-    units = _choose_units(vocabulary, n_tokens, n_documents, training.fan_out**2)
+    units = _choose_units(vocabulary, n_tokens + n_distinct, n_documents, training.fan_out**2)
     network = Network.untrained(units.masses.reshape(training.fan_out, -1), training.hidden)
 
     drawn = corpus.select("text", F.xxhash64("doc_id", "text").alias("draw"))
@@ -103,7 +104,7 @@ def fit_language_model(docs: DataFrame, training: Training | None = None) -> Lan
         phase = drawn.where(F.pmod("draw", F.lit(lots)).between(first, first + share - 1))
         network = _train(network, units, phase, n_tokens * share // lots + 1, training)
     common_from = ceil(n_tokens / training.common_words)
-    return LanguageModel(vocabulary, n_tokens, n_documents, common_from, units, network)
+    return LanguageModel(vocabulary, n_tokens, n_distinct, n_documents, common_from, units, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,7 +134,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
     numerators = F.expr("common_logs + nvl(rare_logs, 0)") + log10(model.n_documents + 1)
-    denominator = log10(model.n_tokens + model.vocabulary.count + 1)
+    denominator = log10(model.n_tokens + model.n_distinct + 1)
     unknown_ends = int(model.n_documents == 0)
     return drafts.join(rare, "row", "left").select(
         "doc_id",
@@ -159,7 +160,7 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield from totals.rename_columns(["word", "count"]).to_batches()
 
 
-def _choose_units(vocabulary: Stored, n_tokens: int, n_documents: int, n_units: int) -> Units:
+def _choose_units(vocabulary: Stored, total_mass: int, n_documents: int, n_units: int) -> Units:
     """Give half of the units to the most frequent words, and the rest to frequent endings."""
 
     def heaviest(masses: DataFrame, limit: int) -> tuple[list[str], list[int]]:
@@ -177,7 +178,7 @@ def _choose_units(vocabulary: Stored, n_tokens: int, n_documents: int, n_units:
     )
     endings, ending_masses = heaviest(by_ending, n_units - len(words) - 2)
     masses = [n_documents + 1, *word_masses, *ending_masses]
-    total = n_tokens + max(vocabulary.count, 1) + len(endings) + 1
+    total = max(total_mass, 1) + len(endings) + 1
     masses = np.pad([*masses, total - sum(masses)], (0, n_units - len(masses) - 1))
     return Units(pa.array(words, pa.string()), pa.array(endings, pa.string()), masses)
 

@@ -22,13 +22,15 @@ from skytally.llm.batches import Batches, slices
 from skytally.llm.corpus import or_empty
 from skytally.llm.dom import HEADINGS, Block, Element, parse_html
 from skytally.llm.staging import attach, store
-from skytally.llm.wrapper import PROSE, Part, Slot, induce_wrapper
+from skytally.llm.wrapper import PROSE, PROSE_TAGS, Part, Slot, induce_wrapper
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*+:)?//)?(?:[^/?#@]*+@)?([^/?#:]*)"
 _MOST_LINK_TEXT = 0.8
 # The share of a region's text from which one of its parts is taken for the article.
 _DOMINANT_SHARE = 0.5
 _SHARE_WITH_HEADLINE = 0.2
+# Below a headline, a part with this share of the dominant one's text belongs to the article too.
+_SHARE_OF_A_SEQUEL = 0.2
 
 
 def extract_main_text(
@@ -104,7 +106,7 @@ def _drop_furniture(root: Element) -> None:
     def measure(element: Element) -> _Contents:
         inner = [measure(child) for child in element.children]
         contents[element] = _Contents(
-            sum(len(block.text) for block in element.blocks) + sum(item.chars for item in inner),
+            sum(item.chars for item in (*element.blocks, *inner)),
             sum(item.link_chars for item in (*element.blocks, *inner)),
             frozenset([element.tag]).union(*(item.tags for item in inner)),
         )
@@ -116,8 +118,9 @@ def _drop_furniture(root: Element) -> None:
         is_frame = "main" in tags or ("h1" in tags and has_body)
         if element.is_furniture and not is_frame:
             return list(_headings(element)) if in_article and "h1" in tags else []
-        is_text = element.tag == "p" or not tags.isdisjoint(("article", "h1", "main"))
-        if not chars or (link_chars > _MOST_LINK_TEXT * chars and not is_text and "p" not in tags):
+        is_line = not element.children and element.tag in (*PROSE_TAGS, "td", "th")
+        may_be_menu = not is_line and tags.isdisjoint(("article", "h1", "main"))
+        if not chars or (may_be_menu and link_chars > _MOST_LINK_TEXT * chars):
             return []
         prune(element, in_article or element.tag in ("article", "main"))
         return [element]
@@ -175,15 +178,18 @@ def _is_structured(part: Part) -> bool:
 
 
 def _article(page: Part, headlines: set[Block], weights: _Weights) -> set[Block]:
-    """The varying blocks of the region that dominates the page, and of a headline above it."""
+    """The varying blocks of the region that dominates the page, with a headline and lead above."""
     titled = [part for part in page.walk() if not headlines.isdisjoint(part.varying_blocks())]
-    region = page
+    region, passed = page, []
     while region.tag != "article" and (inner := _dominant_child(region, titled, weights)):
+        passed += (child for child in region.children if child.tag in PROSE_TAGS)
         region = inner
     blocks = _varying_text(region) - _appended_records(region, weights)
     if blocks and headlines.isdisjoint(blocks):
         first = min(blocks)
-        blocks.update(block for part in titled for block in part.varying_blocks() if block < first)
+        above = {line for part in titled + passed for line in _varying_text(part) if line < first}
+        headline = max(above & headlines, default=first)
+        blocks.update(block for block in above if block >= headline)
     return blocks
 
 
@@ -217,17 +223,34 @@ def _dominant_child(region: Part, titled: list[Part], weights: _Weights) -> Part
         has_body = sum(len(part.blocks) for part in inside) > 1 and share >= _SHARE_WITH_HEADLINE
         return has_headline and (is_declared or has_body), is_declared, share
 
-    boxes = [child for child in region.children if child.label != PROSE and weights.own[child]]
+    boxes = [box for box in region.children if box.tag not in PROSE_TAGS and weights.own[box]]
     if not boxes:
         return None
     best = max(boxes, key=claim)
     has_headline, is_declared, share = claim(best)
     if is_declared and (has_headline or not titled or share >= _SHARE_WITH_HEADLINE):
         return best
-    is_one_of_a_kind = all(box is best or box.label != best.label for box in boxes)
-    stands_alone = is_one_of_a_kind or (best.label in ("div", "td", "tr") and best.children)
-    runs_beside = any(child.label == PROSE and len(child.blocks) > 2 for child in region.children)
-    is_unclosed = best.label == region.label and region.varying_blocks()
-    if runs_beside or is_unclosed or not stands_alone:
-        return None
-    return best if has_headline or share >= _DOMINANT_SHARE else None
+
+    if has_headline or share >= _DOMINANT_SHARE:
+        return None if _text_goes_on(region, best, titled, weights) else best
+    return None
+
+
+def _text_goes_on(region: Part, best: Part, titled: list[Part], weights: _Weights) -> bool:
+    """Whether the region holds more of the same text beside its `best` child."""
+    others = [child for child in region.children if weights.own[child] and child is not best]
+    heads = [child for child in others if not set(child.walk()).isdisjoint(titled)]
+    is_plain_frame = best.label in ("div", "td", "tr") and best.children
+    start = min(_varying_text(best))
+
+    def is_sequel(other: Part) -> bool:
+        if other.tag in PROSE_TAGS:
+            lines = _varying_text(other)
+            return len(lines) > 2 or (bool(heads) and max(lines) > start)
+        if other.label == best.label and not is_plain_frame:
+            return True
+        is_weighty = weights.usual(other) >= _SHARE_OF_A_SEQUEL * weights.usual(best)
+        return bool(heads) and other not in heads and is_weighty and not _is_structured(other)
+
+    was_never_closed = best.label == region.label and bool(region.varying_blocks())
+    return was_never_closed or any(map(is_sequel, others))

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytally.operators.joins import lookup
-from skytally.session import scratch_folder, session_settings
+from skytally.session import SPLIT_HOT_KEYS, scratch_folder, session_settings
 
 BROADCAST_SETTING = "spark.skytally.broadcastBytes"
 _BROADCAST_BYTES = 16 * 2**20
 _BYTES_PER_FIELD = 8
-_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> Stored:
         for number, field in enumerate(rows.schema)
     )
     written = Observation()
-    with session_settings(spark, _SPLIT_HOT_KEYS):
+    with session_settings(spark, SPLIT_HOT_KEYS):
         rows.observe(written, F.count("*").alias("count"), *sizes).write.parquet(path)
     totals = written.get
     sizes = {name: totals[f"size_{number}"] or 0 for number, name in enumerate(rows.columns)}

@@ -15,8 +15,8 @@ from typing import NamedTuple
 from skytally.llm.dom import HEADINGS, Block, Element
 
 PROSE = "prose"
+PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 # More siblings of one label than this are repeats of one part.
 _MOST_DISTINCT_SIBLINGS = 8
 _PAGES_PER_VARIANT = 4
@@ -151,4 +151,4 @@ def _absorb(slot: Slot, part: Part, match: _Match | None) -> None:
 
 
 def _label(element: Element) -> str:
-    return PROSE if element.label in _PROSE_TAGS else element.label
+    return PROSE if element.label in PROSE_TAGS else element.label

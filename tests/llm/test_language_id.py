@@ -63,6 +63,6 @@ def test_the_classifier_does_not_depend_on_partitioning(training, classifier):
     assert np.array_equal(other.weights, classifier.weights)
 
 
-def test_without_labels_nothing_is_identified(spark):
+def test_without_labels_nothing_is_identified_or_held_to_be_foreign(spark):
     classifier = fit_language_classifier(frame(spark, LABELLED, []))
-    assert classifier.classify("some text")[:3] == ("und", 0, True)
+    assert classifier.classify("some text")[:3] == ("und", 0, False)

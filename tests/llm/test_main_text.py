@@ -101,11 +101,17 @@ def test_near_copies_of_one_article_are_not_template():
         ("<script>'</p><p>no'</SCRIPT ><!-- <p>no --><p title='>'>1 < 2<style>no", "1 < 2"),
         ("<p>a<span hidden>no</span><button>no</button> b</p><p style='display: none'>no", "a b"),
         ("<article><section><p>one</section><section><p>two</section></article>", "one\ntwo"),
+        ("<div><p class=x>a long lead</p><p class=y>rest</p></div>", "a long lead\nrest"),
+        ("<h1>T</h1><p class=x>lead</p><div><p>the long body</div>", "T\nlead\nthe long body"),
+        ("<h1>T</h1><div id=x><p>first half</div><div id=y><p>more</div>", "T\nfirst half\nmore"),
+        ("<h1>T</h1><table><tr><td>a long table</table><p>end", "T\na long table\nend"),
+        ("<article><h2 class=header><a href=#>T</a></h2><p>text</article>", "T\ntext"),
+        ("<div><a href=/>A</a> | <a href=/>B</a></div><p>a<p>b<p>***", "a\nb\n***"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
         ("<div>x" * 3000, "\n".join("x" * 3000)),
         ("<p>a&#" + "1" * 5000 + ";<a href='never closed", "a\ufffd"),
     ],
-    ids=range(8),
+    ids=lambda text: ascii(text[:20]),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_texts([html]) == [text]
