@@ -5,10 +5,11 @@ sketches agrees. A pair is linked only if the sketches' estimate allows it and t
 it. No bucket is capped, yet a group of near copies is not compared pair by pair:
 
 1. Each node is tried against two hubs of its buckets. That joins most groups in linear time.
-2. A bucket that now lies within one component is done. In a crowded one that does not, each node
-   counts its shingles that occur in other components at all. That bounds its overlap with any of
-   their nodes, and dismisses the documents that merely share a passage.
-3. The remaining pairs from different components are all tried, spread over many tasks.
+2. A bucket that now lies within one component is done. The nodes of crowded buckets that do not are
+   regrouped by their rarest shingles, with the prefix and position filters of Xiao et al. (2008).
+   These lose no link, and dismiss the documents that merely share a passage.
+3. The remaining pairs from different components are tried. A large bucket is cut into lanes, which
+   are taken in growing waves, so a node that has found its way into a group does not try the rest.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from skytally.operators.joins import lookup
 
 _DEVIATIONS_OF_DOUBT = 5
 _MEMBERS_PER_LANE = 256
+_WAVE_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -128,10 +130,18 @@ def _components(corpus: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     unsettled = store(_unsettled(members, components), "unsettled")
     if not unsettled.count:
         return components
-    bridges = confirm(_crossing_pairs(_with_reach(unsettled.rows, texts.rows, similarity)))
-    if not bridges.count:
-        return components
-    return connected_components(bridges.rows.union(components.rows))
+    is_crowded = F.col("crowd") >= similarity.crowded
+    sparse = unsettled.rows.where(~is_crowded).withColumn("overlap", F.col("size"))
+    regrouped = _by_rarest_shingles(unsettled.rows.where(is_crowded), texts.rows, similarity)
+    contenders = store(_in_lanes(regrouped.union(sparse[regrouped.columns]), similarity), "lanes")
+    [lanes] = contenders.rows.selectExpr("nvl(max(lanes), 0)").first()
+    wave = range(1)
+    while wave.start < lanes:
+        pairs = store(_crossing_pairs(contenders.rows, components, wave), "pairs")
+        if pairs.count and (bridges := confirm(pairs.rows)).count:
+            components = connected_components(bridges.rows.union(components.rows))
+        wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
+    return components
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -156,27 +166,38 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
         F.min(F.struct("size", "node")).alias("smallest"),
     )
     familiarity = F.struct(F.col("central.node") != F.col("node"), "meetings", "central")
+    most_familiar = F.max_by("central.node", familiarity)
     return (
         attach(members, store(hubs, "hubs"), ["bucket"])
         .groupBy("node", "central")
         .agg(F.count("*").alias("meetings"), F.min("smallest").alias("smallest"))
         .groupBy("node")
-        .agg(F.array(F.max_by("central.node", familiarity), F.min("smallest")["node"]).alias("hubs"))
+        .agg(F.array(most_familiar, F.min("smallest")["node"]).alias("hubs"))
         .select(F.explode("hubs").alias("one"), F.col("node").alias("other"))
     )
 
 
+def _placed(
+    rows: DataFrame, components: Stored, node: str = "node", name: str = "component"
+) -> DataFrame:
+    """Add the component of a column of nodes. A node without links is its own."""
+    labelled = attach(rows, components.select(**{node: "node", name: "component"}), [node], "left")
+    return labelled.withColumn(name, F.nvl(name, node))
+
+
 def _unsettled(members: DataFrame, components: Stored) -> DataFrame:
     """The members, with their `component`, of the buckets that hold several components."""
-    placed = attach(members, components, ["node"], "left")
-    placed = placed.withColumn("component", F.nvl("component", "node"))
+    placed = _placed(members, components)
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = placed.groupBy("bucket").agg(is_mixed).where("is_mixed")
     return lookup(placed, mixed, ["bucket"], "left_semi")
 
 
-def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `reach`, the size of the largest possible partner, and drop members that have none."""
+def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each node into the `bucket` of every shingle that can be the rarest of a crossing link.
+
+    If it is, the node shares at most that shingle and its more common ones: its `overlap` there.
+    """
     width = similarity.width
 
     def explode_sets(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -184,39 +205,56 @@ def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
             sets = [shingles(text.as_py(), width).view(np.int64) for text in part["text"]]
             owners = np.repeat(np.arange(len(sets)), [len(hashes) for hashes in sets])
             found = pa.array(np.concatenate(sets))
-            yield part.select(["node", "component"]).take(owners).append_column("shingle", found)
+            yield part.drop_columns("text").take(owners).append_column("bucket", found)
 
-    is_crowded = F.col("crowd") >= similarity.crowded
-    crowded = members.where(is_crowded).select("node", "component").distinct()
-    held = texts.join(crowded, "node").mapInArrow(
-        explode_sets, "node bigint, component bigint, shingle bigint"
-    )
+    nodes = members.select("node", "component", "size").distinct()
+    schema = "node bigint, component bigint, size bigint, bucket bigint"
+    held = nodes.join(texts, "node").mapInArrow(explode_sets, schema)
     crosses = (F.min("component") != F.max("component")).alias("crosses")
-    crossing = held.groupBy("shingle").agg(crosses).where("crosses").select("shingle")
-    overlaps = attach(held, store(crossing, "crossing"), ["shingle"]).groupBy("node").count()
-    overlap = F.when(is_crowded, F.nvl("count", F.lit(0))).otherwise(F.col("size"))
-    return (
-        attach(members, store(overlaps, "overlaps"), ["node"], "left")
-        .where(100 * overlap >= similarity.percent * F.col("size"))
-        .withColumn("reach", similarity.largest_partner(F.col("size"), overlap))
+    crossing = held.groupBy("bucket").agg(F.count("*").alias("holders"), crosses).where("crosses")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    prefixes = (
+        attach(held, store(crossing.drop("crosses"), "crossing"), ["bucket"])
+        .withColumn("overlap", F.row_number().over(commonest_first).cast("long"))
+        .where(f"100 * overlap >= {similarity.percent} * size")
     )
+    return store(prefixes.drop("holders"), "prefixes").rows
 
 
-def _crossing_pairs(members: DataFrame) -> DataFrame:
-    """The pairs of a bucket that lie in different components and within each other's reach.
+def _in_lanes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's `reach`, the size of the largest partner that its `overlap` allows.
 
-    Only members outside the bucket's main component look for partners, in one lane at a time.
+    Members that reach no one go. The others get their bucket's `main` component and its `lanes`.
     """
-    buckets = members.groupBy("bucket").agg(
-        F.min("size").alias("least_size"),
-        F.max_by("component", "centrality").alias("main"),
-        F.ceil(F.count("*") / _MEMBERS_PER_LANE).alias("lanes"),
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(F.min("size").alias("size"), F.count("*").alias("count"))
+        .groupBy("bucket")
+        .agg(
+            F.min("size").alias("least_size"),
+            F.max_by("component", "count").alias("main"),
+            F.ceil(F.sum("count") / _MEMBERS_PER_LANE).alias("lanes"),
+        )
+    )
+    return (
+        lookup(members, buckets, ["bucket"])
+        .withColumn("reach", similarity.largest_partner(F.col("size"), F.col("overlap")))
+        .where("reach >= least_size")
+        .select("bucket", "node", "size", "reach", "main", "lanes")
     )
-    members = attach(members, store(buckets, "limits"), ["bucket"]).where("reach >= least_size")
+
+
+def _crossing_pairs(members: DataFrame, components: Stored, wave: range) -> DataFrame:
+    """The pairs in a `wave` of lanes that lie in different components and reach each other.
+
+    Every member is a host in one lane. Only those outside the main component visit the lanes.
+    """
+    members = _placed(_placed(members, components, "main", "main_component"), components)
     member = "struct(node, component, size, reach)"
     hosts = members.selectExpr("bucket", "pmod(xxhash64(node), lanes) AS lane", f"{member} AS host")
-    guests = members.where("component != main").selectExpr(
-        "bucket", "explode(sequence(0, lanes - 1)) AS lane", f"{member} AS guest"
+    visited = f"sequence({wave.start}, least(lanes, {wave.stop}) - 1)"
+    guests = members.where(f"component != main_component AND lanes > {wave.start}").selectExpr(
+        "bucket", f"explode({visited}) AS lane", f"{member} AS guest"
     )
     return (
         hosts.join(guests, ["bucket", "lane"])
