@@ -1,7 +1,8 @@
 """Rounding and means whose results do not depend on the order or partitioning of rows.
 
 Readings are decimal numbers that arrive as doubles. Each counts as the shortest decimal that
-gives its double, to 18 places, and these are summed exactly.
+gives its double, to 18 places. Groups of its digits are summed as integers, which add up exactly
+and much faster than Spark's decimal type.
 
 Where an operand is a string, it is a column name or a SQL expression.
 """
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 _DECIMAL = "decimal(37, 18)"
 _DECIMAL_LIMIT = "1e19D"
-_BILLION = 10**9
 
 # Multiplying by this splits a double into two halves whose products with 100 are exact.
 _SPLITTER = 2**27 + 1
@@ -60,26 +60,28 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     With `places` it is rounded, halves to even. Means of two readings are ties half of the
     time, and a sum of doubles would decide those by noise.
 
-    A value's whole billions and its remainder have a sum each, so that neither overflows. A value
-    from 1e19 up fits no decimal. It is summed as a double, apart from the rest of its group.
+    A value from 1e19 up fits no decimal. It is summed as a double, apart from the others.
     """
-    count = f"greatest(count({value}), 1)"
-    own_billions = f"nvl({_decimal(value)} div {_BILLION}, 0)"
-    billions = f"try_sum(if(abs({value}) < {_BILLION}, 0, {own_billions}))"
-    huge = f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0, {value}))"
-    rest = (
-        f"(try_cast(try_sum({_below_a_billion(value)}) AS {_DECIMAL})"
-        f" + try_cast({billions} % {count} * {_BILLION}BD AS decimal(19)))"
+    sums = [f"try_sum({digits}) AS {name}" for name, digits in _digit_groups(value).items()]
+    sums.append(f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0D, {value})) AS huge")
+    sums.append(f"greatest(count({value}), 1L) AS n")
+    # Billions are divided first, so that what remains of any sum fits a decimal.
+    fractions = (
+        f"cast(cast(s.to_place_{last} AS decimal(19)) * 1e-{last}BD AS decimal(19, {last})) + "
+        for last in (18, 12, 6)
     )
+    rest = f"({''.join(fractions)}try_cast(s.billions % s.n * 1e9BD + s.units AS decimal(19)))"
     if places is None:
-        mean_of_rest = f"{rest} / {count}"
+        mean_of_rest = f"{rest} / s.n"
     else:
         # What is left over after the whole half steps only tells on which side of a tie we are.
-        half_step = f"({count} * 5e-{places + 1}BD)"
+        half_step = f"(s.n * 5e-{places + 1}BD)"
         steps = f"rint({rest} div {half_step} / 2 + sign({rest} % {half_step}) / 4)"
         mean_of_rest = f"bigint({steps}) * 1e-{places}BD"
-    whole = f"cast({billions} div {count} * {_BILLION}BD AS decimal(19))"
-    return F.expr(f"double({whole} + cast({mean_of_rest} AS decimal(28, 18))) + {huge} / {count}")
+    whole = "cast(s.billions div s.n * 1e9BD AS decimal(19))"
+    mean = f"double({whole} + cast({mean_of_rest} AS decimal(28, 18))) + s.huge / s.n"
+    # The lambda names the sums, which keeps the plan from repeating them at each use.
+    return F.expr(f"transform(array(struct({', '.join(sums)})), s -> {mean})[0]")
 
 
 def deviation(value: str) -> Column:
@@ -91,13 +93,21 @@ def _decimal(value: str) -> str:
     return f"try_cast(double({value}) AS {_DECIMAL})"
 
 
-def _below_a_billion(value: str) -> str:
-    """A value's decimal less its whole billions, or 0 if it has none.
+def _digit_groups(value: str) -> dict[str, str]:
+    """A value's billions, its units below a billion, and its places in sixes, all with its sign.
 
-    Casting goes through text. Whole millionths give the same decimal without that detour.
+    Casting to a decimal goes through text. Whole millionths give the same digits without that.
     """
-    millionths = f"rint(({value}) * 1e6D)"
-    is_short = f"abs({value}) < {_BILLION} AND {millionths} / 1e6D = ({value})"
-    short = f"cast(bigint({millionths}) AS decimal(15)) * 1e-6BD"
-    remainder = f"nvl({_decimal(value)} % {_BILLION}, 0)"
-    return f"cast(if({is_short}, {short}, {remainder}) AS decimal(27, 18))"
+    decimal, millionths = _decimal(value), f"rint(({value}) * 1e6D)"
+    is_short = f"{millionths} % 1e15D / 1e6D = ({value})"
+    short_and_long = {
+        "billions": ("0L", "div 1e9BD"),
+        "units": (f"bigint({value})", "% 1e9BD div 1BD"),
+        "to_place_6": (f"bigint({millionths}) % 1000000L", "% 1BD div 1e-6BD"),
+        "to_place_12": ("0L", "% 1e-6BD div 1e-12BD"),
+        "to_place_18": ("0L", "% 1e-12BD div 1e-18BD"),
+    }
+    return {
+        name: f"if({is_short}, {short}, coalesce({decimal} {long}, 0L))"
+        for name, (short, long) in short_and_long.items()
+    }
