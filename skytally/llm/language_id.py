@@ -9,6 +9,7 @@ on a sample, of at most `sample_per_language` texts.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
@@ -33,6 +34,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _MARK, _LETTER = 1, 2
 _ABOVE_ALL_LETTERS = 0x34000
 _CLUSTERING_STEPS = 8
+# A centroid of fewer texts than this lies misleadingly close to each of them.
+_TEXTS_PER_CENTROID = 10
 
 
 @dataclass(frozen=True)
@@ -179,6 +182,7 @@ def _fit_vectorizer(labelled: DataFrame, languages: Stored) -> Vectorizer:
 def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
     """Up to `k` unit centroids of sparse unit vectors that come in random order."""
     vectors = [vector for vector in vectors if len(vector[0])]
+    k = max(min(k, len(vectors) // _TEXTS_PER_CENTROID), 1)
     clusters = np.arange(len(vectors)) % k
     for _ in range(_CLUSTERING_STEPS):
         sums = np.zeros((k, _FEATURES), np.float32)
@@ -191,16 +195,23 @@ def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], k: int) ->
 
 
 def _floors(labelled: DataFrame, classifier: LanguageClassifier, tolerance: float) -> dict:
-    """Short texts are far from every centroid, so each size class has a floor of its own."""
+    """Short texts are far from every centroid, so each size class has a floor of its own.
+
+    The floors of a language with few texts are lowered, since those flatter their own centroid.
+    """
+    mean = F.avg(F.col("score").cast("decimal(7, 6)")).cast("double")
     usual = (
         _classified(labelled.withColumn("doc_id", F.lit(0)), classifier)
         .groupBy("lang_pred", "size_class")
-        .agg(F.avg(F.col("score").cast("decimal(7, 6)")).cast("double").alias("cosine"))
+        .agg(mean.alias("cosine"), F.count("*").alias("n_docs"))
         .collect()
     )
-    curves: dict[str, list] = {}
-    for language, size_class, cosine in sorted(usual):
-        curves.setdefault(language, []).append((size_class, cosine * (1 - tolerance)))
+    n_docs, curves = Counter(), {}
+    for row in usual:
+        n_docs[row.lang_pred] += row.n_docs
+    for language, size_class, cosine, _ in sorted(usual):
+        trust = n_docs[language] / (n_docs[language] + _TEXTS_PER_CENTROID)
+        curves.setdefault(language, []).append((size_class, trust * cosine * (1 - tolerance)))
     return {name: np.interp(range(_SIZE_CLASSES), *zip(*curve)) for name, curve in curves.items()}
 
 
