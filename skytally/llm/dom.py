@@ -149,7 +149,9 @@ class _Builder:
             unseen = top.unseen or is_hidden
             self._open.append(_Open(tag, element, len(self._open), top.in_link, unseen))
         else:
-            unseen = top.unseen or is_hidden or is_furniture or tag in _UNSEEN
+            # In a listing, a class such as `comment` only colours the code.
+            is_aside = is_furniture and top.block.tag != "pre"
+            unseen = top.unseen or is_hidden or is_aside or tag in _UNSEEN
             in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
             self._open.append(_Open(tag, top.block, top.block_depth, in_link, unseen))
 

@@ -230,7 +230,6 @@ def _dominant_child(region: Part, titled: list[Part], weights: _Weights) -> Part
     has_headline, is_declared, share = claim(best)
     if is_declared and (has_headline or not titled or share >= _SHARE_WITH_HEADLINE):
         return best
-
     if has_headline or share >= _DOMINANT_SHARE:
         return None if _text_goes_on(region, best, titled, weights) else best
     return None

@@ -33,16 +33,20 @@ class Slot:
     values: Counter = field(default_factory=Counter)
     template: frozenset[str] = frozenset()
 
-    def settle(self) -> None:
+    def settle(self, article_body: "Slot | None" = None) -> None:
         """Decide, here and below, which texts are template.
 
         All are, if the slot always says the same or rotates among a few variants. Otherwise only
         blocks on nearly all pages are, unless they are the bulk of the slot, as in near copies.
+        The fullest slot of an `article` element is never template as a whole: those are reprints.
         """
+        if article_body is None and self.label.partition(".")[0] == "article":
+            article_body = max(self._walk(), key=Slot._chars)
         pages, seen = self.values.total(), Counter()
         for value, count in self.values.items():
             seen.update(dict.fromkeys(value, count))
-        if pages > 1 and len(self.values) <= max(pages // _PAGES_PER_VARIANT, 1):
+        is_constant = pages > 1 and len(self.values) <= max(pages // _PAGES_PER_VARIANT, 1)
+        if is_constant and self is not article_body:
             self.template = frozenset(text for text, count in seen.items() if count > 1)
         else:
             needed = max(_CONSTANT_SHARE * pages, _FEWEST_WITNESSES)
@@ -51,7 +55,15 @@ class Slot:
             if 2 * sum(map(chars.get, constant)) <= sum(chars.values()):
                 self.template = constant
         for child in self.children:
-            child.settle()
+            child.settle(article_body)
+
+    def _walk(self) -> Iterator["Slot"]:
+        yield self
+        for child in self.children:
+            yield from child._walk()
+
+    def _chars(self) -> int:
+        return sum(len(text) * count for value, count in self.values.items() for text in value)
 
 
 @dataclass(eq=False)

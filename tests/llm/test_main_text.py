@@ -93,6 +93,27 @@ def test_near_copies_of_one_article_are_not_template():
     assert main_texts([article.format(n) for n in range(9)]) == expected
 
 
+def test_reprints_of_one_article_among_changing_teasers_are_not_template():
+    pages = [f"<article><h1>Title</h1><p>Text</article><div>Teaser {n}</div>" for n in range(6)]
+    assert main_texts(pages) == ["Title\nText"] * 6
+
+
+def test_any_tag_soup_gives_trimmed_lines():
+    random = Random(0)
+    tags = "a article b br div form h1 header li main p pre script section table td tr ul".split()
+    attributes = ["", "", " class=x", " class=ad", " href=/", " hidden", "/"]
+
+    def piece() -> str:
+        opening = f"<{random.choice(tags)}{random.choice(attributes)}>"
+        closing = f"</{random.choice(tags)}>"
+        return random.choice([opening, opening, closing, *random.sample("ab <&", 2)])
+
+    for _ in range(300):
+        cohort = ["".join(piece() for _ in range(60)) for _ in range(random.randint(1, 5))]
+        lines = [line for text in main_texts(cohort) for line in text.splitlines()]
+        assert all(line and line == " ".join(line.split()) for line in lines)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
@@ -107,6 +128,7 @@ def test_near_copies_of_one_article_are_not_template():
         ("<h1>T</h1><table><tr><td>a long table</table><p>end", "T\na long table\nend"),
         ("<article><h2 class=header><a href=#>T</a></h2><p>text</article>", "T\ntext"),
         ("<div><a href=/>A</a> | <a href=/>B</a></div><p>a<p>b<p>***", "a\nb\n***"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<nav><a href=/>only a menu</a></nav>", ""),
         ("<div>x" * 3000, "\n".join("x" * 3000)),
         ("<p>a&#" + "1" * 5000 + ";<a href='never closed", "a\ufffd"),
