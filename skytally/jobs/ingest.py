@@ -39,8 +39,8 @@ def ingest(
 
     The checkpoint holds the read positions and a count per response, and `waiting_responses` those
     that lack their partner. Both are kept for good unless `patience` says how long to wait. Then an
-    air response that waits in vain fails as 'unpaired', and one that old on arrival as 'late', as
-    does such a weather response.
+    air response that waits in vain fails as 'unpaired', and a response that lands more than
+    `patience` behind the newest one as 'late'.
     """
     waiting = workspace.snapshot_table(WAITING_TABLE)
 
