@@ -2,8 +2,12 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. It
 works on all that the stage before it kept, and all but the last return the columns they were given.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.llm.byte_bpe import Vocabulary, round_trip_digests
@@ -14,6 +18,7 @@ from skytally.llm.language_id import drop_unidentified, fit_language_classifier
 from skytally.llm.near_dedup import drop_near_duplicates
 from skytally.llm.queries import BYTE_RANKS, tokenizer_file
 from skytally.llm.staging import store
+from skytally.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = store(stage(spark, docs, sf_dir), name).rows
         docs = for_all_cores(written)
     return written
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
