@@ -48,15 +48,15 @@ def without(docs: DataFrame, unwanted: Stored) -> DataFrame:
     return attach(_wrapped(docs), unwanted.select("doc"), ["doc"], "left_anti").select("row.*")
 
 
-def one_of_each_group(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
-    """Of each `group` in `verdicts`, one row of `docs` that is marked as `kept`.
+def one_of_each_group(docs: DataFrame, decisions: DataFrame, group: str) -> DataFrame:
+    """Of each `group` in `decisions`, one row of `docs` that is marked as `kept`.
 
-    `verdicts` has a row with `doc` for every row of `docs`. Several are kept in a group only if
+    `decisions` has a row with `doc` for every row of `docs`. Several are kept in a group only if
     they tie on their id. Then the lowest text hash wins, and one copy of a repeated row stays.
     """
     ties = Window.partitionBy(group, "doc.doc_id").orderBy("doc.text_hash")
     exceptions = store(
-        verdicts.groupBy(group, "doc", "kept")
+        decisions.groupBy(group, "doc", "kept")
         .count()
         .select("doc", "count", (F.col("kept") & (F.row_number().over(ties) == 1)).alias("stays"))
         .where("NOT stays OR count > 1"),

@@ -127,19 +127,19 @@ def find_exact_duplicates(docs: DataFrame, folder: str | None = None, **layout:
 
     Texts are equal if they are identical once each run of ASCII white space is one blank. A null
     text is empty, and texts of any length are compared whole. `keep_id` is the smallest non-null
-    id of a group. `kept` marks the rows that have it, so repeated rows share their verdict and
+    id of a group. `kept` marks the rows that have it, so repeated rows share their fate and
     all count. Other columns are ignored, and an empty table gives an empty result.
     """
-    verdicts = _verdicts(docs, folder, **layout)
-    return verdicts.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    decisions = _decisions(docs, folder, **layout)
+    return decisions.select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, folder: str | None = None, **layout: int) -> DataFrame:
     """Exactly one unchanged row for each distinct text: the one with the smallest `doc_id`."""
-    return one_of_each_group(docs, _verdicts(docs, folder, **layout), "text_sha256")
+    return one_of_each_group(docs, _decisions(docs, folder, **layout), "text_sha256")
 
 
-def _verdicts(docs: DataFrame, folder: str | None, **layout: int) -> DataFrame:
+def _decisions(docs: DataFrame, folder: str | None, **layout: int) -> DataFrame:
     found = HashIndex.build(docs, folder, **layout).probe(docs)
     return found.withColumn("kept", F.col("doc.doc_id").eqNullSafe(F.col("keep_id")))
 
