@@ -20,6 +20,7 @@ from skytally.llm.main_text import extract_main_text
 from skytally.llm.near_dedup import find_near_duplicates
 from skytally.llm.pii import TERM_KIND, sanitise
 from skytally.llm.pii_patterns import KINDS
+from skytally.llm.text_encoder import Reuse
 from skytally.llm.token_files import read_token_files, write_token_files
 from skytally.session import scratch_folder
 
@@ -65,8 +66,8 @@ def token_file_checksums(
 ) -> DataFrame:
     """Write the documents as token files, and read each one's place and checksum back."""
     folder = out_dir or scratch_folder(spark, "tokens")
-    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    write_token_files(_documents(spark, data_dir), folder, tokenizer, END_ID, by_word=True)
+    docs, tokenizer = _documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    write_token_files(docs, folder, tokenizer, END_ID, reuse=Reuse.BARE_WORDS)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

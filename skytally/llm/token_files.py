@@ -26,87 +26,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skytally.llm.batches import Batches, bounds_of, per_worker, slices, split_words
+from skytally.files import Files
+from skytally.llm.batches import Batches, per_worker, slices
 from skytally.llm.corpus import texts
 from skytally.llm.planes import Layout, PlaneReader, PlaneWriter
+from skytally.llm.text_encoder import Reuse, TextEncoder
 from skytally.operators.joins import lookup
 
 _DOCUMENTS = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _SHARDS = "file string, n_ids bigint, first_id bigint"
-_CACHED_WORD_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 512
 _IDS_PER_READ = 2**21
 
 
-class TextEncoder:
-    """Runs a tokenizer on whole texts, or on each distinct word once."""
-
-    def __init__(self, definition: str, by_word: bool, special_as_text: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = special_as_text
-        self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            encode = partial(self._tokenizer.encode, add_special_tokens=False)
-            ids = [np.uint32(encode(text.as_py()).ids) for text in texts]
-            return pa.array(ids, self._word_ids.type)
-        words = split_words(texts.cast(pa.string()))
-        rows = words.rows_in(self._words)
-        new = words.distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        new_ids = (self._encode_words(new.slice(start, _WORDS_PER_CALL)) for start in calls)
-        known, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._word_ids, *new_ids])
-        # Frequent words come early, so a full cache keeps what it has.
-        word_ends = np.frombuffer(known.buffers()[1], np.int32)[1 : len(known) + 1]
-        room = word_ends.searchsorted(_CACHED_WORD_BYTES)
-        self._words, self._word_ids = known[:room], ids[:room]
-        return words.expand(ids.take(rows))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        lengths = np.bincount(np.int64(encoding.word_ids), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(lengths), np.uint32(encoding.ids))
-
-
 def write_token_files(
     docs: DataFrame,
     folder: str,
     tokenizer_path: str,
     end_id: int,
     *,
-    by_word: bool = False,
+    reuse: Reuse = Reuse.NOTHING,
     special_as_text: bool = False,
     block_ids: int = Layout.block_ids,
     plane_bits: int = Layout.plane_bits,
 ) -> None:
     """Encode every text, append `end_id`, and write the ids to a new `folder`.
 
-    `by_word` is several times faster, and gives the same ids if the tokenizer drops white space
-    and merges nothing across it. With `special_as_text`, special tokens in a text are plain text.
+    `reuse` says which parts of a text this tokenizer always encodes alike. With `special_as_text`,
+    special tokens in a text are plain text.
 
     A null or empty text is the end id alone, and a long one spans chunks. Null ids come last, ties
     go by a hash of the text, and repeated rows are written again. Other columns are ignored, and
     an empty table gives an empty index.
     """
     spark = docs.sparkSession
+    location = _location_of_ids(spark, folder)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     layout = Layout(block_ids, 2 if highest_id < 2**16 else 4, plane_bits)
-    encoder = per_worker(spark, partial(TextEncoder, definition, by_word, special_as_text))
+    encoder = per_worker(spark, partial(TextEncoder, definition, reuse, special_as_text))
 
     def write_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
         parts = slices(batches)
         if (first := next(parts, None)) is None:
             return
-        system, root = _open_folder(folder)
+        system, root = FileSystem.from_uri(location)
         system.create_dir(root)
         name = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}.planes"
         with system.open_output_stream(f"{root}/{name}") as stream:
@@ -135,9 +98,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `ids` holds little-endian unsigned 32-bit integers, the end id included.
     """
+    location = _location_of_ids(spark, folder)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(folder)
+        system, root = FileSystem.from_uri(location)
         entries = (entry for batch in batches for entry in batch.to_pylist())
         for (name, _), stretch in groupby(entries, itemgetter("file", "stretch")):
             with system.open_input_file(f"{root}/{name}") as file:
@@ -164,5 +128,6 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"{folder}/ids".replace("s3a://", "s3://", 1))
+def _location_of_ids(spark: SparkSession, folder: str) -> str:
+    path = f"{folder}/ids"
+    return Files(spark, path).uri(path).replace("s3a://", "s3://", 1)

@@ -1,14 +1,16 @@
 from itertools import accumulate
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from skytally.llm import token_files
+from skytally.llm import text_encoder
 from skytally.llm.planes import Layout, PlaneReader, PlaneWriter
 from skytally.llm.queries import WORD_TOKENIZER, tokenizer_file
-from skytally.llm.token_files import TextEncoder, read_token_files, write_token_files
+from skytally.llm.text_encoder import Reuse, TextEncoder
+from skytally.llm.token_files import read_token_files, write_token_files
 from skytally.session import session_settings
 from tests.llm.support import ODD_DOCS, documents, in_order
 from tests.support import values
@@ -44,12 +46,14 @@ def test_unused_planes_take_next_to_no_room():
         written(Layout(id_bytes=2), np.uint32([2**16]))
 
 
-@pytest.mark.parametrize("name, by_word", [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_odd_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_path, name, by_word):
-    rows = [*ODD_DOCS, (7, "a<|endoftext|>b ́é X'S")]
+@pytest.mark.parametrize(
+    "name, reuse", [(WORD_TOKENIZER, Reuse.BARE_WORDS), ("byte_bpe_50k.json", Reuse.NOTHING)]
+)
+def test_odd_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_path, name, reuse):
+    rows = [*ODD_DOCS, (7, "a<|endoftext|>b \u0301e\u0301 X'S")]
     tokenizer = Tokenizer.from_file(path := tokenizer_file(name))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, rows), tmp_path, path, 1, by_word=by_word, block_ids=999)
+        write_token_files(documents(spark, rows), tmp_path, path, 1, reuse=reuse, block_ids=999)
     assert len(list(tmp_path.glob("ids/*.planes"))) > 1
     (tmp_path / "ids" / "0000000000-of-a-lost-executor.planes").write_bytes(b"half a file")
 
@@ -64,12 +68,16 @@ def test_odd_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_pa
     assert starts == tuple(accumulate(lengths[:-1], initial=0))
 
 
-def test_a_full_word_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(token_files, "_CACHED_WORD_BYTES", 12)
-    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    encoder = TextEncoder(tokenizer.to_str(), by_word=True, special_as_text=False)
-    for text in ("first some unusualness", "", "then some more unusualness first", "some"):
-        assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+@pytest.mark.parametrize("reuse", Reuse)
+def test_reuse_changes_no_ids_even_with_a_full_cache(monkeypatch, reuse):
+    monkeypatch.setattr(text_encoder, "_CACHED_WORD_BYTES", 2000)
+    tokenizer, random = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)), Random(0)
+    encoder = TextEncoder(tokenizer.to_str(), reuse, special_as_text=False)
+    pieces = [*"     \n\xa0.,!'sSJÉßΣ×ª1\u030c\u0338=", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for length in (30, 0, 30):
+        texts = ["".join(random.choices(pieces, k=length)) for _ in range(500)]
+        expected = [tokenizer.encode(text).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
