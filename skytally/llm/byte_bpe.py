@@ -21,6 +21,8 @@ from skytally.llm.rank_queue import Merges
 
 # The split pattern published with GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# More text per queue repeats fewer merges, but takes about 25 times its size in memory.
+_BYTES_PER_QUEUE = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = Fals
     """
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=_BYTES_PER_QUEUE):
             ids = vocabulary.encode(part["text"])
             proof = {"decoded": vocabulary.decode(ids)} if decode else {}
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, **proof})
