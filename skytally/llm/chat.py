@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.corpus import or_empty
+from skytally.llm.staging import attach, store
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -97,29 +98,46 @@ def masked_text(formatted: Column, loss_mask: Column) -> Column:
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give counts and SHA-256 digests of each.
 
-    Segments are parsed side by side. A digest needs its input in one piece, so this audit, unlike
-    the formatting, is limited to conversations that fit into a string.
+    Segments are parsed side by side, and only a conversation of several is shuffled again. A digest
+    needs its input in one piece, so this audit, unlike the formatting, is limited to conversations
+    that fit into a string.
     """
-    formatted = F.col("formatted")
-    parsed = segments.select("*", parse_turns(formatted).alias("turns"))
-    lines = _joined(F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    learned = masked_text(formatted, F.col("loss_mask"))
+    # In a struct, a null id joins like any other.
+    keyed = segments.withColumn("conversation", F.struct("conv_id"))
+    split = store(keyed.groupBy("conversation").count().where("count > 1"), "split-conversations")
+    whole, parts = (
+        _read_back(attach(keyed, split, ["conversation"], how)) for how in ("anti", "semi")
+    )
 
-    def digest(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct("segment", name)))
-        return F.sha2(F.array_join(parts[name], ""), 256)
+    def in_order(name: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct("segment", name)))
+        return F.array_join(pieces[name], "").alias(name)
 
-    return (
-        parsed.withColumns({"lines": lines, "learned": learned})
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            digest("lines").alias("turns_sha256"),
-            F.sum(F.length("learned")).alias("loss_chars"),
-            digest("learned").alias("loss_sha256"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sum("n_escaped").alias("n_escaped"),
-        )
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_escaped"))
+    rejoined = parts.groupBy("conv_id").agg(in_order("lines"), in_order("learned"), *totals)
+    return rejoined.unionByName(whole.drop("segment")).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(lines, 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_escaped",
+    )
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
+    """Each segment's roles and texts as `lines`, and the `learned` text under its mask."""
+    formatted = F.col("formatted")
+    lines = _joined(F.col("turns"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return segments.withColumn("turns", parse_turns(formatted)).select(
+        "conv_id",
+        "segment",
+        lines.alias("lines"),
+        masked_text(formatted, F.col("loss_mask")).alias("learned"),
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
+        "n_escaped",
     )
 
 
