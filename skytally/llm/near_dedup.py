@@ -13,7 +13,7 @@ it. No bucket is capped, yet a group of near copies is not compared pair by pair
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import numpy as np
@@ -62,20 +62,20 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest non-null id that links lead to, and `kept` marks the rows that
-    have it, so repeated rows share their verdict. A text that is null or has no word is linked with
+    have it, so repeated rows share their fate. A text that is null or has no word is linked with
     nothing. Long texts are compared whole. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    verdicts = _verdicts(docs, similarity or Similarity())
-    return verdicts.select("doc.doc_id", "n_shingles", "component_id", "kept")
+    decisions = _decisions(docs, similarity or Similarity())
+    return decisions.select("doc.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Exactly one unchanged row of each component: the one with the smallest `doc_id`."""
-    return one_of_each_group(docs, _verdicts(docs, similarity or Similarity()), "component")
+    return one_of_each_group(docs, _decisions(docs, similarity or Similarity()), "component")
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _decisions(docs: DataFrame, similarity: Similarity) -> DataFrame:
     corpus = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
     sketches = store(_sketches(corpus, similarity), "sketches").rows
     first = F.min(F.struct(F.col("row").alias("node"), "doc", "size", "bands")).alias("first")
@@ -121,29 +121,36 @@ def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(corpus: DataFrame, nodes: DataFrame, similarity: Similarity) -> Stored:
     members = store(_bucket_members(nodes), "members").rows
-    involved = store(nodes.join(members, "node", "left_semi").drop("digest"), "involved")
+    involved = store(_among(nodes, members).drop("digest"), "involved")
     texts = attach(corpus, involved.select("doc", "node"), ["doc"]).select("node", "text")
     texts = store(texts.distinct(), "texts")
-    confirm = partial(_confirmed, involved=involved, texts=texts, similarity=similarity)
+    links = _confirmed(_hub_pairs(members), involved, texts, similarity)
+    components = connected_components(links.rows)
 
-    components = connected_components(confirm(_hub_pairs(members)).rows)
     unsettled = store(_unsettled(members, components), "unsettled")
     if not unsettled.count:
         return components
+    texts = replace(texts, rows=_among(texts.rows, unsettled.rows))
     is_crowded = F.col("crowd") >= similarity.crowded
     sparse = unsettled.rows.where(~is_crowded).withColumn("overlap", F.col("size"))
     regrouped = _by_rarest_shingles(unsettled.rows.where(is_crowded), texts.rows, similarity)
     contenders = store(_in_lanes(regrouped.union(sparse[regrouped.columns]), similarity), "lanes")
+
     [lanes] = contenders.rows.selectExpr("nvl(max(lanes), 0)").first()
     wave = range(1)
     while wave.start < lanes:
         pairs = store(_crossing_pairs(contenders.rows, components, wave), "pairs")
-        if pairs.count and (bridges := confirm(pairs.rows)).count:
-            components = connected_components(bridges.rows.union(components.rows))
+        if pairs.count and (links := _confirmed(pairs.rows, involved, texts, similarity)).count:
+            components = connected_components(links.rows.union(components.rows))
         wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
     return components
 
 
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The wide `rows` of the nodes in `members`. They are not shuffled if those are few."""
+    return attach(rows, store(members.select("node").distinct(), "wanted"), ["node"], "left_semi")
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of each `bucket` with a `crowd` of two or more.
 

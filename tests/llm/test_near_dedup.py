@@ -64,9 +64,9 @@ def test_crowds_are_exact_with_few_comparisons_each(spark, monkeypatch):
     texts += [passage + random_words(random, random.randint(10, 60)) for _ in range(400)]
     rows, tried, confirm = list(enumerate(map(" ".join, texts))), [], near_dedup._confirmed
 
-    def counting(pairs, **options):
+    def counting(pairs, *tables):
         tried.append(pairs.count())
-        return confirm(pairs, **options)
+        return confirm(pairs, *tables)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
     found = find_near_duplicates(documents(spark, rows))
