@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 from skytally.catalog import find_queries
 from skytally.deployment import Deployment
 from skytally.jobs.aggregate import aggregate
-from skytally.jobs.cities import update_cities
+from skytally.jobs.cities import onboard_cities
 from skytally.jobs.ingest import ingest
 from skytally.jobs.load import load
 from skytally.jobs.poll import poll
 from skytally.session import build_session
 from skytally.sources.city_files import read_city_lines
+from skytally.sources.topics import read_all
 from skytally.streaming.runtime import Pace
 from skytally.streaming.wall_clock import summarize_on_the_clock
 
@@ -76,7 +77,8 @@ def _run_stage(deployment: Deployment, options: argparse.Namespace) -> None:
             load(workspace.topics("summaries"), workspace, retry_delay_s=options.retry_delay)
         case "cities":
             lines = read_city_lines(workspace.spark, options.csv)
-            updated = update_cities(deployment.cities(), lines, workspace, assign_ids=True)
+            responses = read_all(deployment.responses())
+            updated = onboard_cities(lines, workspace, deployment.cities(), responses)
             updated.groupBy("action").count().show()
 
 

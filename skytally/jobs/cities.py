@@ -1,13 +1,15 @@
 """The list of polled cities: read from CSV, checked, and corrected by later files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import on_globe
 from skytally.operators.joins import lookup, stack
 from skytally.schemas import TABLES
-from skytally.session import cached
-from skytally.sources.tables import read_table
+from skytally.session import cached, materialize
+from skytally.sources.tables import read_both, read_table
 from skytally.workspace import Workspace
 
 # The columns of a city file, in their order.
@@ -24,6 +26,8 @@ _FIELD = r'((?:"[^"]*+")++|[^",]*+)'
 _RECORD = rf"\A{','.join([_FIELD] * len(CSV_SCHEMA))}\z"
 _DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
 
+_MATCH = "struct(name, country_name) AS match"
+
 
 def parse_city_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each `csv_line`, or its `problem`; skip headers and empty lines.
@@ -65,10 +69,9 @@ def apply_city_records(cities: DataFrame, records: DataFrame) -> DataFrame:
     A record moves every city that it matches ('updated') or becomes a new one without an id
     ('inserted'). All other cities are 'kept'. A missing country matches a missing one.
     """
-    match = "struct(name, country_name) AS match"
     last = F.max_by(F.struct("line_id", "latitude", "longitude"), "line_id")
-    changes = records.selectExpr("*", match).groupBy("match").agg(last.alias("change"))
-    listed = lookup(cities.selectExpr("*", match), changes, ["match"], "left").selectExpr(
+    changes = records.selectExpr("*", _MATCH).groupBy("match").agg(last.alias("change"))
+    listed = lookup(cities.selectExpr("*", _MATCH), changes, ["match"], "left").selectExpr(
         "city_id",
         "change.line_id",
         "name",
@@ -77,42 +80,66 @@ def apply_city_records(cities: DataFrame, records: DataFrame) -> DataFrame:
         "coalesce(change.longitude, longitude) AS longitude",
         "if(isnull(change), 'kept', 'updated') AS action",
     )
-    unmatched = changes.join(cities.selectExpr(match).distinct(), "match", "anti")
+    unmatched = changes.join(cities.selectExpr(_MATCH).distinct(), "match", "anti")
     return stack([listed, unmatched.selectExpr("match.*", "change.*", "'inserted' AS action")])
 
 
-def with_city_ids(cities: DataFrame) -> DataFrame:
+def with_city_ids(cities: DataFrame, *reserved: DataFrame) -> DataFrame:
     """Give each city without a `city_id` one that is made from its name and country.
 
-    A city therefore gets the same id in every run, whatever else the list or the file holds. The
-    ids lie above 2 ** 62, far from counted ones, and a clash is an error rather than a mix-up.
+    The ids lie above 2 ** 62, far from counted ones, and do not depend on the order of rows. If
+    another city or a row of `reserved` has that `city_id`, the ones beside it are tried in turn.
     """
-    name = F.to_json(F.array("name", "country_name"))
-    derived = F.shiftrightunsigned(F.xxhash64(name), 2) + 2**62
-    numbered = cities.withColumns(
-        {"is_new": F.isnull("city_id"), "city_id": F.coalesce("city_id", derived)}
-    )
-    shared = numbered.groupBy("city_id").agg(F.expr("count(*) > 1 AND any(is_new) AS is_clash"))
-    if clash := shared.where("is_clash").first():
-        raise ValueError(f"A new city would get the id {clash.city_id}, which another one has")
-    return numbered.drop("is_new")
+    name_hash = F.shiftrightunsigned(F.xxhash64(F.to_json(F.array("name", "country_name"))), 2)
+    is_first = F.row_number().over(Window.partitionBy("city_id").orderBy(*CSV_SCHEMA)) == 1
+    numbered, waiting = [cities.where("city_id IS NOT NULL")], cities.where("city_id IS NULL")
+    for attempt in count():
+        taken = stack(rows.selectExpr("city_id", "true taken") for rows in (*numbered, *reserved))
+        claims = materialize(
+            waiting.withColumn("city_id", name_hash.bitwiseXOR(attempt) + 2**62)
+            .join(taken.distinct(), "city_id", "left")
+            .select(*cities.columns, (is_first & F.isnull("taken")).alias("granted"))
+        )
+        numbered.append(claims.where("granted").drop("granted"))
+        waiting = claims.where("NOT granted").drop("granted")
+        if waiting.isEmpty():
+            return stack(numbered)
 
 
 def cities_of_lines(lines: DataFrame) -> DataFrame:
     """A city list, with ids, from the valid lines of CSV files alone."""
-    nothing = lines.sparkSession.createDataFrame([], TABLES["cities"]).limit(0)
+    nothing = _no_cities(lines.sparkSession)
     records = parse_city_lines(lines).where("problem IS NULL")
     return with_city_ids(apply_city_records(nothing, records)).select(*nothing.columns)
 
 
-def update_cities(
-    cities: DataFrame, lines: DataFrame, workspace: Workspace, *, assign_ids: bool = False
-) -> DataFrame:
+def update_cities(cities: DataFrame, lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Apply the valid CSV lines to the list, write it as the table `cities` and return that."""
     records, _ = load_city_lines(lines, workspace)
-    updated = apply_city_records(cities, records)
     table = workspace.snapshot_table("cities")
-    table.write(with_city_ids(updated) if assign_ids else updated)
+    table.write(apply_city_records(cities, records))
+    return table.read()
+
+
+def onboard_cities(
+    lines: DataFrame,
+    workspace: Workspace,
+    cities: DataFrame | None = None,
+    responses: DataFrame | None = None,
+) -> DataFrame:
+    """Like `update_cities`, but every city of the written list has an id and can be polled.
+
+    Without `cities`, the lines are applied to the list of the last run, or at first to an empty
+    one. A new id is none that occurs in `responses`, so no city inherits those of a removed one.
+    A city that the last run inserted keeps its id, also if it has been polled since.
+    """
+    table = workspace.snapshot_table("cities")
+    earlier = table.read() if table.commits_made() else None
+    records, _ = load_city_lines(lines, workspace)
+    updated = apply_city_records(cities or earlier or _no_cities(workspace.spark), records)
+    if earlier:
+        updated = _with_earlier_ids(updated, earlier)
+    table.write(with_city_ids(materialize(updated), *filter(None, (earlier, responses))))
     return table.read()
 
 
@@ -133,7 +160,33 @@ def city_id_assignment(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Apply the CSV to the city list, and give new cities the lasting ids that polling needs."""
     cities = read_table(spark, data_dir, "cities")
     lines = read_table(spark, data_dir, "city_csv_lines")
-    return update_cities(cities, lines, Workspace.at(spark, out_dir), assign_ids=True)
+    return onboard_cities(lines, Workspace.at(spark, out_dir), cities)
+
+
+def city_onboarding_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn the city CSV into a list to poll, with new ids that no stored response has."""
+    written = onboard_cities(
+        read_table(spark, data_dir, "city_csv_lines"),
+        Workspace.at(spark, out_dir),
+        read_table(spark, data_dir, "cities"),
+        read_both(spark, data_dir, "responses"),
+    )
+    listed_id = "if(action = 'inserted', NULL, city_id) AS listed_id"
+    return written.selectExpr(listed_id, "line_id", "city_id", *CSV_SCHEMA, "action")
+
+
+def _no_cities(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], TABLES["cities"]).limit(0)
+
+
+def _with_earlier_ids(cities: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give cities that are inserted once more their `earlier` id, unless a listed city has it."""
+    free = earlier.where("action = 'inserted'").join(cities.select("city_id"), "city_id", "anti")
+    given = free.selectExpr(_MATCH, "city_id AS earlier_id")
+    matched = lookup(cities.selectExpr("*", _MATCH), given, ["match"], "left")
+    return matched.withColumn("city_id", F.nvl("city_id", "earlier_id")).select(*cities.columns)
 
 
 def _typed(written: Column, kind: str) -> Column:

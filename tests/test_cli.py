@@ -71,8 +71,8 @@ def test_new_cities_get_ids_and_listed_ones_keep_theirs(spark, tmp_path):
     folder = write_tables(tmp_path / "data", cities=[(7, "A", "X", 0, 0)], city_csv_lines=lines)
     listed, new = values(city_id_assignment(spark, folder), "name", "action", "city_id")
     assert listed == ("A", "updated", 7) and new[:2] == ("B", "inserted")
-    with pytest.raises(ValueError, match=str(new[2])):
-        with_city_ids(frame(spark, "cities", [(new[2], "C", "X", 0, 0), (None, "B", "X", 0, 0)]))
+    clashing = frame(spark, "cities", [(new[2], "C", "X", 0, 0), (None, "B", "X", 0, 0)])
+    assert values(with_city_ids(clashing), "name", "city_id") == [("B", new[2] ^ 1), ("C", new[2])]
 
 
 def test_queries_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
