@@ -62,9 +62,22 @@ def exact_mean(value: str, places: int | None = None) -> Column:
 
     A value from 1e19 up fits no decimal. It is summed as a double, apart from the others.
     """
-    sums = [f"try_sum({digits}) AS {name}" for name, digits in _digit_groups(value).items()]
-    sums.append(f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0D, {value})) AS huge")
-    sums.append(f"greatest(count({value}), 1L) AS n")
+    return mean_of_total(_total(value), places)
+
+
+def exact_total(value: str) -> Column:
+    """Aggregate: the sum and the count behind `exact_mean`, as a struct that can be stored."""
+    return F.expr(_total(value))
+
+
+def merged_total(totals: str) -> Column:
+    """Aggregate: the `exact_total` of all the values that went into a column of such totals."""
+    parts = (*_digit_groups(totals), "huge", "n")
+    return F.struct(*(F.try_sum(F.col(totals)[part]).alias(part) for part in parts))
+
+
+def mean_of_total(total: str, places: int | None = None) -> Column:
+    """The `exact_mean` of the values that went into an `exact_total`."""
     # Billions are divided first, so that what remains of any sum fits a decimal.
     fractions = (
         f"cast(cast(s.to_place_{last} AS decimal(19)) * 1e-{last}BD AS decimal(19, {last})) + "
@@ -81,7 +94,7 @@ def exact_mean(value: str, places: int | None = None) -> Column:
     whole = "cast(s.billions div s.n * 1e9BD AS decimal(19))"
     mean = f"double({whole} + cast({mean_of_rest} AS decimal(28, 18))) + s.huge / s.n"
     # The lambda names the sums, which keeps the plan from repeating them at each use.
-    return F.expr(f"transform(array(struct({', '.join(sums)})), s -> {mean})[0]")
+    return F.expr(f"transform(array({total}), s -> if(s.n > 0, {mean}, NULL))[0]")
 
 
 def deviation(value: str) -> Column:
@@ -89,6 +102,12 @@ def deviation(value: str) -> Column:
     return F.expr(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)")
 
 
+def _total(value: str) -> str:
+    sums = [f"try_sum({digits}) AS {name}" for name, digits in _digit_groups(value).items()]
+    sums.append(f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0D, {value})) AS huge")
+    return f"struct({', '.join(sums)}, count({value}) AS n)"
+
+
 def _decimal(value: str) -> str:
     return f"try_cast(double({value}) AS {_DECIMAL})"
 
