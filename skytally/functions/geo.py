@@ -39,6 +39,11 @@ def distance_km(one: str, other: str) -> Column:
     return F.expr(_distance(one, other))
 
 
+def distances_km(one: str, others: str) -> Column:
+    """The distance from a position to each of an array of others."""
+    return F.expr(f"transform({others}, other -> {_distance(one, 'other')})")
+
+
 def widest_km(positions: str) -> Column:
     """The greatest distance within a short array of positions."""
     farthest = f"array_max(transform({positions}, two -> {_distance('one', 'two')}))"

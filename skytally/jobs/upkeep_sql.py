@@ -149,3 +149,48 @@ IMPLAUSIBLE_READINGS = "UNION ALL".join(
         ("air", "lon", -180, 180),
     )
 )
+
+DASHBOARD_REFRESH_JOB = f"""
+SELECT *, {sql.AIR_INDEX} AS aqi
+FROM (
+    SELECT country, city, date_trunc('hour', created_at) AS hour_start,
+        {each("count(*) FILTER (feed = '@') AS @_readings", ("weather", "air"))},
+        {rounded_mean("if(temperature BETWEEN -90 AND 60, temperature, NULL)")} AS temperature,
+        {each(f"{rounded_mean('if(@ >= 0, @, NULL)')} AS @", sql.INDEXED)}
+    FROM (
+        FROM {sql.both("history", "feed")}
+        UNION ALL BY NAME
+        SELECT 'weather' AS feed, * FROM ({WEATHER_TABLE_LOAD})
+        UNION ALL BY NAME
+        SELECT 'air' AS feed, * FROM ({AIR_TABLE_LOAD})
+    )
+    WHERE {sql.PLACED}
+    GROUP BY country, city, hour_start
+)
+"""
+
+_USABLE = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
+
+HISTORY_CITY_LINKING = f"""
+WITH stored AS (
+    SELECT source, row_id, country, city, lat AS latitude, lon AS longitude, {_USABLE} AS usable
+    FROM {sql.both("history", "source")}
+), candidates AS (
+    SELECT source, row_id, city_id,
+        if(name = city AND country_name = country, 'name', 'position') AS matched_by,
+        if(
+            stored.usable AND listed.usable,
+            round(1000 * {sql.distance_km("stored", "listed")}),
+            NULL
+        )::INT AS distance_m
+    FROM stored, (SELECT *, {_USABLE} AS usable FROM cities) listed
+), winners AS (
+    FROM candidates
+    WHERE matched_by = 'name' OR distance_m <= 1000
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY source, row_id ORDER BY matched_by, distance_m NULLS LAST, city_id
+    )
+)
+SELECT source, row_id, country, city, matched_by, city_id, distance_m
+FROM stored LEFT JOIN winners USING (source, row_id)
+"""

@@ -7,7 +7,7 @@ from skytally.functions import geo
 from skytally.operators.joins import lookup, stack
 from skytally.operators.ordered import top_rows
 from skytally.session import materialize
-from skytally.spatial.points import within
+from skytally.spatial.points import whole_metres, within
 
 # Distances rank in whole metres, so a search reaches a little farther to see all ties.
 _TIE_MARGIN_KM = 0.002
@@ -55,12 +55,8 @@ def nearest(points: DataFrame, point_id: str, count: int, radius_m: int) -> Data
     return listed.selectExpr(point_id, "pos + 1 AS position", "col.*")
 
 
-def _metres(distance_km: Column) -> Column:
-    return F.floor(distance_km * 1000 + 0.5).cast("int").alias("distance_m")
-
-
 def _sighting() -> tuple[str, Column, str]:
-    return "origin", _metres(geo.distance_km("origin", "at")), "other"
+    return "origin", whole_metres(geo.distance_km("origin", "at")), "other"
 
 
 def _best_in_crowds(origins: DataFrame, points: DataFrame, wanted: int, reach: float) -> DataFrame:
@@ -73,7 +69,7 @@ def _best_in_crowds(origins: DataFrame, points: DataFrame, wanted: int, reach: f
     points = points.withColumns({"parent": F.lit(0), "block": geo.cube("at", side)})
     blocks = _blocks(points, wanted).withColumn("at", F.col("box.low"))
     pairs, best = within(origins, blocks, reach * (1 + geo.CUBE_DIAGONAL)).drop("at"), []
-    closest = _metres(geo.least_chord_km("origin", "box") - _ROUNDING_SLACK_KM)
+    closest = whole_metres(geo.least_chord_km("origin", "box") - _ROUNDING_SLACK_KM)
 
     def could_win(place: int) -> Column:
         return F.struct(closest, F.get("shown", place)["other"].alias("other")) < F.col("bar")

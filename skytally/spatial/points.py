@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import degrees
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions import geo
@@ -17,6 +17,10 @@ def located(cities: DataFrame) -> DataFrame:
     return cities.where(geo.on_globe(*coordinates)).withColumn("at", geo.position(*coordinates))
 
 
+def whole_metres(distance_km: Column) -> Column:
+    return F.floor(distance_km * 1000 + 0.5).cast("int").alias("distance_m")
+
+
 def within(
     searches: DataFrame, targets: DataFrame, reach: str | float, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from skytally.operators.joins import lookup, stack
 from skytally.plans import feed_sql, maps, maps_sql
 from skytally.plans.city_names import same_name_cities
 from skytally.session import materialize
-from skytally.spatial import medians, nearest, points, regions
+from skytally.spatial import closest, medians, nearest, points, regions
 from tests.support import NOON, assert_same_rows, frame, rows_of, sql_rows, write_tables
 
 
@@ -74,14 +74,21 @@ def two_coasts(random: Random) -> tuple:
     return along + across, along - across
 
 
+def closest_of_others(sites, radius_m: int | None):
+    searches = sites.where("level < 0.5").selectExpr("at AS origin")
+    return closest.closest(searches, sites.where("level >= 0.5"), "city_id", radius_m=radius_m)
+
+
 @pytest.mark.parametrize(
     "search, layout",
     [
         (lambda sites: nearest.nearest(sites, "city_id", 3, 100_000), square(0.00003)),
         (lambda sites: medians.with_neighbour_median(sites, "city_id", "level", 50), square(0.5)),
         (lambda sites: regions.with_region(sites, [], "city_id", 50), two_coasts),
+        (lambda sites: closest_of_others(sites, 1000), square(0.005)),
+        (lambda sites: closest_of_others(sites, None), square(20)),
     ],
-    ids=["nearest", "medians", "regions"],
+    ids=["nearest", "medians", "regions", "closest_in_radius", "closest_anywhere"],
 )
 def test_four_times_the_crowd_joins_far_less_than_sixteen_times_the_rows(
     spark, monkeypatch, search, layout
@@ -100,6 +107,6 @@ def test_four_times_the_crowd_joins_far_less_than_sixteen_times_the_rows(
         search(materialize(points.located(frame(spark, schema, sites))))
         return stack(rows.select(F.lit(1)) for rows in joined).count()
 
-    for module in (medians, nearest, points, regions):
+    for module in (closest, medians, nearest, points, regions):
         monkeypatch.setattr(module, "lookup", recording)
     assert joined_rows(4000) < 8 * joined_rows(1000)
