@@ -8,23 +8,35 @@ go to the table `failed_responses` and stop nothing.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators import pairing
 from skytally.operators.enrich import failures, raw_messages, with_city
-from skytally.session import cached
+from skytally.operators.joins import stack_labelled
+from skytally.operators.ordered import with_greatest_before, with_row_number
+from skytally.session import cached, materialize
 from skytally.sources.tables import read_table, stored_topics
-from skytally.sources.topics import Topic, read_all
+from skytally.sources.topics import FolderTopic, Topic, read_all
 from skytally.streaming.runtime import DRAIN, Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
 FAILURES_TABLE = "failed_responses"
 WAITING_TABLE = "waiting_responses"
 
+_STAMPS = "json_tuple(msg_value, 'country', 'created_at') AS (country, created_at)"
 
-def ingest_batch(cities: DataFrame, responses: Mapping[str, Topic], workspace: Workspace) -> None:
-    """Publish all of `responses` at once. Nothing is remembered, so a second run sends again."""
+
+def ingest_batch(
+    cities: DataFrame, responses: Mapping[str, Topic], workspace: Workspace, *, sort: bool = False
+) -> None:
+    """Publish all of `responses` at once. Nothing is remembered, so a second run sends again.
+
+    Kafka gets each city's messages in poll order, and in a folder their ids tell it. With `sort`
+    the files are in that order too, for consumers that just read them through. They are cut by
+    ranges of polls, so a busy city is spread over all of them.
+    """
     paired = pairing.pair_responses(responses["weather"].read(), responses["air"].read())
-    _publish(paired, cities, workspace)
+    _publish(paired, cities, workspace, sort=sort)
 
 
 def ingest(
@@ -59,15 +71,25 @@ def ingest(
 def published_messages(workspace: Workspace) -> DataFrame:
     """The messages in both raw topics, with the country and local time they were stamped with."""
     return read_all(workspace.topics("messages")).selectExpr(
-        "topic",
-        "message_id AS poll_id",
-        "msg_time",
-        "msg_key",
-        "json_tuple(msg_value, 'country', 'created_at') AS (country, created_at)",
-        "msg_value",
+        "topic", "message_id AS poll_id", "msg_time", "msg_key", _STAMPS, "msg_value"
     )
 
 
+def delivery_order(topics: Mapping[str, FolderTopic]) -> DataFrame:
+    """The raw messages as a consumer receives them who reads each topic's files in turn.
+
+    Each has its `log_position`, its `key_position` from 1 among the messages of its key, and the
+    `previous_poll_id` of that key. Null is one key.
+    """
+    logs = {name: topic.read_with_positions() for name, topic in topics.items()}
+    columns = ("topic", "message_id AS poll_id", "msg_key", _STAMPS, "log_position")
+    received = materialize(stack_labelled("topic", logs).selectExpr(*columns))
+    key, entry = ["topic", "msg_key"], F.struct("log_position", "poll_id")
+    numbered = materialize(with_row_number(received, key, "log_position", "key_position"))
+    chained = with_greatest_before(numbered, key, "log_position", entry, "previous")
+    return chained.selectExpr(*numbered.columns, "previous.poll_id AS previous_poll_id")
+
+
 def ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the stored responses to the raw topics in one batch, and list the messages."""
     workspace = Workspace.at(spark, out_dir)
@@ -76,10 +98,24 @@ def ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return published_messages(workspace).drop("msg_time")
 
 
+def poll_order_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored responses in poll order, and list the order in which they are received."""
+    workspace = Workspace.at(spark, None)
+    cities = read_table(spark, data_dir, "cities")
+    ingest_batch(cities, stored_topics(spark, data_dir, "responses"), workspace, sort=True)
+    return delivery_order(workspace.topics("messages"))
+
+
 def _publish(
-    paired: DataFrame, cities: DataFrame, workspace: Workspace, batch_id: str | None = None
+    paired: DataFrame,
+    cities: DataFrame,
+    workspace: Workspace,
+    batch_id: str | None = None,
+    *,
+    sort: bool = False,
 ) -> None:
     with cached(with_city(paired, cities)) as responses:
         workspace.append_table(FAILURES_TABLE).write(failures(responses), batch_id)
         for feed, topic in workspace.topics("messages").items():
-            topic.publish(raw_messages(responses.where(responses.topic == feed)), batch_id)
+            messages = raw_messages(responses.where(responses.topic == feed))
+            topic.publish(messages.orderBy("message_id") if sort else messages, batch_id)

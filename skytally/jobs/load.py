@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from skytally.operators.feeds import STEPS
 from skytally.operators.joins import stack_labelled
 from skytally.operators.table_rows import WINDOW_COLUMNS, loadable, unloadable
-from skytally.schemas import FEEDS
+from skytally.schemas import FEEDS, TABLE_COLUMNS
 from skytally.session import cached
 from skytally.sinks.folders import AppendTable, Table
+from skytally.sinks.readings import FixedColumns
 from skytally.sources.tables import stored_topic
 from skytally.sources.topics import Topic
 from skytally.streaming.runtime import Stream, run_streams
@@ -62,6 +63,19 @@ def load(
                 time.sleep(retry_delay_s)
 
 
+def append_to_existing(
+    summaries: Mapping[str, Topic], tables: Mapping[str, Table], workspace: Workspace
+) -> DataFrame:
+    """Load into tables that have just the 14 columns of a reading, and return both by `target`.
+
+    They gain no column and their rows are not touched, since read positions, ledgers and unloadable
+    messages are all kept in `workspace`. Nothing is merged: each loadable message adds one row.
+    """
+    fixed = {feed: FixedColumns(tables[feed], TABLE_COLUMNS[feed]) for feed in summaries}
+    load(summaries, workspace, tables=fixed)
+    return stack_labelled("target", {feed: table.read() for feed, table in fixed.items()})
+
+
 def loaded_rows(workspace: Workspace) -> DataFrame:
     """The rows of both tables, each with its `target`; a column that a table lacks is null."""
     return stack_labelled("target", {feed: workspace.loaded_table(feed).read() for feed in FEEDS})

@@ -35,6 +35,13 @@ WHERE poll_id IN (
 )
 """
 
+POLL_ORDER = f"""
+SELECT topic, poll_id, msg_key, country, created_at,
+    row_number() OVER by_poll AS key_position, lag(poll_id) OVER by_poll AS previous_poll_id
+FROM ({PUBLISHED_MESSAGES})
+WINDOW by_poll AS (PARTITION BY topic, msg_key ORDER BY poll_id)
+"""
+
 _WEATHER_WINDOWS = f"""
 SELECT city, {sql.window(2)} AS window_start, count(*) AS readings,
     {each("first(@ ORDER BY message_id) AS @", ("country", "state", "neighbourhood"))},

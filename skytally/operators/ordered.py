@@ -39,10 +39,17 @@ def with_greatest_before(
     The greatest struct that begins with the id is that of the previous row.
     """
     entries = rows.withColumns({"scan_at": F.col(row_id), "scan_value": value})
-    scanned = _scan(entries, keys, _BLOCK_LEVELS)
+    scanned = _scan(entries, keys, F.max, _BLOCK_LEVELS)
     return scanned.select(*rows.columns, F.col("scan_before").alias(name))
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """Add `name`: the number, from 1, of each of a key's rows by their unique `row_id`."""
+    entries = rows.withColumns({"scan_at": F.col(row_id), "scan_value": F.lit(1).cast("long")})
+    scanned = _scan(entries, keys, F.sum, _BLOCK_LEVELS)
+    return scanned.select(*rows.columns, F.expr("nvl(scan_before, 0) + 1").alias(name))
+
+
 def constant_runs(
     rows: DataFrame, keys: Sequence[str], value: str, time: str, row_id: str, wanted: Column
 ) -> DataFrame:
@@ -114,16 +121,18 @@ def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: st
     return lookup(rows, spans.where("days_ago = 0").drop("days_ago"), [*keys, time])
 
 
-def _scan(entries: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+def _scan(
+    entries: DataFrame, keys: Sequence[str], combine: Callable[[str], Column], levels: int
+) -> DataFrame:
     """Scan each block, led by a row that carries in the result of all earlier blocks."""
     partition = list(keys)
     if levels > 1:
         partition.append("scan_block")
         entries = entries.withColumn("scan_block", F.shiftright("scan_at", _BLOCK_BITS))
         blocks = entries.groupBy(*keys, F.col("scan_block").alias("scan_at")).agg(
-            F.max("scan_value").alias("scan_value")
+            combine("scan_value").alias("scan_value")
         )
-        carried = _scan(materialize(blocks), keys, levels - 1).selectExpr(
+        carried = _scan(materialize(blocks), keys, combine, levels - 1).selectExpr(
             *keys, "scan_at AS scan_block", "scan_before AS scan_value"
         )
         entries = stack([entries, carried])
@@ -132,7 +141,7 @@ def _scan(entries: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
         .orderBy(F.asc_nulls_first("scan_at"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    scanned = entries.withColumn("scan_before", F.max("scan_value").over(earlier))
+    scanned = entries.withColumn("scan_before", combine("scan_value").over(earlier))
     return scanned.where("scan_at IS NOT NULL")
 
 

@@ -12,6 +12,7 @@ WEATHER_READING = (*WEATHER_NAMES, *WEATHER_MEASURES, "lat", "lon", "created_at"
 AIR_READING = (*POLLUTANTS, "aqi", "lat", "lon", "created_at", "city", "country")
 # The stored weather table spells one column differently from the messages.
 WEATHER_ROW = tuple("neighborhood" if name == "neighbourhood" else name for name in WEATHER_READING)
+TABLE_COLUMNS = {"weather": WEATHER_ROW, "air": AIR_READING}
 
 MESSAGES = "message_id bigint, msg_time timestamp_ntz, msg_key string, msg_value string"
 RESPONSES = (

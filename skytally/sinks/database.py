@@ -63,7 +63,7 @@ class DatabaseTable:
     def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append the rows that the table lacks; their own ids tell that, not `batch_id`."""
         self._writer(rows.limit(0)).mode("ignore").save()
-        columns = {name.lower() for name in self._reader().load().columns}
+        columns = self._columns()
         if "message_id" not in columns:
             self._writer(rows.drop(*set(rows.columns) - columns)).mode("append").save()
             return
@@ -77,12 +77,17 @@ class DatabaseTable:
             self._execute(_DELETE_REPLACED.format(table=table, low=low, high=high))
 
     def read(self) -> DataFrame:
-        """The whole table, read over several connections."""
+        """The whole table, read over several connections if it has a `message_id`."""
+        if "message_id" not in self._columns():
+            return self._reader().load()
         ends = 'min("message_id") AS low, max("message_id") AS high'
         bounds = f"(SELECT {ends} FROM {self._options['dbtable']}) bounds"
         low, high = self._reader().option("dbtable", bounds).load().first()
         return self._read_range(low or 0, high or 0)
 
+    def _columns(self) -> set[str]:
+        return {name.lower() for name in self._reader().load().columns}
+
     def _read_range(self, low: int, high: int) -> DataFrame:
         split = {"partitionColumn": "message_id", "lowerBound": low, "upperBound": high}
         return self._reader().options(**split).load().where(F.col("message_id").between(low, high))

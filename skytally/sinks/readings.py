@@ -1,9 +1,12 @@
-"""The loaded weather and air tables, where they are kept in folders."""
+"""The tables that weather and air summaries are loaded into."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from skytally.operators.windows import fullest_summaries
-from skytally.sinks.folders import AppendTable
+from skytally.sinks.folders import AppendTable, Table
 
 
 class ReadingsTable(AppendTable):
@@ -16,3 +19,17 @@ class ReadingsTable(AppendTable):
         rows = super().read()
         windowed = rows.where("window_start IS NOT NULL")
         return fullest_summaries(windowed).union(rows.where("window_start IS NULL"))
+
+
+@dataclass(frozen=True)
+class FixedColumns:
+    """A table whose layout others rely on. Of the rows written to it, it takes only `columns`."""
+
+    table: Table
+    columns: Sequence[str]
+
+    def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        self.table.write(rows.select(*self.columns), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

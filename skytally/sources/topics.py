@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.files import Files, Usage
 from skytally.functions.clock import from_instant
-from skytally.operators.joins import stack_labelled
+from skytally.operators.joins import lookup, stack_labelled
 from skytally.operators.tuning import spread
 from skytally.schemas import MESSAGES
 from skytally.sinks.folders import AppendTable
@@ -22,6 +22,8 @@ _PARTITION_BITS = 20
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 _BYTES_PER_SCAN_TASK = 128 << 20
 _NEGLIGIBLE_BYTES = 200 << 10
+# Where a published file's path gives its commit, its task, and its number among that task's files.
+_FILE_ORDER = (r"/commit=(\d+)/[^/]*\z", r"/part-(\d+)-[^/]*\z", r"-c(\d+)\.[^/]*\z")
 
 
 class Topic(Protocol):
@@ -79,6 +81,19 @@ class FolderTopic:
         reader = self.spark.read.option("recursiveFileLookup", True)
         return self._spread(reader.load(self.path, self.format, self.schema))
 
+    def read_with_positions(self) -> DataFrame:
+        """The published messages, each with its `log_position` from 0 in the order of the files."""
+        log = self._log()
+        if not log.commits_made():
+            return log.read().selectExpr("*", "0L AS log_position")
+        stored = self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        rows = stored.selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index AS row")
+        order = (F.regexp_extract("file", part, 1).cast("long") for part in _FILE_ORDER)
+        start = F.sum("count").over(Window.orderBy(*order)) - F.col("count")
+        files = rows.groupBy("file").count().select("file", start.alias("start"))
+        placed = lookup(rows, files, ["file"])
+        return placed.selectExpr(*stored.columns, "start + row AS log_position")
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.batch_limit:

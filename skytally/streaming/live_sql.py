@@ -147,3 +147,14 @@ FROM {_AIR} JOIN (
 ) USING (country, city)
 WHERE history_readings >= 24 AND pm2_5 > threshold
 """
+
+CITY_ACCOUNTS = f"""
+SELECT topic, city AS city_key, count(*) AS readings, count(*) FILTER (is_bad) AS reported,
+    avg(coalesce(value, 0)) AS mean_value
+FROM (
+    SELECT 'weather' AS topic, city, is_bad, temperature AS value FROM ({WEATHER_PARSE})
+    UNION ALL
+    SELECT 'air', city, is_bad, pm2_5 FROM ({AIR_PARSE})
+)
+GROUP BY ALL
+"""

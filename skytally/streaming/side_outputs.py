@@ -14,6 +14,9 @@ from skytally.sources.topics import Topic
 from skytally.streaming.runtime import Stream
 from skytally.workspace import Workspace
 
+_DEAD_LETTER = (
+    "message_id bigint, msg_time timestamp_ntz, msg_key string, reason string, preview string"
+)
 _INTAKE = "window_start timestamp_ntz, received bigint, summarized bigint"
 
 
@@ -31,8 +34,12 @@ def bad_messages(readings: DataFrame) -> DataFrame:
     return readings.where("dead_letter IS NOT NULL").select("dead_letter")
 
 
+def dead_letter_table(workspace: Workspace, feed: str) -> AppendTable:
+    return workspace.append_table(f"{feed}_dead_letters", schema=_DEAD_LETTER)
+
+
 def write_dead_letters(batch: DataFrame, workspace: Workspace, feed: str, batch_id: str) -> None:
-    workspace.append_table(f"{feed}_dead_letters").write(dead_letters_of(batch), batch_id)
+    dead_letter_table(workspace, feed).write(dead_letters_of(batch), batch_id)
 
 
 def write_intake(

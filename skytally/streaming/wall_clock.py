@@ -10,9 +10,9 @@ processor, this keeps the partial aggregation that shields the job from a hot ci
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import from_instant
 from skytally.jobs.aggregate import published_summaries
 from skytally.operators.feeds import STEPS
-from skytally.operators.joins import stack
+from skytally.operators.joins import stack, stack_labelled
+from skytally.operators.parse import UNKNOWN
 from skytally.operators.windows import TWO_MINUTES, Windows, in_window_order, summary_messages
+from skytally.schemas import FEEDS
 from skytally.session import cached
 from skytally.sources.tables import stored_topics
 from skytally.sources.topics import Topic
@@ -30,6 +32,8 @@ from skytally.streaming.runtime import Pace, Stream, run_streams
 from skytally.workspace import Workspace
 
 _START_UP_S = 2
+_PLACEHOLDER_CITY = {"weather": UNKNOWN, "air": None}
+_MAIN_MEASURE = {"weather": "temperature", "air": "pm2_5"}
 
 
 def summarize_on_the_clock(
@@ -39,16 +43,18 @@ def summarize_on_the_clock(
     *,
     every: str = "5 seconds",
     max_windows: int | None = None,
+    is_complete: Callable[[str], bool] = lambda feed: False,
     debug: bool = False,
 ) -> None:
     """Publish each feed's means to its summary topic as the windows end.
 
     The topics and the clock are looked at `every` so often. The job runs for good, or until each
-    feed has closed `max_windows`. Bad messages are listed in `<feed>_dead_letters`. With `debug`,
-    the first parsed readings and summaries of every batch are also printed.
+    feed has closed `max_windows` or `is_complete` after closing one. Bad messages are listed in
+    `<feed>_dead_letters`. With `debug`, the first parsed readings and summaries of every batch are
+    also printed.
     """
     targets = workspace.topics("summaries")
-    closed = dict.fromkeys(messages, 0)
+    closed, unfinished = dict.fromkeys(messages, 0), set(messages)
 
     def stream(feed: str) -> Stream:
         def publish(batch: DataFrame, batch_id: str) -> None:
@@ -63,19 +69,68 @@ def summarize_on_the_clock(
                     if debug:
                         side_outputs.printer(f"{feed} summaries")(cities, batch_id)
                     closed[feed] += ended
+                    if closed[feed] >= (max_windows or inf) or is_complete(feed):
+                        unfinished.discard(feed)
 
         summaries = _summaries(feed, messages[feed], windows)
         return Stream(summaries, publish, workspace.checkpoint(f"{feed}_clock"))
 
-    def has_enough() -> bool:
-        return max_windows is not None and min(closed.values()) >= max_windows
-
     printing = [
         side_outputs.printed_readings(feed, source, workspace.checkpoint(f"{feed}_clock_debug"))
         for feed, source in messages.items()
         if debug
     ]
-    run_streams(*printing, *map(stream, messages), pace=Pace(every, until=has_enough))
+    run_streams(*printing, *map(stream, messages), pace=Pace(every, until=lambda: not unfinished))
+
+
+def drain_on_the_clock(
+    messages: Mapping[str, Topic],
+    workspace: Workspace,
+    windows: Windows = TWO_MINUTES,
+    *,
+    every: str = "5 seconds",
+    debug: bool = False,
+) -> DataFrame:
+    """Run until all that the topics now hold is in a published summary, and return the `accounts`.
+
+    This suits a planned stop, after which nothing should be left in an open window. It compares
+    counts, so the summary topics must hold all summaries of these messages and no others.
+    """
+    due = {feed: topic.read().count() for feed, topic in messages.items()}
+
+    def is_complete(feed: str) -> bool:
+        published = published_summaries(workspace, (feed,)).agg(F.sum("readings")).first()[0]
+        return (published or 0) >= due[feed]
+
+    summarize_on_the_clock(
+        messages, workspace, windows, every=every, is_complete=is_complete, debug=debug
+    )
+    return accounts(workspace, tuple(messages))
+
+
+def accounts(workspace: Workspace, feeds: tuple[str, ...] = FEEDS) -> DataFrame:
+    """What has been written, per topic and city.
+
+    `windows` counts the summaries, `readings` the messages in them and `reported` the dead letters,
+    which belong to the city of their placeholder. `mean_value` is the temperature or the fine
+    particles over all those messages.
+    """
+
+    def entries(feed: str) -> DataFrame:
+        summaries = published_summaries(workspace, (feed,)).selectExpr(
+            "city_key", "readings", f"{_MAIN_MEASURE[feed]} AS value"
+        )
+        letters = side_outputs.dead_letter_table(workspace, feed).read()
+        city = F.lit(_PLACEHOLDER_CITY[feed]).cast("string")
+        return stack([summaries, letters.select(city.alias("city_key"), "reason")])
+
+    written = stack_labelled("topic", {feed: entries(feed) for feed in feeds})
+    return written.groupBy("topic", "city_key").agg(
+        F.expr("nvl(sum(readings), 0) AS readings"),
+        F.count("reason").alias("reported"),
+        F.count("readings").alias("windows"),
+        F.expr("sum(value * readings) / sum(readings) AS mean_value"),
+    )
 
 
 def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +145,15 @@ def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_summaries(workspace).drop("msg_value")
 
 
+def wall_clock_accounting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, debug: bool = False
+) -> DataFrame:
+    """Drain both raw topics through one-second windows of the clock, and account for each city."""
+    topics, workspace = stored_topics(spark, data_dir, "messages"), Workspace.at(spark, out_dir)
+    windows = Windows("1 second")
+    return drain_on_the_clock(topics, workspace, windows, every="500 milliseconds", debug=debug)
+
+
 def _second_after_start(messages: Mapping[str, Topic]) -> int:
     """A Unix time by which streams started now will be reading, going by how fast they plan."""
     began = time.time()
