@@ -2,6 +2,7 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables. It
 works on all that the stage before it kept, and all but the last return the columns they were given.
+The stages share executors, so those that run Python ask the session for small Arrow batches.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -10,6 +11,7 @@ from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.llm.batches import prefer_small_batches
 from skytally.llm.byte_bpe import Vocabulary, round_trip_digests
 from skytally.llm.corpus import for_all_cores, read_corpus_table
 from skytally.llm.decontamination import drop_contaminated
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and letterless texts go too. A row without a label is judged like any other.
     """
+    prefer_small_batches(spark)
     return drop_unidentified(docs, fit_language_classifier(docs))
 
 
@@ -36,6 +39,7 @@ def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep one row, that of the smallest id. Wordless texts stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +50,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with digests of them and of their decoding."""
+    prefer_small_batches(spark)
     return round_trip_digests(docs, Vocabulary.read(tokenizer_file(BYTE_RANKS)))
 
 

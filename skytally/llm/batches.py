@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 4 * 2**20
 _SLICE_BYTES = 8 * 2**20
 
 
@@ -74,3 +76,28 @@ def per_worker(spark: SparkSession, build: Callable) -> Callable:
         return holder.value[0]
 
     return built
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python a few megabytes at a time, unless the session sets its own size.
+
+    The JVM and the worker each hold a batch more than once, all of it outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+
+
+def releasing_memory(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Make a task give the memory that it has freed back to the system.
+
+    A worker outlives its task, and would sit on its peak while later stages need the room.
+    """
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for result in task(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run

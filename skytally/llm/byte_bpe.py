@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import Batches, Words, bounds_of, slices
+from skytally.llm.batches import Batches, Words, bounds_of, releasing_memory, slices
 from skytally.llm.corpus import texts
 from skytally.llm.rank_queue import Merges
 
@@ -81,6 +81,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = Fals
     pass through, other columns are ignored, and an empty table gives an empty result.
     """
 
+    @releasing_memory
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=_BYTES_PER_QUEUE):
             ids = vocabulary.encode(part["text"])
@@ -94,6 +95,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = Fals
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and the bytes `decoded` from `ids`. Null is no ids; an unknown id is an error."""
 
+    @releasing_memory
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             decoded = vocabulary.decode(batch["ids"])

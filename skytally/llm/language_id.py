@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import Batches
+from skytally.llm.batches import Batches, releasing_memory
 from skytally.llm.corpus import DOC_TYPE, identified_texts, or_empty, without
 from skytally.llm.staging import Stored, attach, store
 
@@ -163,6 +163,7 @@ def _character_kinds() -> np.ndarray:
 def _fit_vectorizer(labelled: DataFrame, languages: Stored) -> Vectorizer:
     plain = Vectorizer(_character_kinds())
 
+    @releasing_memory
     def count_documents(batches: Batches) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(_FEATURES, np.int64)
         for batch in batches:
@@ -216,6 +217,7 @@ def _floors(labelled: DataFrame, classifier: LanguageClassifier, tolerance: floa
 
 
 def _classified(docs: DataFrame, classifier: LanguageClassifier) -> DataFrame:
+    @releasing_memory
     def classify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             columns = zip(*(classifier.classify(text.as_py()) for text in batch["text"]))

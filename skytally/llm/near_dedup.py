@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from skytally.llm.batches import Batches, slices
+from skytally.llm.batches import Batches, releasing_memory, slices
 from skytally.llm.contraction import connected_components
 from skytally.llm.corpus import DOC_TYPE, identified_texts, one_of_each_group
 from skytally.llm.hyperminhash import estimated_jaccard, shared_count, shingles, sketch
@@ -102,6 +102,7 @@ def _decisions(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _sketches(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     width, bucket_bits = similarity.width, similarity.bucket_bits
 
+    @releasing_memory
     def summarise(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [shingles(text.as_py(), width) for text in part["text"]]
@@ -207,6 +208,7 @@ def _by_rarest_shingles(members: DataFrame, texts: DataFrame, similarity: Simila
     """
     width = similarity.width
 
+    @releasing_memory
     def explode_sets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets = [shingles(text.as_py(), width).view(np.int64) for text in part["text"]]
@@ -275,6 +277,7 @@ def _confirmed(pairs: DataFrame, involved: Stored, texts: Stored, similarity: Si
     """The links among pairs of `one` and `other`: first by estimate, then on the full sets."""
     width, percent = similarity.width, similarity.percent
 
+    @releasing_memory
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         set_of = lru_cache(maxsize=16)(partial(shingles, width=width))
         for batch in batches:
