@@ -32,14 +32,12 @@ class Disclosure:
     """When a term gives an entity away.
 
     `threshold` is the share of the entity's information from which it does. The two co-occur if
-    at most `reach` characters lie between them, and must do so in `min_texts` different texts:
-    one text, however often it is copied, is no evidence. A generalised term keeps its first `stem`
-    characters.
+    at most `reach` characters lie between them. Every entity is scored: for one in a single text,
+    the term's frequency in the corpus decides. A generalised term keeps its first `stem` characters.
     """
 
     threshold: float = 0.9
     reach: int = 100
-    min_texts: int = 2
     stem: int = 3
 
 
@@ -69,17 +67,16 @@ def sanitise(docs: DataFrame, disclosure: Disclosure | None = None) -> DataFrame
 def _revealing_terms(corpus: DataFrame, mentions: Stored, rules: Disclosure) -> DataFrame:
     """The spans of the terms that give an entity away, each with its `replacement`."""
     mentioned = mentions.rows.select("doc", "copies", "entity").distinct()
-    entities = store(_attested(mentioned, ["entity"], "with_entity", rules), "entities")
-    recurring = store(attach(mentions.rows, entities.select("entity"), ["entity"]), "recurring")
+    entities = store(_counted(mentioned, ["entity"], "with_entity"), "entities")
     terms = store(
-        attach(corpus, recurring.select("doc"), ["doc"], "left_semi")
+        attach(corpus, mentions.select("doc"), ["doc"], "left_semi")
         .select("doc", matches(_TERM).alias("matches"))
         .transform(locate, "doc")
         .select("doc", "start", "end", F.lower("found").alias("term")),
         "terms",
     ).rows
-    nearby = store(_nearby_forms(terms, recurring.rows, rules), "nearby").rows
-    pairs = store(_attested(nearby, ["entity", "form"], "with_both", rules), "pairs")
+    nearby = store(_nearby_forms(terms, mentions.rows, rules), "nearby").rows
+    pairs = store(_counted(nearby, ["entity", "form"], "with_both"), "pairs")
 
     n_docs = F.lit(float(corpus.count()))
     information = F.log(n_docs / F.col("with_entity"))
@@ -103,14 +100,9 @@ def _revealing_terms(corpus: DataFrame, mentions: Stored, rules: Disclosure) ->
     )
 
 
-def _attested(rows: DataFrame, keys: list[str], name: str, rules: Disclosure) -> DataFrame:
-    """Count, as `name`, the documents of the keys that occur in enough different texts."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.sum("copies").alias(name), F.count_distinct("doc.text_hash").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_texts)
-        .drop("n_texts")
-    )
+def _counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Count, as `name`, the documents of each key."""
+    return rows.groupBy(*keys).agg(F.sum("copies").alias(name))
 
 
 def _generalised(term: Column, rules: Disclosure) -> Column:
@@ -144,9 +136,10 @@ def _nearby_forms(terms: DataFrame, mentions: DataFrame, rules: Disclosure) -> D
 def _document_frequencies(corpus: DataFrame, wanted: Stored, rules: Disclosure) -> DataFrame:
     """In how many of all documents each `form` occurs, at least for the `wanted` ones."""
     stems = F.array_distinct(F.transform("terms", lambda term: _generalised(term, rules)))
-    forms = corpus.select(
-        F.array_distinct(F.split(F.lower("text"), _BETWEEN_TERMS)).alias("terms")
-    ).select(F.explode(F.concat("terms", stems)).alias("form"))
+    # Terms are set apart first, because the small form of a sigma depends on what follows it.
+    spaced = F.lower(F.regexp_replace("text", _BETWEEN_TERMS, " "))
+    terms = corpus.select(F.array_distinct(F.split(spaced, " ")).alias("terms"))
+    forms = terms.select(F.explode(F.concat("terms", stems)).alias("form"))
     wanted = wanted.select("form")
     if wanted.is_small:
         forms = attach(forms, wanted, ["form"], "left_semi")
@@ -154,14 +147,20 @@ def _document_frequencies(corpus: DataFrame, wanted: Stored, rules: Disclosure)
 
 
 def _edits(spans: DataFrame) -> DataFrame:
-    """Each document's spans in order, with the position up to which earlier ones have `covered`."""
+    """Each document's spans in order, with the position up to which earlier ones have `covered`.
+
+    A term that overlaps a mention is removed, as its first characters could be part of that.
+    """
     kinds = F.lit([*(kind.name for kind in KINDS), TERM_KIND])
     earlier = Window.partitionBy("doc").orderBy("start", "rank")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (F.col("start") < F.col("covered")) | (F.lead("start").over(earlier) < F.col("end"))
+    removed = F.when((F.col("kind") == TERM_KIND) & overlaps, REMOVED)
     edit = F.struct("start", "rank", "kind", "end", "replacement", "covered")
     return (
         spans.withColumn("rank", F.array_position(kinds, F.col("kind")))
         .withColumn("covered", F.nvl(covered, F.lit(0)))
+        .withColumn("replacement", removed.otherwise(F.col("replacement")))
         .where(f"kind != '{TERM_KIND}' OR end > covered")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))

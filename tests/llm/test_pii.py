@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import pytest
+
 from skytally.llm.pii import sanitise
 from tests.llm.support import ODD_DOCS, documents, in_order
 from tests.support import rows_of, values
@@ -67,22 +69,40 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, without_b
         "Write to [REMOVED] in 941* at [EMAIL]",
         f"[EMAIL] is [REMOVED], 941*{far} [REMOVED] remote",
         f"941* [REMOVED] [EMAIL]{far} remote",
-        "Write to Qandor at [EMAIL]",
+        "Write to [REMOVED] at [EMAIL]",
     ]
     assert found[6:] == texts[6:]
 
 
-def test_odd_rows_overlapping_kinds_and_long_runs(spark):
+def test_an_entity_in_a_single_text_is_protected_from_rare_terms(spark):
+    edits = {
+        "Write to Qandor at q@mail.example": "Write to [REMOVED] at [EMAIL]",
+        "Write to Doorly at 10.0.0.1": "Write to doo* at [IP]",
+        "ΝΙΚΟΣ:n@mail.example": "[REMOVED]:[EMAIL]",
+        "10.0.0.192b to a192.0.0.1": "[IP][REMOVED] to [REMOVED][IP]",
+    }
+    others = [f"Write to door {n} at a19 or 192" for n in range(20)]
+    sanitised = sanitise(documents(spark, enumerate([*edits, *others])))
+    assert [text for _, text in values(sanitised, "doc_id", "text")] == [*edits.values(), *others]
+
+
+@pytest.mark.parametrize("terms_are_common", [True, False])
+def test_odd_rows_overlapping_kinds_and_long_runs(spark, terms_are_common):
     runs = "1" * 200_000 + "a" * 200_000
+    others = ODD_DOCS + [(9, f"é ü {runs}")] * terms_are_common
+    acute, umlaut = "éü" if terms_are_common else ["[REMOVED]"] * 2
+    # The groups of the card number begin like the run, so its stem is safe.
+    long = runs if terms_are_common else "111*"
+    addresses = [f"u{n}@b.example" for n in range(5000)]
     edits = [
         (None, "\ufeff😀 10.0.0.1@b.example!", "\ufeff😀 [EMAIL]!"),
-        (4, f"é {CARD}", "é [CARD]"),
-        (4, f"é {CARD}", "é [CARD]"),
-        (7, f"{runs} @. 1.2.3.4", f"{runs} @. [IP]"),
-        (8, " ü ".join(f"u{n}@b.example" for n in range(5000)), " ü ".join(["[EMAIL]"] * 5000)),
+        (4, f"é {CARD}", f"{acute} [CARD]"),
+        (4, f"é {CARD}", f"{acute} [CARD]"),
+        (7, f"{runs} @. 1.2.3.4", f"{long} @. [IP]"),
+        (8, " ü ".join(addresses), f" {umlaut} ".join(["[EMAIL]"] * 5000)),
     ]
-    found = sanitise(documents(spark, ODD_DOCS + [edit[:2] for edit in edits]))
-    untouched = [(doc_id, text or "") for doc_id, text in ODD_DOCS]
+    found = sanitise(documents(spark, others + [edit[:2] for edit in edits]))
+    untouched = [(doc_id, text or "") for doc_id, text in others]
     assert values(found, "doc_id", "text") == in_order(untouched + [edit[::2] for edit in edits])
     [overlapping] = rows_of(found.where("doc_id IS NULL AND size(spans) > 0"))
     assert spans_of(overlapping) == [("email", 3, 21), ("ip", 3, 11)]
