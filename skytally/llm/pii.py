@@ -5,8 +5,8 @@ that `pii_patterns` finds are the protected entities. An entity `e` carries the
 `IC(e) = -log p(e)`, of which a term `t` discloses `PMI(e, t) = log p(e, t) / (p(e) p(t))`. All
 probabilities are shares of the corpus's documents.
 
-A term that discloses too much of an entity is masked in the documents where it stands near it. It
-is generalised to its first characters, as in `941*`, or removed if even those disclose too much.
+A term that discloses too much of an entity is masked throughout the documents that mention that.
+It is generalised to its first characters, as in `941*`, or removed if even those disclose too much.
 Only built-in functions are used.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from skytally.llm.corpus import identified_texts
 from skytally.llm.pii_patterns import KINDS, find_mentions, locate, matches
 from skytally.llm.staging import Stored, attach, store
-from skytally.operators.joins import lookup
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
@@ -32,12 +31,12 @@ class Disclosure:
     """When a term gives an entity away.
 
     `threshold` is the share of the entity's information from which it does. The two co-occur if
-    at most `reach` characters lie between them. Every entity is scored: for one in a single text,
-    the term's frequency in the corpus decides. A generalised term keeps its first `stem` characters.
+    one document holds both, however far apart. Every entity is scored: for one in a single text,
+    the term's frequency in the corpus decides. A generalised term keeps its first `stem`
+    characters.
     """
 
     threshold: float = 0.9
-    reach: int = 100
     stem: int = 3
 
 
@@ -66,30 +65,38 @@ def sanitise(docs: DataFrame, disclosure: Disclosure | None = None) -> DataFrame
 
 def _revealing_terms(corpus: DataFrame, mentions: Stored, rules: Disclosure) -> DataFrame:
     """The spans of the terms that give an entity away, each with its `replacement`."""
-    mentioned = mentions.rows.select("doc", "copies", "entity").distinct()
-    entities = store(_counted(mentioned, ["entity"], "with_entity"), "entities")
+    entities = store(_representative_entities(mentions), "entities")
     terms = store(
-        attach(corpus, mentions.select("doc"), ["doc"], "left_semi")
+        attach(corpus, entities.select("doc"), ["doc"], "left_semi")
         .select("doc", matches(_TERM).alias("matches"))
         .transform(locate, "doc")
         .select("doc", "start", "end", F.lower("found").alias("term")),
         "terms",
     ).rows
-    nearby = store(_nearby_forms(terms, mentions.rows, rules), "nearby").rows
-    pairs = store(_counted(nearby, ["entity", "form"], "with_both"), "pairs")
-
-    n_docs = F.lit(float(corpus.count()))
-    information = F.log(n_docs / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_form"))
-    counts = attach(_document_frequencies(corpus, pairs, rules), pairs, ["form"])
-    risky = attach(counts, entities, ["entity"]).where(
-        (information > 0) & (disclosed >= rules.threshold * information)
+    term = F.col("term")
+    forms = terms.select("doc", F.explode(F.array(term, _generalised(term, rules))).alias("form"))
+    forms = store(forms.distinct(), "forms").rows
+    wanted = store(forms.select("form").distinct(), "wanted")
+    frequencies = store(_document_frequencies(corpus, wanted, rules), "frequencies")
+    information = F.log(F.lit(float(corpus.count())) / F.col("with_entity"))
+
+    def discloses(with_both: Column) -> Column:
+        disclosed = information + F.log(with_both / F.col("with_form"))
+        return (information > 0) & (disclosed >= rules.threshold * information)
+
+    # The two share at most the entity's documents. A pair that fails even then needs no count.
+    pairs = attach(attach(forms, frequencies, ["form"]), entities, ["doc"])
+    pairs = store(pairs.where(discloses(F.col("with_entity"))), "pairs").rows
+    risky = (
+        pairs.groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("copies").alias("with_both"))
+        .where(discloses(F.col("with_both")))
     )
-    unsafe = attach(nearby, store(risky.select("entity", "form"), "risky"), ["entity", "form"])
+    unsafe = attach(pairs, store(risky.select("entity", "form"), "risky"), ["entity", "form"])
     unsafe = store(unsafe.select("doc", "form", F.lit(True).alias("unsafe")).distinct(), "unsafe")
 
     masked = attach(terms, unsafe.select("doc", term="form"), ["doc", "term"])
-    generalised = masked.withColumn("form", _generalised(F.col("term"), rules))
+    generalised = masked.withColumn("form", _generalised(term, rules))
     is_safe = F.isnull("unsafe") & (F.length("term") > rules.stem)
     return attach(generalised, unsafe, ["doc", "form"], "left").select(
         "doc",
@@ -100,50 +107,39 @@ def _revealing_terms(corpus: DataFrame, mentions: Stored, rules: Disclosure) ->
     )
 
 
-def _counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Count, as `name`, the documents of each key."""
-    return rows.groupBy(*keys).agg(F.sum("copies").alias(name))
-
-
-def _generalised(term: Column, rules: Disclosure) -> Column:
-    return F.concat(F.left(term, F.lit(rules.stem)), F.lit("*"))
-
-
-def _nearby_forms(terms: DataFrame, mentions: DataFrame, rules: Disclosure) -> DataFrame:
-    """For each document and entity, the terms near it and their generalisations, as `form`.
+def _representative_entities(mentions: Stored) -> DataFrame:
+    """Each `doc` with its entities, and the number of documents `with_entity`.
 
-    Both sides are cut into stretches of text, so a long list of addresses makes few pairs.
+    Entities of the same documents are disclosed by the same terms, so one stands for them all, and
+    a long list of addresses makes few pairs. Sets of documents are compared by two 64-bit hashes.
     """
-    reach, length = rules.reach, 2 * rules.reach + 1
+    mentioned = mentions.rows.select("doc", "copies", "entity").distinct()
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "doc")) for seed in range(2))
+    representatives = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.array(*hashes).alias("documents"))
+        .groupBy("with_entity", "documents")
+        .agg(F.min("entity").alias("entity"))
+        .drop("documents")
+    )
+    return attach(mentioned, store(representatives, "representatives"), ["entity"])
 
-    def stretches(first: str, last: str) -> str:
-        return f"explode(sequence({first} div {length}, {last} div {length})) AS stretch"
 
-    surroundings = mentions.selectExpr(
-        "doc", "copies", "entity", f"start - {reach} AS low", f"end + {reach} AS high"
-    ).selectExpr("*", stretches("low", "high"))
-    term = F.col("term")
-    return (
-        terms.selectExpr("*", stretches("start", "end"))
-        .transform(lookup, surroundings, ["doc", "stretch"])
-        .where("end >= low AND start <= high")
-        .withColumn("form", F.explode(F.array(term, _generalised(term, rules))))
-        .select("doc", "copies", "entity", "form")
-        .distinct()
-    )
+def _generalised(term: Column, rules: Disclosure) -> Column:
+    return F.concat(F.left(term, F.lit(rules.stem)), F.lit("*"))
 
 
 def _document_frequencies(corpus: DataFrame, wanted: Stored, rules: Disclosure) -> DataFrame:
-    """In how many of all documents each `form` occurs, at least for the `wanted` ones."""
+    """In how many of all documents each `wanted` form occurs."""
     stems = F.array_distinct(F.transform("terms", lambda term: _generalised(term, rules)))
     # Terms are set apart first, because the small form of a sigma depends on what follows it.
     spaced = F.lower(F.regexp_replace("text", _BETWEEN_TERMS, " "))
     terms = corpus.select(F.array_distinct(F.split(spaced, " ")).alias("terms"))
     forms = terms.select(F.explode(F.concat("terms", stems)).alias("form"))
-    wanted = wanted.select("form")
+    with_form = F.count("*").alias("with_form")
     if wanted.is_small:
-        forms = attach(forms, wanted, ["form"], "left_semi")
-    return forms.groupBy("form").agg(F.count("*").alias("with_form"))
+        return attach(forms, wanted, ["form"], "left_semi").groupBy("form").agg(with_form)
+    return attach(forms.groupBy("form").agg(with_form), wanted, ["form"])
 
 
 def _edits(spans: DataFrame) -> DataFrame:

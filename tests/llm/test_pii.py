@@ -67,8 +67,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, without_b
     found = [text for _, text in values(sanitised, "doc_id", "text")]
     assert found[:4] == [
         "Write to [REMOVED] in 941* at [EMAIL]",
-        f"[EMAIL] is [REMOVED], 941*{far} [REMOVED] remote",
-        f"941* [REMOVED] [EMAIL]{far} remote",
+        f"[EMAIL] is [REMOVED], 941*{far} [REMOVED] [REMOVED]",
+        f"941* [REMOVED] [EMAIL]{far} [REMOVED]",
         "Write to [REMOVED] at [EMAIL]",
     ]
     assert found[6:] == texts[6:]
@@ -86,6 +86,20 @@ def test_an_entity_in_a_single_text_is_protected_from_rare_terms(spark):
     assert [text for _, text in values(sanitised, "doc_id", "text")] == [*edits.values(), *others]
 
 
+def test_terms_are_counted_and_masked_at_any_distance(spark):
+    far = " to the" * 500
+    edits = {
+        f"Zyxwell{far} z@mail.example": f"[REMOVED]{far} [EMAIL]",
+        f"z@mail.example{far} Zyxwell": f"[EMAIL]{far} [REMOVED]",
+        "Qandor 10.0.0.2": "[REMOVED] [IP]",
+        "10.0.0.1, 10.0.0.2 to Qandor": "[IP], [IP] to [REMOVED]",
+        f"Qandor{far} 10.0.0.2 visitor": f"[REMOVED]{far} [IP] visitor",
+    }
+    others = ["visitor", *(f"to the door {n}" for n in range(30))]
+    sanitised = sanitise(documents(spark, enumerate([*edits, *others])))
+    assert [text for _, text in values(sanitised, "doc_id", "text")] == [*edits.values(), *others]
+
+
 @pytest.mark.parametrize("terms_are_common", [True, False])
 def test_odd_rows_overlapping_kinds_and_long_runs(spark, terms_are_common):
     runs = "1" * 200_000 + "a" * 200_000
