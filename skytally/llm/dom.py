@@ -4,6 +4,8 @@ Inline markup dissolves into its block. Scripts, styles, controls and hidden ele
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -51,7 +53,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _QUALIFYING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 _WORD_CHARACTER = re.compile(r"\w")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# As in browsers, elements beyond this depth do not nest further. Their text is kept.
+# As in browsers, a flattened tree nests no deeper than this. All of its text is kept.
 _DEEPEST = 128
 
 
@@ -77,6 +79,14 @@ class Element:
     children: list["Element"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    def walk(self, stop_at: frozenset[str] = frozenset()) -> Iterator["Element"]:
+        """This element and those below it in page order, except inside the tags to `stop_at`."""
+        waiting = [self]
+        while waiting:
+            yield (element := waiting.pop())
+            if element.tag not in stop_at:
+                waiting.extend(reversed(element.children))
+
 
 class _Open(NamedTuple):
     tag: str
@@ -87,7 +97,7 @@ class _Open(NamedTuple):
 
 
 def parse_html(html: str) -> Element:
-    """The tree of a page, below a root that stands for its body."""
+    """The tree of a page, however deep, below a root that stands for its body."""
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
@@ -111,10 +121,38 @@ def parse_html(html: str) -> Element:
     return builder.root
 
 
+def flatten(root: Element) -> None:
+    """Make a tree shallow enough for recursion.
+
+    A branch that is too long keeps both ends: the layout of the page and that of its content. The
+    elements between them hand their text and their children to the last one of the upper end. So
+    do the bare frames that follow, so that pages of one layout stay alike whatever their depth.
+    """
+    heights: dict[Element, int] = {}
+    for element in reversed(list(root.walk())):
+        heights[element] = 1 + max(map(heights.get, element.children), default=0)
+    level, end_length = [root], _DEEPEST // 2
+    for _ in range(end_length - 1):
+        level = [child for element in level for child in element.children]
+    for element in level:
+        waiting, element.children = [(child, False) for child in reversed(element.children)], []
+        while waiting:
+            inner, follows_gap = waiting.pop()
+            is_bare = len(inner.children) == 1 and not inner.blocks
+            if heights[inner] > end_length or (follows_gap and is_bare):
+                element.blocks += inner.blocks
+                is_chain = len(inner.children) == 1
+                waiting.extend((child, is_chain) for child in reversed(inner.children))
+            else:
+                element.children.append(inner)
+        element.blocks.sort()
+
+
 class _Builder:
     def __init__(self) -> None:
         self.root = Element("body", "body")
         self._open = [_Open("body", self.root, 0, False, False)]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._chars = self._link_chars = 0
         self._n_blocks = 0
@@ -138,12 +176,11 @@ class _Builder:
         if tag in _BLOCKS:
             self.end_block()
             while (top := self._open[-1]).block.tag == "p" or top.block.tag in _CLOSES.get(tag, ()):
-                del self._open[top.block_depth :]
+                self._close_from(top.block_depth)
         elif tag == "a":
             self.close(tag)
         top = self._open[-1]
-        if len(self._open) >= _DEEPEST:
-            return
+        self._depths[tag].append(len(self._open))
         if tag in _BLOCKS:
             top.block.children.append(element := Element(tag, label, is_furniture))
             unseen = top.unseen or is_hidden
@@ -159,12 +196,13 @@ class _Builder:
         """Close the innermost such element. An inline one ends only within its own block."""
         if tag in _BLOCKS:
             self.end_block()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
-                return
-            if depth == self._open[-1].block_depth and tag not in _BLOCKS and tag not in _UNSEEN:
-                return
+        if depths := self._depths.get(tag):
+            if tag in _BLOCKS or tag in _UNSEEN or depths[-1] > self._open[-1].block_depth:
+                self._close_from(depths[-1])
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
 
 def _decoded(raw: str) -> str:

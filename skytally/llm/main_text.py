@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally.llm.batches import Batches, slices
 from skytally.llm.corpus import or_empty
-from skytally.llm.dom import HEADINGS, Block, Element, parse_html
+from skytally.llm.dom import HEADINGS, Block, Element, flatten, parse_html
 from skytally.llm.staging import attach, store
 from skytally.llm.wrapper import PROSE, PROSE_TAGS, Part, Slot, induce_wrapper
 
@@ -71,10 +71,12 @@ def main_texts(cohort: Sequence[str]) -> list[str]:
     keys, distinct, headlines = [], {}, {}
     for tree in map(parse_html, cohort):
         _drop_furniture(tree)
+        headline = set(_headline_blocks(tree))
+        flatten(tree)
         page = Part.of([tree])
         keys.append(key := tuple((part.label, part.value) for part in page.walk()))
         if key not in distinct:
-            distinct[key], headlines[key] = page, set(_headline_blocks(tree))
+            distinct[key], headlines[key] = page, headline
     induce_wrapper(list(distinct.values()))
     weights = _Weights(distinct.values())
     articles = {key: _article(page, headlines[key], weights) for key, page in distinct.items()}
@@ -104,13 +106,12 @@ def _drop_furniture(root: Element) -> None:
     contents: dict[Element, _Contents] = {}
 
     def measure(element: Element) -> _Contents:
-        inner = [measure(child) for child in element.children]
-        contents[element] = _Contents(
+        inner = [contents[child] for child in element.children]
+        return _Contents(
             sum(item.chars for item in (*element.blocks, *inner)),
             sum(item.link_chars for item in (*element.blocks, *inner)),
             frozenset([element.tag]).union(*(item.tags for item in inner)),
         )
-        return contents[element]
 
     def remains(element: Element, in_article: bool) -> list[Element]:
         chars, link_chars, tags = contents[element]
@@ -122,20 +123,21 @@ def _drop_furniture(root: Element) -> None:
         may_be_menu = not is_line and tags.isdisjoint(("article", "h1", "main"))
         if not chars or (may_be_menu and link_chars > _MOST_LINK_TEXT * chars):
             return []
-        prune(element, in_article or element.tag in ("article", "main"))
+        unpruned.append((element, in_article or element.tag in ("article", "main")))
         return [element]
 
-    def prune(element: Element, in_article: bool) -> None:
+    for element in reversed(list(root.walk())):
+        contents[element] = measure(element)
+    page_chars, unpruned = contents[root].chars, [(root, False)]
+    while unpruned:
+        element, in_article = unpruned.pop()
         kept = (remains(child, in_article) for child in element.children)
         element.children = list(chain.from_iterable(kept))
 
-    page_chars = measure(root).chars
-    prune(root, False)
-
 
 def _headings(element: Element) -> Iterator[Element]:
-    for child in element.children:
-        yield from [child] if child.tag in HEADINGS else _headings(child)
+    below = (inner for child in element.children for inner in child.walk(stop_at=HEADINGS))
+    return (inner for inner in below if inner.tag in HEADINGS)
 
 
 def _headline_blocks(root: Element) -> Iterator[Block]:

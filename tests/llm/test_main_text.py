@@ -139,6 +139,24 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_texts([html]) == [text]
 
 
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>"])
+@pytest.mark.parametrize("depth", [124, 125, 126, 127, 128, 3000])
+def test_furniture_and_hidden_text_are_left_out_at_any_depth(unclosed, depth):
+    page = (
+        "<nav><p>menu</p></nav><form><article><h1>Title</h1><p>one<span hidden>no</span></p>"
+        "<div class=ad><p>advert</p></div><p style='display: none'>no</p>"
+        "<ul><li><a href=/>link</a></ul><p>two</p></article></form><footer>imprint</footer>"
+    )
+    assert main_texts([unclosed * depth + page]) == ["Title\none\ntwo"]
+
+
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_found_below_many_unclosed_elements(unclosed, layout):
+    pages, articles = site(layout, 12)
+    assert main_texts([unclosed * 300 + page for page in pages]) == articles
+
+
 def test_sparse_tree_matching_equals_the_full_table():
     random = Random(0)
 
