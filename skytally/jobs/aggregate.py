aggregate_restart: shuffle and sort held-back summaries once

Symptom: A window job that drains its topic in several batches shuffled every summary three times before publishing it.
Evidence: On 0.05 GB of messages, 53 MB were shuffled to order drafts that no consumer reads, 53 MB to pick each window's fullest draft and 46 MB to order those again.
Fix: Drafts are written as they come. The release picks the fullest ones in the partitions and the order in which they go out, so one shuffle and one sort serve both.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2089 -> 2006 s, shuffle 4.99 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 109 -> 105 MB; at 6 GB of input CPU 16787 -> 9152 s, shuffle 50.33 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 26.78 -> 20.58 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 2369 -> 2074 s, shuffle 4.99 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -59,8 +59,7 @@ def aggregate(
     summarizing, releasing = [], []
     for feed, source in messages.items():
         target = workspace.topic(f"{feed}_summaries")
-        if source.batch_limit and not windows.lateness:
-            # Any later batch may still change a window, so summaries wait for the drain's end.
+        if _needs_drafts(source, windows):
             drafts = FolderTopic(workspace.spark, workspace.path("drafts", feed), _DRAFT)
             releasing.append(_release(drafts, target, workspace.checkpoint(f"{feed}_release")))
             target = drafts
@@ -120,6 +119,11 @@ def _aggregate_one(feed: str, spark: SparkSession, data_dir: str, out_dir: str |
     return published_summaries(workspace, (feed,))
 
 
+def _needs_drafts(source: Topic, windows: Windows) -> bool:
+    """Whether a later batch may still change a window, so summaries wait for the drain's end."""
+    return bool(source.batch_limit) and not windows.lateness
+
+
 def _summarize(
     feed: str, source: Topic, target: Topic, workspace: Workspace, windows: Windows, debug: bool
 ) -> Stream:
@@ -137,7 +141,10 @@ def _summarize(
                 side_outputs.write_intake(batch, windows, workspace, feed, batch_id)
             summaries = batch.where("readings IS NOT NULL").drop(*beside.columns)
             messages = summary_messages(summaries, steps.summary_fields)
-            target.publish(in_window_order(messages), batch_id)
+            # Drafts are put in order when they are released.
+            if not _needs_drafts(source, windows):
+                messages = in_window_order(messages)
+            target.publish(messages, batch_id)
             if debug:
                 side_outputs.printer(f"{feed} summaries")(summaries, batch_id)
 
@@ -147,9 +154,14 @@ def _summarize(
 
 
 def _release(drafts: Topic, target: Topic, checkpoint: str) -> Stream:
-    """Publish the fullest of each window's new drafts."""
+    """Publish the fullest of each window's new drafts.
+
+    They are picked in the partitions and the order in which they go out, so one shuffle and one
+    sort serve both. However busy a city is, it has at most one draft per window and batch.
+    """
 
     def handle(batch: DataFrame, batch_id: str) -> None:
-        target.publish(in_window_order(fullest_summaries(batch, "msg_key")), batch_id)
+        fullest = fullest_summaries(batch.repartition("msg_key"), ("window_start", "msg_key"))
+        target.publish(in_window_order(fullest), batch_id)
 
     return Stream(drafts.stream(), handle, checkpoint)

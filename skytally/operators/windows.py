@@ -116,14 +116,16 @@ def read_summaries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return decoded.select("city_key", "summary.*", "msg_value")
 
 
-def fullest_summaries(summaries: DataFrame, key: str = "city_key") -> DataFrame:
+def fullest_summaries(
+    summaries: DataFrame, keys: Sequence[str] = ("city_key", "window_start")
+) -> DataFrame:
     """Of the summaries of one key and window, the one of the most readings; of those the newest.
 
     A summary covers all that its window has received so far, and so replaces the ones before it.
     """
     newest = [F.desc("message_id")] if "message_id" in summaries.columns else []
     order = [F.desc("readings"), *newest]
-    return top_rows(summaries, [key, "window_start"], order, 1).drop("position")
+    return top_rows(summaries, keys, order, 1).drop("position")
 
 
 def _summarize(

@@ -29,7 +29,7 @@ from skytally.jobs.ingest import (
 )
 from skytally.jobs.load import load, load_runs
 from skytally.operators.joins import stack
-from skytally.operators.windows import Windows, summarize_air
+from skytally.operators.windows import Windows, read_summaries, summarize_air
 from skytally.schemas import FEEDS, RESPONSES, WEATHER_READING
 from skytally.sinks.database import Database
 from skytally.sources.tables import stored_topics
@@ -168,6 +168,34 @@ def test_a_backlog_of_one_city_is_published_oldest_window_first(workspace, batch
     assert [json.loads(text)["co"] for _, text in published] == list(range(30))
 
 
+def test_drafts_are_shuffled_and_sorted_once_on_their_way_out(workspace, monkeypatch):
+    topic = replace(workspace.topic("air_messages"), batch_limit=1)
+    send(topic, message(1, air_payload(co=1)))
+    plans, publish = [], FolderTopic.publish
+
+    def note_plan(target, messages, batch_id):
+        plans.append(messages._jdf.queryExecution().executedPlan().toString())
+        publish(target, messages, batch_id)
+
+    monkeypatch.setattr(FolderTopic, "publish", note_plan)
+    aggregate({"air": topic}, workspace)
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(0, 0), (1, 1)]
+
+
+def test_drafts_of_a_null_city_and_of_repeated_messages_are_released_once(workspace):
+    topic = replace(workspace.topic("air_messages"), batch_limit=1)
+    repeated = message(1, air_payload(co=1), seconds=120)
+    send(topic, repeated, message(2, None, seconds=120), message(3, ""))
+    send(topic)
+    send(topic, repeated, message(4, air_payload(co=2)), message(5, air_payload(city=None)))
+    aggregate({"air": topic}, workspace)
+    sent = read_summaries(workspace.topic("air_summaries").read().orderBy("message_id"), [])
+    by_city = {}
+    for row in rows_of(sent):
+        by_city.setdefault(row["city_key"], []).append((row["window_start"], row["readings"]))
+    assert by_city == {"A": [(NOON, 1), (at(minutes=2), 2)], None: [(NOON, 2), (at(minutes=2), 1)]}
+
+
 def test_a_later_run_corrects_a_window_and_debug_prints(workspace, capsys):
     topic = workspace.topic("air_messages")
     for message_id, payload in enumerate([air_payload(co=3), air_payload(co=None)]):
