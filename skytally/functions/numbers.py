aggregate_restart: round window means without dividing decimals

Symptom: The stages that finish the windows took half of the job's CPU time.
Evidence: Each rounded mean built its total as a decimal twice and divided it twice, for the quotient and for the remainder. On 0.05 GB of messages those stages took 136 of 256 task CPU seconds.
Fix: A total of whole millionths that fits a bigint is divided as an integer, by the same rounding rule. Longer or larger totals go through decimals as before, and every mean keeps its value.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2089 -> 2006 s, shuffle 4.99 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.11 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 109 -> 105 MB; at 6 GB of input CPU 16787 -> 9152 s, shuffle 50.33 -> 28.12 GB, spill 0.00 -> 0.00 GB, read 26.78 -> 20.58 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 2369 -> 2074 s, shuffle 4.99 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.11 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -87,14 +87,18 @@ def mean_of_total(total: str, places: int | None = None) -> Column:
     if places is None:
         mean_of_rest = f"{rest} / s.n"
     else:
-        # What is left over after the whole half steps only tells on which side of a tie we are.
-        half_step = f"(s.n * 5e-{places + 1}BD)"
-        steps = f"rint({rest} div {half_step} / 2 + sign({rest} % {half_step}) / 4)"
+        steps = _nearest_steps(rest, half_step=f"s.n * 5e-{places + 1}BD")
         mean_of_rest = f"bigint({steps}) * 1e-{places}BD"
     whole = "cast(s.billions div s.n * 1e9BD AS decimal(19))"
-    mean = f"double({whole} + cast({mean_of_rest} AS decimal(28, 18))) + s.huge / s.n"
+    mean = f"double({whole} + cast({mean_of_rest} AS decimal(28, 18)))"
+    if places is not None and places < 6:
+        # Decimals are slow to divide. A sum of whole millionths that fits a bigint needs none.
+        is_short = "s.billions = 0 AND s.to_place_12 = 0 AND s.to_place_18 = 0"
+        millionths = "s.units * 1000000 + s.to_place_6"
+        steps = _nearest_steps(millionths, half_step=f"s.n * {5 * 10 ** (5 - places)}")
+        mean = f"if({is_short} AND abs(s.units) < 1e12D, {steps} / {10**places}, {mean})"
     # The lambda names the sums, which keeps the plan from repeating them at each use.
-    return F.expr(f"transform(array({total}), s -> if(s.n > 0, {mean}, NULL))[0]")
+    return F.expr(f"transform(array({total}), s -> if(s.n > 0, {mean} + s.huge / s.n, NULL))[0]")
 
 
 def deviation(value: str) -> Column:
@@ -102,6 +106,12 @@ def deviation(value: str) -> Column:
     return F.expr(f"if(min({value}) < max({value}), stddev_pop({value}), 0D)")
 
 
+def _nearest_steps(amount: str, half_step: str) -> str:
+    """The whole number of steps that is nearest to `amount`, halves to even."""
+    # What is left over after the whole half steps only tells on which side of a tie we are.
+    return f"rint(({amount}) div ({half_step}) / 2 + sign(({amount}) % ({half_step})) / 4)"
+
+
 def _total(value: str) -> str:
     sums = [f"try_sum({digits}) AS {name}" for name, digits in _digit_groups(value).items()]
     sums.append(f"sum(if(abs({value}) < {_DECIMAL_LIMIT}, 0D, {value})) AS huge")

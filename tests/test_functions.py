@@ -82,6 +82,31 @@ def test_means_survive_nulls_and_extreme_values(spark, numbers, expected):
     assert evaluate(spark, "x double", numbers, exact_mean("x")) == [expected]
 
 
+def test_a_sum_of_whole_millionths_is_divided_as_an_integer(spark):
+    means = frame(spark, "x double", [(0.25,)]).select(exact_mean("x", 2).alias("mean"))
+    assert ".to_place_6) div " in means._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("places", [0, 2, 5, 6])
+def test_means_round_alike_as_integers_and_as_decimals(spark, places):
+    groups = [
+        [2.5, None, 2.5],
+        [-0.000001],
+        [1.01, -0.98],
+        [-0.02, -0.03],
+        [0.00002, 0.00003],
+        [0.02, 0.030001],
+        [0.02, 0.0300001],
+        [0.02, 0.0300000000001],
+        *([999_999_999.02, 999_999_999.03] * pairs for pairs in (500, 501)),
+    ]
+    rows = frame(spark, "n int, x double", [(n, x) for n, xs in enumerate(groups) for x in xs])
+    means = values(rows.groupBy("n").agg(exact_mean("x", places).alias("mean")), "n", "mean")
+    given = [[Fraction(Decimal(repr(x))) for x in xs if x is not None] for xs in groups]
+    expected = [float(round(sum(xs) / len(xs), places)) for xs in given]
+    assert [repr(mean) for _, mean in means] == list(map(repr, expected))
+
+
 def test_differences_are_exact(spark):
     pairs = [(20.1, 10.1), (0.30000001, 0.10000001), (4e9 + 0.1, 4e9), (1e300, 1.0), (None, 1.0)]
     difference = exact_difference("a", "b")
