temperature_anomalies: use bands only for groups too large to sort

Symptom: Finding each place's usual temperature shuffled about 15 times the size of the table.
Evidence: On 0.03 GB, 260 of 419 MB came from sending the counted temperatures through two levels of bands, five shuffles of over 1.3 million rows each that combined almost nothing.
Fix: Exact ranks now count each group's distinct values and sort them directly if no group has over 32,768. Otherwise bands narrow them one level at a time, and only the wanted bands go on. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 495 s, shuffle 4.25 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 289 -> 208 MB; at 6 GB of input CPU 2426 -> 1679 s, shuffle 25.31 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 574 -> 451 s, shuffle 3.87 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 207 MB.

@@ -1,9 +1,10 @@
 """Exact medians and percentiles of groups of any size.
 
-Spark's `percentile` gathers every distinct value of a group in one task's memory. Here values
-are counted in narrow bands first. The bands' running totals tell which of them hold the wanted
-ranks. Only those few are divided again, into bands so fine that the doubles in one are a few
-million at most, and the wanted ones of these are sorted. Keys and values must not be null.
+Spark's `percentile` gathers every distinct value of a group in one task's memory. Here equal
+values are counted, and a group's distinct ones are sorted only if they are few. Otherwise they are
+counted in narrow bands first, whose running totals tell which of them hold the wanted ranks. If
+those are still too full to sort, they are divided again, into bands so fine that the doubles in
+one are a few million at most. Rows with a null key are left out, and values must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skytally.session import materialize
 
+# The distinct values of one group that a task sorts without bands: a few megabytes.
+_MOST_SORTED = 2**15
 # Bands per factor of e. A band of the first level is about 0.4 percent of its values wide.
 _BAND_DENSITIES = {"band": 2**8, "fine_band": 2**30}
 # Lifts the logarithm of every positive double above zero.
@@ -37,25 +40,32 @@ def values_at_ranks(
     place = f"sign({value}) * (ln(abs(double({value}))) + {_LOG_OFFSET})"
     bands = {name: F.expr(f"nvl(floor({place} * {n}), 0)") for name, n in _BAND_DENSITIES.items()}
     copies = F.sum(weight) if weight else F.count("*")
-    tallies = materialize(rows.groupBy(*keys, value).agg(copies.alias("copies"))).withColumns(bands)
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
+    tallies = materialize(rows.groupBy(*keys, value).agg(copies.alias("copies")))
 
-    def wanted(parts: DataFrame, parents: list[str], part: str) -> DataFrame:
+    def wanted(parts: DataFrame, parents: list[str], *order: str) -> DataFrame:
         """The parts that hold a rank, with `below` moved on from their parent's start to theirs."""
-        siblings = Window.partitionBy(*parents).orderBy(part)
+        siblings = Window.partitionBy(*parents).orderBy(*order)
+        if "size" not in parts.columns:
+            whole = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            parts = parts.withColumns({"size": F.sum("copies").over(whole), "below": F.lit(0)})
         below = F.col("below") + F.sum("copies").over(siblings) - F.col("copies")
         holds_any = " OR ".join(_holds(rank, "below", "copies") for rank in ranks.values())
         return parts.withColumn("below", below).where(holds_any)
 
-    def totals(*levels: str) -> DataFrame:
-        return tallies.groupBy(*keys, *levels).agg(F.sum("copies").alias("copies"))
-
-    size = F.sum("copies").over(Window.partitionBy(*keys))
-    ranked = wanted(totals("band").withColumns({"size": size, "below": F.lit(0)}), keys, "band")
-    for parts, parents, part in (
-        (totals(*bands), [*keys, "band"], "fine_band"),
-        (tallies, [*keys, *bands], value),
-    ):
-        ranked = wanted(parts.join(ranked.drop("copies"), parents), parents, part)
+    parents = list(keys)
+    for name, band in bands.items():
+        if _can_be_sorted(tallies, parents):
+            break
+        banded = tallies.withColumn(name, band)
+        by_band = banded.groupBy(*banded.drop(value, "copies").columns)
+        chosen = wanted(by_band.agg(F.sum("copies").alias("copies")), parents, name)
+        parents.append(name)
+        tallies = materialize(banded.drop("size", "below").join(chosen.drop("copies"), parents))
+    # Null and NaN rank beside zero, whose band they share.
+    comparable = tallies.selectExpr("*", f"nanvl(nvl({value}, 0), 0) AS sort_value")
+    ranked = wanted(comparable, parents, "sort_value", value)
     return ranked.groupBy(*keys, "size").agg(
         *(
             F.expr(f"max(if({_holds(rank, 'below', 'copies')}, {value}, NULL)) AS {name}")
@@ -81,5 +91,14 @@ def percentiles(
     return neighbours.select(*keys, "size", *map(interpolated, percents))
 
 
+def _can_be_sorted(tallies: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every key has few distinct values.
+
+    Hashes are shuffled in place of the keys. Keys that share one only seem to have more.
+    """
+    counts = tallies.groupBy(F.hash(F.struct(*keys))).count()
+    return counts.where(f"count > {_MOST_SORTED}").count() == 0
+
+
 def _holds(rank: str, first: str, count: str) -> str:
     return f"(({rank}) >= {first} AND ({rank}) < {first} + {count})"

@@ -1,6 +1,8 @@
 """The operators that split hot keys, against the obvious single-machine way."""
 
+import re
 from itertools import groupby
+from math import inf, nan
 from random import Random
 
 import numpy as np
@@ -11,7 +13,7 @@ from skytally.functions.clock import MINUTE
 from skytally.operators.components import component_roots
 from skytally.operators.joins import asof_join, lookup
 from skytally.operators.ordered import constant_runs, with_greatest_before, with_trailing_day
-from skytally.operators.quantiles import percentiles
+from skytally.operators.quantiles import MIDDLE, percentiles, values_at_ranks
 from skytally.operators.series import with_smoothed
 from skytally.session import session_settings
 from tests.support import at, frame, values
@@ -95,6 +97,34 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
     assert not groups
 
 
+def test_few_distinct_values_are_ranked_in_one_shuffle_however_often_they_repeat(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 10, id, 0) AS key", "id % 1000 / 100 AS x")
+    found = values_at_ranks(rows, ["key"], "x", MIDDLE)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("band")) == (1, 1, 0)
+    assert values(found.where("key < 2"), "*") == [(0, 199_991, 5, 5), (1, 1, 0.01, 0.01)]
+
+
+@pytest.mark.parametrize("step, band", [(1, "band"), (2**-30, "fine_band")])
+def test_many_distinct_values_are_sorted_only_within_the_wanted_bands(spark, step, band):
+    rows = spark.range(70_000).selectExpr("'a' AS key", f"1000 + id * {step}D AS x", "3 AS times")
+    found = values_at_ranks(rows, ["key"], "x", MIDDLE | {"beyond": "size"}, weight="times")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(key#.* {band}#\w+, \d+\)", plan)
+    middles = (1000 + rank * step for rank in (34_999, 35_000))
+    assert values(found, "*") == [("a", 210_000, *middles, None)]
+
+
+@pytest.mark.parametrize("others", [0, 70_000])
+def test_odd_rows_rank_alike_with_and_without_bands(spark, others):
+    in_order = [-inf, -1.0, None, 0.0, nan, 2.0, 2.0, inf]
+    odd = frame(spark, "key string, x double", [(key, x) for key in ("", None) for x in in_order])
+    rows = odd.union(spark.range(others).selectExpr("'other'", "double(id)"))
+    found = values_at_ranks(rows, ["key"], "x", {f"rank_{n}": str(n) for n in range(8)})
+    assert repr(values(found.where("NOT key <=> 'other'"), "*")) == repr([("", 8, *in_order)])
+    assert values_at_ranks(rows.limit(0), ["key"], "x", MIDDLE).isEmpty()
+
+
 def test_smoothing_follows_the_recurrence_over_years(spark):
     random = Random(0)
     hours = sorted({-5, *range(760, 780), *random.sample(range(470_000, 490_000), 3000)})

@@ -30,7 +30,12 @@ def test_no_report_crosses_tables_forces_a_broadcast_or_calls_python_per_row(pla
 
 @pytest.mark.parametrize(
     "name, shuffles",
-    [("air_quality_index", 0), ("hourly_city_weather", 1), ("smoothed_particulates", 2)],
+    [
+        ("air_quality_index", 0),
+        ("hourly_city_weather", 1),
+        ("smoothed_particulates", 2),
+        ("temperature_anomalies", 3),
+    ],
 )
 def test_shuffles_are_no_more_than_needed(plan_of, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(name), re.MULTILINE)) == shuffles
