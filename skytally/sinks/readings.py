@@ -4,21 +4,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytally.operators.windows import fullest_summaries
 from skytally.sinks.folders import AppendTable, Table
 
+_HAS_WINDOW = "has_window"
+
 
 class ReadingsTable(AppendTable):
     """Summaries are appended, and each window is read as its fullest one.
 
     A load thus costs the same however late its corrections are. Rows without a window all count.
+
+    Those need no shuffle and are scanned apart. The files mark each row's kind in `has_window`, so
+    that a scan skips the row groups of the other kind. Spark skips none by a `timestamp_ntz`.
     """
 
+    def write(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        super().write(rows.withColumn(_HAS_WINDOW, F.isnotnull("window_start")), batch_id)
+
     def read(self) -> DataFrame:
         rows = super().read()
-        windowed = rows.where("window_start IS NOT NULL")
-        return fullest_summaries(windowed).union(rows.where("window_start IS NULL"))
+        windowed = _marked(rows, has_window=True).where("window_start IS NOT NULL")
+        others = _marked(rows, has_window=False).where("window_start IS NULL")
+        return fullest_summaries(windowed).union(others)
 
 
 @dataclass(frozen=True)
@@ -33,3 +43,11 @@ class FixedColumns:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _marked(rows: DataFrame, has_window: bool) -> DataFrame:
+    """The rows with that mark, and all those from before the files had one."""
+    if _HAS_WINDOW not in rows.columns:
+        return rows
+    mark = F.col(_HAS_WINDOW)
+    return rows.where(mark.isNull() | (mark == has_window)).drop(_HAS_WINDOW)

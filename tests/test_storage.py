@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 
 from skytally.files import Files
 from skytally.schemas import MESSAGES
-from skytally.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from skytally.session import SHARED_FOLDER_SETTING, materialize, session_settings, shared_folder
 from skytally.sources.city_files import read_city_lines
 from skytally.sources.topics import Kafka, KafkaTopic, from_kafka, to_kafka
 from skytally.workspace import Workspace
 from tests.support import NOON, frame, message, rows_of, values
 
 SCHEMA = "part int, key string, x int"
+READINGS = "message_id bigint, city_key string, window_start timestamp_ntz, readings bigint"
 
 
 def test_a_replayed_batch_is_stored_once(spark, workspace):
@@ -34,6 +35,31 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert [Path(folder).name for folder in table.superseded()] == ["commit=0"]
 
 
+def test_reading_a_loaded_table_scans_each_row_once(spark, workspace):
+    table = workspace.loaded_table("air")
+    table.write(frame(spark, READINGS, [(n, "A", NOON, n) for n in range(5)]))
+    table.write(frame(spark, READINGS, [(n, "A", None, None) for n in range(5, 8)]))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        stored = table.read()
+        assert len(stored.collect()) == 4
+    scans = stored._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = (scans.apply(n).metrics().apply("numOutputRows") for n in range(scans.size()))
+    assert sum(counter.value() for counter in counters) == 8
+
+
+def test_a_loaded_table_reads_mixed_empty_and_unmarked_files(spark, workspace):
+    table = workspace.loaded_table("air")
+    windowless = [(1, None, None, 1), (1, None, None, 1), (2, "A", None, None)]
+    older = [*windowless, (3, None, NOON, 1), (4, "A", NOON, 2)]
+    workspace.append_table("air_readings").write(frame(spark, READINGS, older))
+    assert values(table.read(), "*") == older
+
+    newer = [(5, None, NOON, 2), (5, None, NOON, 2), (6, "A", NOON, None), (7, "A", None, 3)]
+    for rows in (newer, []):
+        table.write(frame(spark, READINGS, rows).coalesce(1))
+    assert values(table.read(), "*") == [*windowless, older[-1], newer[0], newer[-1]]
+
+
 def test_upsert_rewrites_only_the_touched_partitions(spark, workspace):
     table = workspace.partition_table("t", "part")
     first = [(1, "a", 0), (2, None, 0), (2, "b", 0), (None, "c", 0), (None, "d", 0)]
