@@ -95,6 +95,9 @@ class _Run:
         with self._handling:
             self._batches_left = 0
         self._query.stop()
+        # The query holds this object through its callback. Neither Python nor the JVM can collect
+        # a cycle that runs through both, so its plans would stay in memory for good.
+        del self._query
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         with self._handling:

@@ -1,8 +1,10 @@
 """Ingest, windows and load across batches, restarts and failures. Broken payloads are made up."""
 
+import gc
 import json
 import time
 import tomllib
+import weakref
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -34,7 +36,7 @@ from skytally.schemas import FEEDS, RESPONSES, WEATHER_READING
 from skytally.sinks.database import Database
 from skytally.sources.tables import stored_topics
 from skytally.sources.topics import FolderTopic
-from skytally.streaming.runtime import Pace
+from skytally.streaming.runtime import Pace, Stream, run_streams
 from skytally.streaming.side_outputs import bad_messages, late_drops, parsed_once
 from tests.support import (
     NOON,
@@ -324,6 +326,24 @@ def test_air_is_not_loaded_while_weather_keeps_failing(workspace):
     assert not workspace.loaded_table("air").commits()
 
 
+def test_a_finished_stream_is_not_kept_in_memory(spark, workspace):
+    def handle(batch, batch_id):
+        batch.count()
+
+    send(topic := workspace.topic("air_messages"), message(1, air_payload()))
+    run_streams(Stream(topic.stream(), handle, workspace.checkpoint("first")))
+    kept = weakref.ref(handle)
+    del handle
+    # Spark itself remembers the stream that ended last.
+    run_streams(Stream(topic.stream(), lambda *_: None, workspace.checkpoint("second")))
+    for _ in range(20):
+        if kept():
+            spark._jvm.System.gc()
+            time.sleep(0.5)
+            gc.collect()
+    assert kept() is None
+
+
 def test_a_second_run_of_the_chain_adds_nothing(spark, workspace, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
